@@ -194,3 +194,405 @@ def peer_percentile_rank(spark: SparkSession, root: str) -> DataFrame:
 def peer_group_sizes(spark: SparkSession, root: str) -> DataFrame:
     ctx = Context(spark, root)
     return bm.peer_group_sizes(ctx.groups(), ctx.t.plots, ctx.current())
+
+
+# Cleaned and stored tables
+
+
+def upsert_current_trials(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the registry into the stored current-trials table and returns it."""
+    from trialscope.sources.store import read_stored, store_root
+
+    path = f"{store_root(spark, root)}/current_trials"
+    incoming = Tables(spark, root).trials
+    stored = read_stored(spark, path)
+    history = incoming if stored is None else stored.unionByName(incoming)
+    history = history.dropDuplicates().checkpoint()
+    history.write.mode("overwrite").parquet(path)
+    return reg.current_trials(spark.read.parquet(path))
+
+
+def validate_plots(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import quality
+
+    return quality.validate_plots(Tables(spark, root).plots)
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import quality
+    from trialscope.sources.tables import TABLE_NAMES
+
+    t = Tables(spark, root)
+    return quality.data_quality_report({name: getattr(t, name) for name in TABLE_NAMES})
+
+
+# Page records and configuration
+
+# Fields each page's comparison needs; pages not listed keep every field.
+COMPARISON_FIELDS = {1: ["crop", "state", "n_full_lb_ac", "n_reduced_lb_ac", "n_diff_lb_ac", "n_pct_diff"]}
+
+
+def ingest_page_records(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import records
+
+    return records.ingest_page_records(Tables(spark, root).page_records)
+
+
+def to_page_records(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import records
+
+    return records.to_page_records(Context(spark, root).current())
+
+
+def select_page_fields(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import records
+
+    return records.select_page_fields(ingest_page_records(spark, root), COMPARISON_FIELDS)
+
+
+def load_page_configs(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.sources.configs import load_page_configs as load
+
+    return load(Tables(spark, root).config_files)
+
+
+# Summaries
+
+
+def load_summary_files(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.sources.summaries import load_summary_files as load
+
+    return load(Tables(spark, root).summary_files)
+
+
+def select_sections(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import summaries
+
+    return summaries.select_sections(load_summary_files(spark, root))
+
+
+def concat_summaries(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import summaries
+
+    return summaries.concat_summaries(load_summary_files(spark, root))
+
+
+def report_preview(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import summaries
+
+    return summaries.report_preview(concat_summaries(spark, root))
+
+
+def check_length(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import summaries
+
+    return summaries.check_length(load_summary_files(spark, root), load_page_configs(spark, root))
+
+
+def summary_coverage(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import summaries
+
+    return summaries.summary_coverage(load_summary_files(spark, root))
+
+
+# Model call log
+
+
+def model_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import responses
+
+    return responses.model_response_outcomes(Tables(spark, root).model_responses)
+
+
+def response_status_audit(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import responses
+
+    return responses.response_status_audit(model_response_outcomes(spark, root))
+
+
+def pending_model_requests(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import responses
+
+    return responses.pending_model_requests(Tables(spark, root).model_responses)
+
+
+# Prompts
+
+
+def structured_prompt(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.plans import prompts
+
+    return prompts.structured_prompt(ingest_page_records(spark, root), load_page_configs(spark, root))
+
+
+def export_benchmark_json(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one benchmark document per state, crop and page, and returns them as read back."""
+    from trialscope.plans import prompts
+    from trialscope.sources.store import store_root
+
+    path = f"{store_root(spark, root)}/benchmark_documents"
+    prompts.write_benchmark_documents(prompts.benchmark_documents(Context(spark, root).benchmarks()), path)
+    return prompts.read_benchmark_documents(spark, path)
+
+
+def comparison_payload(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.plans import prompts
+
+    ctx = Context(spark, root)
+    docs = prompts.benchmark_documents(ctx.benchmarks())
+    return prompts.comparison_payload(ingest_page_records(spark, root), ctx.current_trials(), docs)
+
+
+def comparison_prompt(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.plans import prompts
+
+    return prompts.comparison_prompt(comparison_payload(spark, root), load_page_configs(spark, root))
+
+
+def report_requests(spark: SparkSession, root: str, kind: str = "page") -> DataFrame:
+    from trialscope.plans import prompts
+    from trialscope.sources.configs import load_styles
+
+    verdicts = overall_verdict(spark, root) if kind == "comparative" else None
+    return prompts.report_requests(load_summary_files(spark, root), load_styles(Tables(spark, root).config_files),
+                                   kind, verdicts)
+
+
+def prompt_size_guard(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.plans import prompts
+
+    reports = report_requests(spark, root, "page").unionByName(
+        report_requests(spark, root, "comparative").drop("verdict")
+    )
+    return prompts.prompt_size_guard(comparison_prompt(spark, root), reports).select(
+        "kind", "trial_id", "page", "style", "n_chars", "too_long"
+    )
+
+
+# Model batches (offline client unless one is given)
+
+
+def _run_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    from trialscope.sources.store import scratch_dir, store_root
+
+    return store_root(spark, root), scratch_dir(spark, root, name)
+
+
+def batch_generate(spark: SparkSession, root: str, client=None) -> DataFrame:
+    """Sends every ready page prompt once and returns the raw replies."""
+    from pyspark.sql import functions as F
+
+    from trialscope.plans import inference, reports
+    from trialscope.sources.store import materialize
+
+    _, scratch = _run_dirs(spark, root, "batch_generate")
+    ready = structured_prompt(spark, root).where(F.col("status") == "ready")
+    requests = ready.select(inference.request_id("prompt_json").alias("request_id"),
+                            inference.user_messages("prompt_json").alias("messages")).dropDuplicates(["request_id"])
+    out = inference.generate(requests, client or reports.offline_client(), journal_dir=f"{scratch}/journal")
+    return materialize(out, f"{scratch}/replies")
+
+
+def generate_with_fallback(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
+    from trialscope.plans import inference, reports
+    from trialscope.sources.store import materialize
+
+    _, scratch = _run_dirs(spark, root, "generate_with_fallback")
+    from pyspark.sql import functions as F
+
+    req = report_requests(spark, root).select(
+        inference.request_id(F.to_json("messages")).alias("request_id"), "messages",
+    ).dropDuplicates(["request_id"])
+    out = inference.generate_with_fallback(req, primary or reports.offline_client(),
+                                           fallback or reports.offline_client(), journal_dir=f"{scratch}/journal")
+    return materialize(out, f"{scratch}/replies")
+
+
+def page_summary_batch(spark: SparkSession, root: str, client=None) -> DataFrame:
+    from trialscope.plans import reports
+
+    store, scratch = _run_dirs(spark, root, "page_summary_batch")
+    return reports.summary_batch(structured_prompt(spark, root), "prompt_json", "page",
+                                 client or reports.offline_client(), f"{store}/summaries", scratch)
+
+
+def comparative_summary_batch(spark: SparkSession, root: str, client=None) -> DataFrame:
+    from trialscope.plans import reports
+
+    store, scratch = _run_dirs(spark, root, "comparative_summary_batch")
+    return reports.summary_batch(comparison_prompt(spark, root), "prompt", "comparative",
+                                 client or reports.offline_client(), f"{store}/summaries", scratch)
+
+
+def final_report_batch(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
+    from trialscope.plans import reports
+
+    store, scratch = _run_dirs(spark, root, "final_report_batch")
+    out = reports.report_batch(report_requests(spark, root, "page"), primary or reports.offline_client(),
+                               fallback or reports.offline_client(), "page", f"{store}/reports", scratch)
+    return out.select(*reports.REPORT_COLUMNS)
+
+
+def final_comparative_report_batch(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
+    from trialscope.plans import reports
+
+    store, scratch = _run_dirs(spark, root, "final_comparative_report_batch")
+    out = reports.report_batch(report_requests(spark, root, "comparative"), primary or reports.offline_client(),
+                               fallback or reports.offline_client(), "comparative", f"{store}/reports", scratch)
+    return out.select("trial_id", "style", "n_pages", "verdict", "request_id", "status", "transport", "text",
+                      "error")
+
+
+def retry_failed_requests(spark: SparkSession, root: str, client=None, max_rounds: int = 3) -> DataFrame:
+    """Rebuilds the current prompt of every request still pending in the call log and resends it in rounds."""
+    from pyspark.sql import functions as F
+
+    from trialscope.plans import inference, reports
+
+    _, scratch = _run_dirs(spark, root, "retry_failed_requests")
+    pending = pending_model_requests(spark, root)
+    page = structured_prompt(spark, root).where(F.col("status") == "ready").select(
+        "trial_id", "page", inference.user_messages("prompt_json").alias("messages"))
+    comp = comparison_prompt(spark, root).where(F.col("status") == "ready").select(
+        "trial_id", "page", inference.user_messages("prompt").alias("messages"))
+    rep = report_requests(spark, root, "page").unionByName(
+        report_requests(spark, root, "comparative").drop("verdict")).select("trial_id", "style", "messages")
+    requests = (
+        pending.where(F.col("kind") == "page").join(page, ["trial_id", "page"], "inner")
+        .unionByName(pending.where(F.col("kind") == "comparative").join(comp, ["trial_id", "page"], "inner"))
+        .unionByName(pending.where(F.col("kind") == "report").join(rep, ["trial_id", "style"], "inner"))
+        .select("request_id", "messages")
+    )
+    settled = reports.retry_failed_requests(requests, client or reports.offline_client(), scratch, max_rounds)
+    return pending.select("request_id", "trial_id", "kind", "page", "style", "attempts").join(
+        settled, "request_id", "left"
+    ).select("request_id", "trial_id", "kind", "page", "style", F.col("attempts").alias("logged_attempts"),
+             "rounds", F.coalesce("status", F.lit("missing_prompt")).alias("status"), "text", "error")
+
+
+# Page facts
+
+
+def soil_analysis_facts(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import facts
+
+    ctx = Context(spark, root)
+    gaps = ctx.gaps()
+    return facts.soil_analysis_facts(ctx.site_average(), gaps, bm.largest_deviation(gaps), ctx.trial_crops(),
+                                     ctx.t.thresholds)
+
+
+def tissue_sufficiency_facts(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import facts
+
+    ctx = Context(spark, root)
+    return facts.tissue_sufficiency_facts(ctx.current(), ctx.gaps(), ctx.trial_crops(), ctx.t.thresholds)
+
+
+def stand_count_facts(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import facts
+
+    ctx = Context(spark, root)
+    return facts.stand_count_facts(ctx.means(), ctx.effects(), ctx.site_average(), rd.measurement_spread(ctx.current()),
+                                   gap_vs_target(spark, root), ctx.gaps())
+
+
+def fresh_weight_facts(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import facts
+
+    ctx = Context(spark, root)
+    means = ctx.means()
+    return facts.fresh_weight_facts(rd.delta_vs_control(means), ctx.effects(), rd.top_treatment(means),
+                                    rd.peer_average_of_max(means, ctx.groups()))
+
+
+def tissue_by_treatment_facts(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import facts
+
+    ctx = Context(spark, root)
+    means = ctx.means()
+    return facts.tissue_by_treatment_facts(rd.delta_vs_control(means), rd.top_treatment(means), ctx.site_average(),
+                                           ctx.gaps(), ctx.trial_crops(), ctx.t.thresholds)
+
+
+def yield_facts(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import facts
+
+    ctx = Context(spark, root)
+    return facts.yield_facts(ctx.t.plots, ctx.gaps())
+
+
+# Portfolio
+
+
+def trial_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.operators import facts, portfolio
+
+    ctx = Context(spark, root)
+    gaps = ctx.gaps()
+    classified = facts.classified_readings(ctx.current(), ctx.trial_crops(), ctx.t.thresholds)
+    return portfolio.trial_scorecard(
+        ctx.current_trials(), nit.control_rates(ctx.t.plots), gaps, bm.overall_verdict(gaps), classified,
+        ingest_page_records(spark, root), model_response_outcomes(spark, root),
+    )
+
+
+# Incremental and streaming
+
+
+def incremental_benchmark_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    from trialscope.plans import refresh
+    from trialscope.sources.store import scratch_dir
+
+    path = f"{scratch_dir(spark, root, 'benchmarks')}/table"
+    t = Tables(spark, root)
+    since = cutoff or refresh.DEFAULT_CUTOFF
+    refresh.build_benchmarks_before(t.measurements, t.plots, t.trials, since, path)
+    return refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, since, path)
+
+
+def report_when_complete_stream(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.sources.store import store_root
+    from trialscope.streaming import summaries as streams
+
+    base = f"{store_root(spark, root)}/streams/report_when_complete"
+    files = streams.stream_table(spark, root, "summary_files")
+    return streams.report_when_complete(files, f"{base}/signals", f"{base}/checkpoint")
+
+
+def response_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    from trialscope.sources.store import store_root
+    from trialscope.streaming import summaries as streams
+
+    base = f"{store_root(spark, root)}/streams/response_merge"
+    log = streams.stream_table(spark, root, "model_responses")
+    return streams.merge_response_stream(log, f"{base}/summaries", f"{base}/checkpoint")
+
+
+def write_trial_nitrogen_stance(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the stance table keyed by trial_id (clustered by it) and returns it as stored."""
+    from trialscope.sources.store import store_root
+
+    path = f"{store_root(spark, root)}/trial_nitrogen_stance"
+    df = trial_nitrogen_stance(spark, root)
+    df.repartition("trial_id").sortWithinPartitions("trial_id").write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def export_peer_average_json(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the single-group peer average as one JSON object and returns the written text."""
+    from trialscope.sources.store import store_root
+
+    path = f"{store_root(spark, root)}/peer_average_json"
+    nit.peer_average_json(peer_average(spark, root)).coalesce(1).write.mode("overwrite").text(path)
+    return spark.read.text(path)
+
+
+def write_peer_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the benchmark table, replaces the stored one, and returns it as stored."""
+    from trialscope.plans import refresh
+    from trialscope.sources.store import store_root
+
+    path = f"{store_root(spark, root)}/benchmarks"
+    bm.write_benchmarks(build_peer_benchmarks(spark, root), path)
+    return refresh.read_benchmarks(spark, path)

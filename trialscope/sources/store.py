@@ -56,9 +56,14 @@ def has_success(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """A stored Parquet table, or None when it was never written completely."""
-    if not has_success(spark, path):
+def read_stored(spark: SparkSession, path: str, schema=None, partitioned: bool = False) -> DataFrame | None:
+    """A stored Parquet table, or None when it was never written.
+
+    Whole-table writes leave a ``_SUCCESS`` marker, which must be present.
+    Tables written one partition at a time (dynamic partition overwrite) have
+    no marker at their root; ``partitioned`` accepts them once the folder exists.
+    """
+    if not (path_exists(spark, path) if partitioned else has_success(spark, path)):
         return None
     reader = spark.read
     if schema is not None:
