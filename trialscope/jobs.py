@@ -580,12 +580,36 @@ def write_trial_nitrogen_stance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_peer_average_json(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the single-group peer average as one JSON object and returns the written text."""
+    """Writes the single-group peer average as one JSON object (NULLs kept) and returns it as read back."""
     from trialscope.sources.store import store_root
 
     path = f"{store_root(spark, root)}/peer_average_json"
-    nit.peer_average_json(peer_average(spark, root)).coalesce(1).write.mode("overwrite").text(path)
-    return spark.read.text(path)
+    averages = peer_average(spark, root)
+    nit.peer_average_json(averages).coalesce(1).write.mode("overwrite").text(path)
+    return spark.read.schema(averages.schema).json(path)
+
+
+def store_validated_plots(spark: SparkSession, root: str) -> DataFrame:
+    """Writes quarantined and clean plots to the store and returns the quarantined plots with reasons."""
+    from trialscope.operators import quality
+    from trialscope.sources.store import store_root
+
+    base = store_root(spark, root)
+    quality.write_plot_checks(Tables(spark, root).plots, f"{base}/plots_quarantine", f"{base}/plots_clean")
+    return spark.read.parquet(f"{base}/plots_quarantine").select("plot_id", "trial_id", "reasons")
+
+
+def store_page_records(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the current page records (and quarantined exports with reasons) and returns the current table."""
+    from trialscope.operators import records
+    from trialscope.sources.store import store_root
+
+    base = store_root(spark, root)
+    raw = Tables(spark, root).page_records
+    records.quarantined_page_records(raw).write.mode("overwrite").parquet(f"{base}/page_records_quarantine")
+    current = records.ingest_page_records(raw)
+    current.repartition("trial_id").write.mode("overwrite").parquet(f"{base}/page_records")
+    return spark.read.schema(current.schema).parquet(f"{base}/page_records")
 
 
 def write_peer_benchmarks(spark: SparkSession, root: str) -> DataFrame:

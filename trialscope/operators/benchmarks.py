@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import EXACT, canonical_label, exact_mean, pct_of, sign_label
+from trialscope.functions import sqltext as sq
 from trialscope.operators.thresholds import with_threshold
 
 # Harvest page and the plot columns that feed it.
@@ -251,3 +252,63 @@ def peer_group_sizes(groups: DataFrame, plots: DataFrame, current: DataFrame) ->
         F.coalesce(F.sum("n_plots"), F.lit(0)).cast("long").alias("n_plots"),
         F.coalesce(F.sum("n_readings"), F.lit(0)).cast("long").alias("n_readings"),
     )
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+_READINGS = f"""
+readings AS (
+  SELECT trial_id, page, treatment, metric, value FROM current WHERE value IS NOT NULL
+  UNION ALL
+  SELECT trial_id, 16, {sq.canon("treatment")}, 'yield_bu_ac', yield_bu_ac FROM plots WHERE yield_bu_ac IS NOT NULL
+  UNION ALL
+  SELECT trial_id, 16, {sq.canon("treatment")}, 'moisture_pct', moisture_pct FROM plots WHERE moisture_pct IS NOT NULL
+),
+r AS (SELECT g.state, g.crop, x.* FROM readings x JOIN groups g USING (trial_id)),
+bench AS (
+  SELECT state, crop, page, CAST(NULL AS VARCHAR) AS treatment, metric,
+         CAST(SUM(CAST(value AS DECIMAL(38,6))) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS peer_value,
+         COUNT(*) AS n_rows, COUNT(DISTINCT trial_id) AS n_trials
+  FROM r GROUP BY state, crop, page, metric
+  UNION ALL
+  SELECT state, crop, page, treatment, metric,
+         CAST(SUM(CAST(value AS DECIMAL(38,6))) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE),
+         COUNT(*), COUNT(DISTINCT trial_id)
+  FROM r WHERE treatment IS NOT NULL GROUP BY state, crop, page, treatment, metric
+)"""
+
+BUILD_PEER_BENCHMARKS_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS}, {sq.CURRENT_TRIALS.strip()}, {_READINGS.strip()}
+SELECT * FROM bench
+"""
+
+GAP_VS_PEERS_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS}, {sq.CURRENT_TRIALS.strip()}, {_READINGS.strip()},
+site AS (
+  SELECT trial_id, page, metric, {sq.exact_mean("value")} AS value FROM current GROUP BY trial_id, page, metric
+  HAVING COUNT(value) > 0
+  UNION ALL
+  SELECT trial_id, 16, 'yield_bu_ac', {sq.exact_mean("yield_bu_ac")} FROM plots
+  GROUP BY trial_id HAVING COUNT(yield_bu_ac) > 0
+  UNION ALL
+  SELECT trial_id, 16, 'moisture_pct', {sq.exact_mean("moisture_pct")} FROM plots
+  GROUP BY trial_id HAVING COUNT(moisture_pct) > 0
+),
+v AS (SELECT s.*, b.peer_value FROM site s LEFT JOIN groups g USING (trial_id)
+      LEFT JOIN bench b ON b.state = g.state AND b.crop = g.crop AND b.page = s.page AND b.metric = s.metric
+                         AND b.treatment IS NULL)
+SELECT trial_id, page, metric, value, peer_value, value - peer_value AS gap,
+       {sq.pct("value - peer_value", "peer_value")} AS gap_pct,
+       CASE WHEN value - peer_value > 0 THEN 'higher' WHEN value - peer_value < 0 THEN 'lower'
+            WHEN value - peer_value = 0 THEN 'equal' END AS direction
+FROM v
+"""
+
+PEER_GROUP_SIZES_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS}, {sq.CURRENT_TRIALS.strip()},
+p AS (SELECT trial_id, COUNT(*) AS n FROM plots GROUP BY trial_id),
+c AS (SELECT trial_id, COUNT(*) AS n FROM current GROUP BY trial_id)
+SELECT g.state, g.crop, COUNT(*) AS n_trials, COUNT(p.n) AS n_trials_with_plots,
+       CAST(coalesce(SUM(p.n), 0) AS BIGINT) AS n_plots, CAST(coalesce(SUM(c.n), 0) AS BIGINT) AS n_readings
+FROM groups g LEFT JOIN p USING (trial_id) LEFT JOIN c USING (trial_id) GROUP BY g.state, g.crop
+"""

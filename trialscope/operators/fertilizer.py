@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialscope.functions.columns import FULL_CONTROL, REDUCED_CONTROL, EXACT, canonical_label, pct_of, strip_text
+from trialscope.functions import sqltext as sq
+from trialscope.functions.columns import EXACT, FULL_CONTROL, REDUCED_CONTROL, canonical_label, pct_of, strip_text
 
 NUTRIENTS = ("N", "P", "K", "S")
 
@@ -117,3 +118,41 @@ def fertilizer_rate_reconciliation(totals: DataFrame, rates: DataFrame, toleranc
         (F.abs(F.col("app_full_n") - F.col("plot_full_rate")) <= tol).alias("full_matches"),
         (F.abs(F.col("app_reduced_n") - F.col("plot_reduced_rate")) <= tol).alias("reduced_matches"),
     )
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+_CLEAN_APPLICATIONS = f"""
+apps AS (
+  SELECT trial_id, {sq.canon("treatment")} AS treatment, {sq.strip("fertilizer")} AS fertilizer,
+         upper({sq.strip("nutrient")}) AS nutrient, lb_ac
+  FROM (SELECT DISTINCT ON (app_id) * FROM applications)
+)"""
+
+_TOTALS = f"""
+totals AS (
+  SELECT trial_id, treatment,
+         {", ".join(f"coalesce(CAST(SUM(CASE WHEN nutrient = '{n}' THEN CAST(lb_ac AS DECIMAL(38,6)) END) AS DOUBLE), 0.0) AS {n.lower()}_lb" for n in NUTRIENTS)},
+         COUNT(*) - COUNT(lb_ac) AS n_null_amounts
+  FROM apps GROUP BY trial_id, treatment
+)"""
+
+NUTRIENT_TOTALS_SQL = f"WITH {_CLEAN_APPLICATIONS}, {_TOTALS.strip()} SELECT * FROM totals"
+
+FERTILIZER_RATE_RANGE_SQL = f"""
+WITH {_CLEAN_APPLICATIONS},
+t AS (SELECT trial_id, fertilizer, treatment, CAST(SUM(CAST(lb_ac AS DECIMAL(38,6))) AS DOUBLE) AS n
+      FROM apps WHERE nutrient = 'N' AND lb_ac IS NOT NULL GROUP BY trial_id, fertilizer, treatment)
+SELECT trial_id, fertilizer, MAX(n) AS max_n_lb_ac, MIN(n) AS min_n_lb_ac, MIN(n) - MAX(n) AS reduction_lb_ac,
+       MIN(n) - MAX(n) < 0 AS was_cut, COUNT(*) AS n_treatments
+FROM t GROUP BY trial_id, fertilizer
+"""
+
+BASELINE_UNIFORMITY_SQL = f"""
+WITH {_CLEAN_APPLICATIONS}, {_TOTALS.strip()},
+s AS (SELECT trial_id, MAX(p_lb) - MIN(p_lb) AS p_spread, MAX(k_lb) - MIN(k_lb) AS k_spread,
+             MAX(s_lb) - MIN(s_lb) AS s_spread, COUNT(*) AS n_treatments FROM totals GROUP BY trial_id)
+SELECT trial_id, p_spread, k_spread, s_spread, p_spread <= 0 AS p_uniform, k_spread <= 0 AS k_uniform,
+       s_spread <= 0 AS s_uniform, p_spread <= 0 AND k_spread <= 0 AND s_spread <= 0 AS all_uniform, n_treatments
+FROM s
+"""

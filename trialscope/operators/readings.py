@@ -19,6 +19,7 @@ from trialscope.functions.columns import (
     product_of,
     rate_of,
 )
+from trialscope.functions import sqltext as sq
 from trialscope.operators.thresholds import with_threshold
 
 SITE_KEY = ["trial_id", "page", "metric"]
@@ -154,3 +155,50 @@ def product_win_rate(effects: DataFrame) -> DataFrame:
         (F.col("n_better") / F.col("n_trials")).alias("win_rate"),
         "mean_delta_pct",
     )
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+SITE_AVERAGE_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS}
+SELECT trial_id, page, metric, {sq.exact_mean("value")} AS mean_value, COUNT(value) AS n_values,
+       COUNT(*) - COUNT(value) AS n_missing
+FROM current GROUP BY trial_id, page, metric
+"""
+
+MEASUREMENT_SPREAD_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS},
+s AS (SELECT trial_id, page, metric, MIN(value) AS min_value, MAX(value) AS max_value,
+             {sq.exact_mean("value")} AS mean_value, COUNT(*) AS n_values
+      FROM current WHERE value IS NOT NULL GROUP BY trial_id, page, metric)
+SELECT trial_id, page, metric, min_value, max_value, mean_value, max_value - min_value AS value_range,
+       {sq.pct("max_value - min_value", "mean_value")} AS range_pct_of_mean, n_values
+FROM s
+"""
+
+DELTA_VS_CONTROL_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS}, {sq.TREATMENT_MEANS.strip()},
+c AS (SELECT trial_id, page, metric, value AS control_value FROM means WHERE treatment = 'UTC @ Full N')
+SELECT m.trial_id, m.page, m.metric, m.treatment, m.value, c.control_value,
+       m.value - c.control_value AS delta, {sq.pct("m.value - c.control_value", "c.control_value")} AS delta_pct
+FROM means m LEFT JOIN c USING (trial_id, page, metric)
+"""
+
+TOP_TREATMENT_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS}, {sq.TREATMENT_MEANS.strip()},
+r AS (SELECT trial_id, page, metric, CAST(row_number() OVER (PARTITION BY trial_id, page, metric
+             ORDER BY value DESC, treatment ASC) AS INTEGER) AS rank, treatment, value FROM means)
+SELECT * FROM r WHERE rank <= 1
+"""
+
+PEER_AVERAGE_OF_MAX_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS}, {sq.TREATMENT_MEANS.strip()}, {sq.CURRENT_TRIALS.strip()},
+best AS (SELECT trial_id, page, metric, MAX(value) AS best_value FROM means GROUP BY trial_id, page, metric),
+bg AS (SELECT b.*, g.state, g.crop FROM best b LEFT JOIN groups g USING (trial_id)),
+peers AS (SELECT state, crop, page, metric, {sq.exact_mean("best_value")} AS peer_mean_best,
+                 COUNT(*) AS n_peer_trials
+          FROM bg WHERE state IS NOT NULL GROUP BY state, crop, page, metric)
+SELECT bg.trial_id, bg.page, bg.metric, bg.best_value, p.peer_mean_best, p.n_peer_trials,
+       bg.best_value - p.peer_mean_best AS margin
+FROM bg LEFT JOIN peers p ON bg.state = p.state AND bg.crop = p.crop AND bg.page = p.page AND bg.metric = p.metric
+"""

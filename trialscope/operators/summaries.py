@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.functions import sqltext as sq
 from trialscope.functions.columns import strip_text, word_count
 from trialscope.operators.joins import bounded_broadcast
 
@@ -129,3 +130,40 @@ def summary_coverage(summaries: DataFrame, pages: tuple[int, ...] = REPORT_PAGES
         "trial_id", "kind", F.col("page").cast("int").alias("page"),
         F.array_contains("empty", F.col("page")).alias("has_empty_file"),
     )
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+_LOADED = f"""
+loaded AS (
+  SELECT trial_id, kind, file_name,
+         coalesce(TRY_CAST(nullif(regexp_extract(file_name, 'page(\\d+)_page_summary\\.txt', 1), '') AS INTEGER), 9999)
+           AS page_num,
+         {sq.strip("replace(content, chr(13) || chr(10), chr(10))")} AS text, modified_at
+  FROM (SELECT * FROM summary_files WHERE suffix(file_name, '.txt')
+        QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY modified_at DESC) = 1)
+)"""
+
+LOAD_SUMMARY_FILES_SQL = f"WITH {_LOADED} SELECT * FROM loaded"
+
+CONCAT_SUMMARIES_SQL = f"""
+WITH {_LOADED}
+SELECT trial_id, kind, CAST(COUNT(*) AS INTEGER) AS n_pages,
+       list(page_num ORDER BY page_num, file_name) AS page_order,
+       string_agg(text, chr(10) || chr(10) || '=== END OF PAGE SUMMARY ===' || chr(10) || chr(10)
+                  ORDER BY page_num, file_name) AS text
+FROM loaded GROUP BY trial_id, kind
+"""
+
+SUMMARY_COVERAGE_SQL = f"""
+WITH {_LOADED},
+pairs AS (SELECT DISTINCT trial_id, kind FROM loaded),
+pages AS (SELECT unnest([{", ".join(str(p) for p in REPORT_PAGES)}]) AS page),
+wanted AS (SELECT trial_id, kind, page FROM pairs, pages)
+SELECT w.trial_id, w.kind, CAST(w.page AS INTEGER) AS page,
+       EXISTS (SELECT 1 FROM loaded l WHERE l.trial_id = w.trial_id AND l.kind = w.kind AND l.page_num = w.page
+               AND l.text = '') AS has_empty_file
+FROM wanted w
+WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.trial_id = w.trial_id AND l.kind = w.kind
+                  AND l.page_num = w.page AND l.text <> '')
+"""
