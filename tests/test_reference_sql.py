@@ -1,8 +1,9 @@
-"""Each job with a reference SQL statement returns exactly the statement's rows, in DuckDB, at sf0.01."""
+"""Each job with a reference SQL statement returns exactly the statement's rows, in DuckDB, at sf0.01 and on odd data."""
 
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pytest
@@ -37,12 +38,14 @@ def duck(root: str, sql: str, columns: list[str]):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_reference_sql(spark, data_dir, folder, name):
+    root = os.path.join(data_dir, folder)
     job = JOB_FOR.get(name, getattr(jobs, name))
-    df = job(spark, sf001)
+    df = job(spark, root)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-    want = duck(sf001, reference_sql()[name], df.columns)
+    want = duck(root, reference_sql()[name], df.columns)
     assert len(got) == len(want)
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, mismatches[:3]

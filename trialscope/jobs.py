@@ -10,6 +10,7 @@ for other settings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialscope.operators import benchmarks as bm
 from trialscope.operators import fertilizer as fert
@@ -17,22 +18,41 @@ from trialscope.operators import nitrogen as nit
 from trialscope.operators import readings as rd
 from trialscope.operators import registry as reg
 from trialscope.operators import thresholds as th
+from trialscope.sources.store import pin
 from trialscope.sources.tables import Tables
 
 
 class Context:
-    """Shared building blocks of one data folder, so jobs compose without repeating plans."""
+    """Shared building blocks of one data folder, so a job builds each of them once.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Each base table is aggregated once into a small summary (current
+    registry, readings per trial, page, treatment and metric, plots per trial,
+    state, crop and treatment), and everything else derives from those. With
+    ``pinned``, the summaries and the regional results are checkpointed in the
+    shared folder when first built, for jobs that read them from several
+    branches; single-chain jobs leave them lazy.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pinned: bool = False):
         self.spark = spark
         self.root = root
+        self.pinned = pinned
         self.t = Tables(spark, root)
+        self._built: dict[str, DataFrame] = {}
+
+    def _once(self, key: str, build) -> DataFrame:
+        if key not in self._built:
+            df = build()
+            self._built[key] = pin(df) if self.pinned else df
+        return self._built[key]
 
     def current_trials(self) -> DataFrame:
-        return reg.current_trials(self.t.trials)
+        return self._once("trials", lambda: reg.current_trials(self.t.trials))
 
     def groups(self) -> DataFrame:
-        return reg.trial_groups(self.t.trials)
+        return self.current_trials().select("trial_id", "state", "crop").where(
+            F.col("state").isNotNull() & F.col("crop").isNotNull()
+        )
 
     def trial_crops(self) -> DataFrame:
         return self.current_trials().select("trial_id", "crop")
@@ -40,18 +60,25 @@ class Context:
     def current(self) -> DataFrame:
         return reg.current_measurements(self.t.measurements)
 
+    def reading_sums(self) -> DataFrame:
+        return self._once("readings", lambda: rd.reading_summary(self.current()))
+
+    def plot_sums(self) -> DataFrame:
+        return self._once("plots", lambda: bm.plot_summary(self.t.plots))
+
     def means(self) -> DataFrame:
-        return rd.treatment_means(self.current())
+        return rd.treatment_means_from(self.reading_sums())
 
     def site_average(self) -> DataFrame:
-        return rd.site_average(self.current())
+        return rd.site_average_from(self.reading_sums())
 
     def benchmarks(self) -> DataFrame:
-        return bm.build_peer_benchmarks(self.current(), self.t.plots, self.groups())
+        return self._once("benchmarks", lambda: bm.benchmarks_from_sums(
+            bm.benchmark_sums(self.reading_sums(), self.plot_sums()), self.groups()))
 
     def gaps(self) -> DataFrame:
-        values = bm.site_values(self.site_average(), self.t.plots)
-        return bm.gap_vs_peers(values, self.groups(), self.benchmarks())
+        return self._once("gaps", lambda: bm.gap_vs_peers(
+            bm.site_values_from(self.site_average(), self.plot_sums()), self.groups(), self.benchmarks()))
 
     def effects(self) -> DataFrame:
         return rd.product_effect(self.means(), self.trial_crops(), self.t.thresholds)
@@ -77,7 +104,7 @@ def site_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measurement_spread(spark: SparkSession, root: str) -> DataFrame:
-    return rd.measurement_spread(Context(spark, root).current())
+    return rd.measurement_spread_from(Context(spark, root).reading_sums())
 
 
 def delta_vs_control(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +180,7 @@ def fertilizer_program_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def fertilizer_rate_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     ctx = Context(spark, root)
-    return fert.fertilizer_rate_reconciliation(ctx.totals(), nit.control_rates(ctx.t.plots))
+    return fert.fertilizer_rate_reconciliation(ctx.totals(), nit.control_rates_from(ctx.plot_sums()))
 
 
 # Benchmarks and gaps
@@ -164,21 +191,21 @@ def build_peer_benchmarks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gap_vs_peers(spark: SparkSession, root: str) -> DataFrame:
-    return Context(spark, root).gaps()
+    return Context(spark, root, pinned=True).gaps()
 
 
 def gap_vs_target(spark: SparkSession, root: str) -> DataFrame:
     ctx = Context(spark, root)
-    values = bm.site_values(ctx.site_average(), ctx.t.plots, with_harvest=False)
+    values = bm.site_values_from(ctx.site_average(), None)
     return bm.gap_vs_target(values, ctx.trial_crops(), ctx.t.thresholds)
 
 
 def largest_deviation(spark: SparkSession, root: str) -> DataFrame:
-    return bm.largest_deviation(Context(spark, root).gaps())
+    return bm.largest_deviation(Context(spark, root, pinned=True).gaps())
 
 
 def overall_verdict(spark: SparkSession, root: str) -> DataFrame:
-    return bm.overall_verdict(Context(spark, root).gaps())
+    return bm.overall_verdict(Context(spark, root, pinned=True).gaps())
 
 
 def peer_yield_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -188,12 +215,12 @@ def peer_yield_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_percentile_rank(spark: SparkSession, root: str) -> DataFrame:
     ctx = Context(spark, root)
-    return bm.peer_percentile_rank(ctx.t.plots, ctx.groups())
+    return bm.peer_percentile_rank_from(bm.trial_mean_yields(ctx.plot_sums()), ctx.groups())
 
 
 def peer_group_sizes(spark: SparkSession, root: str) -> DataFrame:
     ctx = Context(spark, root)
-    return bm.peer_group_sizes(ctx.groups(), ctx.t.plots, ctx.current())
+    return bm.peer_group_sizes_from(ctx.groups(), ctx.plot_sums(), ctx.reading_sums())
 
 
 # Cleaned and stored tables
@@ -338,7 +365,7 @@ def export_benchmark_json(spark: SparkSession, root: str) -> DataFrame:
 def comparison_payload(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.plans import prompts
 
-    ctx = Context(spark, root)
+    ctx = Context(spark, root, pinned=True)
     docs = prompts.benchmark_documents(ctx.benchmarks())
     return prompts.comparison_payload(ingest_page_records(spark, root), ctx.current_trials(), docs)
 
@@ -476,7 +503,7 @@ def retry_failed_requests(spark: SparkSession, root: str, client=None, max_round
 def soil_analysis_facts(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.operators import facts
 
-    ctx = Context(spark, root)
+    ctx = Context(spark, root, pinned=True)
     gaps = ctx.gaps()
     return facts.soil_analysis_facts(ctx.site_average(), gaps, bm.largest_deviation(gaps), ctx.trial_crops(),
                                      ctx.t.thresholds)
@@ -485,22 +512,24 @@ def soil_analysis_facts(spark: SparkSession, root: str) -> DataFrame:
 def tissue_sufficiency_facts(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.operators import facts
 
-    ctx = Context(spark, root)
+    ctx = Context(spark, root, pinned=True)
     return facts.tissue_sufficiency_facts(ctx.current(), ctx.gaps(), ctx.trial_crops(), ctx.t.thresholds)
 
 
 def stand_count_facts(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.operators import facts
 
-    ctx = Context(spark, root)
-    return facts.stand_count_facts(ctx.means(), ctx.effects(), ctx.site_average(), rd.measurement_spread(ctx.current()),
-                                   gap_vs_target(spark, root), ctx.gaps())
+    ctx = Context(spark, root, pinned=True)
+    site = ctx.site_average()
+    targets = bm.gap_vs_target(bm.site_values_from(site, None), ctx.trial_crops(), ctx.t.thresholds)
+    return facts.stand_count_facts(ctx.means(), ctx.effects(), site, rd.measurement_spread_from(ctx.reading_sums()),
+                                   targets, ctx.gaps())
 
 
 def fresh_weight_facts(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.operators import facts
 
-    ctx = Context(spark, root)
+    ctx = Context(spark, root, pinned=True)
     means = ctx.means()
     return facts.fresh_weight_facts(rd.delta_vs_control(means), ctx.effects(), rd.top_treatment(means),
                                     rd.peer_average_of_max(means, ctx.groups()))
@@ -509,7 +538,7 @@ def fresh_weight_facts(spark: SparkSession, root: str) -> DataFrame:
 def tissue_by_treatment_facts(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.operators import facts
 
-    ctx = Context(spark, root)
+    ctx = Context(spark, root, pinned=True)
     means = ctx.means()
     return facts.tissue_by_treatment_facts(rd.delta_vs_control(means), rd.top_treatment(means), ctx.site_average(),
                                            ctx.gaps(), ctx.trial_crops(), ctx.t.thresholds)
@@ -518,8 +547,8 @@ def tissue_by_treatment_facts(spark: SparkSession, root: str) -> DataFrame:
 def yield_facts(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.operators import facts
 
-    ctx = Context(spark, root)
-    return facts.yield_facts(ctx.t.plots, ctx.gaps())
+    ctx = Context(spark, root, pinned=True)
+    return facts.yield_facts_from(ctx.plot_sums(), ctx.gaps())
 
 
 # Portfolio
@@ -528,11 +557,11 @@ def yield_facts(spark: SparkSession, root: str) -> DataFrame:
 def trial_scorecard(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.operators import facts, portfolio
 
-    ctx = Context(spark, root)
+    ctx = Context(spark, root, pinned=True)
     gaps = ctx.gaps()
     classified = facts.classified_readings(ctx.current(), ctx.trial_crops(), ctx.t.thresholds)
     return portfolio.trial_scorecard(
-        ctx.current_trials(), nit.control_rates(ctx.t.plots), gaps, bm.overall_verdict(gaps), classified,
+        ctx.current_trials(), nit.control_rates_from(ctx.plot_sums()), gaps, bm.overall_verdict(gaps), classified,
         ingest_page_records(spark, root), model_response_outcomes(spark, root),
     )
 

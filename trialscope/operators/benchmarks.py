@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.columns import EXACT, canonical_label, exact_mean, pct_of, sign_label
 from trialscope.functions import sqltext as sq
+from trialscope.operators.readings import reading_summary
 from trialscope.operators.thresholds import with_threshold
 
 # Harvest page and the plot columns that feed it.
@@ -26,50 +27,63 @@ BENCHMARK_COLUMNS = ["state", "crop", "page", "treatment", "metric", "peer_value
 VERDICT_METRICS = ((16, "yield_bu_ac", 1), (6, "nitrate_lb_ac", 1), (10, "n_pct", 1))
 
 
-def harvest_readings(plots: DataFrame) -> DataFrame:
-    """Page 16 readings from the plot table: one per plot and harvest metric with a value."""
-    stacked = plots.select(
-        "trial_id",
-        canonical_label("treatment").alias("treatment"),
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in HARVEST_METRICS])
-        ).alias("r"),
-    )
-    return stacked.select(
-        "trial_id", F.lit(HARVEST_PAGE).alias("page"), "treatment",
-        F.col("r.metric").alias("metric"), F.col("r.value").alias("value"),
-    ).where(F.col("value").isNotNull())
+def plot_summary(plots: DataFrame) -> DataFrame:
+    """Per (trial, state, crop, canonical treatment): plot count, control nitrogen and harvest sums.
 
+    The plot-side statistics of every job derive from these rows, so plots are
+    aggregated once: control rates, harvest readings for benchmarks, harvest
+    site values, treatment yields and plot counts.
+    """
+    def control(rate_class: str) -> F.Column:
+        return F.when(F.col("is_control") & (F.col("rate_class") == rate_class), F.col("n_rate"))
 
-def benchmark_readings(current: DataFrame, plots: DataFrame) -> DataFrame:
-    """All readings that feed benchmarks: current measurements with a value, plus harvest readings."""
-    m = current.where(F.col("value").isNotNull()).select("trial_id", "page", "treatment", "metric", "value")
-    return m.unionByName(harvest_readings(plots))
+    aggs = [
+        F.count(F.lit(1)).alias("n_plots"),
+        F.sum(control("full").cast(EXACT)).alias("full_sum"), F.count(control("full")).alias("n_full"),
+        F.sum(control("reduced").cast(EXACT)).alias("reduced_sum"), F.count(control("reduced")).alias("n_reduced"),
+    ]
+    for m in HARVEST_METRICS:
+        aggs += [F.sum(F.col(m).cast(EXACT)).alias(f"{m}_s"), F.count(m).alias(f"{m}_n")]
+    return plots.groupBy("trial_id", "state", "crop", canonical_label("treatment").alias("treatment")).agg(*aggs)
+
+
+def harvest_sums(plot_sums: DataFrame) -> DataFrame:
+    """Page 16 reading sums per (trial, treatment, metric) from a :func:`plot_summary`."""
+    stacked = plot_sums.select(
+        "trial_id", "treatment",
+        F.explode(F.array(*[
+            F.struct(F.lit(m).alias("metric"), F.col(f"{m}_s").alias("s"), F.col(f"{m}_n").alias("n"))
+            for m in HARVEST_METRICS
+        ])).alias("r"),
+    )
+    return (
+        stacked.groupBy("trial_id", "treatment", F.col("r.metric").alias("metric"))
+        .agg(F.sum("r.s").alias("s"), F.sum("r.n").alias("n"))
+        .where(F.col("n") > 0)
+        .select("trial_id", F.lit(HARVEST_PAGE).alias("page"), "treatment", "metric", "s", "n")
+    )
 
 
-def _trial_sums(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("trial_id", "page", "treatment", "metric").agg(
-        F.sum(F.col("value").cast(EXACT)).alias("s"), F.count(F.lit(1)).alias("n")
-    )
+def benchmark_sums(reading_sums: DataFrame, plot_sums: DataFrame) -> DataFrame:
+    """Exact sums and counts per (trial, page, treatment, metric) of every reading that feeds benchmarks."""
+    m = reading_sums.where(F.col("n") > 0).select("trial_id", "page", "treatment", "metric", "s", "n")
+    return m.unionByName(harvest_sums(plot_sums))
 
 
-def benchmarks_from_readings(readings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Peer means per (state, crop, page, metric) with NULL treatment, and per treatment."""
-    sums = _trial_sums(readings).join(groups, "trial_id", "inner")
-    site = (
-        sums.groupBy("state", "crop", "page", "metric", "trial_id")
-        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-        .groupBy("state", "crop", "page", "metric")
-        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_trials"))
-        .withColumn("treatment", F.lit(None).cast("string"))
-    )
-    per_treatment = (
-        sums.where(F.col("treatment").isNotNull())
-        .groupBy("state", "crop", "page", "treatment", "metric")
-        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_trials"))
+def benchmarks_from_sums(sums: DataFrame, groups: DataFrame) -> DataFrame:
+    """Peer means per (state, crop, page, metric) with NULL treatment, and per treatment.
+
+    Both levels come from one grouping-sets aggregation over the per-trial
+    sums, so the sums are read once.
+    """
+    keyed = sums.join(groups, "trial_id", "inner")
+    levels = [["state", "crop", "page", "metric", "treatment"], ["state", "crop", "page", "metric"]]
+    g = keyed.groupingSets(levels, "state", "crop", "page", "metric", "treatment").agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"), F.count_distinct("trial_id").alias("n_trials"),
+        F.grouping("treatment").alias("site_level"),
     )
-    both = site.unionByName(per_treatment)
-    return both.select(
+    g = g.where((F.col("site_level") == 1) | F.col("treatment").isNotNull())
+    return g.select(
         "state", "crop", "page", "treatment", "metric",
         F.try_divide(F.col("s").cast("double"), F.col("n").cast("double")).alias("peer_value"),
         F.col("n").cast("long").alias("n_rows"),
@@ -79,7 +93,7 @@ def benchmarks_from_readings(readings: DataFrame, groups: DataFrame) -> DataFram
 
 def build_peer_benchmarks(current: DataFrame, plots: DataFrame, groups: DataFrame) -> DataFrame:
     """Regional averages per state, crop, page, treatment and metric for every peer group in one pass."""
-    return benchmarks_from_readings(benchmark_readings(current, plots), groups)
+    return benchmarks_from_sums(benchmark_sums(reading_summary(current), plot_summary(plots)), groups)
 
 
 def write_benchmarks(benchmarks: DataFrame, path: str) -> None:
@@ -88,15 +102,24 @@ def write_benchmarks(benchmarks: DataFrame, path: str) -> None:
      .partitionBy("state", "crop").parquet(path))
 
 
-def site_values(site_avg: DataFrame, plots: DataFrame, with_harvest: bool = True) -> DataFrame:
-    """Each trial's site value per page and metric; harvest values are the trial's plot means."""
+def harvest_site_values(plot_sums: DataFrame) -> DataFrame:
+    """Each trial's harvest site values: the mean of its plots' yield and moisture."""
+    h = harvest_sums(plot_sums).groupBy("trial_id", "page", "metric").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    return h.select("trial_id", "page", "metric",
+                    F.try_divide(F.col("s").cast("double"), F.col("n").cast("double")).alias("value"))
+
+
+def site_values_from(site_avg: DataFrame, plot_sums: DataFrame | None) -> DataFrame:
+    """Each trial's site value per page and metric; with plot sums, harvest values are the trial's plot means."""
     s = site_avg.where(F.col("mean_value").isNotNull()).select(
         "trial_id", "page", "metric", F.col("mean_value").alias("value")
     )
-    if not with_harvest:
-        return s
-    h = harvest_readings(plots).groupBy("trial_id", "page", "metric").agg(exact_mean("value").alias("value"))
-    return s.unionByName(h)
+    return s if plot_sums is None else s.unionByName(harvest_site_values(plot_sums))
+
+
+def site_values(site_avg: DataFrame, plots: DataFrame, with_harvest: bool = True) -> DataFrame:
+    """Each trial's site value per page and metric; harvest values are the trial's plot means."""
+    return site_values_from(site_avg, plot_summary(plots) if with_harvest else None)
 
 
 def gap_vs_peers(values: DataFrame, groups: DataFrame, benchmarks: DataFrame) -> DataFrame:
@@ -194,20 +217,28 @@ def peer_yield_quantiles(plots: DataFrame, groups: DataFrame, accuracy: int = 10
     )
 
 
+def trial_mean_yields(plot_sums: DataFrame) -> DataFrame:
+    """Each trial's mean plot yield (trials without a yield are left out)."""
+    m = plot_sums.groupBy("trial_id").agg(F.sum("yield_bu_ac_s").alias("s"), F.sum("yield_bu_ac_n").alias("n"))
+    return m.where(F.col("n") > 0).select(
+        "trial_id", F.try_divide(F.col("s").cast("double"), F.col("n").cast("double")).alias("mean_yield")
+    )
+
+
 def peer_percentile_rank(plots: DataFrame, groups: DataFrame, buckets: int = 64) -> DataFrame:
-    """Percentile of each trial's mean yield among its peers: the share of other peers with a lower mean.
+    """Percentile of each trial's mean yield among its peers: the share of other peers with a lower mean."""
+    return peer_percentile_rank_from(trial_mean_yields(plot_summary(plots)), groups, buckets)
+
+
+def peer_percentile_rank_from(trial_means: DataFrame, groups: DataFrame, buckets: int = 64) -> DataFrame:
+    """:func:`peer_percentile_rank` from per-trial mean yields.
 
     The rank is exact. Each peer group is cut into value buckets at approximate
     quantiles, so ranking runs per bucket and no group, however large, is
     sorted on one task: a trial's rank is the count of peers in lower buckets
     plus its rank among the distinct means of its own bucket.
     """
-    means = (
-        plots.where(F.col("yield_bu_ac").isNotNull())
-        .groupBy("trial_id")
-        .agg(exact_mean("yield_bu_ac").alias("mean_yield"))
-        .join(groups, "trial_id", "inner")
-    )
+    means = trial_means.join(groups, "trial_id", "inner")
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = means.groupBy("state", "crop").agg(
         F.percentile_approx("mean_yield", fractions, 1000).alias("cuts"),
@@ -243,8 +274,13 @@ def peer_percentile_rank(plots: DataFrame, groups: DataFrame, buckets: int = 64)
 
 def peer_group_sizes(groups: DataFrame, plots: DataFrame, current: DataFrame) -> DataFrame:
     """Trials, plots and readings per peer group, to judge how far its benchmarks can be trusted."""
-    plot_counts = plots.groupBy("trial_id").agg(F.count(F.lit(1)).alias("n_plots"))
-    reading_counts = current.groupBy("trial_id").agg(F.count(F.lit(1)).alias("n_readings"))
+    return peer_group_sizes_from(groups, plot_summary(plots), reading_summary(current))
+
+
+def peer_group_sizes_from(groups: DataFrame, plot_sums: DataFrame, reading_sums: DataFrame) -> DataFrame:
+    """:func:`peer_group_sizes` from the plot and reading summaries."""
+    plot_counts = plot_sums.groupBy("trial_id").agg(F.sum("n_plots").alias("n_plots"))
+    reading_counts = reading_sums.groupBy("trial_id").agg((F.sum("n") + F.sum("n_null")).alias("n_readings"))
     t = groups.join(plot_counts, "trial_id", "left").join(reading_counts, "trial_id", "left")
     return t.groupBy("state", "crop").agg(
         F.count(F.lit(1)).alias("n_trials"),

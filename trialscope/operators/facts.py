@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from trialscope.functions.columns import (
     CONTROL_PRODUCT,
     FULL_CONTROL,
-    canonical_label,
-    exact_mean,
     product_of,
     round_half_away,
     same_rate_control,
 )
+from trialscope.operators.benchmarks import plot_summary
 from trialscope.operators.thresholds import classify_by_threshold, limiting_factor
 
 SOIL_SAMPLE_PAGE = 6
@@ -130,11 +129,15 @@ def tissue_by_treatment_facts(deltas: DataFrame, top: DataFrame, site_avg: DataF
     )
 
 
-def yield_facts(plots: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Each treatment's yield and moisture from plots, against both controls, with site spread and peer gap."""
-    t = plots.select("trial_id", canonical_label("treatment").alias("treatment"), "yield_bu_ac", "moisture_pct")
-    m = t.where(F.col("treatment").isNotNull()).groupBy("trial_id", "treatment").agg(
-        exact_mean("yield_bu_ac").alias("yield"), exact_mean("moisture_pct").alias("moisture")
+def yield_facts_from(plot_sums: DataFrame, gaps: DataFrame) -> DataFrame:
+    """:func:`yield_facts` from a plot summary (:func:`benchmarks.plot_summary`)."""
+    y = plot_sums.where(F.col("treatment").isNotNull()).groupBy("trial_id", "treatment").agg(
+        *[F.sum(f"{m}_{k}").alias(f"{m}_{k}") for m in ("yield_bu_ac", "moisture_pct") for k in ("s", "n")]
+    )
+    m = y.select(
+        "trial_id", "treatment",
+        F.try_divide(F.col("yield_bu_ac_s").cast("double"), F.col("yield_bu_ac_n").cast("double")).alias("yield"),
+        F.try_divide(F.col("moisture_pct_s").cast("double"), F.col("moisture_pct_n").cast("double")).alias("moisture"),
     ).where(F.col("yield").isNotNull() | F.col("moisture").isNotNull())
     controls = m.where(product_of("treatment") == F.lit(CONTROL_PRODUCT)).select(
         "trial_id", F.col("treatment").alias("control"), F.col("yield").alias("c_yield"),
@@ -162,6 +165,11 @@ def yield_facts(plots: DataFrame, gaps: DataFrame) -> DataFrame:
     )
 
 
+def yield_facts(plots: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Each treatment's yield and moisture from plots, against both controls, with site spread and peer gap."""
+    return yield_facts_from(plot_summary(plots), gaps)
+
+
 def classified_readings(current: DataFrame, trial_crops: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Every current reading with a value, classed against its own page's band (NULL class without one)."""
     r = current.where(F.col("value").isNotNull()).select("trial_id", "page", "metric", "treatment", "sample_id", "value")

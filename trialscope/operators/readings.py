@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import (
+    EXACT,
     CONTROL_PRODUCT,
     FULL_CONTROL,
     REDUCED_CONTROL,
@@ -26,23 +27,47 @@ SITE_KEY = ["trial_id", "page", "metric"]
 TREATMENT_KEY = ["trial_id", "page", "metric", "treatment"]
 
 
-def site_average(current: DataFrame) -> DataFrame:
-    """Per (trial, page, metric): unweighted mean over samples or treatments, with counts."""
-    return current.groupBy(*SITE_KEY).agg(
-        exact_mean("value").alias("mean_value"),
-        F.count("value").alias("n_values"),
-        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("n_missing"),
-    )
-
+def reading_summary(current: DataFrame) -> DataFrame:
+    """Per (trial, page, treatment, metric): exact sum, count, NULL count, minimum and maximum of the values.
 
-def measurement_spread(current: DataFrame) -> DataFrame:
-    """Per (trial, page, metric): minimum, maximum, mean, range and range as a percent of the mean."""
-    stats = current.where(F.col("value").isNotNull()).groupBy(*SITE_KEY).agg(
+    Every per-trial statistic of the readings derives from these rows, so the
+    readings are aggregated once; decimal sums add exactly, so regrouping the
+    summary gives the same means as grouping the readings.
+    """
+    return current.groupBy(*TREATMENT_KEY).agg(
+        F.sum(F.col("value").cast(EXACT)).alias("s"),
+        F.count("value").alias("n"),
+        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("n_null"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        exact_mean("value").alias("mean_value"),
-        F.count(F.lit(1)).alias("n_values"),
     )
+
+
+def _mean(s, n) -> F.Column:
+    return F.try_divide(F.col(s).cast("double"), F.col(n).cast("double"))
+
+
+def site_average_from(summary: DataFrame) -> DataFrame:
+    """:func:`site_average` from a :func:`reading_summary`."""
+    g = summary.groupBy(*SITE_KEY).agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n_values"), F.sum("n_null").alias("n_missing")
+    )
+    return g.select(*SITE_KEY, _mean("s", "n_values").alias("mean_value"), "n_values", "n_missing")
+
+
+def site_average(current: DataFrame) -> DataFrame:
+    """Per (trial, page, metric): unweighted mean over samples or treatments, with counts."""
+    return site_average_from(reading_summary(current))
+
+
+def measurement_spread_from(summary: DataFrame) -> DataFrame:
+    """:func:`measurement_spread` from a :func:`reading_summary`."""
+    stats = summary.where(F.col("n") > 0).groupBy(*SITE_KEY).agg(
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.sum("s").alias("s"),
+        F.sum("n").alias("n_values"),
+    ).withColumn("mean_value", _mean("s", "n_values"))
     rng = F.col("max_value") - F.col("min_value")
     return stats.select(
         *SITE_KEY, "min_value", "max_value", "mean_value",
@@ -52,14 +77,21 @@ def measurement_spread(current: DataFrame) -> DataFrame:
     )
 
 
+def measurement_spread(current: DataFrame) -> DataFrame:
+    """Per (trial, page, metric): minimum, maximum, mean, range and range as a percent of the mean."""
+    return measurement_spread_from(reading_summary(current))
+
+
+def treatment_means_from(summary: DataFrame) -> DataFrame:
+    """:func:`treatment_means` from a :func:`reading_summary`."""
+    return summary.where(F.col("treatment").isNotNull() & (F.col("n") > 0)).select(
+        *TREATMENT_KEY, _mean("s", "n").alias("value")
+    )
+
+
 def treatment_means(current: DataFrame) -> DataFrame:
     """Mean of non-NULL values per (trial, page, metric, canonical treatment); NULL means are dropped."""
-    return (
-        current.where(F.col("treatment").isNotNull())
-        .groupBy(*TREATMENT_KEY)
-        .agg(exact_mean("value").alias("value"))
-        .where(F.col("value").isNotNull())
-    )
+    return treatment_means_from(reading_summary(current))
 
 
 def _with_controls(means: DataFrame) -> DataFrame:

@@ -84,3 +84,15 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
         df.sparkSession.read.parquet(path).select(*df.columns)
     )
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Materialises a small intermediate result that several branches of a job read.
+
+    Spark cannot always reuse a shared subplan (branches prune columns and
+    infer filters differently), so each branch would rescan the inputs. A
+    reliable checkpoint in the shared folder computes it once, survives the
+    loss of an executor and cuts the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
