@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # partitioning.
 EXACT = "decimal(38,6)"
 
-# Whitespace as Python's str.strip() sees it: Unicode spaces plus the ASCII
-# file, group, record and unit separators.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = r"(?U)^" + _WS + r"+|" + _WS + r"+\z"
+# Whitespace as Python's str.strip() sees it: every character that str.isspace()
+# accepts (ASCII blanks, the file, group, record and unit separators, and the
+# Unicode space and line separators).
+WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 # Canonical nitrogen-rate suffixes of a treatment label.
 FULL_SUFFIX = " @ Full N"
@@ -32,7 +32,7 @@ def col(c: str | Column) -> Column:
 
 def strip_text(c: str | Column) -> Column:
     """Remove all leading and trailing whitespace, newlines and Unicode spaces included."""
-    return F.regexp_replace(col(c), _STRIP_PATTERN, "")
+    return F.btrim(col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:

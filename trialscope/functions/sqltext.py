@@ -7,12 +7,17 @@ returns; the tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
+from trialscope.functions.columns import WHITESPACE
+
 # Whitespace class matching Java's Unicode ``\s`` plus the ASCII separators.
 WS = r"[\s\x{0b}\x{85}\p{Z}\x{1c}-\x{1f}]"
 
 
+_WS_CHARS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+
+
 def strip(x: str) -> str:
-    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
+    return f"trim({x}, {_WS_CHARS})"
 
 
 def blank_null(x: str) -> str:

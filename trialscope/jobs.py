@@ -28,9 +28,10 @@ class Context:
     Each base table is aggregated once into a small summary (current
     registry, readings per trial, page, treatment and metric, plots per trial,
     state, crop and treatment), and everything else derives from those. With
-    ``pinned``, the summaries and the regional results are checkpointed in the
-    shared folder when first built, for jobs that read them from several
-    branches; single-chain jobs leave them lazy.
+    ``pinned``, the reading and plot summaries (the aggregates of the two
+    large tables) are checkpointed in the shared folder when first built, for
+    jobs that read them from several branches; everything derived from them
+    is cheap to recompute. Single-chain jobs leave them lazy.
     """
 
     def __init__(self, spark: SparkSession, root: str, pinned: bool = False):
@@ -40,10 +41,10 @@ class Context:
         self.t = Tables(spark, root)
         self._built: dict[str, DataFrame] = {}
 
-    def _once(self, key: str, build) -> DataFrame:
+    def _once(self, key: str, build, pinnable: bool = False) -> DataFrame:
         if key not in self._built:
             df = build()
-            self._built[key] = pin(df) if self.pinned else df
+            self._built[key] = pin(df) if (self.pinned and pinnable) else df
         return self._built[key]
 
     def current_trials(self) -> DataFrame:
@@ -61,10 +62,10 @@ class Context:
         return reg.current_measurements(self.t.measurements)
 
     def reading_sums(self) -> DataFrame:
-        return self._once("readings", lambda: rd.reading_summary(self.current()))
+        return self._once("readings", lambda: rd.reading_summary(self.current()), pinnable=True)
 
     def plot_sums(self) -> DataFrame:
-        return self._once("plots", lambda: bm.plot_summary(self.t.plots))
+        return self._once("plots", lambda: bm.plot_summary(self.t.plots), pinnable=True)
 
     def means(self) -> DataFrame:
         return rd.treatment_means_from(self.reading_sums())

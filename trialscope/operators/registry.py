@@ -100,19 +100,18 @@ def current_measurements(measurements: DataFrame) -> DataFrame:
     repeats collapse; a later ``loaded_at`` replaces the earlier value. ``value``
     is the delivered number, or the delivered text read as a number (padding
     removed; ``"N/A"``, ``"<LOD"`` and blanks give NULL).
+
+    The number is read on each raw row first, so the deduplication is a
+    ``max_by`` over primitive values: a hash aggregate that combines map-side
+    and never sorts the raw readings.
     """
-    keyed = measurements.withColumn("treatment", canonical_label("treatment"))
-    latest = keyed.groupBy(*READING_KEY).agg(
-        F.max(F.struct("loaded_at", "value", "raw_value", "unit", "lab", "sampled_at")).alias("v")
+    keyed = measurements.select(
+        "trial_id", "page", canonical_label("treatment").alias("treatment"), "sample_id", "metric",
+        reading_value("value", "raw_value").alias("value"), "loaded_at",
     )
-    return latest.select(
-        *READING_KEY,
-        reading_value("v.value", "v.raw_value").alias("value"),
-        F.col("v.raw_value").alias("raw_value"),
-        F.col("v.unit").alias("unit"),
-        F.col("v.lab").alias("lab"),
-        F.col("v.sampled_at").alias("sampled_at"),
-        F.col("v.loaded_at").alias("loaded_at"),
+    return keyed.groupBy(*READING_KEY).agg(
+        F.max_by("value", "loaded_at").alias("value"),
+        F.max("loaded_at").alias("loaded_at"),
     )
 
 

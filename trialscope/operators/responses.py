@@ -51,9 +51,14 @@ def chat_content(body: str | Column) -> Column:
     return blank_to_null(_string_at(F.try_parse_json(b), CONTENT_PATHS[0]))
 
 
-def outcome_aggregates(responses: DataFrame) -> list[Column]:
-    """Mergeable aggregates that settle a request (used by batch and streaming settlement)."""
-    content = reply_content("body", F.col("transport") == F.lit("fallback"))
+def with_content(responses: DataFrame) -> DataFrame:
+    """Adds each logged reply's usable ``content``; only fallback replies may use their raw body."""
+    return responses.withColumn("content", reply_content("body", F.col("transport") == F.lit("fallback")))
+
+
+def outcome_aggregates() -> list[Column]:
+    """Mergeable aggregates that settle a request, over rows of :func:`with_content`."""
+    content = F.col("content")
     success = (F.col("http_status") == 200) & content.isNotNull()
     order = [F.col("attempt").alias("attempt"), F.col("received_at").alias("received_at"),
              F.col("resp_id").alias("resp_id")]
@@ -87,7 +92,7 @@ def outcome_columns() -> list[Column]:
 
 def settle(responses: DataFrame) -> DataFrame:
     """Outcome per request plus ``last_received_at``."""
-    agg = responses.groupBy("request_id").agg(*outcome_aggregates(responses))
+    agg = with_content(responses).groupBy("request_id").agg(*outcome_aggregates())
     return agg.select(*outcome_columns(), "last_received_at")
 
 
