@@ -82,3 +82,24 @@ means AS (
   GROUP BY trial_id, page, metric, treatment
   HAVING COUNT(value) > 0
 )"""
+
+THRESHOLDS = """
+th AS (SELECT DISTINCT page, metric, crop, low, high, target, higher_is_better FROM thresholds)"""
+
+
+def pick_threshold(alias: str, page: str, metric: str, crop: str) -> str:
+    """Joins for the threshold row of (page, metric, crop): crop-specific first, else the all-crops row."""
+    return (f"LEFT JOIN th {alias}_s ON {alias}_s.page = {page} AND {alias}_s.metric = {metric} "
+            f"AND {alias}_s.crop = {crop} "
+            f"LEFT JOIN th {alias}_g ON {alias}_g.page = {page} AND {alias}_g.metric = {metric} "
+            f"AND {alias}_g.crop IS NULL")
+
+
+def threshold_col(alias: str, col: str) -> str:
+    return f"CASE WHEN {alias}_s.page IS NOT NULL THEN {alias}_s.{col} ELSE {alias}_g.{col} END"
+
+
+def band_class(value: str, low: str, high: str) -> str:
+    return (f"CASE WHEN {value} IS NULL OR ({low} IS NULL AND {high} IS NULL) THEN NULL "
+            f"WHEN {low} IS NOT NULL AND {value} < {low} THEN 'deficient' "
+            f"WHEN {high} IS NOT NULL AND {value} > {high} THEN 'high' ELSE 'sufficient' END")

@@ -389,9 +389,7 @@ def report_requests(spark: SparkSession, root: str, kind: str = "page") -> DataF
 def prompt_size_guard(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.plans import prompts
 
-    reports = report_requests(spark, root, "page").unionByName(
-        report_requests(spark, root, "comparative").drop("verdict")
-    )
+    reports = report_requests(spark, root, "page")
     return prompts.prompt_size_guard(comparison_prompt(spark, root), reports).select(
         "kind", "trial_id", "page", "style", "n_chars", "too_long"
     )

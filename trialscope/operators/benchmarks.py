@@ -348,3 +348,33 @@ SELECT g.state, g.crop, COUNT(*) AS n_trials, COUNT(p.n) AS n_trials_with_plots,
        CAST(coalesce(SUM(p.n), 0) AS BIGINT) AS n_plots, CAST(coalesce(SUM(c.n), 0) AS BIGINT) AS n_readings
 FROM groups g LEFT JOIN p USING (trial_id) LEFT JOIN c USING (trial_id) GROUP BY g.state, g.crop
 """
+
+GAP_VS_TARGET_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS}, {sq.CURRENT_TRIALS.strip()}, {sq.THRESHOLDS.strip()},
+site AS (SELECT trial_id, page, metric, {sq.exact_mean("value")} AS value FROM current
+         GROUP BY trial_id, page, metric HAVING COUNT(value) > 0),
+t AS (SELECT s.*, {sq.threshold_col("x", "target")} AS target
+      FROM site s LEFT JOIN cur_trials c USING (trial_id) {sq.pick_threshold("x", "s.page", "s.metric", "c.crop")})
+SELECT trial_id, page, metric, value, target, 100.0 * (value - target) / target AS gap_pct, value < target AS below_target
+FROM t WHERE target IS NOT NULL AND target <> 0
+"""
+
+_GAPS = GAP_VS_PEERS_SQL.strip()[:GAP_VS_PEERS_SQL.strip().rindex("SELECT trial_id, page, metric, value, peer_value")]
+
+LARGEST_DEVIATION_SQL = f"""
+{_GAPS}, gaps AS (SELECT trial_id, page, metric, value, peer_value, {sq.pct("value - peer_value", "peer_value")} AS gap_pct
+                  FROM v)
+SELECT trial_id, page, metric, value, peer_value, gap_pct FROM gaps WHERE gap_pct IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY trial_id, page ORDER BY abs(gap_pct) DESC, metric) = 1
+"""
+
+OVERALL_VERDICT_SQL = f"""
+{_GAPS}, gaps AS (SELECT trial_id, page, metric, {sq.pct("value - peer_value", "peer_value")} AS gap_pct FROM v),
+chosen AS (SELECT trial_id, 1.0 * gap_pct AS g FROM gaps
+           WHERE gap_pct IS NOT NULL AND ((page = 16 AND metric = 'yield_bu_ac') OR (page = 6 AND metric = 'nitrate_lb_ac')
+                                          OR (page = 10 AND metric = 'n_pct'))),
+scored AS (SELECT trial_id, {sq.exact_mean("g")} AS score, CAST(COUNT(*) AS INTEGER) AS n_metrics FROM chosen GROUP BY trial_id)
+SELECT trial_id, score, n_metrics,
+       CASE WHEN score > 5.0 THEN 'Above Average' WHEN score < -5.0 THEN 'Below Average' ELSE 'In Line' END AS verdict
+FROM scored
+"""

@@ -156,3 +156,34 @@ SELECT trial_id, p_spread, k_spread, s_spread, p_spread <= 0 AS p_uniform, k_spr
        s_spread <= 0 AS s_uniform, p_spread <= 0 AND k_spread <= 0 AND s_spread <= 0 AS all_uniform, n_treatments
 FROM s
 """
+
+FERTILIZER_PROGRAM_FACTS_SQL = f"""
+WITH {_CLEAN_APPLICATIONS}, {_TOTALS.strip()},
+control AS (SELECT trial_id, n_lb AS control_n_lb FROM totals WHERE treatment = 'UTC @ Full N'),
+uniform AS (SELECT trial_id, MAX(p_lb) - MIN(p_lb) <= 0 AND MAX(k_lb) - MIN(k_lb) <= 0 AND MAX(s_lb) - MIN(s_lb) <= 0
+                   AS baseline_uniform FROM totals GROUP BY trial_id),
+per_fert AS (SELECT trial_id, fertilizer, treatment, SUM(CAST(lb_ac AS DECIMAL(38,6))) AS n FROM apps
+             WHERE nutrient = 'N' AND lb_ac IS NOT NULL GROUP BY trial_id, fertilizer, treatment),
+cuts AS (SELECT trial_id, COUNT(*) FILTER (WHERE cut) AS n_fertilizers_cut FROM
+           (SELECT trial_id, fertilizer, MIN(n) < MAX(n) AS cut FROM per_fert GROUP BY trial_id, fertilizer)
+         GROUP BY trial_id)
+SELECT t.trial_id, t.treatment, t.n_lb, t.p_lb, t.k_lb, t.s_lb, c.control_n_lb, t.n_lb - c.control_n_lb AS n_diff_from_full,
+       {sq.pct("t.n_lb - c.control_n_lb", "c.control_n_lb")} AS n_pct_diff, u.baseline_uniform,
+       CAST(coalesce(x.n_fertilizers_cut, 0) AS BIGINT) AS n_fertilizers_cut
+FROM totals t LEFT JOIN control c USING (trial_id) LEFT JOIN uniform u USING (trial_id) LEFT JOIN cuts x USING (trial_id)
+"""
+
+FERTILIZER_RATE_RECONCILIATION_SQL = f"""
+WITH {_CLEAN_APPLICATIONS}, {_TOTALS.strip()},
+app AS (SELECT trial_id, MAX(CASE WHEN treatment = 'UTC @ Full N' THEN n_lb END) AS app_full_n,
+               MAX(CASE WHEN treatment = 'UTC @ Reduced N' THEN n_lb END) AS app_reduced_n
+        FROM totals GROUP BY trial_id),
+plot AS (SELECT trial_id,
+                {sq.exact_mean("CASE WHEN is_control AND rate_class = 'full' THEN n_rate END")} AS plot_full_rate,
+                {sq.exact_mean("CASE WHEN is_control AND rate_class = 'reduced' THEN n_rate END")} AS plot_reduced_rate
+         FROM plots GROUP BY trial_id)
+SELECT coalesce(a.trial_id, p.trial_id) AS trial_id, a.app_full_n, a.app_reduced_n, p.plot_full_rate, p.plot_reduced_rate,
+       abs(a.app_full_n - p.plot_full_rate) <= 0.5 AS full_matches,
+       abs(a.app_reduced_n - p.plot_reduced_rate) <= 0.5 AS reduced_matches
+FROM app a FULL OUTER JOIN plot p ON a.trial_id = p.trial_id
+"""

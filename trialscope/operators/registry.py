@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.functions import sqltext as sq
 from trialscope.functions.columns import (
     blank_to_null,
     canonical_label,
@@ -144,3 +145,41 @@ def normalize_treatment_labels(plots: DataFrame, measurements: DataFrame, applic
         DataFrame.unionByName, [s.where(F.col("raw_label").isNotNull()).distinct() for s in sources]
     ).distinct()
     return label_table(labels)
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+CURRENT_TRIALS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM trials QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY updated_at DESC) = 1
+),
+versions AS (SELECT trial_id, COUNT(DISTINCT updated_at) AS n_versions FROM trials GROUP BY trial_id)
+SELECT l.trial_id,
+       upper({sq.blank_null("l.state")}) AS state,
+       upper(substr({sq.blank_null("l.crop")}, 1, 1)) || lower(substr({sq.blank_null("l.crop")}, 2)) AS crop,
+       l.county, l.grower_name, l.field_name, l.planting_status,
+       CAST(coalesce(try_strptime({sq.strip("l.planting_date")}, '%-m/%-d/%Y'),
+                     try_strptime({sq.strip("l.planting_date")}, '%B %-d, %Y')) AS DATE) AS planting_date,
+       l.reduced_product, l.updated_at, v.n_versions
+FROM latest l JOIN versions v USING (trial_id)
+"""
+
+NORMALIZE_TREATMENT_LABELS_SQL = f"""
+WITH labels AS (
+  SELECT treatment AS raw_label FROM plots UNION SELECT treatment FROM measurements
+  UNION SELECT treatment FROM applications
+  UNION SELECT unnest(map_keys(diff_by_treatment)) FROM plots
+),
+parsed AS (
+  SELECT raw_label, {sq.canon("raw_label")} AS canonical,
+         CASE WHEN position('@' IN raw_label) > 0 AND
+                   lower(regexp_replace(substr(raw_label, position('@' IN raw_label) + 1), '{sq.WS}+', '', 'g'))
+                   IN ('fulln', 'reducedn') THEN 1 END AS ok
+  FROM labels WHERE raw_label IS NOT NULL
+)
+SELECT raw_label, canonical,
+       CASE WHEN ok = 1 THEN {sq.product("canonical")} END AS product,
+       CASE WHEN ok = 1 THEN {sq.rate("canonical")} END AS rate_class,
+       CASE WHEN ok = 1 THEN {sq.product("canonical")} = 'UTC' END AS is_control
+FROM parsed
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.functions import sqltext as sq
 from trialscope.operators.joins import bounded_broadcast
 
 BAND_COLUMNS = ["low", "high", "target", "higher_is_better"]
@@ -120,3 +121,14 @@ def rating_label(current: DataFrame, low_cut: float = 3.0, high_cut: float = 4.0
         .otherwise(F.lit("High"))
         .alias("label"),
     )
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+RATING_LABEL_SQL = f"""
+WITH {sq.CURRENT_MEASUREMENTS}
+SELECT trial_id, upper(substr(metric, 1, length(metric) - {len('_rating_score')})) AS nutrient, value AS score,
+       CASE WHEN value IS NULL THEN 'No Rating' WHEN value < 3.0 THEN 'Low' WHEN value < 4.0 THEN 'Medium'
+            ELSE 'High' END AS label
+FROM current WHERE page = 3 AND suffix(metric, '_rating_score')
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from trialscope.operators import benchmarks, fertilizer, nitrogen, readings, summaries
+    from trialscope.operators import benchmarks, fertilizer, nitrogen, readings, registry, summaries, thresholds
 
     return {
         "trial_nitrogen_stance": nitrogen.TRIAL_NITROGEN_STANCE_SQL,
@@ -31,4 +31,12 @@ def reference_sql() -> dict[str, str]:
         "load_summary_files": summaries.LOAD_SUMMARY_FILES_SQL,
         "concat_summaries": summaries.CONCAT_SUMMARIES_SQL,
         "summary_coverage": summaries.SUMMARY_COVERAGE_SQL,
+        "current_trials": registry.CURRENT_TRIALS_SQL,
+        "normalize_treatment_labels": registry.NORMALIZE_TREATMENT_LABELS_SQL,
+        "rating_label": thresholds.RATING_LABEL_SQL,
+        "gap_vs_target": benchmarks.GAP_VS_TARGET_SQL,
+        "largest_deviation": benchmarks.LARGEST_DEVIATION_SQL,
+        "overall_verdict": benchmarks.OVERALL_VERDICT_SQL,
+        "fertilizer_program_facts": fertilizer.FERTILIZER_PROGRAM_FACTS_SQL,
+        "fertilizer_rate_reconciliation": fertilizer.FERTILIZER_RATE_RECONCILIATION_SQL,
     }
