@@ -14,7 +14,8 @@ from trialscope.sql import reference_sql
 
 # Jobs whose stored variant is what the reference statement describes.
 JOB_FOR = {"trial_nitrogen_stance": jobs.write_trial_nitrogen_stance, "peer_average": jobs.export_peer_average_json,
-           "build_peer_benchmarks": jobs.write_peer_benchmarks, "current_trials": jobs.upsert_current_trials}
+           "build_peer_benchmarks": jobs.write_peer_benchmarks, "current_trials": jobs.upsert_current_trials,
+           "ingest_page_records": jobs.store_page_records, "validate_plots": jobs.store_validated_plots}
 
 
 def _norm(v):

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialscope.functions import sqltext as sq
 from trialscope.functions.columns import strip_text
+from trialscope.sources.tables import SCHEMAS, TABLE_NAMES
 
 # Crops the reports know.
 KNOWN_CROPS = ("corn", "soybean", "wheat", "sorghum")
@@ -83,3 +85,37 @@ def write_plot_checks(plots: DataFrame, quarantine_path: str, clean_path: str) -
     checked = plot_failures(plots)
     checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
     checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+VALIDATE_PLOTS_SQL = f"""
+WITH r AS (
+  SELECT plot_id, trial_id, list_filter([
+    CASE WHEN state IS NULL OR {sq.strip("state")} = '' THEN 'state_missing' END,
+    CASE WHEN coalesce(lower({sq.strip("crop")}) IN ('corn', 'soybean', 'wheat', 'sorghum'), false) = false
+         THEN 'crop_unknown' END,
+    CASE WHEN coalesce(rate_class IN ('full', 'reduced'), false) = false THEN 'rate_class_invalid' END,
+    CASE WHEN n_rate IS NULL THEN 'n_rate_missing' END,
+    CASE WHEN n_rate IS NOT NULL AND full_rate IS NOT NULL AND reduced_rate IS NOT NULL AND
+              abs(n_rate - CASE WHEN rate_class = 'full' THEN full_rate WHEN rate_class = 'reduced' THEN reduced_rate END)
+              > 2.0 THEN 'n_off_plan' END,
+    CASE WHEN yield_bu_ac IS NULL THEN 'yield_missing' END], lambda x: x IS NOT NULL) AS reasons
+  FROM plots
+)
+SELECT plot_id, trial_id, list_sort(reasons) AS reasons FROM r WHERE len(reasons) > 0
+"""
+
+
+def _profile_sql(name: str) -> str:
+    parts = []
+    for f in SCHEMAS[name].fields:
+        quoted = '"' + f.name + '"'
+        blank = (f"COUNT(*) FILTER (WHERE {quoted} IS NOT NULL AND {sq.strip(quoted)} = '')"
+                 if isinstance(f.dataType, T.StringType) else "0")
+        parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, COUNT(*) AS n_rows, "
+                     f"COUNT(*) - COUNT({quoted}) AS n_null, CAST({blank} AS BIGINT) AS n_blank FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+DATA_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_profile_sql(n) for n in TABLE_NAMES)

@@ -120,3 +120,16 @@ def select_page_fields(records: DataFrame, fields: dict[int, list[str]]) -> Data
         F.when(wanted.isNull(), F.col("data_json")).otherwise(F.to_json("kept")).alias("data_json"),
         F.size("kept").cast("int").alias("n_keys"),
     )
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+INGEST_PAGE_RECORDS_SQL = """
+WITH valid AS (
+  SELECT * FROM page_records WHERE data_json IS NOT NULL AND json_valid(data_json) AND json_type(data_json) = 'OBJECT'
+),
+latest AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY trial_id, page ORDER BY exported_at DESC) = 1),
+counts AS (SELECT trial_id, page, COUNT(*) AS n_exports FROM page_records GROUP BY trial_id, page)
+SELECT l.trial_id, l.page, l.data_json, l.exported_at, c.n_exports, CAST(len(json_keys(l.data_json)) AS INTEGER) AS n_keys
+FROM latest l JOIN counts c USING (trial_id, page)
+"""

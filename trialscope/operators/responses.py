@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.functions import sqltext as sq
 from trialscope.functions.columns import blank_to_null, exact_mean
 
 # Where a reply's text may sit, in order of preference.
@@ -118,3 +119,60 @@ def pending_model_requests(responses: DataFrame) -> DataFrame:
         F.col("status").alias("last_status"), "attempts", "last_received_at",
     )
 
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+
+def _sql_string_at(path: str) -> str:
+    return (f"CASE WHEN json_type(body, '{path}') = 'VARCHAR' "
+            f"THEN nullif({sq.strip(f'json_extract_string(body, {chr(39)}{path}{chr(39)})')}, '') END")
+
+
+_CONTENT_SQL = (
+    "CASE WHEN json_valid(body) THEN coalesce("
+    + ", ".join(_sql_string_at(p) for p in CONTENT_PATHS)
+    + ") END"
+)
+
+_SETTLED = f"""
+logged AS (SELECT DISTINCT ON (resp_id) * FROM model_responses),
+c AS (SELECT *, coalesce({_CONTENT_SQL}, CASE WHEN transport = 'fallback' THEN nullif({sq.strip("body")}, '') END)
+                AS content FROM logged),
+c2 AS (SELECT *, http_status = 200 AND content IS NOT NULL AS success FROM c),
+best_ok AS (SELECT * FROM c2 WHERE success
+            QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, received_at DESC, resp_id DESC) = 1),
+best_any AS (SELECT * FROM c2
+             QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, received_at DESC, resp_id DESC) = 1),
+per AS (SELECT request_id, COUNT(DISTINCT attempt) AS attempts, MAX(received_at) AS last_received_at
+        FROM c2 GROUP BY request_id),
+settled AS (
+  SELECT a.request_id,
+         coalesce(o.trial_id, a.trial_id) AS trial_id, CASE WHEN o.request_id IS NOT NULL THEN o.kind ELSE a.kind END AS kind,
+         CASE WHEN o.request_id IS NOT NULL THEN o.page ELSE a.page END AS page,
+         CASE WHEN o.request_id IS NOT NULL THEN o.style ELSE a.style END AS style,
+         CASE WHEN o.request_id IS NOT NULL THEN o.transport ELSE a.transport END AS transport,
+         CASE WHEN o.request_id IS NOT NULL THEN o.http_status ELSE a.http_status END AS http_status,
+         p.attempts,
+         CASE WHEN o.request_id IS NOT NULL THEN 'ok' WHEN a.http_status = 200 THEN 'empty' ELSE 'model_error' END AS status,
+         o.content AS text, p.last_received_at
+  FROM best_any a LEFT JOIN best_ok o USING (request_id) JOIN per p USING (request_id)
+)"""
+
+MODEL_RESPONSE_OUTCOMES_SQL = f"""
+WITH {_SETTLED}
+SELECT request_id, trial_id, kind, page, style, transport, http_status, attempts, status, text FROM settled
+"""
+
+RESPONSE_STATUS_AUDIT_SQL = f"""
+WITH {_SETTLED}
+SELECT kind, status, transport, COUNT(*) AS n_requests, COUNT(*) FILTER (WHERE attempts > 1) AS n_retried,
+       {sq.exact_mean("attempts")} AS mean_attempts
+FROM settled GROUP BY kind, status, transport
+"""
+
+PENDING_MODEL_REQUESTS_SQL = f"""
+WITH {_SETTLED}
+SELECT request_id, trial_id, kind, page, style, status AS last_status, attempts, last_received_at
+FROM settled WHERE status <> 'ok'
+"""

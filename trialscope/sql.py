@@ -8,7 +8,9 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from trialscope.operators import benchmarks, fertilizer, nitrogen, readings, registry, summaries, thresholds
+    from trialscope.operators import (
+        benchmarks, fertilizer, nitrogen, quality, readings, records, registry, responses, summaries, thresholds,
+    )
 
     return {
         "trial_nitrogen_stance": nitrogen.TRIAL_NITROGEN_STANCE_SQL,
@@ -39,4 +41,10 @@ def reference_sql() -> dict[str, str]:
         "overall_verdict": benchmarks.OVERALL_VERDICT_SQL,
         "fertilizer_program_facts": fertilizer.FERTILIZER_PROGRAM_FACTS_SQL,
         "fertilizer_rate_reconciliation": fertilizer.FERTILIZER_RATE_RECONCILIATION_SQL,
+        "model_response_outcomes": responses.MODEL_RESPONSE_OUTCOMES_SQL,
+        "response_status_audit": responses.RESPONSE_STATUS_AUDIT_SQL,
+        "pending_model_requests": responses.PENDING_MODEL_REQUESTS_SQL,
+        "ingest_page_records": records.INGEST_PAGE_RECORDS_SQL,
+        "validate_plots": quality.VALIDATE_PLOTS_SQL,
+        "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
     }
