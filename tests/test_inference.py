@@ -92,3 +92,32 @@ def test_digest_client_reply_is_checkable(spark):
     content = json.loads(row.response_json)["choices"][0]["message"]["content"]
     assert content.strip() == hashlib.md5(b"hello").hexdigest()
     assert row.request_id == spark.range(1).select(F.md5(F.lit("hello"))).first()[0]
+
+
+def test_summary_batch_skips_stored_ok_requests_on_rerun(spark, scratch):
+    from trialscope.plans import reports
+
+    os.makedirs(f"{scratch}/calls")
+    # Made-up prompts for the test.
+    prompts = spark.createDataFrame(
+        [("T1", 1, "ready", "first prompt"), ("T1", 3, "ready", "E500 second"), ("T2", 1, "ready", "first prompt"),
+         ("T2", 4, "missing_config", None), ("T3", 5, "ready", "x" * 50)],
+        "trial_id string, page int, status string, prompt string",
+    )
+    client = CountingClient(f"{scratch}/calls")
+    first = reports.summary_batch(prompts, "prompt", "comparative", client, f"{scratch}/summaries", f"{scratch}/run1",
+                                  max_chars=40)
+    got = {(r.trial_id, r.page): r for r in first.collect()}
+    assert got[("T1", 1)].status == "ok" and got[("T1", 1)].text == "reply to first prompt"
+    assert got[("T2", 1)].request_id == got[("T1", 1)].request_id
+    assert got[("T1", 3)].status == "model_error" and got[("T1", 3)].text is None
+    assert got[("T2", 4)].status == "missing_config" and got[("T2", 4)].request_id is None
+    assert got[("T3", 5)].status == "too_long"
+    assert calls(f"{scratch}/calls") == 2
+    second = reports.summary_batch(prompts, "prompt", "comparative", client, f"{scratch}/summaries", f"{scratch}/run2",
+                                   max_chars=40)
+    again = {(r.trial_id, r.page): (r.status, r.text) for r in second.collect()}
+    assert again == {k: (r.status, r.text) for k, r in got.items()}
+    assert calls(f"{scratch}/calls") == 3
+    stored = spark.read.parquet(f"{scratch}/summaries/kind=comparative")
+    assert stored.count() == 5

@@ -146,9 +146,13 @@ def page_number(file_name: str | Column) -> Column:
     return F.coalesce(F.when(digits != "", digits).try_cast("int"), F.lit(9999))
 
 
+# A run of characters none of which is whitespace, as a regular-expression class.
+NON_WHITESPACE_RUN = "[^" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
+
+
 def word_count(c: str | Column) -> Column:
     """Number of maximal runs of non-whitespace characters."""
-    return F.regexp_count(col(c), F.lit(r"(?U)[^\s\x1c-\x1f]+")).cast("int")
+    return F.regexp_count(col(c), F.lit(NON_WHITESPACE_RUN)).cast("int")
 
 
 def normalize_newlines(c: str | Column) -> Column:

@@ -359,17 +359,18 @@ SELECT trial_id, page, metric, value, target, 100.0 * (value - target) / target
 FROM t WHERE target IS NOT NULL AND target <> 0
 """
 
-_GAPS = GAP_VS_PEERS_SQL.strip()[:GAP_VS_PEERS_SQL.strip().rindex("SELECT trial_id, page, metric, value, peer_value")]
+# The CTEs of the gap statement, ending with ``v``: each site value with its site-wide peer value.
+GAPS_CTE = GAP_VS_PEERS_SQL.strip()[:GAP_VS_PEERS_SQL.strip().rindex("SELECT trial_id, page, metric, value, peer_value")]
 
 LARGEST_DEVIATION_SQL = f"""
-{_GAPS}, gaps AS (SELECT trial_id, page, metric, value, peer_value, {sq.pct("value - peer_value", "peer_value")} AS gap_pct
+{GAPS_CTE}, gaps AS (SELECT trial_id, page, metric, value, peer_value, {sq.pct("value - peer_value", "peer_value")} AS gap_pct
                   FROM v)
 SELECT trial_id, page, metric, value, peer_value, gap_pct FROM gaps WHERE gap_pct IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY trial_id, page ORDER BY abs(gap_pct) DESC, metric) = 1
 """
 
 OVERALL_VERDICT_SQL = f"""
-{_GAPS}, gaps AS (SELECT trial_id, page, metric, {sq.pct("value - peer_value", "peer_value")} AS gap_pct FROM v),
+{GAPS_CTE}, gaps AS (SELECT trial_id, page, metric, {sq.pct("value - peer_value", "peer_value")} AS gap_pct FROM v),
 chosen AS (SELECT trial_id, 1.0 * gap_pct AS g FROM gaps
            WHERE gap_pct IS NOT NULL AND ((page = 16 AND metric = 'yield_bu_ac') OR (page = 6 AND metric = 'nitrate_lb_ac')
                                           OR (page = 10 AND metric = 'n_pct'))),
@@ -378,3 +379,15 @@ SELECT trial_id, score, n_metrics,
        CASE WHEN score > 5.0 THEN 'Above Average' WHEN score < -5.0 THEN 'Below Average' ELSE 'In Line' END AS verdict
 FROM scored
 """
+
+PEER_PERCENTILE_RANK_SQL = f"""
+WITH {sq.CURRENT_TRIALS.strip()},
+m AS (SELECT trial_id, {sq.exact_mean("yield_bu_ac")} AS mean_yield FROM plots GROUP BY trial_id HAVING COUNT(yield_bu_ac) > 0),
+g AS (SELECT m.trial_id, x.state, x.crop, m.mean_yield,
+             COUNT(*) OVER (PARTITION BY x.state, x.crop) AS n_peer_trials,
+             rank() OVER (PARTITION BY x.state, x.crop ORDER BY m.mean_yield) - 1 AS lower
+      FROM m JOIN groups x USING (trial_id))
+SELECT trial_id, state, crop, mean_yield, n_peer_trials,
+       CASE WHEN n_peer_trials > 1 THEN lower / (n_peer_trials - 1) ELSE 0.0 END AS pct_rank
+FROM g
+"""

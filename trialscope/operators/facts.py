@@ -16,7 +16,8 @@ from trialscope.functions.columns import (
     round_half_away,
     same_rate_control,
 )
-from trialscope.operators.benchmarks import plot_summary
+from trialscope.functions import sqltext as sq
+from trialscope.operators.benchmarks import GAPS_CTE, plot_summary
 from trialscope.operators.thresholds import classify_by_threshold, limiting_factor
 
 SOIL_SAMPLE_PAGE = 6
@@ -175,3 +176,28 @@ def classified_readings(current: DataFrame, trial_crops: DataFrame, thresholds:
     r = current.where(F.col("value").isNotNull()).select("trial_id", "page", "metric", "treatment", "sample_id", "value")
     return classify_by_threshold(r, trial_crops, thresholds)
 
+
+
+# Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
+
+YIELD_FACTS_SQL = f"""
+{GAPS_CTE},
+y AS (SELECT trial_id, {sq.canon("treatment")} AS treatment, yield_bu_ac, moisture_pct FROM plots),
+m AS (SELECT trial_id, treatment, {sq.exact_mean("yield_bu_ac")} AS yield, {sq.exact_mean("moisture_pct")} AS moisture
+      FROM y WHERE treatment IS NOT NULL GROUP BY trial_id, treatment
+      HAVING COUNT(yield_bu_ac) > 0 OR COUNT(moisture_pct) > 0),
+f AS (SELECT * FROM m WHERE treatment = 'UTC @ Full N'),
+spread AS (SELECT trial_id, MAX(yield) - MIN(yield) AS yield_range FROM m GROUP BY trial_id),
+gy AS (SELECT trial_id, {sq.pct("value - peer_value", "peer_value")} AS peer_yield_gap_pct FROM v
+       WHERE page = 16 AND metric = 'yield_bu_ac')
+SELECT m.trial_id, m.treatment, m.yield, m.moisture, m.yield - f.yield AS yield_vs_full,
+       m.moisture - f.moisture AS moisture_vs_full,
+       CASE WHEN coalesce({sq.product("m.treatment")} = 'UTC', false) = false THEN m.yield - s.yield END AS yield_vs_same_rate,
+       CASE WHEN coalesce({sq.product("m.treatment")} = 'UTC', false) = false THEN m.moisture - s.moisture END
+         AS moisture_vs_same_rate,
+       spread.yield_range, gy.peer_yield_gap_pct
+FROM m LEFT JOIN f USING (trial_id)
+LEFT JOIN m s ON s.trial_id = m.trial_id AND s.treatment = CASE {sq.rate("m.treatment")} WHEN 'full' THEN 'UTC @ Full N'
+                                                            WHEN 'reduced' THEN 'UTC @ Reduced N' END
+LEFT JOIN spread USING (trial_id) LEFT JOIN gy USING (trial_id)
+"""

@@ -234,3 +234,35 @@ SELECT bg.trial_id, bg.page, bg.metric, bg.best_value, p.peer_mean_best, p.n_pee
        bg.best_value - p.peer_mean_best AS margin
 FROM bg LEFT JOIN peers p ON bg.state = p.state AND bg.crop = p.crop AND bg.page = p.page AND bg.metric = p.metric
 """
+
+_EFFECTS = f"""
+{sq.CURRENT_MEASUREMENTS}, {sq.TREATMENT_MEANS.strip()}, {sq.CURRENT_TRIALS.strip()}, {sq.THRESHOLDS.strip()},
+mc AS (SELECT m.*, f.value AS full_control, r.value AS reduced_control FROM means m
+       LEFT JOIN means f ON f.trial_id = m.trial_id AND f.page = m.page AND f.metric = m.metric
+                         AND f.treatment = 'UTC @ Full N'
+       LEFT JOIN means r ON r.trial_id = m.trial_id AND r.page = m.page AND r.metric = m.metric
+                         AND r.treatment = 'UTC @ Reduced N'),
+e AS (SELECT mc.trial_id, mc.page, mc.metric, mc.treatment, {sq.rate("mc.treatment")} AS rate_class, mc.value,
+             CASE {sq.rate("mc.treatment")} WHEN 'full' THEN mc.full_control WHEN 'reduced' THEN mc.reduced_control END
+               AS control_value,
+             coalesce({sq.threshold_col("x", "higher_is_better")}, true) AS hib
+      FROM mc LEFT JOIN cur_trials c USING (trial_id) {sq.pick_threshold("x", "mc.page", "mc.metric", "c.crop")}
+      WHERE {sq.product("mc.treatment")} <> 'UTC'),
+effects AS (
+  SELECT trial_id, page, metric, treatment, rate_class, value, control_value, value - control_value AS delta,
+         {sq.pct("value - control_value", "control_value")} AS delta_pct,
+         CASE WHEN value - control_value IS NULL THEN NULL WHEN value - control_value = 0 THEN 'equal'
+              WHEN (value - control_value > 0 AND hib) OR (value - control_value < 0 AND NOT hib) THEN 'better'
+              ELSE 'worse' END AS effect
+  FROM e)"""
+
+PRODUCT_EFFECT_SQL = f"WITH {_EFFECTS.strip()} SELECT * FROM effects"
+
+PRODUCT_WIN_RATE_SQL = f"""
+WITH {_EFFECTS.strip()}
+SELECT {sq.product("treatment")} AS product, rate_class, page, metric, COUNT(*) AS n_trials,
+       COUNT(*) FILTER (WHERE effect = 'better') AS n_better, COUNT(*) FILTER (WHERE effect = 'worse') AS n_worse,
+       COUNT(*) FILTER (WHERE effect = 'equal') AS n_equal,
+       COUNT(*) FILTER (WHERE effect = 'better') / COUNT(*) AS win_rate, {sq.exact_mean("delta_pct")} AS mean_delta_pct
+FROM effects WHERE effect IS NOT NULL GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions import sqltext as sq
-from trialscope.functions.columns import strip_text, word_count
+from trialscope.functions.columns import NON_WHITESPACE_RUN, strip_text, word_count
 from trialscope.operators.joins import bounded_broadcast
 
 # Report pages, in report order.
@@ -167,3 +167,32 @@ FROM wanted w
 WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.trial_id = w.trial_id AND l.kind = w.kind
                   AND l.page_num = w.page AND l.text <> '')
 """
+
+REPORT_PREVIEW_SQL = f"""
+WITH {_LOADED},
+c AS (SELECT trial_id, kind,
+             string_agg(text, chr(10) || chr(10) || '=== END OF PAGE SUMMARY ===' || chr(10) || chr(10)
+                        ORDER BY page_num, file_name) AS text
+      FROM loaded GROUP BY trial_id, kind)
+SELECT trial_id, kind, substring(text, 1, 5000) AS preview, CAST(length(text) AS BIGINT) AS n_chars,
+       length(text) > 5000 AS truncated
+FROM c
+"""
+
+CHECK_LENGTH_SQL = f"""
+WITH {_LOADED},
+settings AS (
+  SELECT TRY_CAST(regexp_extract(file_path, '^pages/page(\\d+)/page(\\d+)_settings\\.json$', 1) AS INTEGER) AS page,
+         TRY_CAST(json_extract_string(content, '$.min_words') AS INTEGER) AS min_words,
+         TRY_CAST(json_extract_string(content, '$.max_words') AS INTEGER) AS max_words
+  FROM config_files
+  WHERE regexp_extract(file_path, '^pages/page(\\d+)/page(\\d+)_settings\\.json$', 1)
+        = regexp_extract(file_path, '^pages/page(\\d+)/page(\\d+)_settings\\.json$', 2)
+    AND regexp_matches(file_path, '^pages/page(\\d+)/page(\\d+)_settings\\.json$')
+)
+SELECT l.trial_id, l.kind, l.file_name, l.page_num,
+       CAST(len(regexp_extract_all(l.text, '{NON_WHITESPACE_RUN}')) AS INTEGER) AS words, s.min_words, s.max_words,
+       s.min_words <= len(regexp_extract_all(l.text, '{NON_WHITESPACE_RUN}'))
+         AND len(regexp_extract_all(l.text, '{NON_WHITESPACE_RUN}')) <= s.max_words AS within_budget
+FROM loaded l LEFT JOIN settings s ON s.page = l.page_num
+"""

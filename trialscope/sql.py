@@ -9,7 +9,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     from trialscope.operators import (
-        benchmarks, fertilizer, nitrogen, quality, readings, records, registry, responses, summaries, thresholds,
+        benchmarks, facts, fertilizer, nitrogen, quality, readings, records, registry, responses, summaries, thresholds,
     )
 
     return {
@@ -47,4 +47,10 @@ def reference_sql() -> dict[str, str]:
         "ingest_page_records": records.INGEST_PAGE_RECORDS_SQL,
         "validate_plots": quality.VALIDATE_PLOTS_SQL,
         "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
+        "product_effect": readings.PRODUCT_EFFECT_SQL,
+        "product_win_rate": readings.PRODUCT_WIN_RATE_SQL,
+        "yield_facts": facts.YIELD_FACTS_SQL,
+        "report_preview": summaries.REPORT_PREVIEW_SQL,
+        "check_length": summaries.CHECK_LENGTH_SQL,
+        "peer_percentile_rank": benchmarks.PEER_PERCENTILE_RANK_SQL,
     }
