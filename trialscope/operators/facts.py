@@ -18,6 +18,7 @@ from trialscope.functions.columns import (
 )
 from trialscope.functions import sqltext as sq
 from trialscope.operators.benchmarks import GAPS_CTE, plot_summary
+from trialscope.operators.readings import EFFECT_CTES
 from trialscope.operators.thresholds import classify_by_threshold, limiting_factor
 
 SOIL_SAMPLE_PAGE = 6
@@ -201,3 +202,101 @@ LEFT JOIN m s ON s.trial_id = m.trial_id AND s.treatment = CASE {sq.rate("m.trea
                                                             WHEN 'reduced' THEN 'UTC @ Reduced N' END
 LEFT JOIN spread USING (trial_id) LEFT JOIN gy USING (trial_id)
 """
+
+# Shared CTEs of the page facts: gaps, means, bands, effects, site statistics, bests.
+_FACT_CTES = f"""
+{GAPS_CTE}, {sq.TREATMENT_MEANS.strip()}, {sq.THRESHOLDS.strip()}, {EFFECT_CTES.strip()},
+gaps AS (SELECT trial_id, page, metric, value, peer_value, {sq.pct("value - peer_value", "peer_value")} AS gap_pct,
+                CASE WHEN value - peer_value > 0 THEN 'higher' WHEN value - peer_value < 0 THEN 'lower'
+                     WHEN value - peer_value = 0 THEN 'equal' END AS direction FROM v),
+site_avg AS (SELECT trial_id, page, metric, {sq.exact_mean("value")} AS mean_value FROM current
+             GROUP BY trial_id, page, metric),
+spread AS (SELECT trial_id, page, metric,
+                  {sq.pct("MAX(value) - MIN(value)", sq.exact_mean("value"))} AS range_pct_of_mean
+           FROM current WHERE value IS NOT NULL GROUP BY trial_id, page, metric),
+deltas AS (SELECT m.*, f.value AS control_value, m.value - f.value AS delta,
+                  {sq.pct("m.value - f.value", "f.value")} AS delta_pct
+           FROM means m LEFT JOIN means f ON f.trial_id = m.trial_id AND f.page = m.page AND f.metric = m.metric
+                                         AND f.treatment = 'UTC @ Full N'),
+best AS (SELECT trial_id, page, metric, treatment AS best_treatment FROM means
+         QUALIFY row_number() OVER (PARTITION BY trial_id, page, metric ORDER BY value DESC, treatment) = 1)"""
+
+STAND_COUNT_FACTS_SQL = f"""
+{_FACT_CTES},
+tgt AS (SELECT s.trial_id, 100.0 * (s.mean_value - {sq.threshold_col("x", "target")}) / {sq.threshold_col("x", "target")}
+               AS gap_pct
+        FROM site_avg s LEFT JOIN cur_trials c USING (trial_id)
+        {sq.pick_threshold("x", "s.page", "s.metric", "c.crop")}
+        WHERE s.page = 7 AND s.metric = 'stand_plants_ac' AND s.mean_value IS NOT NULL
+          AND {sq.threshold_col("x", "target")} IS NOT NULL AND {sq.threshold_col("x", "target")} <> 0)
+SELECT m.trial_id, m.treatment, m.value AS stand, e.delta AS effect_delta, e.effect, s.mean_value AS site_mean,
+       sp.range_pct_of_mean AS site_range_pct, t.gap_pct AS target_gap_pct, g.gap_pct AS peer_gap_pct
+FROM means m
+LEFT JOIN effects e ON e.trial_id = m.trial_id AND e.page = m.page AND e.metric = m.metric AND e.treatment = m.treatment
+LEFT JOIN site_avg s ON s.trial_id = m.trial_id AND s.page = 7 AND s.metric = 'stand_plants_ac'
+LEFT JOIN spread sp ON sp.trial_id = m.trial_id AND sp.page = 7 AND sp.metric = 'stand_plants_ac'
+LEFT JOIN tgt t ON t.trial_id = m.trial_id
+LEFT JOIN gaps g ON g.trial_id = m.trial_id AND g.page = 7 AND g.metric = 'stand_plants_ac'
+WHERE m.page = 7 AND m.metric = 'stand_plants_ac'
+"""
+
+FRESH_WEIGHT_FACTS_SQL = f"""
+{_FACT_CTES},
+bests AS (SELECT trial_id, page, metric, MAX(value) AS best_value FROM means GROUP BY trial_id, page, metric),
+bg AS (SELECT b.*, x.state, x.crop FROM bests b LEFT JOIN groups x USING (trial_id)),
+peer AS (SELECT state, crop, page, metric, {sq.exact_mean("best_value")} AS peer_mean_best FROM bg
+         WHERE state IS NOT NULL GROUP BY state, crop, page, metric),
+margin AS (SELECT bg.trial_id, bg.best_value - p.peer_mean_best AS peer_margin FROM bg
+           LEFT JOIN peer p ON p.state = bg.state AND p.crop = bg.crop AND p.page = bg.page AND p.metric = bg.metric
+           WHERE bg.page = 9 AND bg.metric = 'fresh_weight_g')
+SELECT d.trial_id, d.treatment, d.value AS grams, d.delta AS delta_vs_full, d.delta_pct AS delta_pct_vs_full,
+       e.delta AS delta_vs_same_rate, coalesce(b.best_treatment = d.treatment, false) AS is_best, mg.peer_margin
+FROM deltas d
+LEFT JOIN effects e ON e.trial_id = d.trial_id AND e.page = d.page AND e.metric = d.metric AND e.treatment = d.treatment
+LEFT JOIN best b ON b.trial_id = d.trial_id AND b.page = d.page AND b.metric = d.metric
+LEFT JOIN margin mg ON mg.trial_id = d.trial_id
+WHERE d.page = 9 AND d.metric = 'fresh_weight_g'
+"""
+
+TISSUE_BY_TREATMENT_FACTS_SQL = f"""
+{_FACT_CTES}
+SELECT d.trial_id, d.treatment, d.metric, d.value,
+       {sq.band_class("d.value", sq.threshold_col("x", "low"), sq.threshold_col("x", "high"))} AS class,
+       d.delta, d.delta_pct, coalesce(b.best_treatment = d.treatment, false) AS is_best,
+       s.mean_value AS site_average, g.gap_pct AS peer_gap_pct
+FROM deltas d LEFT JOIN cur_trials c USING (trial_id)
+{sq.pick_threshold("x", "d.page", "d.metric", "c.crop")}
+LEFT JOIN best b ON b.trial_id = d.trial_id AND b.page = d.page AND b.metric = d.metric
+LEFT JOIN site_avg s ON s.trial_id = d.trial_id AND s.page = d.page AND s.metric = d.metric
+LEFT JOIN gaps g ON g.trial_id = d.trial_id AND g.page = d.page AND g.metric = d.metric
+WHERE d.page = 10
+"""
+
+TISSUE_SUFFICIENCY_FACTS_SQL = f"""
+{_FACT_CTES},
+cls AS (SELECT r.trial_id, r.metric, r.value, {sq.threshold_col("x", "low")} AS low, {sq.threshold_col("x", "high")} AS high
+        FROM current r LEFT JOIN cur_trials c USING (trial_id) {sq.pick_threshold("x", "r.page", "r.metric", "c.crop")}
+        WHERE r.page = 4 AND r.value IS NOT NULL),
+cls2 AS (SELECT *, {sq.band_class("value", "low", "high")} AS class FROM cls),
+lim AS (SELECT trial_id, metric AS limiting_metric FROM cls2 WHERE class = 'deficient' AND low > 0
+        QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY (low - value) / low DESC, metric) = 1)
+SELECT c.trial_id, c.metric, c.value, c.low, c.high, c.class, g.gap_pct,
+       coalesce(l.limiting_metric = c.metric, false) AS is_limiting
+FROM cls2 c LEFT JOIN gaps g ON g.trial_id = c.trial_id AND g.page = 4 AND g.metric = c.metric
+LEFT JOIN lim l ON l.trial_id = c.trial_id
+"""
+
+SOIL_ANALYSIS_FACTS_SQL = f"""
+{_FACT_CTES},
+largest AS (SELECT trial_id, metric AS largest_metric FROM gaps WHERE page = 6 AND gap_pct IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY abs(gap_pct) DESC, metric) = 1)
+SELECT s.trial_id, s.metric, s.mean_value AS site_value,
+       CAST(round(CAST(s.mean_value AS DECIMAL(38,6)), 1) AS DOUBLE) AS display_value,
+       g.peer_value, g.gap_pct, g.direction,
+       {sq.band_class("s.mean_value", sq.threshold_col("x", "low"), sq.threshold_col("x", "high"))} AS class,
+       coalesce(l.largest_metric = s.metric, false) AS is_largest_deviation
+FROM site_avg s LEFT JOIN cur_trials c USING (trial_id) {sq.pick_threshold("x", "3", "s.metric", "c.crop")}
+LEFT JOIN gaps g ON g.trial_id = s.trial_id AND g.page = 6 AND g.metric = s.metric
+LEFT JOIN largest l ON l.trial_id = s.trial_id
+WHERE s.page = 6 AND s.mean_value IS NOT NULL
+"""

@@ -235,8 +235,8 @@ SELECT bg.trial_id, bg.page, bg.metric, bg.best_value, p.peer_mean_best, p.n_pee
 FROM bg LEFT JOIN peers p ON bg.state = p.state AND bg.crop = p.crop AND bg.page = p.page AND bg.metric = p.metric
 """
 
-_EFFECTS = f"""
-{sq.CURRENT_MEASUREMENTS}, {sq.TREATMENT_MEANS.strip()}, {sq.CURRENT_TRIALS.strip()}, {sq.THRESHOLDS.strip()},
+# Product-effect CTEs over ``current``, ``means``, ``cur_trials`` and ``th``.
+EFFECT_CTES = f"""
 mc AS (SELECT m.*, f.value AS full_control, r.value AS reduced_control FROM means m
        LEFT JOIN means f ON f.trial_id = m.trial_id AND f.page = m.page AND f.metric = m.metric
                          AND f.treatment = 'UTC @ Full N'
@@ -256,6 +256,10 @@ effects AS (
               ELSE 'worse' END AS effect
   FROM e)"""
 
+_EFFECTS = f"""
+{sq.CURRENT_MEASUREMENTS}, {sq.TREATMENT_MEANS.strip()}, {sq.CURRENT_TRIALS.strip()}, {sq.THRESHOLDS.strip()},
+{EFFECT_CTES.strip()}"""
+
 PRODUCT_EFFECT_SQL = f"WITH {_EFFECTS.strip()} SELECT * FROM effects"
 
 PRODUCT_WIN_RATE_SQL = f"""

@@ -53,4 +53,9 @@ def reference_sql() -> dict[str, str]:
         "report_preview": summaries.REPORT_PREVIEW_SQL,
         "check_length": summaries.CHECK_LENGTH_SQL,
         "peer_percentile_rank": benchmarks.PEER_PERCENTILE_RANK_SQL,
+        "stand_count_facts": facts.STAND_COUNT_FACTS_SQL,
+        "fresh_weight_facts": facts.FRESH_WEIGHT_FACTS_SQL,
+        "tissue_by_treatment_facts": facts.TISSUE_BY_TREATMENT_FACTS_SQL,
+        "tissue_sufficiency_facts": facts.TISSUE_SUFFICIENCY_FACTS_SQL,
+        "soil_analysis_facts": facts.SOIL_ANALYSIS_FACTS_SQL,
     }
