@@ -135,7 +135,8 @@ _CONTENT_SQL = (
     + ") END"
 )
 
-_SETTLED = f"""
+# CTEs that settle every request of the call log, ending with ``settled``.
+SETTLED_CTES = f"""
 logged AS (SELECT DISTINCT ON (resp_id) * FROM model_responses),
 c AS (SELECT *, coalesce({_CONTENT_SQL}, CASE WHEN transport = 'fallback' THEN nullif({sq.strip("body")}, '') END)
                 AS content FROM logged),
@@ -160,19 +161,19 @@ settled AS (
 )"""
 
 MODEL_RESPONSE_OUTCOMES_SQL = f"""
-WITH {_SETTLED}
+WITH {SETTLED_CTES}
 SELECT request_id, trial_id, kind, page, style, transport, http_status, attempts, status, text FROM settled
 """
 
 RESPONSE_STATUS_AUDIT_SQL = f"""
-WITH {_SETTLED}
+WITH {SETTLED_CTES}
 SELECT kind, status, transport, COUNT(*) AS n_requests, COUNT(*) FILTER (WHERE attempts > 1) AS n_retried,
        {sq.exact_mean("attempts")} AS mean_attempts
 FROM settled GROUP BY kind, status, transport
 """
 
 PENDING_MODEL_REQUESTS_SQL = f"""
-WITH {_SETTLED}
+WITH {SETTLED_CTES}
 SELECT request_id, trial_id, kind, page, style, status AS last_status, attempts, last_received_at
 FROM settled WHERE status <> 'ok'
 """

@@ -92,3 +92,47 @@ def load_styles(config_files: DataFrame) -> DataFrame:
         F.regexp_extract("file_path", STYLE_FILE, 1).alias("style"),
         strip_text("content").alias("instruction"),
     ).where(F.col("style") != "")
+
+
+# Reference statement of the configuration loader in DuckDB SQL, over a view named config_files.
+
+LOAD_PAGE_CONFIGS_SQL = r"""
+WITH f AS (
+  SELECT CAST(regexp_extract(file_path, '^pages/page(\d+)/page(\d+)_(.+)$', 1) AS INTEGER) AS page,
+         regexp_extract(file_path, '^pages/page(\d+)/page(\d+)_(.+)$', 3) AS suffix, content
+  FROM config_files
+  WHERE regexp_matches(file_path, '^pages/page(\d+)/page(\d+)_(.+)$')
+    AND regexp_extract(file_path, '^pages/page(\d+)/page(\d+)_(.+)$', 1)
+        = regexp_extract(file_path, '^pages/page(\d+)/page(\d+)_(.+)$', 2)
+),
+w AS (
+  SELECT page,
+         MAX(content) FILTER (WHERE suffix = 'prompt.json') AS prompt,
+         bool_or(suffix = 'prompt.json') AS has_prompt,
+         MAX(content) FILTER (WHERE suffix = 'column_metadata.json') AS metadata,
+         bool_or(suffix = 'column_metadata.json') AS has_metadata,
+         MAX(content) FILTER (WHERE suffix = 'metrics_threshold.json') AS th1,
+         bool_or(suffix = 'metrics_threshold.json') AS has_th1,
+         MAX(content) FILTER (WHERE suffix = 'metrics.json') AS th2,
+         bool_or(suffix = 'metrics.json') AS has_th2,
+         MAX(content) FILTER (WHERE suffix = 'comparison_template.txt') AS template,
+         MAX(content) FILTER (WHERE suffix = 'settings.json') AS settings
+  FROM f GROUP BY page
+),
+s AS (
+  SELECT *, CASE WHEN has_th1 THEN th1 ELSE th2 END AS th, has_th1 OR has_th2 AS has_th,
+         CASE WHEN NOT has_prompt OR NOT has_metadata THEN 'missing_config'
+              WHEN NOT coalesce(json_valid(prompt), false) OR NOT coalesce(json_valid(metadata), false)
+                   OR ((has_th1 OR has_th2) AND NOT coalesce(json_valid(CASE WHEN has_th1 THEN th1 ELSE th2 END), false))
+                THEN 'bad_json'
+              ELSE 'ok' END AS status
+  FROM w
+)
+SELECT page, status, CASE WHEN status = 'ok' THEN prompt END AS prompt_json,
+       CASE WHEN status = 'ok' THEN metadata END AS metadata_json,
+       CASE WHEN status = 'ok' AND has_th THEN th END AS thresholds_json,
+       template AS comparison_template,
+       TRY_CAST(json_extract_string(settings, '$.min_words') AS INTEGER) AS min_words,
+       TRY_CAST(json_extract_string(settings, '$.max_words') AS INTEGER) AS max_words
+FROM s
+"""

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
+    from trialscope.sources import configs
     from trialscope.operators import (
-        benchmarks, facts, fertilizer, nitrogen, quality, readings, records, registry, responses, summaries, thresholds,
+        benchmarks, facts, fertilizer, nitrogen, portfolio, quality, readings, records, registry, responses, summaries, thresholds,
     )
 
     return {
@@ -58,4 +59,6 @@ def reference_sql() -> dict[str, str]:
         "tissue_by_treatment_facts": facts.TISSUE_BY_TREATMENT_FACTS_SQL,
         "tissue_sufficiency_facts": facts.TISSUE_SUFFICIENCY_FACTS_SQL,
         "soil_analysis_facts": facts.SOIL_ANALYSIS_FACTS_SQL,
+        "load_page_configs": configs.LOAD_PAGE_CONFIGS_SQL,
+        "trial_scorecard": portfolio.TRIAL_SCORECARD_SQL,
     }
