@@ -9,6 +9,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     from trialscope.sources import configs
+    from trialscope.streaming import summaries as summaries_stream
     from trialscope.operators import (
         benchmarks, facts, fertilizer, nitrogen, portfolio, quality, readings, records, registry, responses, summaries, thresholds,
     )
@@ -61,4 +62,7 @@ def reference_sql() -> dict[str, str]:
         "soil_analysis_facts": facts.SOIL_ANALYSIS_FACTS_SQL,
         "load_page_configs": configs.LOAD_PAGE_CONFIGS_SQL,
         "trial_scorecard": portfolio.TRIAL_SCORECARD_SQL,
+        "incremental_benchmark_refresh": benchmarks.BUILD_PEER_BENCHMARKS_SQL,
+        "response_stream_merge": responses.MODEL_RESPONSE_OUTCOMES_SQL,
+        "report_when_complete_stream": summaries_stream.REPORT_WHEN_COMPLETE_SQL,
     }
