@@ -46,3 +46,98 @@ def test_page_records_match_readings(spark, sf001):
         for k, v in pairs:
             e = expected[k]
             assert (v is None and e is None) or math.isclose(v, e, rel_tol=0, abs_tol=0)
+
+
+HEADINGS = ("Ground Truth:", "Technical Understanding:", "Sales Takeaway:")
+
+
+def _sections_by_hand(text: str):
+    """Plain-Python reading of the section rule: headings start a line after spaces or tabs, case-insensitive."""
+    lines = text.split("\n")
+    found = {}
+    current = None
+    for line in lines:
+        stripped = line.lstrip(" \t")
+        hit = next((h for h in HEADINGS if stripped.lower().startswith(h.lower())), None)
+        if hit is not None:
+            current = hit if hit not in found else None
+            if current is not None:
+                found[current] = [stripped[len(hit):]]
+            continue
+        if current is not None:
+            found[current].append(line)
+    ws = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+    sections = {h: "\n".join(v).strip(ws) for h, v in found.items()}
+    if not sections:
+        return None, None, None, text, text
+    parts = [f"{h}\n{sections[h]}" for h in HEADINGS[1:] if h in sections]
+    return (sections.get(HEADINGS[0]), sections.get(HEADINGS[1]), sections.get(HEADINGS[2]), None,
+            "\n\n".join(parts) if parts else None)
+
+
+def test_sections_match_hand_reading(spark, sf001):
+    loaded = {(r.trial_id, r.kind, r.file_name): r.text for r in jobs.load_summary_files(spark, sf001).collect()}
+    got = jobs.select_sections(spark, sf001).collect()
+    assert len(got) == len(loaded)
+    for r in got:
+        want = _sections_by_hand(loaded[(r.trial_id, r.kind, r.file_name)])
+        assert (r.ground_truth, r.technical_understanding, r.sales_takeaway, r.unsectioned, r.sales_view) == want
+
+
+def test_selected_fields_keep_order_and_values(spark, sf001):
+    records = {(r.trial_id, r.page): r.data_json for r in jobs.ingest_page_records(spark, sf001).collect()}
+    fields = jobs.COMPARISON_FIELDS
+    for r in jobs.select_page_fields(spark, sf001).collect():
+        pairs = json.loads(records[(r.trial_id, r.page)], object_pairs_hook=list)
+        wanted = fields.get(r.page)
+        keep = pairs if wanted is None else [(k, v) for k, v in pairs if k in wanted]
+        assert json.loads(r.data_json, object_pairs_hook=list) == keep and r.n_keys == len(keep)
+
+
+def _fill_by_hand(template: str, trial: str, comparative: str) -> str:
+    out, i = [], 0
+    while i < len(template):
+        for token, value in (("{trial_data}", trial), ("{comparative_data}", comparative), ("{{", "{"), ("}}", "}")):
+            if template.startswith(token, i):
+                out.append(value)
+                i += len(token)
+                break
+        else:
+            out.append(template[i])
+            i += 1
+    return "".join(out)
+
+
+def test_prompts_match_hand_built(spark, sf001):
+    configs = {r.page: r for r in jobs.load_page_configs(spark, sf001).collect()}
+    payload = {(r.trial_id, r.page): r for r in jobs.comparison_payload(spark, sf001).collect()}
+    for r in jobs.comparison_prompt(spark, sf001).collect():
+        p, c = payload[(r.trial_id, r.page)], configs.get(r.page)
+        if c is None or c.comparison_template is None:
+            assert r.status == "missing_config"
+        elif p.comparative_data is None:
+            assert r.status == "missing_benchmark"
+        else:
+            assert r.status == "ready" and r.prompt == _fill_by_hand(c.comparison_template, p.trial_data, p.comparative_data)
+    records = {(r.trial_id, r.page): r.data_json for r in jobs.ingest_page_records(spark, sf001).collect()}
+    for r in jobs.structured_prompt(spark, sf001).collect():
+        c = configs.get(r.page)
+        if r.status != "ready":
+            continue
+        doc = json.loads(r.prompt_json)
+        template = json.loads(c.prompt_json)
+        inner = doc["instructions_and_output_structure"]["input_data"]
+        assert inner["page_data"] == json.loads(records[(r.trial_id, r.page)])
+        meta = json.loads(c.metadata_json)
+        assert inner["column_metadata"] == (meta.get("column_metadata", []) if isinstance(meta, dict) else [])
+        th = json.loads(c.thresholds_json) if c.thresholds_json is not None else None
+        if th in (None, {}, []):
+            assert inner.get("key_metrics_threshold_info") == template["instructions_and_output_structure"]["input_data"].get(
+                "key_metrics_threshold_info")
+        else:
+            assert inner["key_metrics_threshold_info"] == th
+        for k, v in template["instructions_and_output_structure"]["input_data"].items():
+            if k not in ("page_data", "column_metadata", "key_metrics_threshold_info"):
+                assert inner[k] == v
+        assert {k: v for k, v in doc.items() if k != "instructions_and_output_structure"} == {
+            k: v for k, v in template.items() if k != "instructions_and_output_structure"}
