@@ -188,3 +188,26 @@ def test_ingest_keeps_latest_valid_export(spark):
     assert len(got) == 1 and got[0].data_json == '{"a": 1}' and got[0].n_exports == 4 and got[0].n_keys == 1
     reasons = sorted(r.reason for r in records.quarantined_page_records(df).collect())
     assert reasons == ["not_json_object", "not_json_object", "null"]
+
+
+def test_page_record_values_split_keys(spark):
+    recs = spark.createDataFrame([
+        ("T", 5, '{"trial_code": "X", "UTC @ Full N_N_Total_lb_ac": 170, "nx-l@reduced n_P_Total_lb_ac": " 86"}'),
+        ("T", 6, '{"Sample_2_nitrate_lb_ac": 58.1, "Sample_10_ID": "S-10"}'),
+        ("T", 7, '{"NX-S @ Reduced N": "31264", "UTC@Full N ": "N/A"}'),
+        ("T", 16, '{"NX-D1: N 100%_yield_bu_ac": 274, "UTC: N Reduced_moisture_pct": 26.3}'),
+    ], "trial_id string, page int, data_json string")
+    got = {(r.page, r.key): r for r in records.page_record_values(recs).collect()}
+    r = got[(5, "UTC @ Full N_N_Total_lb_ac")]
+    assert (r.treatment, r.sample_id, r.metric, r.value) == ("UTC @ Full N", None, "N_Total_lb_ac", 170.0)
+    r = got[(5, "nx-l@reduced n_P_Total_lb_ac")]
+    assert (r.treatment, r.metric, r.raw_value, r.value) == ("NX-L @ Reduced N", "P_Total_lb_ac", " 86", 86.0)
+    r = got[(5, "trial_code")]
+    assert (r.treatment, r.sample_id, r.metric, r.value, r.position) == (None, None, "trial_code", None, 0)
+    assert (got[(6, "Sample_2_nitrate_lb_ac")].sample_id, got[(6, "Sample_2_nitrate_lb_ac")].metric) == ("2", "nitrate_lb_ac")
+    assert got[(6, "Sample_10_ID")].metric == "ID"
+    assert (got[(7, "NX-S @ Reduced N")].treatment, got[(7, "NX-S @ Reduced N")].metric) == ("NX-S @ Reduced N", None)
+    assert got[(7, "UTC@Full N ")].treatment == "UTC @ Full N" and got[(7, "UTC@Full N ")].value is None
+    r = got[(16, "NX-D1: N 100%_yield_bu_ac")]
+    assert (r.treatment, r.metric, r.value) == ("NX-D1 @ Full N", "yield_bu_ac", 274.0)
+    assert got[(16, "UTC: N Reduced_moisture_pct")].treatment == "UTC @ Reduced N"

@@ -272,6 +272,13 @@ def to_page_records(spark: SparkSession, root: str) -> DataFrame:
     return records.to_page_records(Context(spark, root).current())
 
 
+def page_record_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every key of every current page record as a row: treatment or sample, metric, text and number."""
+    from trialscope.operators import records
+
+    return records.page_record_values(ingest_page_records(spark, root))
+
+
 def select_page_fields(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.operators import records
 
