@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions import sqltext as sq
 from trialscope.functions.columns import EXACT, FULL_CONTROL, REDUCED_CONTROL, canonical_label, pct_of, strip_text
+from trialscope.sources.store import pin
 
 NUTRIENTS = ("N", "P", "K", "S")
 
@@ -27,26 +28,40 @@ def clean_applications(applications: DataFrame) -> DataFrame:
     )
 
 
-def nutrient_totals(applications: DataFrame) -> DataFrame:
-    """Pounds per acre of N, P, K and S per (trial, treatment), summed over fertilizers."""
-    apps = clean_applications(applications)
+def application_summary(applications: DataFrame) -> DataFrame:
+    """Per (trial, canonical treatment, fertilizer, nutrient): exact sum and counts of the amounts.
+
+    Totals, rate ranges and uniformity all derive from these rows, so the
+    applications are deduplicated and aggregated once.
+    """
+    return clean_applications(applications).groupBy("trial_id", "treatment", "fertilizer", "nutrient").agg(
+        F.sum(F.col("lb_ac").cast(EXACT)).alias("s"),
+        F.count("lb_ac").alias("n"),
+        F.count(F.when(F.col("lb_ac").isNull(), F.lit(1))).alias("n_null"),
+    )
+
+
+def nutrient_totals_from(summary: DataFrame) -> DataFrame:
+    """:func:`nutrient_totals` from an :func:`application_summary`."""
     sums = [
-        F.coalesce(F.sum(F.when(F.col("nutrient") == n, F.col("lb_ac")).cast(EXACT)), F.lit(0).cast(EXACT))
+        F.coalesce(F.sum(F.when(F.col("nutrient") == n, F.col("s"))), F.lit(0).cast(EXACT))
         .cast("double").alias(f"{n.lower()}_lb")
         for n in NUTRIENTS
     ]
-    return apps.groupBy("trial_id", "treatment").agg(
-        *sums, F.count(F.when(F.col("lb_ac").isNull(), F.lit(1))).alias("n_null_amounts")
-    )
+    return summary.groupBy("trial_id", "treatment").agg(*sums, F.sum("n_null").alias("n_null_amounts"))
 
 
-def fertilizer_rate_range(applications: DataFrame) -> DataFrame:
-    """Per (trial, fertilizer): highest and lowest N it supplied across treatments, and whether it was cut."""
-    apps = clean_applications(applications).where(
-        (F.col("nutrient") == "N") & F.col("lb_ac").isNotNull()
-    )
-    per_treatment = apps.groupBy("trial_id", "fertilizer", "treatment").agg(
-        F.sum(F.col("lb_ac").cast(EXACT)).cast("double").alias("n")
+def nutrient_totals(applications: DataFrame) -> DataFrame:
+    """Pounds per acre of N, P, K and S per (trial, treatment), summed over fertilizers."""
+    return nutrient_totals_from(application_summary(applications))
+
+
+def fertilizer_rate_range_from(summary: DataFrame) -> DataFrame:
+    """:func:`fertilizer_rate_range` from an :func:`application_summary`."""
+    per_treatment = (
+        summary.where((F.col("nutrient") == "N") & (F.col("n") > 0))
+        .groupBy("trial_id", "fertilizer", "treatment")
+        .agg(F.sum("s").cast("double").alias("n"))
     )
     return (
         per_treatment.groupBy("trial_id", "fertilizer")
@@ -62,6 +77,11 @@ def fertilizer_rate_range(applications: DataFrame) -> DataFrame:
     )
 
 
+def fertilizer_rate_range(applications: DataFrame) -> DataFrame:
+    """Per (trial, fertilizer): highest and lowest N it supplied across treatments, and whether it was cut."""
+    return fertilizer_rate_range_from(application_summary(applications))
+
+
 def baseline_uniformity(totals: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Per trial: whether P, K and S were applied equally to every treatment (within ``tolerance``)."""
     spreads = totals.groupBy("trial_id").agg(
@@ -80,14 +100,19 @@ def baseline_uniformity(totals: DataFrame, tolerance: float = 0.0) -> DataFrame:
 
 
 def fertilizer_program_facts(applications: DataFrame) -> DataFrame:
-    """Nutrients per treatment with the N change from the full-rate control, uniformity and cut count."""
-    totals = nutrient_totals(applications)
+    """Nutrients per treatment with the N change from the full-rate control, uniformity and cut count.
+
+    The application summary is pinned, so the totals, the control row, the
+    uniformity test and the cut count read the applications once.
+    """
+    summary = pin(application_summary(applications))
+    totals = nutrient_totals_from(summary)
     control = totals.where(F.col("treatment") == FULL_CONTROL).select(
         "trial_id", F.col("n_lb").alias("control_n_lb")
     )
     uniform = baseline_uniformity(totals).select("trial_id", F.col("all_uniform").alias("baseline_uniform"))
     cuts = (
-        fertilizer_rate_range(applications)
+        fertilizer_rate_range_from(summary)
         .groupBy("trial_id")
         .agg(F.count(F.when(F.col("was_cut"), F.lit(1))).alias("n_fertilizers_cut"))
     )
