@@ -141,3 +141,65 @@ def test_prompts_match_hand_built(spark, sf001):
                 assert inner[k] == v
         assert {k: v for k, v in doc.items() if k != "instructions_and_output_structure"} == {
             k: v for k, v in template.items() if k != "instructions_and_output_structure"}
+
+
+def _md5(text: str) -> str:
+    import hashlib
+
+    return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
+def test_report_requests_match_hand_built(spark, sf001):
+    loaded = jobs.load_summary_files(spark, sf001).where("kind = 'page'").collect()
+    styles = {r.file_path.split("/")[1].removesuffix("_prompt.txt"): r.content.strip()
+              for r in Tables(spark, sf001).config_files.where("file_path LIKE 'styles/%'").collect()}
+    by_trial: dict[str, list] = {}
+    for r in loaded:
+        by_trial.setdefault(r.trial_id, []).append(r)
+    got = jobs.report_requests(spark, sf001).collect()
+    assert len(got) == 3 * len(by_trial)
+    sep = "\n\n=== END OF PAGE SUMMARY ===\n\n"
+    for r in got:
+        files = sorted(by_trial[r.trial_id], key=lambda f: (f.page_num, f.file_name))
+        if r.style in ("marketing", "marketing_quantified"):
+            texts = [(_sections_by_hand(f.text)[4] or "") for f in files]
+        else:
+            texts = [f.text for f in files]
+        assert r.context == sep.join(texts) and r.n_pages == len(files)
+        assert r.instruction == styles.get(r.style)
+        assert [m.role for m in r.messages] == ["system", "user"]
+        user = json.loads(r.messages[1].content)
+        assert list(user) == ["task", "instruction", "context"] and user["context"] == r.context
+
+
+def test_size_guard_counts_characters(spark, sf001):
+    prompts = {(r.trial_id, r.page): r.prompt for r in jobs.comparison_prompt(spark, sf001).collect()
+               if r.status == "ready"}
+    requests = {(r.trial_id, r.style): r for r in jobs.report_requests(spark, sf001).collect()}
+    got = jobs.prompt_size_guard(spark, sf001).collect()
+    assert len(got) == len(prompts) + len(requests)
+    for r in got:
+        if r.kind == "comparative":
+            assert r.n_chars == len(prompts[(r.trial_id, r.page)]) and r.style is None
+        else:
+            q = requests[(r.trial_id, r.style)]
+            assert r.n_chars == len(q.instruction or "") + len(q.context or "") and r.page is None
+        assert r.too_long == (r.n_chars > 100_000)
+
+
+def test_batches_send_exactly_the_built_prompts(spark, sf001):
+    prompts = {(r.trial_id, r.page): r for r in jobs.structured_prompt(spark, sf001).collect()}
+    got = jobs.page_summary_batch(spark, sf001).collect()
+    assert len(got) == len(prompts)
+    for r in got:
+        p = prompts[(r.trial_id, r.page)]
+        if p.status == "ready":
+            assert r.status == "ok" and r.request_id == _md5(p.prompt_json) and r.text == _md5(p.prompt_json)
+        else:
+            assert r.status == p.status and r.text is None and r.request_id is None
+    requests = {(r.trial_id, r.style): r for r in jobs.report_requests(spark, sf001).collect()}
+    reports = jobs.final_report_batch(spark, sf001).collect()
+    assert len(reports) == len(requests)
+    for r in reports:
+        q = requests[(r.trial_id, r.style)]
+        assert r.status == "ok" and r.transport == "primary" and r.text == _md5(q.messages[1].content)
