@@ -61,3 +61,17 @@ def test_label_canonicalisation_laws(spark, labels):
     for original, noisy in zip(once.collect(), spaced.collect()):
         if original.c is not None and " @ " in original.c and original.c.endswith(" N"):
             assert noisy.c == original.c.upper().replace(" @ FULL N", " @ Full N").replace(" @ REDUCED N", " @ Reduced N")
+
+
+def test_salted_join_equals_plain_join(spark):
+    from trialscope.operators.joins import salted_join
+
+    big = spark.range(3000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('t', CAST(id % 50 AS STRING)) END AS trial_id",
+        "id", "CAST(id * 0.5 AS DOUBLE) AS v", "map('k', id) AS m",
+    )
+    small = spark.createDataFrame([("hot", "Corn"), ("t1", "Soybean"), ("t2", None)], "trial_id string, crop string")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        plain = big.join(small, "trial_id", how)
+        salted = salted_join(big, small, "trial_id", how)
+        assert sorted(map(str, plain.drop("m").collect())) == sorted(map(str, salted.drop("m").collect())), how

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest dimension table broadcast without a shuffle.
 MAX_BROADCAST_ROWS = 100_000
@@ -30,3 +31,24 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
+
+
+# Number of salt values a hot key is spread over in a salted join.
+SALT_BUCKETS = 32
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
+                salt_from: list[str] | None = None, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Joins raw-scale ``big`` to a per-key ``small`` table without putting a hot key on one task.
+
+    Each ``big`` row gets a salt from a hash of ``salt_from`` columns, and every
+    ``small`` row is repeated once per salt value, so the rows of one key are
+    spread over ``buckets`` join partitions. ``small`` must have at most one row
+    per key; it grows by ``buckets`` times, which is cheap for per-trial tables.
+    """
+    cols = salt_from or [
+        f.name for f in big.schema.fields if f.name != key and not isinstance(f.dataType, T.MapType)
+    ]
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int"))
+    spread = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(spread, [key, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions import sqltext as sq
-from trialscope.operators.joins import bounded_broadcast
+from trialscope.operators.joins import bounded_broadcast, salted_join
 
 BAND_COLUMNS = ["low", "high", "target", "higher_is_better"]
 
@@ -82,9 +82,10 @@ def classify_by_threshold(readings: DataFrame, trial_crops: DataFrame, threshold
     """Classes each reading's value against its band.
 
     ``readings`` needs trial_id, page, metric and value. ``band_page`` reads the
-    bands of another page (page 6 samples use page 3's soil bands).
+    bands of another page (page 6 samples use page 3's soil bands). Readings may
+    be raw-scale, so the crop of each trial is attached with a salted join.
     """
-    r = readings.join(trial_crops, "trial_id", "left")
+    r = salted_join(readings, trial_crops, "trial_id", "left")
     if band_page is not None:
         r = r.withColumn("_band_page", F.lit(band_page))
         r = with_threshold(r, thresholds, ["low", "high"], page_col="_band_page").drop("_band_page")
