@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.columns import EXACT, canonical_label, exact_mean, pct_of, sign_label
 from trialscope.functions import sqltext as sq
+from trialscope.operators.joins import salted_join
 from trialscope.operators.readings import reading_summary
 from trialscope.operators.thresholds import with_threshold
 
@@ -191,12 +192,9 @@ def overall_verdict(
 
 
 def plot_yields(plots: DataFrame, groups: DataFrame) -> DataFrame:
-    """Non-NULL plot yields with the peer group of the plot's trial."""
-    return (
-        plots.where(F.col("yield_bu_ac").isNotNull())
-        .select("trial_id", "yield_bu_ac")
-        .join(groups, "trial_id", "inner")
-    )
+    """Non-NULL plot yields with the peer group of the plot's trial (a salted join: plots are raw-scale)."""
+    y = plots.where(F.col("yield_bu_ac").isNotNull()).select("trial_id", "plot_id", "yield_bu_ac")
+    return salted_join(y, groups, "trial_id", "inner", salt_from=["plot_id"]).select("trial_id", "yield_bu_ac", "state", "crop")
 
 
 def peer_yield_quantiles(plots: DataFrame, groups: DataFrame, accuracy: int = 10000) -> DataFrame:
