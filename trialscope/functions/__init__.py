@@ -1,0 +1 @@
+"""Column expressions and the DuckDB fragments that state the same rules."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators over the field-trial tables."""

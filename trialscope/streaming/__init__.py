@@ -1,0 +1 @@
+"""Streaming jobs over summary uploads and the model call log."""
