@@ -92,44 +92,54 @@ class Context:
 
 
 def current_trials(spark: SparkSession, root: str) -> DataFrame:
+    """Latest registry version of every trial, with state and crop cleaned."""
     return Context(spark, root).current_trials()
 
 
 def normalize_treatment_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every treatment spelling in the data with its canonical label, product, rate class and control flag."""
     t = Tables(spark, root)
     return reg.normalize_treatment_labels(t.plots, t.measurements, t.applications)
 
 
 def site_average(spark: SparkSession, root: str) -> DataFrame:
+    """Per trial, page and metric: mean of the current readings, with counts of present and missing values."""
     return Context(spark, root).site_average()
 
 
 def measurement_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per trial, page and metric: minimum, maximum, mean, range and range as a percent of the mean."""
     return rd.measurement_spread_from(Context(spark, root).reading_sums())
 
 
 def delta_vs_control(spark: SparkSession, root: str) -> DataFrame:
+    """Each treatment mean minus the full-rate untreated control's, absolute and in percent."""
     return rd.delta_vs_control(Context(spark, root).means())
 
 
 def product_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Each product treatment against the same-rate untreated control, labelled better, worse or equal."""
     return Context(spark, root).effects()
 
 
 def top_treatment(spark: SparkSession, root: str) -> DataFrame:
+    """The best treatment per trial, page and metric (ties to the smaller label)."""
     return rd.top_treatment(Context(spark, root).means())
 
 
 def peer_average_of_max(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial's best treatment mean, the peer mean of those bests and the trial's margin."""
     ctx = Context(spark, root)
     return rd.peer_average_of_max(ctx.means(), ctx.groups())
 
 
 def product_win_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often each product beats the same-rate untreated control, per page and metric, across trials."""
     return rd.product_win_rate(Context(spark, root).effects())
 
 
 def rating_label(spark: SparkSession, root: str) -> DataFrame:
+    """Soil nutrient rating scores as Low, Medium, High or No Rating."""
     return th.rating_label(Context(spark, root).current())
 
 
@@ -137,26 +147,32 @@ def rating_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Plot rows of the default peer group (exact state and crop match)."""
     return nit.filter_peers(Tables(spark, root).plots)
 
 
 def peer_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean planned full, reduced and percent nitrogen over the default peer group's plot rows."""
     return nit.peer_average(Tables(spark, root).plots)
 
 
 def control_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per trial: nitrogen applied to the full-rate and reduced-rate controls, difference and percent change."""
     return nit.control_rates(Tables(spark, root).plots)
 
 
 def peer_benchmarks_by_trial(spark: SparkSession, root: str) -> DataFrame:
+    """Peer means of control nitrogen per stored state and crop, each trial counted once."""
     return nit.peer_benchmarks_by_trial(Tables(spark, root).plots)
 
 
 def trial_nitrogen_stance(spark: SparkSession, root: str) -> DataFrame:
+    """Every trial's nitrogen cut against its peers: aggressive, conservative or in line, and by how many lb/ac."""
     return nit.trial_nitrogen_stance(Tables(spark, root).plots)
 
 
 def treatment_map_average(spark: SparkSession, root: str) -> DataFrame:
+    """Regional mean of the per-treatment nitrogen difference map, per state, crop and map key."""
     return nit.treatment_map_average(Tables(spark, root).plots)
 
 
@@ -164,22 +180,27 @@ def treatment_map_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nutrient_totals(spark: SparkSession, root: str) -> DataFrame:
+    """N, P, K and S applied per trial and treatment, summed over fertilizers."""
     return Context(spark, root).totals()
 
 
 def fertilizer_rate_range(spark: SparkSession, root: str) -> DataFrame:
+    """Per trial and fertilizer: highest and lowest N across treatments, and whether it was cut."""
     return fert.fertilizer_rate_range(Tables(spark, root).applications)
 
 
 def baseline_uniformity(spark: SparkSession, root: str) -> DataFrame:
+    """Per trial: whether P, K and S were applied equally to every treatment."""
     return fert.baseline_uniformity(Context(spark, root).totals())
 
 
 def fertilizer_program_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Nutrients per treatment with the change from the full-rate control, uniformity and cut count."""
     return fert.fertilizer_program_facts(Tables(spark, root).applications)
 
 
 def fertilizer_rate_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the N summed from applications matches the N on the control plots."""
     ctx = Context(spark, root)
     return fert.fertilizer_rate_reconciliation(ctx.totals(), nit.control_rates_from(ctx.plot_sums()))
 
@@ -188,38 +209,46 @@ def fertilizer_rate_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_peer_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Regional means per state, crop, page, treatment and metric (not stored)."""
     return Context(spark, root).benchmarks()
 
 
 def gap_vs_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial's site values against the regional benchmark, absolute and in percent."""
     return Context(spark, root, pinned=True).gaps()
 
 
 def gap_vs_target(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial's site values against the agronomic target, in percent."""
     ctx = Context(spark, root)
     values = bm.site_values_from(ctx.site_average(), None)
     return bm.gap_vs_target(values, ctx.trial_crops(), ctx.t.thresholds)
 
 
 def largest_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Per trial and page: the metric furthest from the regional benchmark in relative terms."""
     return bm.largest_deviation(Context(spark, root, pinned=True).gaps())
 
 
 def overall_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Above Average, In Line or Below Average against peers over yield, soil nitrate and tissue N."""
     return bm.overall_verdict(Context(spark, root, pinned=True).gaps())
 
 
 def peer_yield_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of plot yield per peer group."""
     ctx = Context(spark, root)
     return bm.peer_yield_quantiles(ctx.t.plots, ctx.groups())
 
 
 def peer_percentile_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial's mean yield as a percentile among its peers (exact)."""
     ctx = Context(spark, root)
     return bm.peer_percentile_rank_from(bm.trial_mean_yields(ctx.plot_sums()), ctx.groups())
 
 
 def peer_group_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Trials, plots and readings per peer group."""
     ctx = Context(spark, root)
     return bm.peer_group_sizes_from(ctx.groups(), ctx.plot_sums(), ctx.reading_sums())
 
@@ -241,12 +270,14 @@ def upsert_current_trials(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_plots(spark: SparkSession, root: str) -> DataFrame:
+    """Plots breaking a basic rule, with the sorted names of the rules (not stored)."""
     from trialscope.operators import quality
 
     return quality.validate_plots(Tables(spark, root).plots)
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs and blank texts for every column of every input table."""
     from trialscope.operators import quality
     from trialscope.sources.tables import TABLE_NAMES
 
@@ -261,12 +292,14 @@ COMPARISON_FIELDS = {1: ["crop", "state", "n_full_lb_ac", "n_reduced_lb_ac", "n_
 
 
 def ingest_page_records(spark: SparkSession, root: str) -> DataFrame:
+    """Latest valid export of every trial page, as delivered (not stored)."""
     from trialscope.operators import records
 
     return records.ingest_page_records(Tables(spark, root).page_records)
 
 
 def to_page_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial page's current readings as one JSON object, keys in code-point order."""
     from trialscope.operators import records
 
     return records.to_page_records(Context(spark, root).current())
@@ -280,12 +313,14 @@ def page_record_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_page_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Page records narrowed to the fields their comparison needs."""
     from trialscope.operators import records
 
     return records.select_page_fields(ingest_page_records(spark, root), COMPARISON_FIELDS)
 
 
 def load_page_configs(spark: SparkSession, root: str) -> DataFrame:
+    """Each report page's configuration files and a status."""
     from trialscope.sources.configs import load_page_configs as load
 
     return load(Tables(spark, root).config_files)
@@ -295,36 +330,42 @@ def load_page_configs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_summary_files(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of every stored summary file with its page number and stripped text."""
     from trialscope.sources.summaries import load_summary_files as load
 
     return load(Tables(spark, root).summary_files)
 
 
 def select_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored summary split into its three sections, plus the technical-and-sales view."""
     from trialscope.operators import summaries
 
     return summaries.select_sections(load_summary_files(spark, root))
 
 
 def concat_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial's summaries of one kind joined in page order."""
     from trialscope.operators import summaries
 
     return summaries.concat_summaries(load_summary_files(spark, root))
 
 
 def report_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first 5000 characters of each merged summary text."""
     from trialscope.operators import summaries
 
     return summaries.report_preview(concat_summaries(spark, root))
 
 
 def check_length(spark: SparkSession, root: str) -> DataFrame:
+    """Word count of every stored summary against its page's word budget."""
     from trialscope.operators import summaries
 
     return summaries.check_length(load_summary_files(spark, root), load_page_configs(spark, root))
 
 
 def summary_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Report pages that still lack a usable summary, per trial and kind."""
     from trialscope.operators import summaries
 
     return summaries.summary_coverage(load_summary_files(spark, root))
@@ -334,18 +375,21 @@ def summary_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """One settled outcome per model request from the call log."""
     from trialscope.operators import responses
 
     return responses.model_response_outcomes(Tables(spark, root).model_responses)
 
 
 def response_status_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per kind, status and transport, with retry counts."""
     from trialscope.operators import responses
 
     return responses.response_status_audit(model_response_outcomes(spark, root))
 
 
 def pending_model_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that still lack a usable answer."""
     from trialscope.operators import responses
 
     return responses.pending_model_requests(Tables(spark, root).model_responses)
@@ -355,6 +399,7 @@ def pending_model_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def structured_prompt(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial page's model prompt, or the reason it cannot be built."""
     from trialscope.plans import prompts
 
     return prompts.structured_prompt(ingest_page_records(spark, root), load_page_configs(spark, root))
@@ -371,6 +416,7 @@ def export_benchmark_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comparison_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial page's values with its regional benchmark document."""
     from trialscope.plans import prompts
 
     ctx = Context(spark, root, pinned=True)
@@ -379,12 +425,14 @@ def comparison_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comparison_prompt(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's comparison template filled with the trial's values and benchmarks."""
     from trialscope.plans import prompts
 
     return prompts.comparison_prompt(comparison_payload(spark, root), load_page_configs(spark, root))
 
 
 def report_requests(spark: SparkSession, root: str, kind: str = "page") -> DataFrame:
+    """Per trial and report style, the chat request that merges the trial's summaries."""
     from trialscope.plans import prompts
     from trialscope.sources.configs import load_styles
 
@@ -394,6 +442,7 @@ def report_requests(spark: SparkSession, root: str, kind: str = "page") -> DataF
 
 
 def prompt_size_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Length of every comparison prompt and report request, with a too-long flag."""
     from trialscope.plans import prompts
 
     reports = report_requests(spark, root, "page")
@@ -427,6 +476,7 @@ def batch_generate(spark: SparkSession, root: str, client=None) -> DataFrame:
 
 
 def generate_with_fallback(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
+    """Sends every page report request through the primary client, and through the fallback only when it raises."""
     from trialscope.plans import inference, reports
     from trialscope.sources.store import materialize
 
@@ -442,6 +492,7 @@ def generate_with_fallback(spark: SparkSession, root: str, primary=None, fallbac
 
 
 def page_summary_batch(spark: SparkSession, root: str, client=None) -> DataFrame:
+    """Page summaries for every trial page from a model client (offline client by default), stored."""
     from trialscope.plans import reports
 
     store, scratch = _run_dirs(spark, root, "page_summary_batch")
@@ -450,6 +501,7 @@ def page_summary_batch(spark: SparkSession, root: str, client=None) -> DataFrame
 
 
 def comparative_summary_batch(spark: SparkSession, root: str, client=None) -> DataFrame:
+    """Peer comparisons for every trial page from a model client, stored."""
     from trialscope.plans import reports
 
     store, scratch = _run_dirs(spark, root, "comparative_summary_batch")
@@ -458,6 +510,7 @@ def comparative_summary_batch(spark: SparkSession, root: str, client=None) -> Da
 
 
 def final_report_batch(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
+    """One report per trial and style from its page summaries, stored."""
     from trialscope.plans import reports
 
     store, scratch = _run_dirs(spark, root, "final_report_batch")
@@ -467,6 +520,7 @@ def final_report_batch(spark: SparkSession, root: str, primary=None, fallback=No
 
 
 def final_comparative_report_batch(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
+    """One report per trial and style from its comparative summaries, with the verdict, stored."""
     from trialscope.plans import reports
 
     store, scratch = _run_dirs(spark, root, "final_comparative_report_batch")
@@ -507,6 +561,7 @@ def retry_failed_requests(spark: SparkSession, root: str, client=None, max_round
 
 
 def soil_analysis_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of the soil analysis page: sample means, display values, peer gaps and bands."""
     from trialscope.operators import facts
 
     ctx = Context(spark, root, pinned=True)
@@ -516,6 +571,7 @@ def soil_analysis_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tissue_sufficiency_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of the tissue page: each value with band, class, peer gap and limiting flag."""
     from trialscope.operators import facts
 
     ctx = Context(spark, root, pinned=True)
@@ -523,6 +579,7 @@ def tissue_sufficiency_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stand_count_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of the stand count page: stands, effects, and the site against target and peers."""
     from trialscope.operators import facts
 
     ctx = Context(spark, root, pinned=True)
@@ -533,6 +590,7 @@ def stand_count_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fresh_weight_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of the vigour page: fresh weights against both controls, best treatment, peer margin."""
     from trialscope.operators import facts
 
     ctx = Context(spark, root, pinned=True)
@@ -542,6 +600,7 @@ def fresh_weight_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tissue_by_treatment_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of the tissue-by-treatment page: values with bands, deltas, best and site gap."""
     from trialscope.operators import facts
 
     ctx = Context(spark, root, pinned=True)
@@ -551,6 +610,7 @@ def tissue_by_treatment_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yield_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of the harvest page: yield and moisture per treatment against both controls."""
     from trialscope.operators import facts
 
     ctx = Context(spark, root, pinned=True)
@@ -561,6 +621,7 @@ def yield_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trial_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per trial gathering its nitrogen cut, gaps, verdict, deficiencies and progress."""
     from trialscope.operators import facts, portfolio
 
     ctx = Context(spark, root, pinned=True)
@@ -576,6 +637,7 @@ def trial_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_benchmark_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Builds benchmarks from early loads, refreshes the changed peer groups, returns the table."""
     from trialscope.plans import refresh
     from trialscope.sources.store import scratch_dir
 
@@ -587,6 +649,7 @@ def incremental_benchmark_refresh(spark: SparkSession, root: str, cutoff=None) -
 
 
 def report_when_complete_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streams summary uploads and signals each trial and kind once all report pages are present."""
     from trialscope.sources.store import store_root
     from trialscope.streaming import summaries as streams
 
@@ -596,6 +659,7 @@ def report_when_complete_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the call log into a table of settled outcomes per request."""
     from trialscope.sources.store import store_root
     from trialscope.streaming import summaries as streams
 
