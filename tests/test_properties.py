@@ -75,3 +75,16 @@ def test_salted_join_equals_plain_join(spark):
         plain = big.join(small, "trial_id", how)
         salted = salted_join(big, small, "trial_id", how)
         assert sorted(map(str, plain.drop("m").collect())) == sorted(map(str, salted.drop("m").collect())), how
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from trialscope import jobs
+
+    names = ["benchmark_refresh_plan", "current_trials", "load_summary_files", "pending_model_requests"]
+    utc = {n: _rows(getattr(jobs, n)(spark, sf001)) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        other = {n: _rows(getattr(jobs, n)(spark, sf001)) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc

@@ -157,3 +157,16 @@ def word_count(c: str | Column) -> Column:
 
 def normalize_newlines(c: str | Column) -> Column:
     return F.regexp_replace(col(c), "\r\n", "\n")
+
+
+def utc_wall_time(ts) -> Column:
+    """A ``timestamp_ntz`` literal for a UTC instant, comparable with the stored naive UTC timestamps.
+
+    Built from text, so it does not depend on the session or process time zone;
+    an aware datetime is converted to UTC first.
+    """
+    import datetime as dt
+
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

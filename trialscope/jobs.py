@@ -648,6 +648,14 @@ def incremental_benchmark_refresh(spark: SparkSession, root: str, cutoff=None) -
     return refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, since, path)
 
 
+def benchmark_refresh_plan(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Peer groups whose trials received plot or reading loads at or after the cutoff, with counts."""
+    from trialscope.plans import refresh
+
+    t = Tables(spark, root)
+    return refresh.refresh_plan(t.measurements, t.plots, t.trials, cutoff or refresh.DEFAULT_CUTOFF)
+
+
 def report_when_complete_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streams summary uploads and signals each trial and kind once all report pages are present."""
     from trialscope.sources.store import store_root

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
+    from trialscope.plans import refresh
     from trialscope.sources import configs
     from trialscope.streaming import summaries as summaries_stream
     from trialscope.operators import (
@@ -65,4 +66,5 @@ def reference_sql() -> dict[str, str]:
         "incremental_benchmark_refresh": benchmarks.BUILD_PEER_BENCHMARKS_SQL,
         "response_stream_merge": responses.MODEL_RESPONSE_OUTCOMES_SQL,
         "report_when_complete_stream": summaries_stream.REPORT_WHEN_COMPLETE_SQL,
+        "benchmark_refresh_plan": refresh.REFRESH_PLAN_SQL,
     }
