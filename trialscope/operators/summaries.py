@@ -1,9 +1,8 @@
 """Operators over stored summaries: sections, page-ordered concatenation, previews, budgets, coverage.
 
 Input rows are those of :func:`trialscope.sources.summaries.load_summary_files`.
-Concatenation collects one trial's summaries of one kind, a set bounded by the
-number of report pages, and sorts it inside the aggregate, so the page order
-never depends on shuffle order.
+Concatenation sorts inside aggregates, never relying on shuffle order, and
+builds each trial's text from ordered fragments made by many tasks.
 """
 
 from __future__ import annotations
@@ -79,17 +78,36 @@ def select_sections(summaries: DataFrame) -> DataFrame:
 
 def concat_summaries(summaries: DataFrame, text_col: str = "text",
                      by: tuple[str, ...] = ("trial_id", "kind")) -> DataFrame:
-    """One text per (trial, kind): summaries in page order, ties by file name, joined by the page separator."""
-    items = F.array_sort(F.collect_list(F.struct(
-        F.col("page_num").alias("page_num"), F.col("file_name").alias("file_name"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-    )))
-    g = summaries.groupBy(*by).agg(items.alias("items"))
+    """One text per (trial, kind): summaries in page order, ties by file name, joined by the page separator.
+
+    Summaries are range-partitioned by (group, page, file name); each task joins
+    its ordered slice of a group into a fragment, and the final step only joins
+    a group's fragments in order. A trial with very many files is therefore
+    sorted and joined by many tasks.
+    """
+    items = summaries.select(
+        *by, "page_num", "file_name", F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    )
+    ranged = items.repartitionByRange(*by, "page_num", "file_name").withColumn("part", F.spark_partition_id())
+    slices = ranged.groupBy(*by, "part").agg(
+        F.array_sort(F.collect_list(F.struct("page_num", "file_name", "text"))).alias("items")
+    )
+    fragments = slices.select(
+        *by,
+        F.struct(F.col("items")[0]["page_num"].alias("page_num"),
+                 F.col("items")[0]["file_name"].alias("file_name")).alias("first"),
+        F.size("items").alias("n"),
+        F.transform("items", lambda x: x["page_num"]).alias("pages"),
+        F.array_join(F.transform("items", lambda x: x["text"]), PAGE_SEPARATOR).alias("body"),
+    )
+    g = fragments.groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct("first", "n", "pages", "body"))).alias("fs")
+    )
     return g.select(
         *by,
-        F.size("items").cast("int").alias("n_pages"),
-        F.transform("items", lambda x: x["page_num"]).alias("page_order"),
-        F.array_join(F.transform("items", lambda x: x["text"]), PAGE_SEPARATOR).alias("text"),
+        F.aggregate("fs", F.lit(0), lambda acc, f: acc + f["n"]).cast("int").alias("n_pages"),
+        F.flatten(F.transform("fs", lambda f: f["pages"])).alias("page_order"),
+        F.array_join(F.transform("fs", lambda f: f["body"]), PAGE_SEPARATOR).alias("text"),
     )
 
 
