@@ -88,3 +88,27 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+PIECES = st.sampled_from(["{trial_data}", "{comparative_data}", "{{", "}}", "{", "}", "%", "x", " ", "{trial", "data}"])
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(PIECES, max_size=12), st.sampled_from(['{"a": 1}', "{comparative_data} 50%", ""]))
+def test_template_fill_reads_left_to_right_once(spark, pieces, data):
+    from trialscope.plans.prompts import fill_template, template_tokens
+
+    template = "".join(pieces)
+    want, i = [], 0
+    while i < len(template):
+        for token, value in (("{trial_data}", data), ("{comparative_data}", "PEERS"), ("{{", "{"), ("}}", "}")):
+            if template.startswith(token, i):
+                want.append(value)
+                i += len(token)
+                break
+        else:
+            want.append(template[i])
+            i += 1
+    df = spark.createDataFrame([(template, data)], "t string, d string")
+    got = df.select(fill_template(template_tokens(F.col("t")), F.col("d"), F.lit("PEERS")).alias("p")).first().p
+    assert got == "".join(want)
