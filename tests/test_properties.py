@@ -112,3 +112,17 @@ def test_template_fill_reads_left_to_right_once(spark, pieces, data):
     df = spark.createDataFrame([(template, data)], "t string, d string")
     got = df.select(fill_template(template_tokens(F.col("t")), F.col("d"), F.lit("PEERS")).alias("p")).first().p
     assert got == "".join(want)
+
+
+WHITESPACE_HEAVY = st.text(alphabet=st.sampled_from(list(" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 　ab.é")), max_size=20)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(WHITESPACE_HEAVY | st.text(max_size=15), min_size=1, max_size=10))
+def test_strip_and_word_count_agree_with_python(spark, texts):
+    from trialscope.functions.columns import strip_text, word_count
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(strip_text("t").alias("s"), word_count("t").alias("w")).collect()
+    assert [r.s for r in got] == [t.strip() for t in texts]
+    assert [r.w for r in got] == [len(t.split()) for t in texts]
