@@ -89,3 +89,24 @@ def test_completion_stream_signals_once(spark, sf001, scratch):
     complete = first_times.groupBy("trial_id", "kind").agg(F.count("p").alias("n"), F.max("t").alias("completed_at"))
     want = complete.where(F.col("n") == len(pages)).select("trial_id", "kind", "completed_at")
     assert _rows(out) == _rows(want)
+
+
+def test_stored_tables_are_stable_on_rerun(spark, sf001):
+    first = _rows(jobs.upsert_current_trials(spark, sf001))
+    assert first == _rows(jobs.upsert_current_trials(spark, sf001))
+    assert first == _rows(jobs.current_trials(spark, sf001))
+    records = _rows(jobs.store_page_records(spark, sf001))
+    assert records == _rows(jobs.store_page_records(spark, sf001))
+    assert records == _rows(jobs.ingest_page_records(spark, sf001))
+
+
+def test_plot_validation_splits_every_plot_once(spark, sf001):
+    from trialscope.sources.store import store_root
+
+    failing = jobs.store_validated_plots(spark, sf001)
+    base = store_root(spark, sf001)
+    clean = spark.read.parquet(f"{base}/plots_clean")
+    plots = Tables(spark, sf001).plots
+    assert failing.count() + clean.count() == plots.count()
+    assert failing.join(clean, "plot_id", "inner").count() == 0
+    assert failing.where(F.size("reasons") == 0).count() == 0
