@@ -56,7 +56,7 @@ def load_page_configs(config_files: DataFrame) -> DataFrame:
         F.regexp_extract("file_path", PAGE_FILE, 2).alias("suffix"),
         "content",
     ).where(F.col("page_text") != "")
-    files = files.select(F.col("page_text").cast("int").alias("page"), "suffix", "content")
+    files = files.select(F.col("page_text").try_cast("int").alias("page"), "suffix", "content").where(F.col("page").isNotNull())
     wide = files.groupBy("page").agg(*[
         F.max(F.when(F.col("suffix") == s, F.col("content"))).alias(_safe(s)) for s in SUFFIXES
     ] + [F.max(F.when(F.col("suffix") == s, F.lit(True))).alias("has_" + _safe(s)) for s in SUFFIXES])
