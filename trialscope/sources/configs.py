@@ -98,7 +98,7 @@ def load_styles(config_files: DataFrame) -> DataFrame:
 
 LOAD_PAGE_CONFIGS_SQL = r"""
 WITH f AS (
-  SELECT CAST(regexp_extract(file_path, '^pages/page(\d+)/page(\d+)_(.+)$', 1) AS INTEGER) AS page,
+  SELECT TRY_CAST(regexp_extract(file_path, '^pages/page(\d+)/page(\d+)_(.+)$', 1) AS INTEGER) AS page,
          regexp_extract(file_path, '^pages/page(\d+)/page(\d+)_(.+)$', 3) AS suffix, content
   FROM config_files
   WHERE regexp_matches(file_path, '^pages/page(\d+)/page(\d+)_(.+)$')
@@ -117,7 +117,7 @@ w AS (
          bool_or(suffix = 'metrics.json') AS has_th2,
          MAX(content) FILTER (WHERE suffix = 'comparison_template.txt') AS template,
          MAX(content) FILTER (WHERE suffix = 'settings.json') AS settings
-  FROM f GROUP BY page
+  FROM f WHERE page IS NOT NULL GROUP BY page
 ),
 s AS (
   SELECT *, CASE WHEN has_th1 THEN th1 ELSE th2 END AS th, has_th1 OR has_th2 AS has_th,
