@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import exact_dedup, mixing, packing, url_filter
+from trialscope.llm import (
+    compression_quality, embedding_dedup, exact_dedup, labels, mixing, packing, phrases, simhash, toxicity, url_filter,
+    warc,
+)
 from trialscope.sources.store import scratch_dir
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -47,3 +50,53 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pack_documents(_table(spark, root, "documents"))
     return pieces.select("doc_id", "start", (F.length("tokens") / 4).cast("long").alias("length"),
                          F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(_table(spark, root, "documents"), shingle_words=3, max_bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Direct links and near-duplicate group of every embedding."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, root, "embeddings"), threshold=0.95)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every page to web archives and describes each record read back from them."""
+    pages = _table(spark, root, "pages")
+    path = scratch_dir(spark, root, "archives")
+    warc.write_archive(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return warc.record_table(warc.read_archive(spark, path)).select(
+        F.col("source_key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out."""
+    documents, held_out = _table(spark, root, "documents"), labels.id_remainder("doc_id", 4) == 2
+    scores = compression_quality.score_quality(documents, quality_model(documents, _table(spark, root, "labels")))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_model(documents: DataFrame, known: DataFrame) -> compression_quality.CompressionModel:
+    """The quality model, fitted on at most 2,000 labelled documents of each class that are not held out."""
+    texts = labels.training_texts(documents, known, "quality", 2000, usable=labels.id_remainder("doc_id", 4) != 2)
+    return compression_quality.fit(texts[1], texts[0])
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; fitted on at most 2,000 labelled documents of each class, a fifth held out."""
+    documents, remainder = _table(spark, root, "documents"), labels.id_remainder("doc_id", 5)
+    texts = labels.training_texts(documents, _table(spark, root, "labels"), "toxic", 2000, usable=remainder != 0)
+    scores = toxicity.score_toxicity(documents, toxicity.fit(texts[1], texts[0]))
+    return scores.select("doc_id", (remainder == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_recurring_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document and those removed because 35 in a row also stand elsewhere."""
+    cleaned = phrases.remove_recurring(_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

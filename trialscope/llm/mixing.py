@@ -11,6 +11,7 @@ so reruns give the same mix.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from trialscope.llm.text import word_count
 from trialscope.session import ship_package
 from trialscope.sources.store import pin
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
@@ -163,3 +165,49 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     times = draw_blocks(targets, block_words).groupBy("source_no", "block").agg(F.count("*").alias("times"))
     pieces = spans.join(times, ["source_no", "block"], "left").fillna(0, ["times"])
     return documents.withColumnRenamed("id", id_col), pieces
+
+
+def _cut_texts(frames: Iterator[pd.DataFrame], text_col: str) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        rows, texts = [], []
+        for i, (text, pieces) in enumerate(zip(frame[text_col], frame["_pieces"])):
+            if all(p["times"] == pieces[0]["times"] for p in pieces):
+                rows += [i] * pieces[0]["times"]
+                texts += [text] * pieces[0]["times"]
+                continue
+            spans = [m.span() for m in WORD.finditer(text)]
+            pieces = sorted(((p["first"], p["length"], p["times"]) for p in pieces))
+            for turn in range(max(p[2] for p in pieces)):
+                end = -1
+                for first, length, times in pieces:
+                    if times <= turn:
+                        continue
+                    if first == end:  # adjoining blocks stay one text
+                        texts[-1] = text[begin:spans[first + length - 1][1]]
+                    else:
+                        begin = spans[first][0]
+                        rows.append(i)
+                        texts.append(text[begin:spans[first + length - 1][1]])
+                    end = first + length
+        out = frame.drop(columns=["_pieces"]).iloc[rows].reset_index(drop=True)
+        out[text_col] = texts
+        yield out
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    length_col: str = "n_chars", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix as documents with the columns of ``docs``.
+
+    A document that the mix takes whole appears once per time; of one taken in
+    part, each stretch of adjoining blocks is a row of its own. Documents that
+    the mix leaves out, and those without words, are gone. ``length_col``, if
+    present, is set to the new number of characters. Ids must be unique.
+    """
+    ship_package(docs.sparkSession)
+    documents, pieces = mix(docs, id_col, text_col, source_col, block_words)
+    taken = pieces.groupBy("source_no", "start").agg(
+        F.collect_list(F.struct("first", "length", "times")).alias("_pieces"), F.sum("times").alias("any")).where("any > 0")
+    named = documents.where("size > 0").join(taken, ["source_no", "start"]).select(id_col, "_pieces")
+    cut = docs.join(named, id_col).select(*docs.columns, "_pieces").mapInPandas(
+        lambda frames: _cut_texts(frames, text_col), docs.schema)
+    return cut.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType)) if length_col in docs.columns else cut
