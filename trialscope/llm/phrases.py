@@ -67,10 +67,15 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
+def _spread(least: np.ndarray) -> np.ndarray:
+    """Minima are small numbers; this one-to-one map spreads them evenly over the ranges that tasks compare."""
+    return least * np.uint64(0xD6E8FEB86659FD93)
+
+
 def window_seeds(hashed: np.ndarray, window: int) -> np.ndarray:
     """For each window, the smallest hash among the seeds (runs of a third of its words) inside it."""
     seeds = sequence_hashes(hashed, max(1, window // 3))
-    return _sliding(seeds, window - max(1, window // 3) + 1, np.minimum)
+    return _spread(_sliding(seeds, window - max(1, window // 3) + 1, np.minimum))
 
 
 def picked_seeds(hashed: np.ndarray, window: int) -> np.ndarray:
@@ -79,7 +84,7 @@ def picked_seeds(hashed: np.ndarray, window: int) -> np.ndarray:
     width = window - max(1, window // 3) + 1
     least = _sliding(seeds, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
-    return seeds[_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == seeds]
+    return _spread(seeds[_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == seeds])
 
 
 def _first_two(found: np.ndarray) -> np.ndarray:
