@@ -108,10 +108,10 @@ def test_call_log_outcomes(spark):
     assert got["r2"].status == "ok" and got["r2"].text == "ok text"
     assert got["r3"].status == "empty" and got["r3"].text is None
     assert got["r4"].status == "model_error"
-    assert got["r5"].text == "p" and got["r6"].text == "plain words"
+    assert got["r5"].text == "p" and got["r6"].text is None and got["r6"].status == "empty"
     assert got["r7"].status == "empty"
     pending = {r.request_id for r in responses.pending_model_requests(frame(spark, "model_responses", rows)).collect()}
-    assert pending == {"r3", "r4", "r7"}
+    assert pending == {"r3", "r4", "r6", "r7"}
 
 
 CONFIGS = [

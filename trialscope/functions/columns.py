@@ -45,9 +45,33 @@ def _try_double(c: Column) -> Column:
     return c.try_cast("double")
 
 
+# Optional sign, ASCII digits with at most one point, optional exponent.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def number_from_text(c: str | Column) -> Column:
-    """``" 4.40"`` gives 4.4; ``"N/A"``, ``"<LOD"`` and ``""`` give NULL."""
-    return _try_double(strip_text(c))
+    """``" 4.40"`` gives 4.4; ``"N/A"``, ``"<LOD"``, ``"NaN"``, ``"12D"`` and ``""`` give NULL."""
+    s = strip_text(c)
+    return F.when(s.rlike(NUMBER), _try_double(s))
+
+
+def parsed_json(text: str | Column) -> Column:
+    """The JSON value that ``text`` is as a whole, as a variant; NULL when it is anything else.
+
+    Spark's parser stops after the first value, so text after it would pass.
+    Inside brackets only text that closes them could, inside braces only text
+    that closes those, and no text does both.
+    """
+    c = col(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    alone = F.variant_get(listed, "$[0]", "variant").isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone & named.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
+
+
+def is_json_object(text: str | Column) -> Column:
+    """Whether ``text`` is exactly one JSON object."""
+    return F.coalesce(F.schema_of_variant(parsed_json(text)).startswith("OBJECT"), F.lit(False))
 
 
 def reading_value(value: str | Column = "value", raw: str | Column = "raw_value") -> Column:

@@ -205,6 +205,39 @@ def fertilizer_rate_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return fert.fertilizer_rate_reconciliation(ctx.totals(), nit.control_rates_from(ctx.plot_sums()))
 
 
+def fertilizer_program_vs_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial's nitrogen cut and P, K and S baseline beside its peers' means."""
+    ctx = Context(spark, root)
+    return fert.fertilizer_program_vs_peers(ctx.totals(), ctx.groups())
+
+
+def nitrogen_use_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Yield per pound of nitrogen of every treatment, against the full-rate control and peers."""
+    ctx = Context(spark, root)
+    return nit.nitrogen_use_efficiency(ctx.t.plots, ctx.groups())
+
+
+# Readings against their bands
+
+
+def current_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """The current value of every reading: latest load, canonical treatment, numbers read from text."""
+    return reg.current_readings(Tables(spark, root).measurements)
+
+
+def classify_by_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Every current reading labelled deficient, sufficient or high against its page, metric and crop band."""
+    ctx = Context(spark, root)
+    readings = reg.current_readings(ctx.t.measurements).where("value is not null")
+    return th.classify_by_threshold(readings, ctx.trial_crops(), ctx.t.thresholds).select(
+        "trial_id", "page", "treatment", "specimen_id", "metric", "value", "low", "high", "class")
+
+
+def limiting_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Per trial and page, the deficient reading furthest below its band."""
+    return th.limiting_factor(classify_by_threshold(spark, root))
+
+
 # Benchmarks and gaps
 
 
@@ -506,7 +539,8 @@ def comparative_summary_batch(spark: SparkSession, root: str, client=None) -> Da
 
     store, scratch = _run_dirs(spark, root, "comparative_summary_batch")
     return reports.summary_batch(comparison_prompt(spark, root), "prompt", "comparative",
-                                 client or reports.offline_client(), f"{store}/summaries", scratch)
+                                 client or reports.offline_client(), f"{store}/summaries", scratch,
+                                 max_chars=reports.MAX_PROMPT_CHARS)
 
 
 def final_report_batch(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:

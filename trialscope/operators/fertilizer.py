@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions import sqltext as sq
-from trialscope.functions.columns import EXACT, FULL_CONTROL, REDUCED_CONTROL, canonical_label, pct_of, strip_text
+from trialscope.functions.columns import (
+    EXACT, FULL_CONTROL, REDUCED_CONTROL, canonical_label, exact_mean, pct_of, strip_text,
+)
 from trialscope.sources.store import pin
 
 NUTRIENTS = ("N", "P", "K", "S")
@@ -145,6 +147,32 @@ def fertilizer_rate_reconciliation(totals: DataFrame, rates: DataFrame, toleranc
     )
 
 
+def fertilizer_program_vs_peers(totals: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each trial's nitrogen cut and P, K and S baseline beside the means of its state-and-crop peers.
+
+    ``totals`` has nutrient sums per trial and treatment, ``groups`` the state
+    and crop of trials that have both. Each trial counts once in its peers'
+    means, itself included. ``stance`` calls a deeper cut than the peers'
+    aggressive, within a millionth of a percent in line.
+    """
+    def control(label: str):
+        return F.max(F.when(F.col("treatment") == label, F.col("n_lb")))
+
+    trial = totals.groupBy("trial_id").agg(
+        control(FULL_CONTROL).alias("full_n_lb"), control(REDUCED_CONTROL).alias("reduced"),
+        *[exact_mean(f"{n}_lb").alias(f"{n}_lb") for n in "pks"],
+    ).withColumn("n_diff_lb", F.col("reduced") - F.col("full_n_lb")).withColumn(
+        "n_pct_diff", pct_of("n_diff_lb", "full_n_lb")).drop("reduced")
+    trial = pin(trial.join(groups, "trial_id", "left"))
+    figures = ["full_n_lb", "n_diff_lb", "n_pct_diff", "p_lb", "k_lb", "s_lb"]
+    peers = trial.where("state is not null and crop is not null").groupBy("state", "crop").agg(
+        *[F.avg(c).alias(f"peer_{c}") for c in figures])
+    gap = F.col("n_pct_diff") - F.col("peer_n_pct_diff")
+    return trial.join(peers, ["state", "crop"], "left").select(
+        "trial_id", *figures, *[f"peer_{c}" for c in figures],
+        F.when(F.abs(gap) <= 1e-6, "in_line").when(gap < 0, "aggressive").when(gap > 0, "conservative").alias("stance"))
+
+
 # Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
 
 _CLEAN_APPLICATIONS = f"""

@@ -11,23 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.functions.columns import is_json_object
+
 # Why an export was quarantined.
 REASON_NULL = "null"
 REASON_NOT_OBJECT = "not_json_object"
 
 
-def _is_object(json_text) -> F.Column:
-    return F.coalesce(
-        F.schema_of_variant(F.try_parse_json(json_text)).startswith("OBJECT"), F.lit(False)
-    )
-
-
 def classify_page_records(records: DataFrame) -> DataFrame:
     """Adds ``reason``: NULL for a usable export, else ``null`` or ``not_json_object``."""
     return records.withColumn(
         "reason",
         F.when(F.col("data_json").isNull(), F.lit(REASON_NULL))
-        .when(~_is_object(F.col("data_json")), F.lit(REASON_NOT_OBJECT)),
+        .when(~is_json_object(F.col("data_json")), F.lit(REASON_NOT_OBJECT)),
     )
 
 

@@ -116,6 +116,21 @@ def current_measurements(measurements: DataFrame) -> DataFrame:
     )
 
 
+def current_readings(measurements: DataFrame) -> DataFrame:
+    """The current row of every reading with its delivered text, unit and load time.
+
+    The greatest ``loaded_at`` wins even if it holds no number; among equals,
+    the row whose stored treatment comes first.
+    """
+    row = F.struct(reading_value("value", "raw_value").alias("value"), "raw_value", "unit", "loaded_at")
+    order = F.struct((-F.unix_micros(F.col("loaded_at").cast("timestamp"))).alias("age"), "treatment")
+    keyed = measurements.select("trial_id", "page", canonical_label("treatment").alias("label"), "sample_id", "metric",
+                                row.alias("row"), order.alias("order"))
+    latest = keyed.groupBy("trial_id", "page", "label", "sample_id", "metric").agg(F.min_by("row", "order").alias("row"))
+    return latest.select("trial_id", "page", F.col("label").alias("treatment"), F.col("sample_id").alias("specimen_id"),
+                         "metric", "row.*")
+
+
 def label_table(label_column) -> DataFrame:
     """Canonical form, product, rate class and control flag for a column of raw labels."""
     product, rate = label_parts("raw_label")

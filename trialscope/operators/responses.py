@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions import sqltext as sq
-from trialscope.functions.columns import blank_to_null, exact_mean
+from trialscope.functions.columns import blank_to_null, exact_mean, parsed_json
 
 # Where a reply's text may sit, in order of preference.
 CONTENT_PATHS = ("$.choices[0].message.content", "$.predictions[0].content", "$.output")
@@ -37,19 +37,20 @@ def reply_content(body: str | Column, allow_raw: Column | bool = False) -> Colum
 
     Tries chat content, then ``predictions[0].content``, then ``output``; each
     counts only if it is a string with non-blank text. With ``allow_raw``, a
-    body without such a field gives its own stripped text.
+    JSON body without such a field gives its own stripped text. A body that is
+    not JSON has no content.
     """
     b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
+    v = parsed_json(b)
     picks = [blank_to_null(_string_at(v, p)) for p in CONTENT_PATHS]
-    raw = F.when(F.lit(allow_raw) if isinstance(allow_raw, bool) else allow_raw, blank_to_null(b))
+    raw = F.when(v.isNotNull() & allow_raw, blank_to_null(b))
     return F.coalesce(*picks, raw)
 
 
 def chat_content(body: str | Column) -> Column:
     """Stripped ``choices[0].message.content`` of a chat reply, NULL when absent or blank."""
     b = F.col(body) if isinstance(body, str) else body
-    return blank_to_null(_string_at(F.try_parse_json(b), CONTENT_PATHS[0]))
+    return blank_to_null(_string_at(parsed_json(b), CONTENT_PATHS[0]))
 
 
 def with_content(responses: DataFrame) -> DataFrame:

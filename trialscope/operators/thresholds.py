@@ -102,9 +102,9 @@ def limiting_factor(classified: DataFrame) -> DataFrame:
     d = classified.where((F.col("class") == DEFICIENT) & (F.col("low") > 0))
     shortfall = (F.col("low") - F.col("value")) / F.col("low")
     best = d.groupBy("trial_id", "page").agg(
-        F.min(F.struct((-shortfall).alias("neg"), F.col("metric").alias("metric"))).alias("b")
+        F.min(F.struct((-shortfall).alias("neg"), "metric", "value", "low")).alias("b")
     )
-    return best.select("trial_id", "page", F.col("b.metric").alias("metric"), (-F.col("b.neg")).alias("shortfall"))
+    return best.select("trial_id", "page", "b.metric", "b.value", "b.low", (-F.col("b.neg")).alias("shortfall"))
 
 
 def rating_label(current: DataFrame, low_cut: float = 3.0, high_cut: float = 4.0) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialscope.functions.columns import is_json_object
 from trialscope.operators.joins import bounded_broadcast
 from trialscope.session import ship_package
 from trialscope.operators.summaries import concat_summaries, with_sections
@@ -147,7 +148,7 @@ def read_benchmark_documents(spark, path: str) -> DataFrame:
     raw = spark.read.schema("value string, state string, crop string, page int").text(path, wholetext=True)
     doc = F.regexp_replace("value", r"\n\z", "")
     parsed = raw.select("state", "crop", "page", doc.alias("benchmark_json")).where(
-        F.coalesce(F.schema_of_variant(F.try_parse_json("benchmark_json")).startswith("OBJECT"), F.lit(False))
+        is_json_object("benchmark_json")
     )
     return parsed.select(
         "state", "crop", "page", "benchmark_json",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.functions.columns import parsed_json
 from trialscope.functions.columns import strip_text
 
 # File suffixes of a page's configuration.
@@ -41,7 +42,7 @@ def _safe(suffix: str) -> str:
 
 
 def _parses(text) -> F.Column:
-    return F.try_parse_json(text).isNotNull()
+    return parsed_json(text).isNotNull()
 
 
 def load_page_configs(config_files: DataFrame) -> DataFrame:

@@ -89,6 +89,8 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # JSON texts may repeat a key; the last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
