@@ -33,7 +33,7 @@ def _hash(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         size = frame["data"].str.len()
         for _, same in frame.groupby(size):
             vectors = np.frombuffer(b"".join(same["data"]), "<f8").reshape(len(same), -1)
-            yield pd.DataFrame({"rep": same["rep"], "signature": [s.tobytes() for s in signatures(vectors)]})
+            yield pd.DataFrame({"rep": same["rep"], "size": same["data"].str.len(), "signature": [s.tobytes() for s in signatures(vectors)]})
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -119,12 +119,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             yield frame[["rep", "copies", "data"]]
 
     packed = pin(classes.where("rep is not null").mapInPandas(pack, f"rep {id_type}, copies long, data binary"))
-    signed = pin(packed.mapInPandas(_hash, f"rep {id_type}, signature binary").join(
-        packed.select("rep", F.length("data").alias("size")), "rep"))
-    return _link(rows, classes, packed, signed, id_col, id_type, threshold)
+    signed = pin(packed.mapInPandas(_hash, f"rep {id_type}, size int, signature binary"))
 
-
-def _link(rows, classes, packed, signed, id_col, id_type, threshold) -> DataFrame:
     def slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             s = np.frombuffer(b"".join(frame["signature"]), np.int16).reshape(-1, TABLES).astype(np.int32)

@@ -1,4 +1,4 @@
-"""Bounded training samples of labelled documents."""
+"""Bounded training sets of labelled documents."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,6 +25,7 @@ from trialscope.session import ship_package
 from trialscope.sources.store import pin
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# Weights that the sources take in turn, and how often the mix may take one document.
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
@@ -126,13 +127,17 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
         _fill_slots, "source_no long, slot long, shard long, block long")
 
 
+def _mark(id_col: str, text_col: str, source_col: str) -> Column:
+    return F.xxhash64(id_col, text_col, source_col, F.octet_length(text_col))
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Mixes ``docs``; returns (documents, pieces).
 
     documents: one row per row of ``docs`` with the id, ``source``, ``size``
-    in words, ``source_size``, ``target``, ``source_no`` and ``start``, its
-    place in the source's word stream. pieces: the part of a document in one
+    in words, ``mark`` (a hash of the row), ``source_size``, ``target``,
+    ``source_no`` and ``start``, its place in the source's word stream. pieces: the part of a document in one
     block (``source_no``, ``start``, ``block``, ``first`` word in the document,
     ``length``) and ``times``, how often the mix takes it, 0 included.
 
@@ -140,14 +145,14 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     form a source of their own. Rows with equal ids are separate documents.
     """
     sized = pin(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                            word_count(F.col(text_col)).alias("size")))
+                            word_count(F.col(text_col)).alias("size"), _mark(id_col, text_col, source_col).alias("mark")))
     targets = pin(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     # Two levels of prefix sums: within ranges of the id hash, and over the ranges of a source.
     bits = max(1, math.ceil(math.log2(sized.count() + 1) / 2))
     placed = (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
               .select("d.*", "source_size", "source_no", "target"))
     placed = placed.withColumn("hash", F.xxhash64("id")).withColumn("range", F.shiftrightunsigned("hash", 64 - bits))
-    within = Window.partitionBy("source_no", "range").orderBy("hash", "id", "size").rowsBetween(
+    within = Window.partitionBy("source_no", "range").orderBy("hash", "id", "mark").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     sums = placed.groupBy("source_no", "range").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source_no").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -201,13 +206,18 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A document that the mix takes whole appears once per time; of one taken in
     part, each stretch of adjoining blocks is a row of its own. Documents that
     the mix leaves out, and those without words, are gone. ``length_col``, if
-    present, is set to the new number of characters. Ids must be unique.
+    present, is set to the new number of characters. Repeated rows and rows
+    with a null id are documents of their own.
     """
     ship_package(docs.sparkSession)
     documents, pieces = mix(docs, id_col, text_col, source_col, block_words)
     taken = pieces.groupBy("source_no", "start").agg(
         F.collect_list(F.struct("first", "length", "times")).alias("_pieces"), F.sum("times").alias("any")).where("any > 0")
-    named = documents.where("size > 0").join(taken, ["source_no", "start"]).select(id_col, "_pieces")
-    cut = docs.join(named, id_col).select(*docs.columns, "_pieces").mapInPandas(
+    # Rows are matched by what they hold, so null and repeated ids find their own pieces.
+    copy = F.row_number().over(Window.partitionBy("_mark").orderBy("_mark"))
+    named = documents.where("size > 0").join(taken, ["source_no", "start"]).select(
+        F.col("mark").alias("_mark"), "_pieces").withColumn("_copy", copy)
+    marked = docs.withColumn("_mark", _mark(id_col, text_col, source_col)).withColumn("_copy", copy)
+    cut = marked.join(named, ["_mark", "_copy"]).select(*docs.columns, "_pieces").mapInPandas(
         lambda frames: _cut_texts(frames, text_col), docs.schema)
     return cut.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType)) if length_col in docs.columns else cut
