@@ -22,9 +22,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each text."""
+    """Keeps the document with the smallest id of each text, and of repeated rows one."""
     found = exact_dedup.deduplicate_batch(docs, scratch_dir(spark, sf_dir, "digests"), "pipeline")
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(
+        docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

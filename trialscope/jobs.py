@@ -339,7 +339,7 @@ def to_page_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_record_values(spark: SparkSession, root: str) -> DataFrame:
-    """Every key of every current page record as a row: treatment or sample, metric, text and number."""
+    """Every key of every current page record as a row: treatment or core, metric, text and number."""
     from trialscope.operators import records
 
     return records.page_record_values(ingest_page_records(spark, root))
@@ -595,7 +595,7 @@ def retry_failed_requests(spark: SparkSession, root: str, client=None, max_round
 
 
 def soil_analysis_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Facts of the soil analysis page: sample means, display values, peer gaps and bands."""
+    """Facts of the soil analysis page: core means, display values, peer gaps and bands."""
     from trialscope.operators import facts
 
     ctx = Context(spark, root, pinned=True)

@@ -21,7 +21,7 @@ from trialscope.operators.benchmarks import GAPS_CTE, plot_summary
 from trialscope.operators.readings import EFFECT_CTES
 from trialscope.operators.thresholds import classify_by_threshold, limiting_factor
 
-SOIL_SAMPLE_PAGE = 6
+SOIL_CORE_PAGE = 6
 SOIL_BAND_PAGE = 3
 TISSUE_PAGE = 4
 STAND_PAGE, STAND_METRIC = 7, "stand_plants_ac"
@@ -37,12 +37,12 @@ def _pick(df: DataFrame, page: int, metric: str | None = None) -> DataFrame:
 
 def soil_analysis_facts(site_avg: DataFrame, gaps: DataFrame, deviations: DataFrame,
                         trial_crops: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Site soil values from the samples, rounded for display, against peers and the soil bands."""
-    s = _pick(site_avg, SOIL_SAMPLE_PAGE).where(F.col("mean_value").isNotNull()).select(
+    """Site soil values from the cores, rounded for display, against peers and the soil bands."""
+    s = _pick(site_avg, SOIL_CORE_PAGE).where(F.col("mean_value").isNotNull()).select(
         "trial_id", "page", "metric", F.col("mean_value").alias("value")
     )
-    g = _pick(gaps, SOIL_SAMPLE_PAGE).select("trial_id", "metric", "peer_value", "gap_pct", "direction")
-    d = _pick(deviations, SOIL_SAMPLE_PAGE).select("trial_id", F.col("metric").alias("largest_metric"))
+    g = _pick(gaps, SOIL_CORE_PAGE).select("trial_id", "metric", "peer_value", "gap_pct", "direction")
+    d = _pick(deviations, SOIL_CORE_PAGE).select("trial_id", F.col("metric").alias("largest_metric"))
     c = classify_by_threshold(s, trial_crops, thresholds, band_page=SOIL_BAND_PAGE)
     out = c.join(g, ["trial_id", "metric"], "left").join(d, "trial_id", "left")
     return out.select(

@@ -56,7 +56,7 @@ def site_average_from(summary: DataFrame) -> DataFrame:
 
 
 def site_average(current: DataFrame) -> DataFrame:
-    """Per (trial, page, metric): unweighted mean over samples or treatments, with counts."""
+    """Per (trial, page, metric): unweighted mean over cores or treatments, with counts."""
     return site_average_from(reading_summary(current))
 
 

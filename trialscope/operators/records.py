@@ -132,18 +132,18 @@ FROM latest l JOIN counts c USING (trial_id, page)
 
 
 # Key grammars of page records, tried in this order; a key that matches none is a trial-level value.
-SAMPLE_KEY = r"^Sample_(\d+)_(.+)$"
+CORE_KEY = r"^Sample_(\d+)_(.+)$"
 RATE_WORD_KEY = r"^(.+?):\s*N\s*(100%|Reduced)_(.+)$"
 LABEL_METRIC_KEY = r"(?i)^(.+?@\s*(?:full|reduced)\s*n)_(.+)$"
 LABEL_ONLY_KEY = r"(?i)^(.+?@\s*(?:full|reduced)\s*n)\s*$"
 
 
 def page_record_values(records: DataFrame) -> DataFrame:
-    """Splits each page record into one row per key: treatment or sample, metric, delivered text and number.
+    """Splits each page record into one row per key: treatment or core, metric, delivered text and number.
 
     Keys follow the page grammars ``Sample_<n>_<metric>``, ``<product>: N <100%|Reduced>_<metric>``,
     ``<treatment label>_<metric>`` and a bare treatment label; treatments come out canonical. Other
-    keys are trial-level values with NULL treatment and sample. ``position`` keeps the delivered order.
+    keys are trial-level values with NULL treatment and core. ``position`` keeps the delivered order.
     """
     from trialscope.functions.columns import canonical_label, number_from_text
 
@@ -152,7 +152,7 @@ def page_record_values(records: DataFrame) -> DataFrame:
         F.posexplode(F.from_json("data_json", "map<string,string>")).alias("position", "key", "raw_value"),
     )
     k = F.col("key")
-    is_sample = k.rlike(SAMPLE_KEY)
+    is_core = k.rlike(CORE_KEY)
     is_rate_word = k.rlike(RATE_WORD_KEY)
     is_label_metric = k.rlike(LABEL_METRIC_KEY)
     is_label = k.rlike(LABEL_ONLY_KEY)
@@ -162,13 +162,13 @@ def page_record_values(records: DataFrame) -> DataFrame:
         F.when(rate_word == "100%", F.lit("Full")).otherwise(F.lit("Reduced")), F.lit(" N"),
     )
     treatment = (
-        F.when(is_sample, F.lit(None))
+        F.when(is_core, F.lit(None))
         .when(is_rate_word, canonical_label(from_rate_word))
         .when(is_label_metric, canonical_label(F.regexp_extract(k, LABEL_METRIC_KEY, 1)))
         .when(is_label, canonical_label(F.regexp_extract(k, LABEL_ONLY_KEY, 1)))
     )
     metric = (
-        F.when(is_sample, F.regexp_extract(k, SAMPLE_KEY, 2))
+        F.when(is_core, F.regexp_extract(k, CORE_KEY, 2))
         .when(is_rate_word, F.regexp_extract(k, RATE_WORD_KEY, 3))
         .when(is_label_metric, F.regexp_extract(k, LABEL_METRIC_KEY, 2))
         .when(is_label, F.lit(None))
@@ -177,7 +177,7 @@ def page_record_values(records: DataFrame) -> DataFrame:
     return e.select(
         "trial_id", "page", F.col("position").cast("int").alias("position"), "key",
         treatment.cast("string").alias("treatment"),
-        F.when(is_sample, F.regexp_extract(k, SAMPLE_KEY, 1)).alias("sample_id"),
+        F.when(is_core, F.regexp_extract(k, CORE_KEY, 1)).alias("sample_id"),
         metric.cast("string").alias("metric"),
         "raw_value",
         number_from_text("raw_value").alias("value"),

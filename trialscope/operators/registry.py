@@ -97,7 +97,7 @@ READING_KEY = ["trial_id", "page", "treatment", "sample_id", "metric"]
 def current_measurements(measurements: DataFrame) -> DataFrame:
     """The latest load of every reading, with canonical treatment labels and numeric values.
 
-    A reading is identified by trial, page, treatment, sample and metric. Exact
+    A reading is identified by trial, page, treatment, specimen and metric. Exact
     repeats collapse; a later ``loaded_at`` replaces the earlier value. ``value``
     is the delivered number, or the delivered text read as a number (padding
     removed; ``"N/A"``, ``"<LOD"`` and blanks give NULL).

@@ -82,7 +82,7 @@ def classify_by_threshold(readings: DataFrame, trial_crops: DataFrame, threshold
     """Classes each reading's value against its band.
 
     ``readings`` needs trial_id, page, metric and value. ``band_page`` reads the
-    bands of another page (page 6 samples use page 3's soil bands). Readings may
+    bands of another page (page 6 cores use page 3's soil bands). Readings may
     be raw-scale, so the crop of each trial is attached with a salted join.
     """
     r = salted_join(readings, trial_crops, "trial_id", "left")
