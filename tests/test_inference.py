@@ -56,7 +56,7 @@ def test_one_row_per_request_and_errors_as_rows(spark, scratch):
     os.makedirs(f"{scratch}/calls")
     prompts = [f"p{i}" for i in range(40)] + ["RAISE me", "E500 me"]
     req = requests(spark, prompts).repartition(7)
-    out = inference.generate(req, CountingClient(f"{scratch}/calls"), journal_dir=f"{scratch}/journal", partitions=5)
+    out = inference.generate(req, CountingClient(f"{scratch}/calls"), f"{scratch}/run", partitions=5)
     stored = out.collect()
     assert len(stored) == len(prompts) and len({r.request_id for r in stored}) == len(prompts)
     by_status = {}
@@ -65,30 +65,70 @@ def test_one_row_per_request_and_errors_as_rows(spark, scratch):
     assert len(by_status["ok"]) == 40 and len(by_status["model_error"]) == 2
     assert all(r.response_json is None and r.error for r in by_status["model_error"])
     assert calls(f"{scratch}/calls") == len(prompts)
-    again = inference.generate(req, CountingClient(f"{scratch}/calls"), journal_dir=f"{scratch}/journal").collect()
+    again = inference.generate(req, CountingClient(f"{scratch}/calls"), f"{scratch}/run").collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, stored))
     assert calls(f"{scratch}/calls") == len(prompts)
 
 
+class DiesOnce:
+    """Ends its worker process during the call for ``die``, the first time only."""
+
+    def __init__(self, folder: str):
+        self.count = CountingClient(folder)
+
+    def __call__(self, messages):
+        reply = self.count(messages)
+        if messages[-1]["content"] == "die":
+            os._exit(1)
+        return reply
+
+
+def test_task_lost_between_call_and_record_sends_nothing_again(spark, scratch):
+    # A worker that dies fails its task; local sessions retry tasks only if told to, so the repeat is run by hand.
+    os.makedirs(f"{scratch}/calls")
+    req = requests(spark, ["a", "b", "die", "c", "d"])
+    client = DiesOnce(f"{scratch}/calls")
+    try:
+        inference.generate(req, client, f"{scratch}/run", partitions=1, claim_size=1)
+    except Exception:
+        pass
+    sent = calls(f"{scratch}/calls")
+    got = {r.request_id: r for r in inference.generate(req, client, f"{scratch}/run", partitions=1, claim_size=1).collect()}
+    lost = got[hashlib.md5(b"die").hexdigest()]
+    assert 1 <= sent <= 5 and calls(f"{scratch}/calls") == 5
+    assert (lost.status, lost.response_json, lost.error) == ("model_error", None, inference.REPLY_LOST)
+    assert sorted(r.status for r in got.values()) == ["model_error"] + ["ok"] * 4
+
+
+def test_long_errors_come_back_whole(spark, scratch):
+    out = inference.generate(requests(spark, ["x"]), RaisesAtLength(), f"{scratch}/run").collect()[0]
+    assert out.error == "ValueError: " + "e" * 5000
+
+
+class RaisesAtLength:
+    def __call__(self, messages):
+        raise ValueError("e" * 5000)
+
+
 def test_fallback_only_when_primary_raises(spark, scratch):
     os.makedirs(f"{scratch}/primary")
     os.makedirs(f"{scratch}/fallback")
     req = requests(spark, ["fine", "RAISE first", "E500 final"])
     out = inference.generate_with_fallback(req, CountingClient(f"{scratch}/primary"),
-                                           CountingClient(f"{scratch}/fallback"), journal_dir=f"{scratch}/j")
+                                           CountingClient(f"{scratch}/fallback"), f"{scratch}/run")
     got = {r.request_id: r for r in out.collect()}
     ids = {p: hashlib.md5(p.encode()).hexdigest() for p in ["fine", "RAISE first", "E500 final"]}
     assert got[ids["fine"]].transport == "primary" and got[ids["fine"]].status == "ok"
     assert got[ids["E500 final"]].transport == "primary" and got[ids["E500 final"]].status == "model_error"
     assert got[ids["RAISE first"]].transport == "fallback" and got[ids["RAISE first"]].status == "model_error"
     assert calls(f"{scratch}/fallback") == 1
-    both = inference.generate_with_fallback(requests(spark, ["x"]), AlwaysRaises(), AlwaysRaises()).collect()[0]
+    both = inference.generate_with_fallback(requests(spark, ["x"]), AlwaysRaises(), AlwaysRaises(), f"{scratch}/both").collect()[0]
     assert both.status == "model_error" and both.response_json is None and "fallback" in both.error
 
 
-def test_digest_client_reply_is_checkable(spark):
+def test_digest_client_reply_is_checkable(spark, scratch):
     req = requests(spark, ["hello"])
-    row = inference.generate(req, DigestClient()).collect()[0]
+    row = inference.generate(req, DigestClient(), f"{scratch}/run").collect()[0]
     content = json.loads(row.response_json)["choices"][0]["message"]["content"]
     assert content.strip() == hashlib.md5(b"hello").hexdigest()
     assert row.request_id == spark.range(1).select(F.md5(F.lit("hello"))).first()[0]

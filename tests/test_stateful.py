@@ -100,6 +100,46 @@ def test_stored_tables_are_stable_on_rerun(spark, sf001):
     assert records == _rows(jobs.ingest_page_records(spark, sf001))
 
 
+def test_stored_trials_hold_one_row_each_and_count_versions_across_runs(spark, scratch):
+    from trialscope.sources.store import read_table, store_root
+    from trialscope.sources.tables import SCHEMAS
+
+    def registry_of(*versions):
+        rows = [tuple({"trial_id": t, "state": s, "updated_at": dt.datetime(2025, 1, d)}.get(f.name)
+                      for f in SCHEMAS["trials"].fields) for t, s, d in versions]
+        spark.createDataFrame(rows, SCHEMAS["trials"]).write.mode("overwrite").parquet(f"{scratch}/trials.parquet")
+
+    registry_of(("A", "ia", 1), ("A", "ne", 2), ("B", "il", 5))
+    jobs.upsert_current_trials(spark, scratch)
+    registry_of(("A", "mn", 3), ("A", "ne", 2), ("B", "wi", 4))
+    got = jobs.upsert_current_trials(spark, scratch).select("trial_id", "state", "n_versions")
+    assert _rows(got) == [("A", "MN", 3), ("B", "IL", 2)]
+    stored = read_table(spark, f"{store_root(spark, scratch)}/current_trials")
+    assert sorted(r.trial_id for r in stored.collect()) == ["A", "B"]
+
+
+def test_outcome_table_keeps_one_row_per_request_whatever_the_arrival_order(spark, scratch):
+    from trialscope.sources.tables import SCHEMAS
+
+    def call(resp_id, request, attempt, status, text):
+        # Made-up replies for the test.
+        body = '{"output": "%s"}' % text
+        row = {"resp_id": resp_id, "request_id": request, "kind": "page", "transport": "primary", "attempt": attempt,
+               "http_status": status, "body": body, "received_at": dt.datetime(2025, 1, 1, attempt)}
+        return tuple(row.get(f.name) for f in SCHEMAS["model_responses"].fields)
+
+    batches = [[call(3, "a", 3, 500, "x"), call(12, "b", 2, 200, "late")],
+               [call(2, "a", 2, 200, "good"), call(11, "b", 1, 200, "early")],
+               [call(1, "a", 1, 500, "x"), call(12, "b", 2, 200, "late"), call(21, "c", 1, 500, "x")]]
+    for number, batch in enumerate(batches):
+        spark.createDataFrame(batch, SCHEMAS["model_responses"]).coalesce(1).write.parquet(f"{scratch}/log/{number}")
+        log = spark.readStream.schema(SCHEMAS["model_responses"]).parquet(f"{scratch}/log/*")
+        out = streams.merge_response_stream(log, f"{scratch}/table", f"{scratch}/ck")
+    want = [("a", "ok", "good", 3), ("b", "ok", "late", 2), ("c", "model_error", None, 1)]
+    assert _rows(out.select("request_id", "status", "text", "attempts")) == want
+    assert _rows(spark.read.parquet(f"{scratch}/table").select("request_id")) == [("a",), ("b",), ("c",)]
+
+
 def test_plot_validation_splits_every_plot_once(spark, sf001):
     from trialscope.sources.store import store_root
 

@@ -290,16 +290,14 @@ def peer_group_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_current_trials(spark: SparkSession, root: str) -> DataFrame:
-    """Merges the registry into the stored current-trials table and returns it."""
-    from trialscope.sources.store import read_stored, store_root
+    """Merges the registry into the stored table of one row per trial and returns the current trials."""
+    from trialscope.sources.store import read_table, replace_table, store_root
 
     path = f"{store_root(spark, root)}/current_trials"
-    incoming = Tables(spark, root).trials
-    stored = read_stored(spark, path)
-    history = incoming if stored is None else stored.unionByName(incoming)
-    history = history.dropDuplicates().checkpoint()
-    history.write.mode("overwrite").parquet(path)
-    return reg.current_trials(spark.read.parquet(path))
+    latest = reg.latest_versions(Tables(spark, root).trials)
+    stored = read_table(spark, path)
+    merged = latest if stored is None else reg.merge_versions(stored, latest)
+    return reg.clean_trials(replace_table(merged, path))
 
 
 def validate_plots(spark: SparkSession, root: str) -> DataFrame:
@@ -498,20 +496,17 @@ def batch_generate(spark: SparkSession, root: str, client=None) -> DataFrame:
     from pyspark.sql import functions as F
 
     from trialscope.plans import inference, reports
-    from trialscope.sources.store import materialize
 
     _, scratch = _run_dirs(spark, root, "batch_generate")
     ready = structured_prompt(spark, root).where(F.col("status") == "ready")
     requests = ready.select(inference.request_id("prompt_json").alias("request_id"),
                             inference.user_messages("prompt_json").alias("messages")).dropDuplicates(["request_id"])
-    out = inference.generate(requests, client or reports.offline_client(), journal_dir=f"{scratch}/journal")
-    return materialize(out, f"{scratch}/replies")
+    return inference.generate(requests, client or reports.offline_client(), scratch)
 
 
 def generate_with_fallback(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
     """Sends every page report request through the primary client, and through the fallback only when it raises."""
     from trialscope.plans import inference, reports
-    from trialscope.sources.store import materialize
 
     _, scratch = _run_dirs(spark, root, "generate_with_fallback")
     from pyspark.sql import functions as F
@@ -519,9 +514,8 @@ def generate_with_fallback(spark: SparkSession, root: str, primary=None, fallbac
     req = report_requests(spark, root).select(
         inference.request_id(F.to_json("messages")).alias("request_id"), "messages",
     ).dropDuplicates(["request_id"])
-    out = inference.generate_with_fallback(req, primary or reports.offline_client(),
-                                           fallback or reports.offline_client(), journal_dir=f"{scratch}/journal")
-    return materialize(out, f"{scratch}/replies")
+    return inference.generate_with_fallback(req, primary or reports.offline_client(),
+                                            fallback or reports.offline_client(), scratch)
 
 
 def page_summary_batch(spark: SparkSession, root: str, client=None) -> DataFrame:
@@ -671,14 +665,15 @@ def trial_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_benchmark_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
-    """Builds benchmarks from early loads, refreshes the changed peer groups, returns the table."""
+    """Refreshes the changed peer groups of the stored benchmark table, first building it from early loads if absent."""
     from trialscope.plans import refresh
-    from trialscope.sources.store import scratch_dir
+    from trialscope.sources.store import path_exists
 
-    path = f"{scratch_dir(spark, root, 'benchmarks')}/table"
+    path = _benchmark_table(spark, root)
     t = Tables(spark, root)
     since = cutoff or refresh.DEFAULT_CUTOFF
-    refresh.build_benchmarks_before(t.measurements, t.plots, t.trials, since, path)
+    if not path_exists(spark, path):
+        refresh.build_benchmarks_before(t.measurements, t.plots, t.trials, since, path)
     return refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, since, path)
 
 
@@ -753,11 +748,16 @@ def store_page_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(current.schema).parquet(f"{base}/page_records")
 
 
+def _benchmark_table(spark: SparkSession, root: str) -> str:
+    from trialscope.sources.store import store_root
+
+    return f"{store_root(spark, root)}/benchmarks"
+
+
 def write_peer_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     """Builds the benchmark table, replaces the stored one, and returns it as stored."""
     from trialscope.plans import refresh
-    from trialscope.sources.store import store_root
 
-    path = f"{store_root(spark, root)}/benchmarks"
+    path = _benchmark_table(spark, root)
     bm.write_benchmarks(build_peer_benchmarks(spark, root), path)
     return refresh.read_benchmarks(spark, path)

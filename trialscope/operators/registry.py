@@ -57,16 +57,21 @@ def parse_date(c) -> F.Column:
     return F.coalesce(*[F.try_to_date(s, fmt) for fmt in DATE_FORMATS])
 
 
-def current_trials(trials: DataFrame) -> DataFrame:
-    """One row per trial: its latest registry version, with state and crop cleaned."""
+def latest_versions(trials: DataFrame) -> DataFrame:
+    """One row per trial: its latest registry row as stored (``v``) and the distinct update times of all (``updates``)."""
     payload = [c for c in trials.columns if c not in ("trial_id", "updated_at")]
-    latest = (
-        trials.groupBy("trial_id")
-        .agg(
-            F.max(F.struct("updated_at", *payload)).alias("v"),
-            F.count_distinct("updated_at").alias("n_versions"),
-        )
-    )
+    return trials.groupBy("trial_id").agg(
+        F.max(F.struct("updated_at", *payload)).alias("v"), F.collect_set("updated_at").alias("updates"))
+
+
+def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Two results of :func:`latest_versions` as one, as if taken over both registries' rows."""
+    return stored.unionByName(incoming).groupBy("trial_id").agg(
+        F.max("v").alias("v"), F.array_distinct(F.flatten(F.collect_list("updates"))).alias("updates"))
+
+
+def clean_trials(latest: DataFrame) -> DataFrame:
+    """Trials from :func:`latest_versions`, with state and crop cleaned and versions counted."""
     return latest.select(
         "trial_id",
         clean_state("v.state").alias("state"),
@@ -78,10 +83,15 @@ def current_trials(trials: DataFrame) -> DataFrame:
         parse_date("v.planting_date").alias("planting_date"),
         F.col("v.reduced_product").alias("reduced_product"),
         F.col("v.updated_at").alias("updated_at"),
-        F.col("n_versions").cast("long").alias("n_versions"),
+        F.size("updates").cast("long").alias("n_versions"),
     )
 
 
+def current_trials(trials: DataFrame) -> DataFrame:
+    """One row per trial: its latest registry version, with state and crop cleaned."""
+    return clean_trials(latest_versions(trials))
+
+
 def trial_groups(trials: DataFrame) -> DataFrame:
     """(trial_id, state, crop) of current trials with both state and crop known."""
     return (

@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark's file system configuration gives it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder, on any store Spark can read."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -93,6 +99,22 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     )
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table kept by :func:`replace_table`, or None when it was never written."""
+    stored = read_stored(spark, path)
+    return read_stored(spark, f"{path}.next") if stored is None else stored
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replaces a stored table by ``df``, which may read it, and returns it as stored.
+
+    The new rows are complete in a folder beside the table before the old ones
+    go, and :func:`read_table` finds them there if the job stops in between.
+    """
+    staged = materialize(df, f"{path}.next")
+    return materialize(staged, path, partition_by)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Materialises a small intermediate result that several branches of a job read.
 
