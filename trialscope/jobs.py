@@ -350,6 +350,13 @@ def select_page_fields(spark: SparkSession, root: str) -> DataFrame:
     return records.select_page_fields(ingest_page_records(spark, root), COMPARISON_FIELDS)
 
 
+def reconcile_report_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Whether figures shown on one report page agree with the page they come from."""
+    from trialscope.operators import records
+
+    return records.reconcile_report_pages(ingest_page_records(spark, root))
+
+
 def load_page_configs(spark: SparkSession, root: str) -> DataFrame:
     """Each report page's configuration files and a status."""
     from trialscope.sources.configs import load_page_configs as load
@@ -588,63 +595,93 @@ def retry_failed_requests(spark: SparkSession, root: str, client=None, max_round
 # Page facts
 
 
-def soil_analysis_facts(spark: SparkSession, root: str) -> DataFrame:
+def soil_analysis_facts(spark: SparkSession, root: str, ctx: Context | None = None) -> DataFrame:
     """Facts of the soil analysis page: core means, display values, peer gaps and bands."""
     from trialscope.operators import facts
 
-    ctx = Context(spark, root, pinned=True)
+    ctx = ctx or Context(spark, root, pinned=True)
     gaps = ctx.gaps()
     return facts.soil_analysis_facts(ctx.site_average(), gaps, bm.largest_deviation(gaps), ctx.trial_crops(),
                                      ctx.t.thresholds)
 
 
-def tissue_sufficiency_facts(spark: SparkSession, root: str) -> DataFrame:
+def tissue_sufficiency_facts(spark: SparkSession, root: str, ctx: Context | None = None) -> DataFrame:
     """Facts of the tissue page: each value with band, class, peer gap and limiting flag."""
     from trialscope.operators import facts
 
-    ctx = Context(spark, root, pinned=True)
+    ctx = ctx or Context(spark, root, pinned=True)
     return facts.tissue_sufficiency_facts(ctx.current(), ctx.gaps(), ctx.trial_crops(), ctx.t.thresholds)
 
 
-def stand_count_facts(spark: SparkSession, root: str) -> DataFrame:
+def stand_count_facts(spark: SparkSession, root: str, ctx: Context | None = None) -> DataFrame:
     """Facts of the stand count page: stands, effects, and the site against target and peers."""
     from trialscope.operators import facts
 
-    ctx = Context(spark, root, pinned=True)
+    ctx = ctx or Context(spark, root, pinned=True)
     site = ctx.site_average()
     targets = bm.gap_vs_target(bm.site_values_from(site, None), ctx.trial_crops(), ctx.t.thresholds)
     return facts.stand_count_facts(ctx.means(), ctx.effects(), site, rd.measurement_spread_from(ctx.reading_sums()),
                                    targets, ctx.gaps())
 
 
-def fresh_weight_facts(spark: SparkSession, root: str) -> DataFrame:
+def fresh_weight_facts(spark: SparkSession, root: str, ctx: Context | None = None) -> DataFrame:
     """Facts of the vigour page: fresh weights against both controls, best treatment, peer margin."""
     from trialscope.operators import facts
 
-    ctx = Context(spark, root, pinned=True)
+    ctx = ctx or Context(spark, root, pinned=True)
     means = ctx.means()
     return facts.fresh_weight_facts(rd.delta_vs_control(means), ctx.effects(), rd.top_treatment(means),
                                     rd.peer_average_of_max(means, ctx.groups()))
 
 
-def tissue_by_treatment_facts(spark: SparkSession, root: str) -> DataFrame:
+def tissue_by_treatment_facts(spark: SparkSession, root: str, ctx: Context | None = None) -> DataFrame:
     """Facts of the tissue-by-treatment page: values with bands, deltas, best and site gap."""
     from trialscope.operators import facts
 
-    ctx = Context(spark, root, pinned=True)
+    ctx = ctx or Context(spark, root, pinned=True)
     means = ctx.means()
     return facts.tissue_by_treatment_facts(rd.delta_vs_control(means), rd.top_treatment(means), ctx.site_average(),
                                            ctx.gaps(), ctx.trial_crops(), ctx.t.thresholds)
 
 
-def yield_facts(spark: SparkSession, root: str) -> DataFrame:
+def yield_facts(spark: SparkSession, root: str, ctx: Context | None = None) -> DataFrame:
     """Facts of the harvest page: yield and moisture per treatment against both controls."""
     from trialscope.operators import facts
 
-    ctx = Context(spark, root, pinned=True)
+    ctx = ctx or Context(spark, root, pinned=True)
     return facts.yield_facts_from(ctx.plot_sums(), ctx.gaps())
 
 
+def page_fact_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each trial page's computed facts in one JSON document, so that a prompt can give finished figures."""
+    from trialscope.operators import facts
+
+    ctx = Context(spark, root, pinned=True)
+    soil = F.col("page") == facts.SOIL_CORE_PAGE
+    return facts.page_fact_documents({
+        "trial_nitrogen_stance": trial_nitrogen_stance(spark, root),
+        "soil_analysis_facts": soil_analysis_facts(spark, root, ctx),
+        "rating_label": rating_label(spark, root),
+        "limiting_factor": limiting_factor(spark, root).where(soil),
+        "tissue_sufficiency_facts": tissue_sufficiency_facts(spark, root, ctx),
+        "fertilizer_program_facts": fertilizer_program_facts(spark, root),
+        "fertilizer_rate_range": fertilizer_rate_range(spark, root),
+        "fertilizer_program_vs_peers": fertilizer_program_vs_peers(spark, root),
+        "measurement_spread": rd.measurement_spread_from(ctx.reading_sums()).where(soil),
+        "stand_count_facts": stand_count_facts(spark, root, ctx),
+        "fresh_weight_facts": fresh_weight_facts(spark, root, ctx),
+        "tissue_by_treatment_facts": tissue_by_treatment_facts(spark, root, ctx),
+        "yield_facts": yield_facts(spark, root, ctx),
+    })
+
+
+def yield_difference_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each treatment's yield differs from the full-rate control's beyond plot-to-plot variation."""
+    from trialscope.operators import yields
+
+    return yields.yield_difference_test(Tables(spark, root).plots)
+
+
 # Portfolio
 
 

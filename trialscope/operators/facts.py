@@ -6,6 +6,8 @@ averages, gaps to peers, bands) with joins on small per-trial rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,6 +180,46 @@ def classified_readings(current: DataFrame, trial_crops: DataFrame, thresholds:
     return classify_by_threshold(r, trial_crops, thresholds)
 
 
+# The results that make up each report page's facts.
+PAGE_SOURCES = {
+    1: ("trial_nitrogen_stance",),
+    3: ("soil_analysis_facts", "rating_label", "limiting_factor"),
+    4: ("tissue_sufficiency_facts",),
+    5: ("fertilizer_program_facts", "fertilizer_rate_range", "fertilizer_program_vs_peers"),
+    6: ("soil_analysis_facts", "measurement_spread"),
+    7: ("stand_count_facts",),
+    9: ("fresh_weight_facts",),
+    10: ("tissue_by_treatment_facts",),
+    16: ("yield_facts",),
+}
+
+
+def page_fact_documents(sources: dict[str, DataFrame]) -> DataFrame:
+    """Per trial and report page, the computed facts as one JSON object: an array of rows per source of the page.
+
+    ``sources`` holds a DataFrame with a ``trial_id`` for every name in
+    :data:`PAGE_SOURCES`. Sources without a row for the trial give an empty
+    array; NULLs are kept and numbers are not rounded.
+    """
+    rows = []
+    for name, df in sources.items():
+        pages = [page for page, names in PAGE_SOURCES.items() if name in names]
+        fact = F.to_json(F.struct(*[c for c in df.columns if c not in ("trial_id", "page")]), {"ignoreNullFields": "false"})
+        rows.append(df.select("trial_id", F.explode(F.array(*[F.lit(p) for p in pages])).alias("page"),
+                              F.lit(name).alias("source"), fact.alias("fact")))
+    facts = reduce(DataFrame.unionByName, rows).groupBy("trial_id", "page").agg(
+        F.collect_list(F.struct("source", "fact")).alias("facts"))
+
+    def listed(name: str) -> F.Column:
+        of_source = F.filter("facts", lambda f: f["source"] == name)
+        return F.concat(F.lit(f'"{name}":['), F.array_join(F.transform(of_source, lambda f: f["fact"]), ","), F.lit("]"))
+
+    document = F.lit(None)
+    for page, names in PAGE_SOURCES.items():
+        text = F.concat(F.lit("{"), F.concat_ws(",", *[listed(n) for n in names]), F.lit("}"))
+        document = F.when(F.col("page") == page, text).otherwise(document)
+    return facts.select("trial_id", "page", document.alias("facts_json"), F.size("facts").cast("long").alias("n_facts"))
+
 
 # Reference statements of these jobs in DuckDB SQL, over views named after the input tables.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialscope.functions.columns import is_json_object
+from trialscope.functions.columns import canonical_label, exact_mean, is_json_object, number_from_text
 
 # Why an export was quarantined.
 REASON_NULL = "null"
@@ -138,6 +138,27 @@ LABEL_METRIC_KEY = r"(?i)^(.+?@\s*(?:full|reduced)\s*n)_(.+)$"
 LABEL_ONLY_KEY = r"(?i)^(.+?@\s*(?:full|reduced)\s*n)\s*$"
 
 
+# A JSON string with the colon after it, if any, and then a number, if any. Strings are matched whole, so digits inside
+# them never count; repetition is possessive, so long texts need no backtracking.
+_STRING_THEN_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*+:\s*+)?+)(-?+[0-9][0-9.eE+-]*+)?+'
+
+
+def delivered_values(data_json: str) -> F.Column:
+    """A record's values by key, numbers spelled as delivered (``4.40`` stays ``4.40``).
+
+    Spark respells numbers that it reads as text, so they are put in quotes
+    first: between two control characters that JSON text cannot hold, as a
+    replacement cannot depend on what matched. Nested values are read from the
+    unchanged record.
+    """
+    marked = F.regexp_replace(F.col(data_json), _STRING_THEN_NUMBER, "$1\x01$2\x02")
+    quoted = F.regexp_replace(F.regexp_replace(marked, "\x01\x02", ""), "[\x01\x02]", '"')
+    plain = F.from_json(data_json, "map<string,string>")
+    nested = F.map_filter(plain, lambda k, v: v.rlike(r"^[\[{]"))
+    return F.transform_values(F.from_json(quoted, "map<string,string>"),
+                              lambda k, v: F.coalesce(F.try_element_at(nested, k), v))
+
+
 def page_record_values(records: DataFrame) -> DataFrame:
     """Splits each page record into one row per key: treatment or core, metric, delivered text and number.
 
@@ -145,11 +166,9 @@ def page_record_values(records: DataFrame) -> DataFrame:
     ``<treatment label>_<metric>`` and a bare treatment label; treatments come out canonical. Other
     keys are trial-level values with NULL treatment and core. ``position`` keeps the delivered order.
     """
-    from trialscope.functions.columns import canonical_label, number_from_text
-
     e = records.select(
         "trial_id", "page",
-        F.posexplode(F.from_json("data_json", "map<string,string>")).alias("position", "key", "raw_value"),
+        F.posexplode(delivered_values("data_json")).alias("position", "key", "raw_value"),
     )
     k = F.col("key")
     is_core = k.rlike(CORE_KEY)
@@ -182,3 +201,39 @@ def page_record_values(records: DataFrame) -> DataFrame:
         "raw_value",
         number_from_text("raw_value").alias("value"),
     )
+
+
+# Figures shown on one page and the page they come from: shown page and key, source page and key pattern, tolerance.
+SOIL_TOLERANCE = 0.051
+NITROGEN_TOLERANCE = 0.5
+SHOWN_FIGURES = {
+    "nitrate_lb_ac": (3, "Nitrate (lb/ac)", 6, r"^Sample_\d+_nitrate_lb_ac$", SOIL_TOLERANCE),
+    "weo_c_ppm": (3, "WEO C (ppm)", 6, r"^Sample_\d+_weo_c_ppm$", SOIL_TOLERANCE),
+    "weo_n_ppm": (3, "WEO N (ppm)", 6, r"^Sample_\d+_weo_n_ppm$", SOIL_TOLERANCE),
+    "c_n_ratio": (3, "C:N Ratio", 6, r"^Sample_\d+_c_n_ratio$", SOIL_TOLERANCE),
+    "n_full_lb_ac": (1, "n_full_lb_ac", 5, "^UTC @ Full N_N_Total_lb_ac$", NITROGEN_TOLERANCE),
+    "n_reduced_lb_ac": (1, "n_reduced_lb_ac", 5, "^UTC @ Reduced N_N_Total_lb_ac$", NITROGEN_TOLERANCE),
+}
+
+
+def reconcile_report_pages(records: DataFrame) -> DataFrame:
+    """Per trial and figure: the value one page shows, the mean of its source values on another, and whether they agree.
+
+    Soil figures are shown to one decimal, nitrogen to whole pounds. Values that
+    hold no number count as absent; a figure needs both sides.
+    """
+    pages = sorted({p for shown, _, source, _, _ in SHOWN_FIGURES.values() for p in (shown, source)})
+    e = records.where(F.col("page").isin(pages)).select(
+        "trial_id", "page", F.explode(F.from_json("data_json", "map<string,string>")).alias("key", "raw"))
+    e = e.withColumn("value", number_from_text("raw")).where(F.col("value").isNotNull())
+    figure = shown = tolerance = F.lit(None)
+    for name, (page, key, source, pattern, allowed) in SHOWN_FIGURES.items():
+        is_shown = (F.col("page") == page) & (F.col("key") == key)
+        figure = F.when(is_shown | ((F.col("page") == source) & F.col("key").rlike(pattern)), F.lit(name)).otherwise(figure)
+        shown = F.when(is_shown, F.col("value")).otherwise(shown)
+        tolerance = F.when(F.col("figure") == name, F.lit(allowed)).otherwise(tolerance)
+    f = e.select("trial_id", figure.alias("figure"), "value", shown.alias("shown")).where(F.col("figure").isNotNull())
+    g = f.groupBy("trial_id", "figure").agg(
+        F.max("shown").alias("shown_value"), exact_mean(F.when(F.col("shown").isNull(), F.col("value"))).alias("source_value"))
+    return g.where(F.col("shown_value").isNotNull() & F.col("source_value").isNotNull()).select(
+        "*", (F.abs(F.col("shown_value") - F.col("source_value")) <= tolerance).alias("matches"))
