@@ -161,3 +161,47 @@ def test_summary_batch_skips_stored_ok_requests_on_rerun(spark, scratch):
     assert calls(f"{scratch}/calls") == 3
     stored = spark.read.parquet(f"{scratch}/summaries/kind=comparative")
     assert stored.count() == 5
+
+
+def test_report_run_writes_from_fresh_summaries_and_resends_nothing(spark, scratch, data_dir):
+    from trialscope import jobs
+    from trialscope.operators.summaries import PAGE_SEPARATOR
+
+    root = os.path.join(data_dir, "sf0.001")
+    data = f"{scratch}/data"  # a folder of its own, so no other test's stored answers count
+    os.symlink(root, data)
+    os.makedirs(f"{scratch}/calls")
+    client = CountingClient(f"{scratch}/calls")
+    rows = jobs.trial_report_run(spark, data, client, client).collect()
+    got = {(r.trial_id, r.kind, r.style): r for r in rows}
+    trials = {r.trial_id for r in jobs.ingest_page_records(spark, data).select("trial_id").distinct().collect()}
+    assert len(got) == len(rows) == 5 * len(trials) and {t for t, _, _ in got} == trials
+    ready: dict = {}
+    for r in jobs.structured_prompt(spark, data).where("status = 'ready'").collect():
+        ready.setdefault(r.trial_id, []).append(r.page)
+    for (trial, kind, style), r in got.items():
+        if kind == "page":
+            assert (r.n_ready, r.pages_used) == (len(ready.get(trial, [])), sorted(ready.get(trial, [])))
+        assert (r.status == "no_summaries") == (not r.pages_used) and (r.text is not None) == (r.status == "ok")
+        if r.status == "ok" and style == "technical_brief":
+            context = json.loads(r.text.removeprefix("reply to "))["context"]
+            assert context.count(PAGE_SEPARATOR) == len(r.pages_used) - 1
+    assert any(r.status == "ok" for r in rows)
+    sent = calls(f"{scratch}/calls")
+    again = jobs.trial_report_run(spark, data, client, client).collect()
+    assert sorted(map(str, again)) == sorted(map(str, rows)) and calls(f"{scratch}/calls") == sent
+
+
+def test_retry_stores_answers_and_asks_once(spark, scratch, data_dir):
+    from trialscope import jobs
+
+    data = f"{scratch}/data"
+    os.symlink(os.path.join(data_dir, "sf0.001"), data)
+    os.makedirs(f"{scratch}/calls")
+    client = CountingClient(f"{scratch}/calls")
+    first = jobs.retry_failed_requests(spark, data, client).collect()
+    answered = [r for r in first if r.status == "ok"]
+    assert answered and calls(f"{scratch}/calls") == len(answered)
+    assert len({r.request_id for r in first}) == len(first) == jobs.pending_model_requests(spark, data).count()
+    assert sorted(map(str, jobs.retry_failed_requests(spark, data, client).collect())) == sorted(map(str, first))
+    assert calls(f"{scratch}/calls") == len(answered)

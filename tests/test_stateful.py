@@ -140,6 +140,15 @@ def test_outcome_table_keeps_one_row_per_request_whatever_the_arrival_order(spar
     assert _rows(spark.read.parquet(f"{scratch}/table").select("request_id")) == [("a",), ("b",), ("c",)]
 
 
+def test_interrupted_replacement_is_completed(spark, scratch):
+    from trialscope.sources.store import materialize, read_table, replace_table
+
+    path = f"{scratch}/table"
+    assert read_table(spark, path) is None
+    materialize(spark.range(3), f"{path}.next")  # as left by a job that stopped before the old rows were replaced
+    assert _rows(replace_table(read_table(spark, path).union(spark.range(3, 4)), path)) == [(0,), (1,), (2,), (3,)]
+
+
 def test_plot_validation_splits_every_plot_once(spark, sf001):
     from trialscope.sources.store import store_root
 

@@ -565,31 +565,75 @@ def final_comparative_report_batch(spark: SparkSession, root: str, primary=None,
                       "error")
 
 
+def trial_report_run(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
+    """The whole workflow for every trial: page summaries, peer comparisons, and reports written from both.
+
+    Summaries go through the primary client and into the table of the summary
+    batches; reports have a table of their own, since the report batches are
+    written from delivered summary files instead. A rerun sends only what has no
+    stored answer. A page without a usable summary never stops a report.
+    """
+    from functools import reduce
+
+    from trialscope.plans import prompts, reports
+    from trialscope.sources.configs import load_styles
+
+    primary, fallback = primary or reports.offline_client(), fallback or reports.offline_client()
+    store, scratch = _run_dirs(spark, root, "trial_report_run")
+    styles = load_styles(Tables(spark, root).config_files)
+    batches = {"page": (page_summary_batch, None), "comparative": (comparative_summary_batch, overall_verdict)}
+    done = []
+    for kind, (summarise, verdict) in batches.items():
+        summaries = summarise(spark, root, primary)
+        requests = prompts.report_requests(reports.usable_summaries(summaries, kind), styles, kind,
+                                           verdict(spark, root) if verdict else None)
+        written = reports.report_batch(requests, primary, fallback, kind, f"{store}/run_reports", f"{scratch}/{kind}")
+        done.append(reports.run_overview(summaries, written, kind, prompts.styles_for(kind)))
+    return reduce(DataFrame.unionByName, done)
+
+
 def retry_failed_requests(spark: SparkSession, root: str, client=None, max_rounds: int = 3) -> DataFrame:
-    """Rebuilds the current prompt of every request still pending in the call log and resends it in rounds."""
-    from pyspark.sql import functions as F
+    """Rebuilds the current prompt of every request still pending in the call log and resends it in rounds.
 
-    from trialscope.plans import inference, reports
+    The log does not say which summaries a report was written from: page
+    summaries are taken where the trial has such a report, else comparisons.
+    Prompts past the size limit are not sent (``too_long``). Answers are stored,
+    so a later run does not ask again.
+    """
+    from trialscope.plans import inference, prompts, reports
+    from trialscope.sources.store import materialize, read_table, replace_table
 
-    _, scratch = _run_dirs(spark, root, "retry_failed_requests")
+    store, scratch = _run_dirs(spark, root, "retry_failed_requests")
     pending = pending_model_requests(spark, root)
+    limit = prompts.MAX_PROMPT_CHARS
     page = structured_prompt(spark, root).where(F.col("status") == "ready").select(
-        "trial_id", "page", inference.user_messages("prompt_json").alias("messages"))
+        "trial_id", "page", inference.user_messages("prompt_json").alias("messages"), F.lit(False).alias("too_long"))
     comp = comparison_prompt(spark, root).where(F.col("status") == "ready").select(
-        "trial_id", "page", inference.user_messages("prompt").alias("messages"))
-    rep = report_requests(spark, root, "page").unionByName(
-        report_requests(spark, root, "comparative").drop("verdict")).select("trial_id", "style", "messages")
-    requests = (
+        "trial_id", "page", inference.user_messages("prompt").alias("messages"),
+        (F.length("prompt") > limit).alias("too_long"))
+    size = F.coalesce(F.length("instruction"), F.lit(0)) + F.coalesce(F.length("context"), F.lit(0))
+    both = [report_requests(spark, root, kind).select("trial_id", "style", F.struct(
+        F.lit(order).alias("order"), "messages", (size > limit).alias("too_long")).alias("r"))
+        for order, kind in enumerate(("page", "comparative"))]
+    rep = both[0].unionByName(both[1]).groupBy("trial_id", "style").agg(F.min_by("r", "r.order").alias("r")).select(
+        "trial_id", "style", "r.messages", "r.too_long")
+    requests = materialize(
         pending.where(F.col("kind") == "page").join(page, ["trial_id", "page"], "inner")
         .unionByName(pending.where(F.col("kind") == "comparative").join(comp, ["trial_id", "page"], "inner"))
         .unionByName(pending.where(F.col("kind") == "report").join(rep, ["trial_id", "style"], "inner"))
-        .select("request_id", "messages")
-    )
-    settled = reports.retry_failed_requests(requests, client or reports.offline_client(), scratch, max_rounds)
+        .select("request_id", "messages", "too_long"), f"{scratch}/requests")
+    answered = read_table(spark, f"{store}/retried")
+    to_send = requests.where(~F.col("too_long")).select("request_id", "messages")
+    if answered is not None:
+        answered = answered.where(F.col("status") == "ok")
+        to_send = to_send.join(answered, "request_id", "left_anti")
+    settled = reports.retry_failed_requests(to_send, client or reports.offline_client(), scratch, max_rounds)
+    settled = replace_table(settled if answered is None else settled.unionByName(answered), f"{store}/retried")
+    not_sent = F.when(F.col("too_long"), F.lit(prompts.TOO_LONG)).otherwise(F.lit("missing_prompt"))
     return pending.select("request_id", "trial_id", "kind", "page", "style", "attempts").join(
-        settled, "request_id", "left"
-    ).select("request_id", "trial_id", "kind", "page", "style", F.col("attempts").alias("logged_attempts"),
-             "rounds", F.coalesce("status", F.lit("missing_prompt")).alias("status"), "text", "error")
+        requests.select("request_id", "too_long"), "request_id", "left").join(settled, "request_id", "left").select(
+        "request_id", "trial_id", "kind", "page", "style", F.col("attempts").alias("logged_attempts"),
+        "rounds", F.coalesce("status", not_sent).alias("status"), "text", "error")
 
 
 # Page facts

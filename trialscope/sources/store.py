@@ -99,10 +99,16 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     )
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table kept by :func:`replace_table`, or None when it was never written."""
+def read_table(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> DataFrame | None:
+    """A table kept by :func:`replace_table`, or None when it was never written.
+
+    If a job stopped while it replaced the table, the replacement is completed first.
+    """
     stored = read_stored(spark, path)
-    return read_stored(spark, f"{path}.next") if stored is None else stored
+    if stored is None:
+        staged = read_stored(spark, f"{path}.next")
+        stored = None if staged is None else materialize(staged, path, partition_by)
+    return stored
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
