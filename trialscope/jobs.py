@@ -64,6 +64,12 @@ class Context:
     def reading_sums(self) -> DataFrame:
         return self._once("readings", lambda: rd.reading_summary(self.current()), pinnable=True)
 
+    def count_deficient(self) -> list[str | None]:
+        """Makes :meth:`reading_sums` count deficient readings for every crop's bands in its one pass; returns the crops."""
+        readings, crops = th.with_lower_bounds(self.current(), self.t.thresholds)
+        self._once("readings", lambda: rd.reading_summary(readings, *th.deficient_counts(crops)), pinnable=True)
+        return crops
+
     def plot_sums(self) -> DataFrame:
         return self._once("plots", lambda: bm.plot_summary(self.t.plots), pinnable=True)
 
@@ -731,13 +737,14 @@ def yield_difference_test(spark: SparkSession, root: str) -> DataFrame:
 
 def trial_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One row per trial gathering its nitrogen cut, gaps, verdict, deficiencies and progress."""
-    from trialscope.operators import facts, portfolio
+    from trialscope.operators import portfolio
 
     ctx = Context(spark, root, pinned=True)
+    crops = ctx.count_deficient()
     gaps = ctx.gaps()
-    classified = facts.classified_readings(ctx.current(), ctx.trial_crops(), ctx.t.thresholds)
+    deficient = th.deficient_readings(ctx.reading_sums(), ctx.trial_crops(), crops)
     return portfolio.trial_scorecard(
-        ctx.current_trials(), nit.control_rates_from(ctx.plot_sums()), gaps, bm.overall_verdict(gaps), classified,
+        ctx.current_trials(), nit.control_rates_from(ctx.plot_sums()), gaps, bm.overall_verdict(gaps), deficient,
         ingest_page_records(spark, root), model_response_outcomes(spark, root),
     )
 

@@ -174,12 +174,6 @@ def yield_facts(plots: DataFrame, gaps: DataFrame) -> DataFrame:
     return yield_facts_from(plot_summary(plots), gaps)
 
 
-def classified_readings(current: DataFrame, trial_crops: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Every current reading with a value, classed against its own page's band (NULL class without one)."""
-    r = current.where(F.col("value").isNotNull()).select("trial_id", "page", "metric", "treatment", "sample_id", "value")
-    return classify_by_threshold(r, trial_crops, thresholds)
-
-
 # The results that make up each report page's facts.
 PAGE_SOURCES = {
     1: ("trial_nitrogen_stance",),

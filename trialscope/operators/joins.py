@@ -3,8 +3,8 @@
 Tables that grow with the data are joined plainly: adaptive execution measures
 them at run time and switches to a broadcast only when they turn out small.
 Dimension tables (thresholds, page configuration, report styles) are
-broadcast explicitly, but only after their row count has been checked against
-a bound; past the bound the join falls back to a shuffle join.
+broadcast explicitly, but only after their rows and bytes have been checked
+against a bound; past the bound the join falls back to a shuffle join.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest dimension table broadcast without a shuffle.
+# Largest table broadcast without a shuffle.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 128 << 20
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(small)`` when it holds at most ``max_rows`` rows, else ``small`` unchanged."""
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
+def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(small)`` when it holds at most ``max_rows`` rows and ``max_bytes`` of JSON text, else ``small``."""
+    rows, size = small.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))).first()
+    return F.broadcast(small) if rows <= max_rows and size <= max_bytes else small
 
 
 # Number of salt values a hot key is spread over in a salted join.

@@ -7,7 +7,7 @@ over the per-treatment means, a handful of rows per trial, page and metric.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import (
@@ -27,12 +27,13 @@ SITE_KEY = ["trial_id", "page", "metric"]
 TREATMENT_KEY = ["trial_id", "page", "metric", "treatment"]
 
 
-def reading_summary(current: DataFrame) -> DataFrame:
+def reading_summary(current: DataFrame, *more: Column) -> DataFrame:
     """Per (trial, page, treatment, metric): exact sum, count, NULL count, minimum and maximum of the values.
 
     Every per-trial statistic of the readings derives from these rows, so the
     readings are aggregated once; decimal sums add exactly, so regrouping the
-    summary gives the same means as grouping the readings.
+    summary gives the same means as grouping the readings. ``more`` adds
+    aggregates to the same pass.
     """
     return current.groupBy(*TREATMENT_KEY).agg(
         F.sum(F.col("value").cast(EXACT)).alias("s"),
@@ -40,6 +41,7 @@ def reading_summary(current: DataFrame) -> DataFrame:
         F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("n_null"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
+        *more,
     )
 
 

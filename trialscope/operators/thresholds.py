@@ -7,7 +7,7 @@ NULL crop for the same page and metric.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions import sqltext as sq
@@ -94,6 +94,36 @@ def classify_by_threshold(readings: DataFrame, trial_crops: DataFrame, threshold
     return r.withColumn("class", band_class("value", "low", "high"))
 
 
+def with_lower_bounds(readings: DataFrame, thresholds: DataFrame) -> tuple[DataFrame, list[str | None]]:
+    """Adds the lower bound that each crop gives a reading, as ``low_0``, ``low_1`` and so on.
+
+    Returns the crops in that order; the last is None, for crops without bands of
+    their own. A trial's crop can so be chosen after its readings are counted,
+    on a few rows, instead of being joined to every reading.
+    """
+    th = thresholds.dropDuplicates(["page", "metric", "crop"])
+    crops = sorted(r[0] for r in th.where(F.col("crop").isNotNull()).select("crop").distinct().collect())
+    general = F.max(F.when(F.col("crop").isNull(), F.col("low")))
+    bounds = [F.when(F.count_if(F.col("crop") == c) > 0, F.max(F.when(F.col("crop") == c, F.col("low")))).otherwise(general)
+              for c in crops] + [general]
+    lows = th.groupBy("page", "metric").agg(*[b.alias(f"low_{i}") for i, b in enumerate(bounds)])
+    return readings.join(bounded_broadcast(lows), ["page", "metric"], "left"), [*crops, None]
+
+
+def deficient_counts(crops: list[str | None]) -> list[Column]:
+    """Aggregates ``below_0``, ``below_1`` and so on: readings under each bound of :func:`with_lower_bounds`."""
+    return [F.count_if(F.col("value") < F.col(f"low_{i}")).alias(f"below_{i}") for i in range(len(crops))]
+
+
+def deficient_readings(summary: DataFrame, trial_crops: DataFrame, crops: list[str | None]) -> DataFrame:
+    """``n_deficient`` per trial, from a summary with :func:`deficient_counts`."""
+    totals = summary.groupBy("trial_id").agg(*[F.sum(f"below_{i}").alias(f"below_{i}") for i in range(len(crops))])
+    chosen = F.col(f"below_{len(crops) - 1}")
+    for i, crop in enumerate(crops[:-1]):
+        chosen = F.when(F.col("crop") == crop, F.col(f"below_{i}")).otherwise(chosen)
+    return totals.join(trial_crops, "trial_id").select("trial_id", chosen.alias("n_deficient"))
+
+
 def limiting_factor(classified: DataFrame) -> DataFrame:
     """Per (trial, page): the deficient metric furthest below its lower bound in relative terms.
 

@@ -22,6 +22,7 @@ from trialscope.operators.joins import bounded_broadcast
 from trialscope.session import ship_package
 from trialscope.operators.summaries import concat_summaries, with_sections
 from trialscope.sources.configs import OK
+from trialscope.sources.store import pin
 
 # Prompt statuses before inference.
 READY = "ready"
@@ -157,11 +158,16 @@ def read_benchmark_documents(spark, path: str) -> DataFrame:
 
 
 def comparison_payload(records: DataFrame, trials: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each trial page's values paired with its state, crop and page benchmark document."""
+    """Each trial page's values paired with its state, crop and page benchmark document.
+
+    There is one document per peer group and page, so they are broadcast while
+    they fit: page records then need no shuffle on a key that few groups share.
+    """
+    docs = bounded_broadcast(pin(docs.select("state", "crop", "page", "benchmark_json")))
     r = records.select("trial_id", "page", "data_json").join(
         trials.select("trial_id", "state", "crop"), "trial_id", "left"
     )
-    r = r.join(docs.select("state", "crop", "page", "benchmark_json"), ["state", "crop", "page"], "left")
+    r = r.join(docs, ["state", "crop", "page"], "left")
     return r.select(
         "trial_id", "page", "state", "crop",
         F.col("data_json").alias("trial_data"),
