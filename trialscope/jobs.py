@@ -725,6 +725,18 @@ def page_fact_documents(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+def summary_number_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Figures cited in stored summaries that neither the trial's page, its facts, benchmarks nor bands support."""
+    from trialscope.operators import citations
+
+    documents = [
+        ingest_page_records(spark, root).select("trial_id", "page", F.col("data_json").alias("document")),
+        page_fact_documents(spark, root).select("trial_id", "page", F.col("facts_json").alias("document")),
+        comparison_payload(spark, root).select("trial_id", "page", F.col("comparative_data").alias("document")),
+    ]
+    return citations.summary_number_audit(load_summary_files(spark, root), documents, Tables(spark, root).thresholds)
+
+
 def yield_difference_test(spark: SparkSession, root: str) -> DataFrame:
     """Whether each treatment's yield differs from the full-rate control's beyond plot-to-plot variation."""
     from trialscope.operators import yields
