@@ -31,13 +31,15 @@ class Context:
     ``pinned``, the reading and plot summaries (the aggregates of the two
     large tables) are checkpointed in the shared folder when first built, for
     jobs that read them from several branches; everything derived from them
-    is cheap to recompute. Single-chain jobs leave them lazy.
+    is cheap to recompute. Single-chain jobs leave them lazy. ``many_readers``
+    also pins what most page facts share: treatment means, effects and gaps.
     """
 
-    def __init__(self, spark: SparkSession, root: str, pinned: bool = False):
+    def __init__(self, spark: SparkSession, root: str, pinned: bool = False, many_readers: bool = False):
         self.spark = spark
         self.root = root
-        self.pinned = pinned
+        self.pinned = pinned or many_readers
+        self.many_readers = many_readers
         self.t = Tables(spark, root)
         self._built: dict[str, DataFrame] = {}
 
@@ -48,7 +50,7 @@ class Context:
         return self._built[key]
 
     def current_trials(self) -> DataFrame:
-        return self._once("trials", lambda: reg.current_trials(self.t.trials))
+        return self._once("trials", lambda: reg.current_trials(self.t.trials), self.many_readers)
 
     def groups(self) -> DataFrame:
         return self.current_trials().select("trial_id", "state", "crop").where(
@@ -74,7 +76,7 @@ class Context:
         return self._once("plots", lambda: bm.plot_summary(self.t.plots), pinnable=True)
 
     def means(self) -> DataFrame:
-        return rd.treatment_means_from(self.reading_sums())
+        return self._once("means", lambda: rd.treatment_means_from(self.reading_sums()), self.many_readers)
 
     def site_average(self) -> DataFrame:
         return rd.site_average_from(self.reading_sums())
@@ -85,10 +87,12 @@ class Context:
 
     def gaps(self) -> DataFrame:
         return self._once("gaps", lambda: bm.gap_vs_peers(
-            bm.site_values_from(self.site_average(), self.plot_sums()), self.groups(), self.benchmarks()))
+            bm.site_values_from(self.site_average(), self.plot_sums()), self.groups(), self.benchmarks()),
+            self.many_readers)
 
     def effects(self) -> DataFrame:
-        return rd.product_effect(self.means(), self.trial_crops(), self.t.thresholds)
+        return self._once("effects", lambda: rd.product_effect(self.means(), self.trial_crops(), self.t.thresholds),
+                          self.many_readers)
 
     def totals(self) -> DataFrame:
         return fert.nutrient_totals(self.t.applications)
@@ -706,7 +710,7 @@ def page_fact_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each trial page's computed facts in one JSON document, so that a prompt can give finished figures."""
     from trialscope.operators import facts
 
-    ctx = Context(spark, root, pinned=True)
+    ctx = Context(spark, root, many_readers=True)
     soil = F.col("page") == facts.SOIL_CORE_PAGE
     return facts.page_fact_documents({
         "trial_nitrogen_stance": trial_nitrogen_stance(spark, root),
@@ -729,9 +733,10 @@ def summary_number_audit(spark: SparkSession, root: str) -> DataFrame:
     """Figures cited in stored summaries that neither the trial's page, its facts, benchmarks nor bands support."""
     from trialscope.operators import citations
 
+    facts = pin(page_fact_documents(spark, root))
     documents = [
         ingest_page_records(spark, root).select("trial_id", "page", F.col("data_json").alias("document")),
-        page_fact_documents(spark, root).select("trial_id", "page", F.col("facts_json").alias("document")),
+        facts.select("trial_id", "page", F.col("facts_json").alias("document")),
         comparison_payload(spark, root).select("trial_id", "page", F.col("comparative_data").alias("document")),
     ]
     return citations.summary_number_audit(load_summary_files(spark, root), documents, Tables(spark, root).thresholds)
