@@ -226,7 +226,7 @@ def test_packing_round_trip(spark, rows):
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     coder.encode_special_tokens = True
     odd = "<|endoftext|> I'm  it's\u2003\u200b\u3000x \x85\x1c\x1d a\u0301\U0001f600 \u0661\u00b2 \ufeff\x00 \n\n  end  "
-    rows = [*rows, (9000, odd, None), (9003, "word " * 5000, None)]
+    rows = [*rows, (9000, odd, None), (9003, "word " * 5000, None), (9006, "a" + " " * 1_500_000 + "b", None)]
     pieces = packing.pack_documents(documents(spark, rows).coalesce(2)).collect()
     back = collections.defaultdict(bytes)
     for p in sorted(pieces, key=lambda p: p.start):

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -35,6 +36,35 @@ def read_ranks(folder: str, name: str = "byte_bpe_50k.tiktoken") -> dict[bytes,
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
+def read_definition(folder: str, name: str = "byte_bpe_50k.json") -> str:
+    """The same vocabulary in ``folder`` as a tokenizer definition."""
+    with open(os.path.join(folder, name), encoding="utf-8") as f:
+        return f.read()
+
+
+def text_encoder(ranks: dict[bytes, int], definition: str) -> Callable[[str], bytes]:
+    """A function from text to little-endian unsigned 32-bit ids; strings of special tokens are ordinary text.
+
+    The fast encoder's pattern engine gives up on whitespace runs of about a
+    million characters. Such texts go through the slower one, with the same ids.
+    """
+    import tiktoken
+
+    fast = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> bytes:
+        try:
+            return fast.encode_to_numpy(text).astype("<u4").tobytes()
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            patient = Tokenizer.from_str(definition)
+            patient.encode_special_tokens = True
+            return np.array(patient.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    return encode
+
+
 def reciprocal_lengths(length: int, capacity: int = CAPACITY, slack: float = SLACK) -> Iterator[tuple[int, int]]:
     """Cuts ``length`` tokens into (piece length, class) pairs, full sequences first.
 
@@ -113,13 +143,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
     """
     spark = docs.sparkSession
     ship_package(spark)
-    ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_dir or os.environ["TOKENIZER_DIR"]))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = spark.sparkContext.broadcast((read_ranks(folder), read_definition(folder)))
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        coder = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encode = text_encoder(*vocabulary.value)
         packer = HarmonicPacker(TaskContext.get().partitionId() << 40, capacity)
         last = END_OF_DOCUMENT.to_bytes(4, "little")
         key_type = None
@@ -137,7 +166,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
             key_type = batch.schema.field(0).type
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
-                tokens = (coder.encode_to_numpy(text).astype("<u4").tobytes() if text else b"") + last
+                tokens = (encode(text) if text else b"") + last
                 packer.add((key, len(tokens) // 4), tokens)
                 if len(packer.placed) >= 2000:
                     yield finished()
