@@ -22,17 +22,27 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each text, and of repeated rows one."""
+    """Keeps the document with the smallest id of each text, and of repeated rows one.
+
+    Ids may repeat or be null: a row goes only for its own text. Rows without an id go before any other.
+    """
     found = exact_dedup.deduplicate_batch(docs, scratch_dir(spark, sf_dir, "digests"), "pipeline")
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(
-        docs.columns).dropDuplicates(["doc_id", "text"])
+    copies = found.where("not kept").select(F.col("doc_id").alias("_copy_id"), F.col("digest").alias("_copy_digest"))
+    marked = docs.withColumn("_digest", exact_dedup.text_digest(F.col("text")))
+    same = (F.col("_digest") == F.col("_copy_digest")) & F.col("doc_id").eqNullSafe(F.col("_copy_id"))
+    return marked.join(copies, same, "left_anti").dropDuplicates(["doc_id", "_digest"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(
-        docs.columns)
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Rows are told apart by id and text, since ids may repeat or be null; rows without an id go before any other.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    marked = docs.withColumn("_row", row)
+    found = simhash.near_duplicates(marked, id_col="_row", shingle_words=3, max_bits=3)
+    copies = found.where(F.col("_row") != F.col("component_id")).select("_row")
+    return marked.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trialscope.llm import (
     compression_quality, embedding_dedup, exact_dedup, labels, mixing, packing, phrases, simhash, text, toxicity,
     url_filter, warc,
@@ -143,8 +144,10 @@ def test_embedding_links(spark, monkeypatch, block_rows):
     vectors = [(centre[i % 6] + g.normal(size=16) * 0.12).tolist() for i in range(120)]
     vectors += [vectors[0], vectors[0], [2 * x for x in vectors[1]], None, [], [0.0] * 16, [None] + [1.0] * 15,
                 [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0], [1.0, 2.0]]
+    vectors += [[x * scale for x in vectors[2]] for scale in (1e300, 1e-300)]
     usable = [i for i, v in enumerate(vectors) if v and None not in v and np.isfinite(v).all() and any(v)]
-    unit = {i: np.array(vectors[i]) / np.linalg.norm(vectors[i]) for i in usable}
+    level = {i: np.array(vectors[i]) / np.abs(vectors[i]).max() for i in usable}
+    unit = {i: v / np.linalg.norm(v) for i, v in level.items()}
     links = [(a, b) for a in usable for b in usable if a < b and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.95]
     count = collections.Counter(x for pair in links for x in pair)
     expected = reachable(range(len(vectors)), links)
@@ -360,6 +363,21 @@ def test_empty_tables(spark, scratch):
     assert labels.training_texts(docs, spark.createDataFrame([], "doc_id long, toxic int"), "toxic", 5) == {0: [], 1: []}
 
 
+def test_pipeline_tells_rows_with_equal_ids_apart(spark, scratch):
+    long = " ".join(f"w{i}" for i in range(400))
+    near = long.replace("w200 ", "other ")
+    docs = documents(spark, [
+        (3, "a b", "s"), (5, "a  b", "s"), (5, "c d e f", "s"), (None, "a b", "s"), (None, "g h", "s"), (None, "g h", "t"),
+        (3, "a b", "s")])
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "g h"), (3, "a b"), (5, "c d e f")]
+    docs = documents(spark, [(7, long, "s"), (8, near, "s"), (8, "c d e f", "s"), (None, long + " x", "s"), (None, "g h", "s")])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "g h"), (7, long), (8, "c d e f")]
+
+
 def test_null_ids(spark):
     docs = documents(spark, [(None, "a b c", "s"), (None, "a b c", "s"), (None, "d e", None), (4, "a b c", "s")])
     assert simhash.near_duplicates(docs).where("component_id = 4").count() == 3

@@ -28,6 +28,11 @@ def signatures(vectors: np.ndarray) -> np.ndarray:
     return (sides @ (1 << np.arange(PLANES))).astype(np.int16)
 
 
+def scaled(vector: np.ndarray) -> np.ndarray:
+    """``vector`` times a power of two that brings its largest component near 1, so that no norm overflows or vanishes."""
+    return np.ldexp(vector, -np.frexp(np.abs(vector).max())[1])
+
+
 def _hash(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         size = frame["data"].str.len()
@@ -115,7 +120,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame["data"] = [np.asarray(v, "<f8").tobytes() for v in frame.pop("v")]
+            frame["data"] = [scaled(np.asarray(v, "<f8")).tobytes() for v in frame.pop("v")]
             yield frame[["rep", "copies", "data"]]
 
     packed = pin(classes.where("rep is not null").mapInPandas(pack, f"rep {id_type}, copies long, data binary"))
