@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trialscope.llm import (
-    compression_quality, embedding_dedup, exact_dedup, labels, mixing, packing, phrases, simhash, text, toxicity,
-    url_filter, warc,
+    compression_quality, embedding_dedup, exact_dedup, jobs, labels, mixing, packing, page_text, phrases, simhash, text,
+    toxicity, url_filter, warc,
 )
 from trialscope.llm.components import connected_components, local_roots
 
@@ -284,6 +284,27 @@ def test_url_rules_and_templates(spark):
     assert all(r.verdict == ("block" if "spam" in (urls[i] or "") or r.rule == "net/" else "allow") for i, r in got.items())
 
 
+def test_main_text():
+    page = ("<title>t</title><body>menu<article><h1>Head</h1><!-- no --><p>a <b>b</b>c &amp;\n d<br>e<nav><a>x</a></nav>"
+            "<script>'</p>'</script></article><footer>f</footer>")
+    assert page_text.main_text(page) == "a bc & d e"
+    assert page_text.main_text("<p>only<p>this <!-- open") == "only this"
+    assert page_text.main_text(None) == page_text.main_text("<nav>x") == ""
+
+
+def test_urls_are_judged_by_labels_of_their_texts(spark, scratch):
+    # Made-up texts: those of the section "win" are labelled toxic, except for the last ones without a label.
+    docs = [(i, f"text  number {i}\nof many", i % 2) for i in range(60)]
+    spark.createDataFrame(docs, "doc_id long, text string, odd int").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1, odd) for i, _, odd in docs if i < 40], "doc_id long, quality int, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    pages = [(100 + i, f"http://h.org/{'win' if odd else 'news'}/{i}", f"<nav>n</nav><article><h1>T</h1><p>{t}</p></article>")
+             for i, t, odd in docs]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: r.verdict for r in jobs.judged_urls(spark, scratch).collect()}
+    assert got == {100 + i: "block" if odd else "allow" for i, _, odd in docs}
+
+
 @pytest.fixture(scope="module")
 def labelled():
     r = random.Random(8)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm import (
-    compression_quality, embedding_dedup, exact_dedup, labels, mixing, packing, phrases, simhash, toxicity, url_filter,
-    warc,
+    compression_quality, embedding_dedup, exact_dedup, labels, mixing, packing, page_text, phrases, simhash, toxicity,
+    url_filter, warc,
 )
-from trialscope.sources.store import scratch_dir
+from trialscope.sources.store import pin, scratch_dir
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -31,8 +31,9 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Host, path, rule and verdict of every page's url."""
-    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
+    """Host, path, rule and verdict of every page's url; templates are judged by the labels of their pages' texts."""
+    pages = pin(page_text.labelled_pages(*(_table(spark, root, name) for name in ("pages", "documents", "labels"))))
+    return url_filter.judge_urls(pages, URL_RULES, bad=F.col("bad"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
