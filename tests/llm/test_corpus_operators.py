@@ -284,6 +284,18 @@ def test_url_rules_and_templates(spark):
     assert all(r.verdict == ("block" if "spam" in (urls[i] or "") or r.rule == "net/" else "allow") for i, r in got.items())
 
 
+def test_rare_sections_are_judged_by_their_own_labels(spark):
+    # Made-up sites: "even" has one bad section among 120 labelled ones, "few" labels only in one bad section of 120,
+    # and "names" bad pages under 200 names of their own, half of them labelled.
+    urls = [(f"http://even.org/s{chr(97 + i // 26)}{chr(97 + i % 26)}/{k}", i == 7) for i in range(120) for k in range(20)]
+    urls += [(f"http://few.org/s{chr(97 + i // 26)}{chr(97 + i % 26)}/{k}", True if i == 7 else None)
+             for i in range(120) for k in range(8)]
+    urls += [(f"http://names.org/x/n{chr(97 + i // 26)}{chr(97 + i % 26)}", True if i % 2 else None) for i in range(200)]
+    pages = spark.createDataFrame([(i, u, bad) for i, (u, bad) in enumerate(urls)], "page_id long, url string, bad boolean")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], bad=F.col("bad")).collect()}
+    assert got == {i: "block" if bad or "names" in u else "allow" for i, (u, bad) in enumerate(urls)}
+
+
 def test_main_text():
     page = ("<title>t</title><body>menu<article><h1>Head</h1><!-- no --><p>a <b>b</b>c &amp;\n d<br>e<nav><a>x</a></nav>"
             "<script>'</p>'</script></article><footer>f</footer>")

@@ -15,6 +15,8 @@ from trialscope.sources.store import pin
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WILDCARD = "*"
+# Merged segments in templates; no path holds a question mark.
+SIMILAR, UNLABELLED = "?similar", "?unlabelled"
 
 
 def url_host(url: Column) -> Column:
@@ -55,34 +57,44 @@ def path_templates(shapes: DataFrame, max_values: int = 32, min_share: float = 0
     """Adds the ``template`` of every distinct (``host``, ``shape``).
 
     ``shapes`` also has ``pages``, ``bad`` and ``good`` (page and label
-    counts). Level by level from the host down, a segment value becomes a
-    wildcard if its parent has more than ``max_values`` values and it holds
-    less than ``min_share`` of the parent's pages, or if its share of bad
-    labels lies within ``similar`` standard errors of its siblings'. Only
-    distinct shapes with counts are shuffled, never single pages.
+    counts). Level by level from the host down, segment values are merged if
+    their share of bad labels lies within ``similar`` standard errors of their
+    siblings'. Values without labels are merged if their parent has more than
+    ``max_values`` values and they hold less than ``min_share`` of its pages:
+    sections only with each other, so that no section is judged by labels of
+    others, and page names with the labelled pages beside them. Only distinct
+    shapes with counts are shuffled, never single pages.
     """
-    tree = pin(shapes.withColumn("segments", F.split("shape", "/")).withColumn("template", F.lit("")))
-    depth = tree.agg(F.max(F.size("segments"))).first()[0] or 0
+    tree = pin(shapes.withColumn("rest", F.split("shape", "/")).withColumn("template", F.lit("")))
     b, g = F.col("b"), F.col("g")
     others_b, others_g = F.col("all_b") - b, F.col("all_g") - g
     share = F.col("all_b") / (F.col("all_b") + F.col("all_g"))
     error = F.sqrt(share * (1 - share) * (1 / (b + g) + 1 / (others_b + others_g)))
     alike = F.when((b + g > 0) & (others_b + others_g > 0),
                    F.abs(b / (b + g) - others_b / (others_b + others_g)) <= similar * error).otherwise(False)
-    rare = (F.col("branches") > max_values) & (F.col("n") < min_share * F.col("all_n"))
-    for level in range(depth):
-        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
+    rare = (F.col("branches") > max_values) & (F.col("n") < min_share * F.col("all_n")) & (b + g == 0)
+    name = F.when(alike | (rare & F.col("is_page")), F.lit(SIMILAR)).when(rare, F.lit(UNLABELLED)).otherwise(F.col("segment"))
+    # A closing slash does not make a page's name a section.
+    last = F.array_join(F.slice("rest", 2, 2**31 - 1), "/") == ""
+    while not tree.where(F.size("rest") > 0).isEmpty():
+        tree = tree.withColumn("segment", F.get("rest", F.lit(0)))
         branches = tree.where("segment is not null").groupBy("host", "template", "segment").agg(
-            F.sum("pages").alias("n"), F.sum("bad").alias("b"), F.sum("good").alias("g"))
+            F.sum("pages").alias("n"), F.sum("bad").alias("b"), F.sum("good").alias("g"), F.count("*").alias("shapes"),
+            F.min(last).alias("is_page"))
         parents = branches.groupBy("host", "template").agg(
             F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"),
-            F.sum("g").alias("all_g"))
+            F.sum("g").alias("all_g"), F.sum("shapes").alias("all_shapes"))
         names = branches.join(parents, ["host", "template"]).select(
-            "host", "template", "segment", F.when(rare | alike, F.lit(WILDCARD)).otherwise(F.col("segment")).alias("name"))
-        tree = pin(tree.join(names, ["host", "template", "segment"], "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template"))
-            .otherwise(F.concat("template", F.lit("/"), "name"))).drop("segment", "name"))
-    return tree.drop("segments")
+            "host", "template", "segment", name.alias("name"), (F.col("all_shapes") == 1).alias("alone"))
+        # The only shape left below a template has no siblings further down either and keeps its other segments.
+        added = F.when(F.col("alone"), F.array_join("rest", "/")).otherwise(F.col("name"))
+        tree = pin(tree.join(names, ["host", "template", "segment"], "left").select(
+            *shapes.columns,
+            F.when(F.col("segment").isNull() | F.col("alone"), F.array().cast("array<string>"))
+            .otherwise(F.slice("rest", 2, 2**31 - 1)).alias("rest"),
+            F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), added))
+            .alias("template")))
+    return tree.drop("rest")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
