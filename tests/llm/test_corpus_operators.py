@@ -296,6 +296,14 @@ def test_rare_sections_are_judged_by_their_own_labels(spark):
     assert got == {i: "block" if bad or "names" in u else "allow" for i, (u, bad) in enumerate(urls)}
 
 
+def test_deep_sections_are_told_apart(spark):
+    deep = "http://h.org/" + "a/" * 11
+    urls = [f"{deep}{'bad' if i % 2 else 'good'}/{i}" for i in range(60)] + ["http://h.org/" + "b/" * 300]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], bad=F.col("url").contains("/bad/")).collect()}
+    assert got == {i: "block" if "/bad/" in u else "allow" for i, u in enumerate(urls)}
+
+
 def test_main_text():
     page = ("<title>t</title><body>menu<article><h1>Head</h1><!-- no --><p>a <b>b</b>c &amp;\n d<br>e<nav><a>x</a></nav>"
             "<script>'</p>'</script></article><footer>f</footer>")

@@ -44,12 +44,11 @@ def match_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Colu
     return F.coalesce(*picked) if picked else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def path_shape(path: Column, max_depth: int = 8) -> Column:
-    """The path's segments with digit-bearing ones, and all below ``max_depth``, as wildcards, joined by ``/``."""
+def path_shape(path: Column) -> Column:
+    """The path's segments with digit-bearing ones as wildcards, joined by ``/``."""
     parts = F.transform(F.split(F.regexp_replace(path, "^/", ""), "/"),
                         lambda s: F.when(s.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(s))
-    cut = F.concat(F.slice(parts, 1, max_depth), F.array(F.lit(WILDCARD)))
-    return F.array_join(F.when(F.size(parts) > max_depth, cut).otherwise(parts), "/")
+    return F.array_join(parts, "/")
 
 
 def path_templates(shapes: DataFrame, max_values: int = 32, min_share: float = 0.01,
