@@ -218,6 +218,25 @@ def test_mixed_documents_hold_the_taken_words(spark, rows):
     assert total == pieces
 
 
+def test_mix_is_written_by_shard_in_slot_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 50)
+    docs = documents(spark, [(i, f"w{i} " * 8, "ab"[i % 4 == 0]) for i in range(400)])
+    slots = {}
+    for p in mixing.mix(docs, block_words=8)[1].join(
+            mixing.mix(docs, block_words=8)[0].select("doc_id", "source_no", "start"), ["source_no", "start"]).collect():
+        for s in p.slots or []:
+            slots[s.shard, s.place, p.source_no] = p.doc_id
+    assert len({shard for shard, _, _ in slots}) == 8
+    expected = collections.defaultdict(list)
+    for (shard, _, _), i in sorted(slots.items()):
+        expected[shard].append(i)
+    got = [r.doc_id for r in mixing.mixed_documents(docs, block_words=8).coalesce(1).collect()]
+    assert len(got) == len(slots)
+    text = ",".join(map(str, ["", *got, ""]))
+    assert all("," + ",".join(map(str, ids)) + "," in text for ids in expected.values())
+    assert sum(a == b for a, b in zip(got, got[1:])) < 10
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 64, 1000])
 def test_permutation(size):
     assert sorted(mixing.permuted(np.arange(size), size, 11).tolist()) == list(range(size))

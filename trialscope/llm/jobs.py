@@ -37,13 +37,16 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words of each document that the mix of all sources takes."""
+    """Words of each document that the mix of all sources takes, and the output shards and slots they go to."""
     documents, pieces = mixing.mix(_table(spark, root, "documents"))
-    taken = pieces.groupBy("source_no", "start").agg(F.sum(F.col("length") * F.col("times")).alias("taken"))
+    taken = pieces.groupBy("source_no", "start").agg(
+        F.sum(F.col("length") * F.col("times")).alias("taken"),
+        F.array_sort(F.flatten(F.collect_list(F.transform("slots", lambda s: F.struct(s.shard, s.slot))))).alias("slots"))
     # Documents without words share their start with the next document.
     full = documents.where("size > 0").join(taken, ["source_no", "start"])
-    empty = documents.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
-    return full.unionByName(empty).select("doc_id", "size", "source_size", "target", "taken")
+    empty = documents.where("size = 0").withColumn("taken", F.lit(0).cast("long")).withColumn(
+        "slots", F.array().cast(taken.schema["slots"].dataType))
+    return full.unionByName(empty).select("doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

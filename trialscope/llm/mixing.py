@@ -4,8 +4,9 @@ The documents of a source, in a pseudorandom order fixed by their ids, form one
 word stream that is cut into blocks of equal length. Each source gets as many
 slots as its target needs. Slots fall on output shards by multinomial draws
 (given the source's total), a keyed permutation per source maps slots to
-blocks, and blocks are joined by their index. Nothing depends on partitioning,
-so reruns give the same mix.
+blocks, and blocks are joined by their index. Each shard holds its slots in
+order, with the sources spread evenly. Nothing depends on partitioning, so
+reruns give the same mix.
 """
 
 from __future__ import annotations
@@ -100,7 +101,8 @@ def _fill_slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for t in np.unique(turn):  # every pass over a source has its own permutation
                 block[turn == t] = permuted(place[turn == t], r.blocks, int(r.source_no) * MAX_REPEATS + int(t))
             shard = _mix64(slot.astype(np.uint64) + np.uint64(_seed(r.source_no))) % np.uint64(r.shards)
-            yield pd.DataFrame({"source_no": r.source_no, "slot": slot, "shard": shard.astype(np.int64), "block": block})
+            yield pd.DataFrame({"source_no": r.source_no, "slot": slot, "place": (slot + 0.5) / r.slots,
+                                "shard": shard.astype(np.int64), "block": block})
 
 
 def _seed(source_no: int) -> int:
@@ -108,7 +110,9 @@ def _seed(source_no: int) -> int:
 
 
 def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The output slots: ``source_no``, ``slot``, output ``shard`` and the index of the ``block`` that fills it.
+    """The output slots: ``source_no``, ``slot``, ``place``, output ``shard`` and the index of the ``block`` that fills it.
+
+    ``place`` is the slot's position among its source's slots, from 0 to 1.
 
     A source's slots number its target divided by its mean block length, at
     most the repeat limit times its blocks, so it meets its target to within a
@@ -124,7 +128,7 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
         "source_no", blocks.alias("blocks"), slots.alias("slots"), F.lit(shards).alias("shards")).where("slots > 0")
     rows = ranges.withColumn("first", F.explode(F.expr(f"sequence(0L, slots - 1, {SLOTS_PER_ROW}L)")))
     return rows.repartition("source_no", "first").mapInPandas(
-        _fill_slots, "source_no long, slot long, shard long, block long")
+        _fill_slots, "source_no long, slot long, place double, shard long, block long")
 
 
 def _mark(id_col: str, text_col: str, source_col: str) -> Column:
@@ -139,7 +143,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     in words, ``mark`` (a hash of the row), ``source_size``, ``target``,
     ``source_no`` and ``start``, its place in the source's word stream. pieces: the part of a document in one
     block (``source_no``, ``start``, ``block``, ``first`` word in the document,
-    ``length``) and ``times``, how often the mix takes it, 0 included.
+    ``length``), ``times``, how often the mix takes it, 0 included, and the
+    ``slots`` (``shard``, ``place``, ``slot``) that it goes to.
 
     Null texts and texts without words have size 0 and no pieces. Null sources
     form a source of their own. Rows with equal ids are separate documents.
@@ -167,57 +172,55 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     low = F.greatest("start", F.col("block") * block_words)
     high = F.least(end, (F.col("block") + 1) * block_words)
     spans = cut.select("source_no", "start", "block", (low - F.col("start")).alias("first"), (high - low).alias("length"))
-    times = draw_blocks(targets, block_words).groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    times = draw_blocks(targets, block_words).groupBy("source_no", "block").agg(
+        F.count("*").alias("times"), F.array_sort(F.collect_list(F.struct("shard", "place", "slot"))).alias("slots"))
     pieces = spans.join(times, ["source_no", "block"], "left").fillna(0, ["times"])
     return documents.withColumnRenamed("id", id_col), pieces
 
 
 def _cut_texts(frames: Iterator[pd.DataFrame], text_col: str) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        rows, texts = [], []
-        for i, (text, pieces) in enumerate(zip(frame[text_col], frame["_pieces"])):
-            if all(p["times"] == pieces[0]["times"] for p in pieces):
-                rows += [i] * pieces[0]["times"]
-                texts += [text] * pieces[0]["times"]
-                continue
-            spans = [m.span() for m in WORD.finditer(text)]
-            pieces = sorted(((p["first"], p["length"], p["times"]) for p in pieces))
-            for turn in range(max(p[2] for p in pieces)):
-                end = -1
-                for first, length, times in pieces:
-                    if times <= turn:
-                        continue
-                    if first == end:  # adjoining blocks stay one text
-                        texts[-1] = text[begin:spans[first + length - 1][1]]
-                    else:
-                        begin = spans[first][0]
-                        rows.append(i)
-                        texts.append(text[begin:spans[first + length - 1][1]])
-                    end = first + length
-        out = frame.drop(columns=["_pieces"]).iloc[rows].reset_index(drop=True)
+        rows, texts, shards, places = [], [], [], []
+        for i, (text, size, pieces) in enumerate(zip(frame[text_col], frame["_size"], frame["_pieces"])):
+            spans = None
+            for p in pieces:
+                rows.append(i)
+                shards.append(p["shard"])
+                places.append(p["place"])
+                if p["length"] == size:
+                    texts.append(text)
+                    continue
+                spans = spans or [m.span() for m in WORD.finditer(text)]
+                texts.append(text[spans[p["first"]][0]:spans[p["first"] + p["length"] - 1][1]])
+        out = frame.drop(columns=["_pieces", "_size"]).iloc[rows].reset_index(drop=True)
         out[text_col] = texts
-        yield out
+        yield out.assign(_shard=np.array(shards, np.int64), _place=np.array(places, np.float64))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     length_col: str = "n_chars", block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as documents with the columns of ``docs``.
+    """The mix as documents with the columns of ``docs``, by shard in slot order.
 
-    A document that the mix takes whole appears once per time; of one taken in
-    part, each stretch of adjoining blocks is a row of its own. Documents that
-    the mix leaves out, and those without words, are gone. ``length_col``, if
-    present, is set to the new number of characters. Repeated rows and rows
-    with a null id are documents of their own.
+    Each row is the part of a document in one block, once per slot that the
+    block fills. Partitions hold whole shards. Documents that the mix leaves
+    out, and those without words, are gone. ``length_col``, if present, is set
+    to the new number of characters. Repeated rows and rows with a null id are
+    documents of their own.
     """
     ship_package(docs.sparkSession)
     documents, pieces = mix(docs, id_col, text_col, source_col, block_words)
-    taken = pieces.groupBy("source_no", "start").agg(
-        F.collect_list(F.struct("first", "length", "times")).alias("_pieces"), F.sum("times").alias("any")).where("any > 0")
+    taken = pieces.select("source_no", "start", "first", "length", F.explode("slots").alias("to")).groupBy(
+        "source_no", "start").agg(F.collect_list(F.struct("first", "length", "to.shard", "to.place")).alias("_pieces"))
     # Rows are matched by what they hold, so null and repeated ids find their own pieces.
     copy = F.row_number().over(Window.partitionBy("_mark").orderBy("_mark"))
     named = documents.where("size > 0").join(taken, ["source_no", "start"]).select(
-        F.col("mark").alias("_mark"), "_pieces").withColumn("_copy", copy)
+        F.col("mark").alias("_mark"), F.col("source_no").alias("_source_no"), F.col("start").alias("_start"),
+        F.col("size").alias("_size"), "_pieces").withColumn("_copy", copy)
     marked = docs.withColumn("_mark", _mark(id_col, text_col, source_col)).withColumn("_copy", copy)
-    cut = marked.join(named, ["_mark", "_copy"]).select(*docs.columns, "_pieces").mapInPandas(
-        lambda frames: _cut_texts(frames, text_col), docs.schema)
-    return cut.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType)) if length_col in docs.columns else cut
+    whole = marked.join(named, ["_mark", "_copy"]).select(*docs.columns, "_source_no", "_start", "_size", "_pieces")
+    schema = whole.drop("_size", "_pieces").schema.add("_shard", "long").add("_place", "double")
+    cut = whole.mapInPandas(lambda frames: _cut_texts(frames, text_col), schema)
+    if length_col in docs.columns:
+        cut = cut.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
+    return cut.repartition("_shard").sortWithinPartitions(
+        "_shard", "_place", "_source_no", "_start").select(docs.columns)
