@@ -381,6 +381,17 @@ def test_classifiers_on_held_out_texts(spark, labelled):
     assert np.mean([(score[r.id] >= 0.5) == truth[r.id][1] for r in held]) > 0.9
 
 
+def test_toxicity_reads_long_words_whole(labelled):
+    joined = [(t.replace(" ", "_"), toxic) for _, t, quality, toxic in labelled if quality]
+    known, held = joined[:450], joined[450:]
+    network = toxicity.fit([t for t, toxic in known if toxic], [t for t, toxic in known if not toxic])
+    score = toxicity.score_texts(network, [t for t, _ in held])
+    assert np.mean((score >= 0.5) == [toxic for _, toxic in held]) > 0.9
+    counts, _, grams = toxicity.word_codes([b"", b"short", bytes(range(65, 125))])
+    assert counts.tolist() == [1, 1, 5]
+    assert len(np.unique(grams[2:][grams[2:] >= 0])) == 59 + 58 + 57
+
+
 def test_network_gradients():
     g = np.random.default_rng(0)
     network = toxicity.Network(seed=1)

@@ -2,7 +2,8 @@
 
 Each word enters with two kinds of evidence learnt from labelled documents:
 how much more often the word itself, and the character sequences in it, occur
-in toxic ones. The network reads overlapping windows of words in both
+in toxic ones. Long words, such as whole sentences of scripts without spaces,
+enter piece by piece. The network reads overlapping windows of words in both
 directions, pools them by attention, and the highest window decides the text's
 score. Everything is trained in numpy.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,10 @@ INPUTS = 5
 # Words and character sequences are hashed into tables of fixed size.
 WORD_SLOTS, GRAM_SLOTS = 1 << 18, 1 << 18
 GRAMS = (3, 4, 5)
-# Bytes of a word that tell it apart and give character sequences; inflected endings of long words matter little.
-WORD_BYTES = 16
+# Bytes that enter the network in one step; longer words take several.
+STEP_BYTES = 17
+# Words whose inputs are computed at once.
+WORDS_AT_ONCE = 8192
 WINDOWS_PER_STEP = 2048
 
 
@@ -36,23 +40,38 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)
 
 
-def word_codes(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Table slots of each distinct lower-cased word and of its character sequences (-1 where it has none)."""
-    table = np.zeros((len(vocabulary), WORD_BYTES + 1), np.uint8)
-    table[:, 0] = 1  # start mark
-    table[:, 1:] = np.array([w.strip(b".,;:!?\"'()") for w in vocabulary], f"S{WORD_BYTES}").view(np.uint8).reshape(-1, WORD_BYTES)
-    key = np.zeros(len(vocabulary), np.uint64)
-    for column in table.T:
-        key = key * np.uint64(0x100000001B3) + column
+def word_codes(vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Table slots of the steps in which the distinct lower-cased words are read.
+
+    Returns how many steps each word has, and for every step the slot of its
+    whole word and those of the step's character sequences (-1 where it has none).
+    """
+    # The first byte is a start mark. Steps of a long word share enough bytes to hold every character sequence.
+    marked = [b"\x01" + w.strip(b".,;:!?\"'()") for w in vocabulary]
+    shared = max(GRAMS) - 1
+    steps = [[w[i:i + STEP_BYTES] for i in range(0, max(len(w) - shared, 1), STEP_BYTES - shared)] for w in marked]
+    counts = np.array([len(s) for s in steps])
+    key = np.repeat(np.array([crc32(w) for w in marked], np.uint64), counts)
+    table = np.array([s for word in steps for s in word], f"S{STEP_BYTES}").view(np.uint8).reshape(-1, STEP_BYTES)
     grams = []
     for n in GRAMS:
-        code = np.full((len(vocabulary), WORD_BYTES + 2 - n), n, np.uint64)
+        code = np.full((len(table), STEP_BYTES + 1 - n), n, np.uint64)
         for i in range(n):
             code = (code << np.uint64(8)) | table[:, i:i + code.shape[1]]
         slot = (_mixed(code) % np.uint64(GRAM_SLOTS)).astype(np.int32)
         slot[table[:, n - 1:] == 0] = -1
         grams.append(slot)
-    return (_mixed(key) % np.uint64(WORD_SLOTS)).astype(np.int32), np.concatenate(grams, 1)
+    return counts, (_mixed(key) % np.uint64(WORD_SLOTS)).astype(np.int32), np.concatenate(grams, 1)
+
+
+def as_steps(texts: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
+    """Texts given as word indexes, as indexes of the steps of their words."""
+    first = np.cumsum(counts) - counts
+    out = []
+    for t in texts:
+        n = counts[t]
+        out.append((np.repeat(first[t] - np.cumsum(n) + n, n) + np.arange(n.sum())).astype(np.int32))
+    return out
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -144,8 +163,16 @@ class Reader:
     def __init__(self, word_evidence: np.ndarray, gram_evidence: np.ndarray):
         self.word, self.gram = word_evidence, np.append(gram_evidence, np.float32(0))
 
-    def inputs(self, vocabulary: list[bytes]) -> np.ndarray:
-        slot, grams = word_codes(vocabulary)
+    def read(self, vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """How many steps each word has, and the inputs of all steps."""
+        counts, inputs = [], []
+        for i in range(0, len(vocabulary), WORDS_AT_ONCE):
+            count, slot, grams = word_codes(vocabulary[i:i + WORDS_AT_ONCE])
+            counts.append(count)
+            inputs.append(self.inputs(slot, grams))
+        return np.concatenate(counts), np.concatenate(inputs)
+
+    def inputs(self, slot: np.ndarray, grams: np.ndarray) -> np.ndarray:
         evidence = self.gram[grams]
         some = np.maximum((grams >= 0).sum(1), 1)
         return np.stack([self.word[slot], evidence.max(1), evidence.min(1), evidence.sum(1) / some,
@@ -219,7 +246,8 @@ def fit(toxic: list[str], clean: list[str], rounds: int = 4, steps: int = 150, b
         net = {k: v * 0 for k, v in Network().p.items()}
         return ToxicityModel(np.repeat(zero, WORD_SLOTS), np.repeat(zero, GRAM_SLOTS), net, 1.0, 2.0 if len(toxic) else -2.0)
     vocabulary, indexed = _indexed(texts)
-    slot, grams = word_codes(vocabulary)
+    counts, slot, grams = word_codes(vocabulary)
+    indexed = as_steps(indexed, counts)
     half = np.arange(len(texts)) % 2 == 0
     held = [np.unique(t) for t in indexed]
 
@@ -230,7 +258,7 @@ def fit(toxic: list[str], clean: list[str], rounds: int = 4, steps: int = 150, b
                       _evidence([s[s >= 0] for s in gram_sets], y[rows], GRAM_SLOTS))
 
     learn = np.flatnonzero(~half)
-    table = tables(np.flatnonzero(half)).inputs(vocabulary)
+    table = tables(np.flatnonzero(half)).inputs(slot, grams)
     own, label = [indexed[i] for i in learn], y[learn]
     random = np.random.default_rng(seed)
     network = Network(seed=seed)
@@ -275,8 +303,8 @@ def score_texts(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
     if not texts:
         return np.empty(0)
     vocabulary, indexed = _indexed(texts)
-    table = Reader(model.word_evidence, model.gram_evidence).inputs(vocabulary)
-    best, _, _ = _highest(Network(model.network), table, indexed)
+    counts, table = Reader(model.word_evidence, model.gram_evidence).read(vocabulary)
+    best, _, _ = _highest(Network(model.network), table, as_steps(indexed, counts))
     return _sigmoid(np.clip(model.slope * best + model.shift, -30, 30)).astype(float)
 
 
