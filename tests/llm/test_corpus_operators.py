@@ -392,6 +392,12 @@ def test_toxicity_reads_long_words_whole(labelled):
     assert len(np.unique(grams[2:][grams[2:] >= 0])) == 59 + 58 + 57
 
 
+@pytest.mark.parametrize("length", [17, 33, 49, 200])
+def test_short_passages_lie_whole_in_a_window(length):
+    starts = toxicity.window_starts(length)
+    assert all(((starts <= i) & (i + 17 <= starts + toxicity.WINDOW)).any() for i in range(length - 16))
+
+
 def test_network_gradients():
     g = np.random.default_rng(0)
     network = toxicity.Network(seed=1)

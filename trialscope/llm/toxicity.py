@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from trialscope.llm.text import words
 from trialscope.session import ship_package
 
-WINDOW, STRIDE = 32, 24
+# Any 17 words in a row lie whole in a window.
+WINDOW, STRIDE = 32, 16
 HIDDEN = 8
 INPUTS = 5
 # Words and character sequences are hashed into tables of fixed size.
