@@ -7,13 +7,16 @@ table and reduce its output to a digest per document, page or vector.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm import (
-    compression_quality, embedding_dedup, exact_dedup, labels, mixing, packing, page_text, phrases, simhash, toxicity,
-    url_filter, warc,
+    bitplane_clusters, compression_quality, embedding_dedup, exact_dedup, labels, large_item_packing, mixing, packing,
+    page_text, phrases, simhash, toxicity, url_filter, vector_codes, warc,
 )
+from trialscope.operators.joins import salted_join
 from trialscope.sources.store import pin, scratch_dir
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -104,3 +107,37 @@ def documents_without_recurring_passages(spark: SparkSession, root: str) -> Data
     """Words of every document and those removed because 35 in a row also stand elsewhere."""
     cleaned = phrases.remove_recurring(_table(spark, root, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sequences_of_whole_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in as few sequences of 1024 tokens as possible; only longer ones are cut."""
+    pieces = large_item_packing.pack_whole_documents(_table(spark, root, "documents"), scratch_dir(spark, root, "pieces"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def _joined_digest(numbers: list[int]) -> str:
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error, that of all embeddings with its label, and the codebooks' digest."""
+    coded, codebooks = vector_codes.encode_vectors(_table(spark, root, "embeddings"), "label")
+    # A text that also stands for a missing label, so that these count together.
+    coded = coded.withColumn("_label", F.to_json(F.struct("label")))
+    by_label = coded.groupBy("_label").agg(F.try_sum("error").alias("label_error"))
+    digest = _joined_digest([x for book in codebooks for entry in book for x in entry])
+    return salted_join(coded, by_label, "_label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding with its squared distance, the clusters' and the total inertia, and the centroid's digest."""
+    found, centroids = bitplane_clusters.cluster_vectors(_table(spark, root, "embeddings"))
+    found = pin(found)
+    inertia = found.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia")).collect()
+    sums = {r.cluster: r.cluster_inertia for r in inertia}
+    known = [(k, sums[k], _joined_digest(c)) for k, c in enumerate(centroids) if k in sums]
+    total = None if None in sums.values() else sum(sums.values())
+    clusters = spark.createDataFrame(known, "cluster int, cluster_inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
