@@ -78,12 +78,12 @@ def test_plane_products_are_exact():
 
 
 @pytest.mark.parametrize("entries,remembered", [(256, 32), (20, 3), (20, 32)])
-def test_codes_match_plain_arithmetic(spark, monkeypatch, entries, remembered):
+def test_codes_match_plain_arithmetic(spark, monkeypatch, scratch, entries, remembered):
     monkeypatch.setattr(vector_codes, "MOST_NEAR", remembered)
     monkeypatch.setattr(vector_codes, "LEAST_NEAR", 1)
     rows = vector_rows(120)
     vectors = whole(rows)
-    got, books = vector_codes.encode_vectors(spark.createDataFrame(rows, VECTORS).repartition(4), "label", entries=entries)
+    got, books = vector_codes.encode_vectors(spark.createDataFrame(rows, VECTORS).repartition(4), scratch, "label", entries=entries)
     codes, errors = {i: b"" for i in vectors}, dict.fromkeys(vectors, 0)
     for part in range(4):
         cut = {i: vectors[i][16 * part:16 * part + 16] for i in sorted(vectors)}
@@ -124,12 +124,12 @@ def test_remembered_entries_adapt():
     assert vector_codes.adapted(needed, 32) == 32
 
 
-def test_vectors_of_empty_and_tiny_tables(spark):
+def test_vectors_of_empty_and_tiny_tables(spark, scratch):
     for rows in ([], [(1, None, 1, None, None, None)]):
         df = spark.createDataFrame(rows, VECTORS)
-        assert vector_codes.encode_vectors(df)[0].count() == bitplane_clusters.cluster_vectors(df)[0].count() == 0
+        assert vector_codes.encode_vectors(df, scratch)[0].count() == bitplane_clusters.cluster_vectors(df)[0].count() == 0
     df = spark.createDataFrame([(None, [0.25] * 64, 1, None, None, None)] * 2, VECTORS)
-    assert [tuple(r) for r in vector_codes.encode_vectors(df, "label")[0].collect()] == [(None, 1, bytearray(4), 0)] * 2
+    assert [tuple(r) for r in vector_codes.encode_vectors(df, scratch, "label")[0].collect()] == [(None, 1, bytearray(4), 0)] * 2
     assert [tuple(r) for r in bitplane_clusters.cluster_vectors(df)[0].collect()] == [(None, 0, 0)] * 2
 
 
@@ -141,7 +141,7 @@ def test_embedding_job_columns(spark, scratch):
     for r in coded:
         errors[labels[r.vec_id]] = errors.get(labels[r.vec_id], 0) + r.error
     assert all(r.label_error == errors[labels[r.vec_id]] and len(r.code) == 8 for r in coded)
-    books = vector_codes.encode_vectors(spark.createDataFrame(rows, VECTORS))[1]
+    books = vector_codes.encode_vectors(spark.createDataFrame(rows, VECTORS), scratch)[1]
     flat = ",".join(str(x) for book in books for entry in book for x in entry)
     assert {r.codebooks_sha256 for r in coded} == {hashlib.sha256(flat.encode()).hexdigest()}
     centroids = bitplane_clusters.cluster_vectors(spark.createDataFrame(rows, VECTORS))[1]

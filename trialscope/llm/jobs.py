@@ -121,7 +121,8 @@ def _joined_digest(numbers: list[int]) -> str:
 
 def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
     """Four-byte code of every embedding, with its error, that of all embeddings with its label, and the codebooks' digest."""
-    coded, codebooks = vector_codes.encode_vectors(_table(spark, root, "embeddings"), "label")
+    coded, codebooks = vector_codes.encode_vectors(
+        _table(spark, root, "embeddings"), scratch_dir(spark, root, "codes"), "label")
     # A text that also stands for a missing label, so that these count together.
     coded = coded.withColumn("_label", F.to_json(F.struct("label")))
     by_label = coded.groupBy("_label").agg(F.try_sum("error").alias("label_error"))

@@ -23,11 +23,11 @@ from pyspark.sql.types import StructType
 
 from trialscope.llm.integer_vectors import whole_vectors
 from trialscope.session import ship_package
-from trialscope.sources.store import pin
+from trialscope.sources.store import materialize
 
 PARTS, ENTRIES, ROUNDS, DIMENSIONS = 4, 256, 4, 64
 # Entries remembered beside the own one: at first, and at least.
-MOST_NEAR, LEAST_NEAR = 32, 8
+MOST_NEAR, LEAST_NEAR = 16, 8
 # Share of the parts that may need more entries than are remembered, and so the whole codebook, before adapting stops.
 MISSES = 0.01
 # Relative room for rounding in bounds, which are stored as 32-bit floats.
@@ -100,10 +100,14 @@ def _blobs(values: np.ndarray, kind: str) -> pa.Array:
     return pa.array([v.tobytes() for v in np.ascontiguousarray(values, kind)], pa.binary())
 
 
-STATE = "own binary, near binary, lower binary, needed binary, error long"
+def _components(batch: pa.RecordBatch, parts: int, dimensions: int) -> np.ndarray:
+    return _column(batch, "components", "<i4", parts, dimensions // parts).astype(np.int64)
 
 
-def encode_vectors(vectors: DataFrame, label_col: str | None = None, parts: int = PARTS, entries: int = ENTRIES,
+STATE = "components binary, own binary, near binary, lower binary, needed binary, error long"
+
+
+def encode_vectors(vectors: DataFrame, scratch: str, label_col: str | None = None, parts: int = PARTS, entries: int = ENTRIES,
                    rounds: int = ROUNDS, dimensions: int = DIMENSIONS, id_col: str = "vec_id",
                    vector_col: str = "embedding") -> tuple[DataFrame, list[list[list[int]]]]:
     """Returns (id, ``label``, ``code``, ``error`` per vector) and the final codebooks, one per part.
@@ -118,14 +122,16 @@ def encode_vectors(vectors: DataFrame, label_col: str | None = None, parts: int
     are left out. Repeated rows are vectors of their own, and a null id comes last. With
     fewer vectors than ``entries``, codebooks are as small.
 
-    Only the first entries and sums per entry reach the driver. Every round's
-    bounds are stored in the shared folder before the next round reads them.
+    Only the first entries and sums per entry reach the driver. ``scratch`` is a
+    new folder that all workers share: every round's bounds are stored there
+    before the next round reads them.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     width = dimensions // parts
     label = F.col(label_col) if label_col else F.lit(None).cast("string")
-    whole = whole_vectors(vectors, id_col, vector_col, dimensions, label.alias("label"))
+    whole = whole_vectors(vectors, id_col, vector_col, dimensions, label.alias("label")).select(
+        "id", "label", "components")
     first = whole.orderBy(F.col("id").asc_nulls_last(), "components").limit(entries).select("components").collect()
     if not first:
         none = whole.withColumns({"code": F.lit(b""), "error": F.lit(0).cast("long")})
@@ -133,16 +139,22 @@ def encode_vectors(vectors: DataFrame, label_col: str | None = None, parts: int
     books = np.array([r.components for r in first], np.int64).reshape(-1, parts, width).swapaxes(0, 1)
     size = books.shape[1]
     near = [min(MOST_NEAR, size - 1)] * parts
-    given = whole.columns
-    state, moved, widths = whole, None, None
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            components = batch.column("components").flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
+            yield batch.set_column(2, "components", _blobs(components, "<i4"))
+
+    given = StructType([whole.schema["id"], whole.schema["label"]])
+    moved, widths = None, None
 
     def step(batches: Iterator[pa.RecordBatch], books: np.ndarray, moved: np.ndarray | None, stored: list[int] | None,
-             near: list[int]) -> Iterator[pa.RecordBatch]:
+             near: list[int], last: bool) -> Iterator[pa.RecordBatch]:
         """Assigns the parts of all vectors; ``stored`` and ``near`` say how many entries are remembered before and after."""
         for batch in batches:
             if not len(batch):
                 continue
-            components = batch.column("components").flatten().to_numpy(zero_copy_only=False).reshape(-1, parts, width)
+            components = _components(batch, parts, dimensions)
             if stored:
                 own = _column(batch, "own", "u1", parts)
                 others = np.split(_column(batch, "near", "u1", sum(stored)), np.cumsum(stored)[:-1], axis=1)
@@ -158,12 +170,16 @@ def encode_vectors(vectors: DataFrame, label_col: str | None = None, parts: int
                 done.append(bounds)
                 needs.append(needed)
                 errors = errors + squared
+            if last:  # nothing reads these any more
+                done = [Bounds(b.own, b.near[:, :0], b.lower[:, :0]) for b in done]
+                components = components[:, :, :0]
             columns = {
-                "own": _blobs(np.stack([b.own for b in done], axis=1), "u1"),
+                "components": _blobs(components, "<i4"), "own": _blobs(np.stack([b.own for b in done], axis=1), "u1"),
                 "near": _blobs(np.concatenate([b.near for b in done], axis=1), "u1"),
                 "lower": _blobs(np.concatenate([b.lower for b in done], axis=1), "<f4"),
                 "needed": _blobs(np.stack(needs, axis=1), "<u2"), "error": pa.array(errors)}
-            yield pa.RecordBatch.from_arrays([*map(batch.column, given), *columns.values()], names=[*given, *columns])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), *columns.values()],
+                                             names=["id", "label", *columns])
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per part and entry: the sum of its parts' components and, last, their number; and a count for each ``needed``."""
@@ -172,7 +188,7 @@ def encode_vectors(vectors: DataFrame, label_col: str | None = None, parts: int
         for batch in batches:
             if not len(batch):
                 continue
-            components = batch.column("components").flatten().to_numpy(zero_copy_only=False).reshape(-1, parts, width)
+            components = _components(batch, parts, dimensions)
             own, needed = _column(batch, "own", "u1", parts), _column(batch, "needed", "<u2", parts)
             for p in range(parts):
                 np.add.at(total[p, :, :width], own[:, p], components[:, p])
@@ -185,16 +201,19 @@ def encode_vectors(vectors: DataFrame, label_col: str | None = None, parts: int
                                          names=["part", "entry", *totals])
 
     totals = [f"c{i}" for i in range(width)] + ["members", "needed"]
-    schema = StructType([*whole.schema, *StructType.fromDDL(STATE)])
+    schema = StructType([*given, *StructType.fromDDL(STATE)])
+    state = whole.mapInArrow(pack, StructType([*given, *StructType.fromDDL("components binary")]))
     for turn in range(rounds + 1):
-        def run(batches: Iterator[pa.RecordBatch], args: tuple = (books, moved, widths, near)) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch],
+                args: tuple = (books, moved, widths, near, turn == rounds)) -> Iterator[pa.RecordBatch]:
             return step(batches, *args)
 
-        state = pin(state.mapInArrow(run, schema))
+        state = materialize(state.mapInArrow(run, schema), f"{scratch}/{turn}")
         if turn == rounds:
             break
-        found = state.mapInArrow(sums, ", ".join(f"{c} long" for c in ["part", "entry", *totals])).groupBy(
-            "part", "entry").agg(*[F.sum(c).alias(c) for c in totals]).collect()
+        counted = state.select("components", "own", "needed").mapInArrow(
+            sums, ", ".join(f"{c} long" for c in ["part", "entry", *totals]))
+        found = counted.groupBy("part", "entry").agg(*[F.sum(c).alias(c) for c in totals]).collect()
         before, books, widths = books, books.copy(), near
         needs = np.zeros((parts, size + 1), np.int64)
         for r in found:
