@@ -9,7 +9,9 @@ import hashlib
 import json
 import os
 import sys
+import time
 
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -159,8 +161,70 @@ def test_summary_batch_skips_stored_ok_requests_on_rerun(spark, scratch):
     again = {(r.trial_id, r.page): (r.status, r.text) for r in second.collect()}
     assert again == {k: (r.status, r.text) for k, r in got.items()}
     assert calls(f"{scratch}/calls") == 3
-    stored = spark.read.parquet(f"{scratch}/summaries/kind=comparative")
-    assert stored.count() == 5
+    usable, failed = reports.split_by_status(spark, f"{scratch}/summaries")
+    assert sorted((r.trial_id, r.page, r.kind) for r in usable.collect()) == [
+        ("T1", 1, "comparative"), ("T2", 1, "comparative")]
+    assert sorted((r.trial_id, r.status) for r in failed.collect()) == [
+        ("T1", "model_error"), ("T2", "missing_config"), ("T3", "too_long")]
+
+
+def stopped_batch(spark, scratch, client, monkeypatch, run):
+    """Runs a batch of made-up prompts that ends before its table is written."""
+    from trialscope.plans import reports
+
+    prompts = spark.createDataFrame([("T1", p, "ready", f"prompt {p}") for p in range(10)],
+                                    "trial_id string, page int, status string, prompt string")
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(reports, "update_table", stop)
+        try:
+            reports.summary_batch(prompts, "prompt", "page", client, f"{scratch}/summaries", f"{scratch}/{run}")
+        except (KeyboardInterrupt, Py4JJavaError):
+            pass
+    return prompts
+
+
+def test_run_stopped_before_its_last_write_keeps_its_answers(spark, scratch, monkeypatch):
+    from trialscope.plans import reports
+
+    os.makedirs(f"{scratch}/calls")
+    client = CountingClient(f"{scratch}/calls")
+    prompts = stopped_batch(spark, scratch, client, monkeypatch, "one")
+    assert calls(f"{scratch}/calls") == 10
+    out = reports.summary_batch(prompts, "prompt", "page", client, f"{scratch}/summaries", f"{scratch}/two").collect()
+    assert {r.text for r in out} == {f"reply to prompt {p}" for p in range(10)}
+    assert calls(f"{scratch}/calls") == 10
+
+
+class DiesAtSixth:
+    """Ends its worker process in the sixth call."""
+
+    def __init__(self, folder: str):
+        self.count = CountingClient(folder)
+
+    def __call__(self, messages):
+        time.sleep(0.05)
+        reply = self.count(messages)
+        if calls(self.count.folder) == 6:
+            os._exit(1)
+        return reply
+
+
+def test_run_stopped_between_calls_resends_only_unanswered_requests(spark, scratch, monkeypatch):
+    from trialscope.plans import reports
+
+    os.makedirs(f"{scratch}/calls")
+    client = DiesAtSixth(f"{scratch}/calls")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # one task, so that the calls come one by one
+    prompts = stopped_batch(spark, scratch, client, monkeypatch, "one")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert calls(f"{scratch}/calls") == 6
+    out = reports.summary_batch(prompts, "prompt", "page", client, f"{scratch}/summaries", f"{scratch}/two").collect()
+    assert {r.status for r in out} == {"ok"} and calls(f"{scratch}/calls") == 11
 
 
 def test_report_run_writes_from_fresh_summaries_and_resends_nothing(spark, scratch, data_dir):

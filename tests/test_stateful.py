@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from trialscope import jobs
@@ -12,6 +13,7 @@ from trialscope.functions.columns import page_number, strip_text
 from trialscope.operators import benchmarks as bm
 from trialscope.operators import registry, responses
 from trialscope.plans import prompts, refresh
+from trialscope.sources import store
 from trialscope.sources.tables import Tables
 from trialscope.streaming import summaries as streams
 
@@ -26,14 +28,52 @@ def test_refresh_equals_full_rebuild(spark, sf001, scratch):
     path = f"{scratch}/bench"
     refresh.build_benchmarks_before(t.measurements, t.plots, t.trials, cutoff, path)
     before = _rows(refresh.read_benchmarks(spark, path))
-    after = _rows(refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, cutoff, path))
+    after = _rows(refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, path))
     full = bm.build_peer_benchmarks(registry.current_measurements(t.measurements), t.plots, registry.trial_groups(t.trials))
     assert after == _rows(full.select(*bm.BENCHMARK_COLUMNS))
     assert before != after
-    again = refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, cutoff, path)
+    again = refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, path)
     assert _rows(again) == after
 
 
+def test_refresh_follows_trials_that_move_appear_and_vanish(spark, data_dir, scratch):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    groups = registry.trial_groups(t.trials).orderBy("trial_id").collect()
+    first, moved, unlisted, gone, late = (r.trial_id for r in groups[:5])
+    target = next(r for r in groups if (r.state, r.crop) != (groups[1].state, groups[1].crop))
+    known = F.col("trial_id") != late
+    refresh.build_benchmarks(t.measurements.where(known), t.plots.where(known), t.trials.where(known), f"{scratch}/bench")
+    at = F.col("trial_id") == moved
+    trials = t.trials.where(F.col("trial_id") != unlisted).withColumns({
+        "state": F.when(at, F.lit(target.state)).otherwise(F.col("state")),
+        "crop": F.when(at, F.lit(target.crop)).otherwise(F.col("crop"))})
+    m, p = (df.where(F.col("trial_id") != gone) for df in (t.measurements, t.plots))
+    p = p.where((F.col("trial_id") != first) | (F.col("rep") > 1))
+    want = _rows(bm.build_peer_benchmarks(registry.current_measurements(m), p, registry.trial_groups(trials))
+                 .select(*bm.BENCHMARK_COLUMNS))
+    before = _rows(refresh.read_benchmarks(spark, f"{scratch}/bench"))
+    assert before != want
+    assert _rows(refresh.refresh_benchmarks(m, p, trials, f"{scratch}/bench")) == want
+
+
+def test_refresh_after_a_stop_repeats_what_was_not_recorded(spark, data_dir, scratch, monkeypatch):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    path = f"{scratch}/bench"
+    refresh.build_benchmarks_before(t.measurements, t.plots, t.trials, dt.datetime(2025, 10, 1), path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step in ("update_table", "replace_table"):
+        with monkeypatch.context() as m:
+            m.setattr(refresh, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, path)
+    want = bm.build_peer_benchmarks(registry.current_measurements(t.measurements), t.plots, registry.trial_groups(t.trials))
+    assert _rows(refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, path)) == _rows(
+        want.select(*bm.BENCHMARK_COLUMNS))
+
+
 def test_benchmark_documents_round_trip(spark, sf001, scratch):
     docs = prompts.benchmark_documents(jobs.build_peer_benchmarks(spark, sf001))
     prompts.write_benchmark_documents(docs, f"{scratch}/docs")
@@ -101,7 +141,6 @@ def test_stored_tables_are_stable_on_rerun(spark, sf001):
 
 
 def test_stored_trials_hold_one_row_each_and_count_versions_across_runs(spark, scratch):
-    from trialscope.sources.store import read_table, store_root
     from trialscope.sources.tables import SCHEMAS
 
     def registry_of(*versions):
@@ -114,7 +153,7 @@ def test_stored_trials_hold_one_row_each_and_count_versions_across_runs(spark, s
     registry_of(("A", "mn", 3), ("A", "ne", 2), ("B", "wi", 4))
     got = jobs.upsert_current_trials(spark, scratch).select("trial_id", "state", "n_versions")
     assert _rows(got) == [("A", "MN", 3), ("B", "IL", 2)]
-    stored = read_table(spark, f"{store_root(spark, scratch)}/current_trials")
+    stored = store.read_table(spark, f"{store.store_root(spark, scratch)}/current_trials")
     assert sorted(r.trial_id for r in stored.collect()) == ["A", "B"]
 
 
@@ -137,16 +176,46 @@ def test_outcome_table_keeps_one_row_per_request_whatever_the_arrival_order(spar
         out = streams.merge_response_stream(log, f"{scratch}/table", f"{scratch}/ck")
     want = [("a", "ok", "good", 3), ("b", "ok", "late", 2), ("c", "model_error", None, 1)]
     assert _rows(out.select("request_id", "status", "text", "attempts")) == want
-    assert _rows(spark.read.parquet(f"{scratch}/table").select("request_id")) == [("a",), ("b",), ("c",)]
-
+    assert _rows(store.read_table(spark, f"{scratch}/table").select("request_id")) == [("a",), ("b",), ("c",)]
+    assert len(os.listdir(f"{scratch}/table/_data")) == 3  # one version a run
 
-def test_interrupted_replacement_is_completed(spark, scratch):
-    from trialscope.sources.store import materialize, read_table, replace_table
 
+def test_stopped_update_leaves_the_old_table_whole(spark, scratch, monkeypatch):
     path = f"{scratch}/table"
-    assert read_table(spark, path) is None
-    materialize(spark.range(3), f"{path}.next")  # as left by a job that stopped before the old rows were replaced
-    assert _rows(replace_table(read_table(spark, path).union(spark.range(3, 4)), path)) == [(0,), (1,), (2,), (3,)]
+    assert store.read_table(spark, path) is None
+    store.replace_table(spark.range(3), path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_publish", stop)  # as if the job ended just before the switch
+        with pytest.raises(KeyboardInterrupt):
+            store.update_table(spark, path, lambda old: old.union(spark.range(3, 4)))
+    assert _rows(store.read_table(spark, path)) == [(0,), (1,), (2,)]
+    new = store.update_table(spark, path, lambda old: old.union(spark.range(3, 4)))
+    assert _rows(new) == _rows(store.read_table(spark, path)) == [(0,), (1,), (2,), (3,)]
+
+
+def test_writers_at_the_same_time_lose_no_update(spark, scratch):
+    path, turns = f"{scratch}/table", []
+    store.replace_table(spark.range(1), path)
+
+    def slow(old):
+        turns.append(old.count())
+        if len(turns) == 1:  # another writer is faster
+            store.update_table(spark, path, lambda rows: rows.union(spark.range(5, 6)))
+        return old.union(spark.range(9, 10))
+
+    assert _rows(store.update_table(spark, path, slow)) == [(0,), (5,), (9,)] and turns == [1, 2]
+
+
+def test_repeated_updates_remove_their_own_old_versions_only(spark, scratch):
+    path, mine = f"{scratch}/table", []
+    first = store.replace_table(spark.range(1), path)
+    for n in range(2, 5):
+        last = store.update_table(spark, path, lambda _, n=n: spark.range(n), superseded=mine)
+    assert (first.count(), last.count(), len(os.listdir(f"{path}/_data"))) == (1, 4, 2)
 
 
 def test_plot_validation_splits_every_plot_once(spark, sf001):

@@ -579,9 +579,9 @@ def trial_report_run(spark: SparkSession, root: str, primary=None, fallback=None
     """The whole workflow for every trial: page summaries, peer comparisons, and reports written from both.
 
     Summaries go through the primary client and into the table of the summary
-    batches; reports have a table of their own, since the report batches are
-    written from delivered summary files instead. A rerun sends only what has no
-    stored answer. A page without a usable summary never stops a report.
+    batches, reports into that of the report batches, beside those written from
+    delivered summary files. A rerun sends only what has no stored answer. A
+    page without a usable summary never stops a report.
     """
     from functools import reduce
 
@@ -597,7 +597,8 @@ def trial_report_run(spark: SparkSession, root: str, primary=None, fallback=None
         summaries = summarise(spark, root, primary)
         requests = prompts.report_requests(reports.usable_summaries(summaries, kind), styles, kind,
                                            verdict(spark, root) if verdict else None)
-        written = reports.report_batch(requests, primary, fallback, kind, f"{store}/run_reports", f"{scratch}/{kind}")
+        written = reports.report_batch(requests, primary, fallback, kind, f"{store}/reports", f"{scratch}/{kind}",
+                                       source="run")
         done.append(reports.run_overview(summaries, written, kind, prompts.styles_for(kind)))
     return reduce(DataFrame.unionByName, done)
 
@@ -637,7 +638,8 @@ def retry_failed_requests(spark: SparkSession, root: str, client=None, max_round
     if answered is not None:
         answered = answered.where(F.col("status") == "ok")
         to_send = to_send.join(answered, "request_id", "left_anti")
-    settled = reports.retry_failed_requests(to_send, client or reports.offline_client(), scratch, max_rounds)
+    settled = reports.retry_failed_requests(to_send, client or reports.offline_client(), scratch, max_rounds,
+                                            f"{store}/retried/{reports.LEDGER}")
     settled = replace_table(settled if answered is None else settled.unionByName(answered), f"{store}/retried")
     not_sent = F.when(F.col("too_long"), F.lit(prompts.TOO_LONG)).otherwise(F.lit("missing_prompt"))
     return pending.select("request_id", "trial_id", "kind", "page", "style", "attempts").join(
@@ -770,16 +772,14 @@ def trial_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_benchmark_refresh(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
-    """Refreshes the changed peer groups of the stored benchmark table, first building it from early loads if absent."""
+    """Brings the stored benchmark table up to date, first building it from loads before ``cutoff`` if absent."""
     from trialscope.plans import refresh
-    from trialscope.sources.store import path_exists
 
     path = _benchmark_table(spark, root)
     t = Tables(spark, root)
-    since = cutoff or refresh.DEFAULT_CUTOFF
-    if not path_exists(spark, path):
-        refresh.build_benchmarks_before(t.measurements, t.plots, t.trials, since, path)
-    return refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, since, path)
+    if refresh.read_benchmarks(spark, path) is None:
+        refresh.build_benchmarks_before(t.measurements, t.plots, t.trials, cutoff or refresh.DEFAULT_CUTOFF, path)
+    return refresh.refresh_benchmarks(t.measurements, t.plots, t.trials, path)
 
 
 def benchmark_refresh_plan(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
@@ -863,6 +863,5 @@ def write_peer_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     """Builds the benchmark table, replaces the stored one, and returns it as stored."""
     from trialscope.plans import refresh
 
-    path = _benchmark_table(spark, root)
-    bm.write_benchmarks(build_peer_benchmarks(spark, root), path)
-    return refresh.read_benchmarks(spark, path)
+    t = Tables(spark, root)
+    return refresh.build_benchmarks(t.measurements, t.plots, t.trials, _benchmark_table(spark, root))

@@ -97,12 +97,6 @@ def build_peer_benchmarks(current: DataFrame, plots: DataFrame, groups: DataFram
     return benchmarks_from_sums(benchmark_sums(reading_summary(current), plot_summary(plots)), groups)
 
 
-def write_benchmarks(benchmarks: DataFrame, path: str) -> None:
-    """Store benchmarks partitioned by state and crop, replacing what was there."""
-    (benchmarks.repartition("state", "crop").write.mode("overwrite")
-     .partitionBy("state", "crop").parquet(path))
-
-
 def harvest_site_values(plot_sums: DataFrame) -> DataFrame:
     """Each trial's harvest site values: the mean of its plots' yield and moisture."""
     h = harvest_sums(plot_sums).groupBy("trial_id", "page", "metric").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
@@ -118,11 +112,6 @@ def site_values_from(site_avg: DataFrame, plot_sums: DataFrame | None) -> DataFr
     return s if plot_sums is None else s.unionByName(harvest_site_values(plot_sums))
 
 
-def site_values(site_avg: DataFrame, plots: DataFrame, with_harvest: bool = True) -> DataFrame:
-    """Each trial's site value per page and metric; harvest values are the trial's plot means."""
-    return site_values_from(site_avg, plot_summary(plots) if with_harvest else None)
-
-
 def gap_vs_peers(values: DataFrame, groups: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Site value minus the site-wide regional benchmark, absolute and in percent, with a direction."""
     site_bench = benchmarks.where(F.col("treatment").isNull()).select(

@@ -13,8 +13,11 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -99,26 +102,94 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     )
 
 
-def read_table(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> DataFrame | None:
-    """A table kept by :func:`replace_table`, or None when it was never written.
+# Tables in versions: the folders ``<table>/_data/*`` hold whole versions, and the highest number in
+# ``<table>/_versions`` names the current one.
 
-    If a job stopped while it replaced the table, the replacement is completed first.
+
+def _current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and data folder of a table's current version; (0, None) if it has none."""
+    jvm = spark.sparkContext._jvm
+    versions = jvm.org.apache.hadoop.fs.Path(f"{path}/_versions")
+    fs = versions.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(versions):
+        return 0, None
+    names = [f.getPath().getName() for f in fs.listStatus(versions)]
+    number = max((int(n) for n in names if n.isdigit()), default=0)
+    if not number:
+        return 0, None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(versions, f"{number:012d}"))
+    try:
+        return number, f"{path}/_data/{stream.readUTF()}"
+    finally:
+        stream.close()
+
+
+def _publish(spark: SparkSession, path: str, number: int, folder: str) -> bool:
+    """Makes ``folder`` version ``number``, unless another writer has published that number first."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    versions = jvm.org.apache.hadoop.fs.Path(qualified_path(spark, f"{path}/_versions"))
+    written = jvm.org.apache.hadoop.fs.Path(versions, f".{uuid.uuid4().hex}")
+    stream = versions.getFileSystem(conf).create(written)
+    stream.writeUTF(folder)
+    stream.close()
+    keep_existing = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(versions.toUri(), conf).rename(
+            written, jvm.org.apache.hadoop.fs.Path(versions, f"{number:012d}"), keep_existing)
+    except Py4JJavaError as err:
+        if err.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        versions.getFileSystem(conf).delete(written, False)
+        return False
+    return True
+
+
+def read_table(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """The current version of a table kept by :func:`update_table`, or None when it has none."""
+    folder = _current_version(spark, path)[1]
+    if folder is None:
+        return None
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(folder)
+
+
+def update_table(spark: SparkSession, path: str, change: Callable[[DataFrame | None], DataFrame],
+                 partition_by: list[str] | None = None, schema: str | StructType | None = None,
+                 superseded: list[str] | None = None) -> DataFrame:
+    """Replaces a table by ``change(its current rows, or None)`` and returns it as stored.
+
+    The new version is written beside the old one and takes its place in one
+    step, so a stop at any point leaves either of them whole. If another writer
+    was faster, ``change`` is applied again to that writer's version, so no update
+    is lost. ``schema`` declares the stored columns, which matters for partition
+    columns that look like numbers. Old versions stay, because others may be reading them. A caller that
+    updates a table many times in a run passes the same ``superseded`` list each
+    time: the versions that this run wrote and replaced are then removed.
     """
-    stored = read_stored(spark, path)
-    if stored is None:
-        staged = read_stored(spark, f"{path}.next")
-        stored = None if staged is None else materialize(staged, path, partition_by)
-    return stored
+    while True:
+        number, folder = _current_version(spark, path)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        df = change(None if folder is None else reader.parquet(folder))
+        name = f"{number + 1:012d}-{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{path}/_data/{name}")
+        if _publish(spark, path, number + 1, name):
+            break
+    if superseded is not None:
+        for old in superseded:
+            _remove(spark, old)
+        superseded[:] = [f"{path}/_data/{name}"]
+    return spark.read.schema(df.schema).parquet(f"{path}/_data/{name}").select(df.columns)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replaces a stored table by ``df``, which may read it, and returns it as stored.
+    """Replaces a table by ``df``, which may read it, and returns it as stored (see :func:`update_table`)."""
+    return update_table(df.sparkSession, path, lambda _: df, partition_by)
 
-    The new rows are complete in a folder beside the table before the old ones
-    go, and :func:`read_table` finds them there if the job stops in between.
-    """
-    staged = materialize(df, f"{path}.next")
-    return materialize(staged, path, partition_by)
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Removes a folder that the running job made itself."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def pin(df: DataFrame) -> DataFrame:
