@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import math
 
 from trialscope import jobs
@@ -86,11 +87,11 @@ def test_sections_match_hand_reading(spark, sf001):
 
 def test_selected_fields_keep_order_and_values(spark, sf001):
     records = {(r.trial_id, r.page): r.data_json for r in jobs.ingest_page_records(spark, sf001).collect()}
-    fields = jobs.COMPARISON_FIELDS
+    setup = {"trial_name", "state", "n_full_lb_ac", "n_reduced_lb_ac", "n_diff_lb_ac", "n_pct_diff"}
+    lab_details = {"trial_code", "lab", "sample_depth", "results_received"}
     for r in jobs.select_page_fields(spark, sf001).collect():
         pairs = json.loads(records[(r.trial_id, r.page)], object_pairs_hook=list)
-        wanted = fields.get(r.page)
-        keep = pairs if wanted is None else [(k, v) for k, v in pairs if k in wanted]
+        keep = [(k, v) for k, v in pairs if (r.page != 1 or k in setup) and (r.page != 6 or k not in lab_details)]
         assert json.loads(r.data_json, object_pairs_hook=list) == keep and r.n_keys == len(keep)
 
 
@@ -108,6 +109,46 @@ def _fill_by_hand(template: str, trial: str, comparative: str) -> str:
     return "".join(out)
 
 
+def test_facts_stand_in_the_prompts(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    templates = {r.page: r.comparison_template for r in jobs.load_page_configs(spark, root).collect()}
+    payload = {(r.trial_id, r.page): r for r in jobs.comparison_payload(spark, root).collect()}
+    facts = {(r.trial_id, r.page): r for r in jobs.page_fact_documents(spark, root).collect()}
+    got = jobs.comparison_prompt_with_facts(spark, root).collect()
+    assert len(got) == len(payload)
+    for r in got:
+        p, f, template = payload[r.trial_id, r.page], facts.get((r.trial_id, r.page)), templates.get(r.page)
+        assert r.n_facts == (f.n_facts if f else 0)
+        if template is None:
+            assert (r.status, r.prompt) == ("missing_config", None)
+        elif p.comparative_data is None and not (r.page in (1, 5) and f):
+            assert (r.status, r.prompt) == ("missing_benchmark", None)
+        else:
+            text, found = r.prompt.split("\nComputed facts: ")
+            assert r.status == "ready" and text == _fill_by_hand(template, p.trial_data, p.comparative_data or "{}")
+            assert json.loads(found).keys() == (json.loads(f.facts_json) if f else {}).keys()
+    stance = {r.trial_id: r.gap_lb for r in jobs.trial_nitrogen_stance(spark, root).collect()}
+    ready = [r for r in got if r.page == 1 and r.status == "ready" and stance[r.trial_id] is not None]
+    assert ready
+    for r in ready:
+        stated = json.loads(r.prompt.split("\nComputed facts: ")[1])["trial_nitrogen_stance"][0]["gap_lb"]
+        assert abs(stated - stance[r.trial_id]) < 1e-9
+
+
+def test_facts_fill_their_own_slot_once(spark):
+    from trialscope.plans import prompts
+
+    # Made-up data that looks like a slot.
+    payload = spark.createDataFrame([("T", 1, '{"a":"{facts}"}', None), ("U", 3, "{}", None)],
+                                    "trial_id string, page int, trial_data string, comparative_data string")
+    configs = spark.createDataFrame([(1, "{facts} for {trial_data} {{x}} {comparative_data}")],
+                                    "page int, comparison_template string")
+    facts = spark.createDataFrame([("T", 1, '{"gap":1.5}', 1)], "trial_id string, page int, facts_json string, n_facts long")
+    got = prompts.comparison_prompt_with_facts(payload, configs, facts).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[0]) == [
+        ("T", 1, "ready", 1, '{"gap":1.5} for {"a":"{facts}"} {x} {}'), ("U", 3, "missing_config", 0, None)]
+
+
 def test_prompts_match_hand_built(spark, sf001):
     configs = {r.page: r for r in jobs.load_page_configs(spark, sf001).collect()}
     payload = {(r.trial_id, r.page): r for r in jobs.comparison_payload(spark, sf001).collect()}

@@ -110,7 +110,8 @@ def test_template_fill_reads_left_to_right_once(spark, pieces, data):
             want.append(template[i])
             i += 1
     df = spark.createDataFrame([(template, data)], "t string, d string")
-    got = df.select(fill_template(template_tokens(F.col("t")), F.col("d"), F.lit("PEERS")).alias("p")).first().p
+    values = {"trial_data": F.col("d"), "comparative_data": F.lit("PEERS")}
+    got = df.select(fill_template(template_tokens(F.col("t")), values).alias("p")).first().p
     assert got == "".join(want)
 
 

@@ -328,8 +328,9 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 # Page records and configuration
 
-# Fields each page's comparison needs; pages not listed keep every field.
-COMPARISON_FIELDS = {1: ["crop", "state", "n_full_lb_ac", "n_reduced_lb_ac", "n_diff_lb_ac", "n_pct_diff"]}
+# Fields of a page that its comparison needs, or those that it does not need; other pages keep every field.
+COMPARISON_FIELDS = {1: ["trial_name", "state", "n_full_lb_ac", "n_reduced_lb_ac", "n_diff_lb_ac", "n_pct_diff"]}
+FIELDS_LEFT_OUT = {6: ["trial_code", "lab", "sample_depth", "results_received"]}
 
 
 def ingest_page_records(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +358,7 @@ def select_page_fields(spark: SparkSession, root: str) -> DataFrame:
     """Page records narrowed to the fields their comparison needs."""
     from trialscope.operators import records
 
-    return records.select_page_fields(ingest_page_records(spark, root), COMPARISON_FIELDS)
+    return records.select_page_fields(ingest_page_records(spark, root), COMPARISON_FIELDS, FIELDS_LEFT_OUT)
 
 
 def reconcile_report_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -479,6 +480,14 @@ def comparison_prompt(spark: SparkSession, root: str) -> DataFrame:
     return prompts.comparison_prompt(comparison_payload(spark, root), load_page_configs(spark, root))
 
 
+def comparison_prompt_with_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Each comparison prompt with the trial page's computed facts in it."""
+    from trialscope.plans import prompts
+
+    return prompts.comparison_prompt_with_facts(comparison_payload(spark, root), load_page_configs(spark, root),
+                                                page_fact_documents(spark, root))
+
+
 def report_requests(spark: SparkSession, root: str, kind: str = "page") -> DataFrame:
     """Per trial and report style, the chat request that merges the trial's summaries."""
     from trialscope.plans import prompts
@@ -554,6 +563,21 @@ def comparative_summary_batch(spark: SparkSession, root: str, client=None) -> Da
                                  max_chars=reports.MAX_PROMPT_CHARS)
 
 
+def grounded_comparison_batch(spark: SparkSession, root: str, client=None) -> DataFrame:
+    """Peer comparisons worded from finished figures, stored; answers that cite unsupported figures are held back."""
+    from trialscope.plans import prompts, reports
+    from trialscope.sources.store import materialize
+
+    store, scratch = _run_dirs(spark, root, "grounded_comparison_batch")
+    payload = materialize(comparison_payload(spark, root), f"{scratch}/payload")
+    facts = materialize(page_fact_documents(spark, root), f"{scratch}/facts")
+    asked = prompts.comparison_prompt_with_facts(payload, load_page_configs(spark, root), facts)
+    documents = [df.select("trial_id", "page", F.col(name).alias("document")) for df, name in (
+        (payload, "trial_data"), (payload, "comparative_data"), (facts, "facts_json"))]
+    return reports.grounded_batch(asked, client or reports.offline_client(), f"{store}/summaries", scratch, documents,
+                                  Tables(spark, root).thresholds)
+
+
 def final_report_batch(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
     """One report per trial and style from its page summaries, stored."""
     from trialscope.plans import reports
@@ -575,6 +599,20 @@ def final_comparative_report_batch(spark: SparkSession, root: str, primary=None,
                       "error")
 
 
+def long_report_batch(spark: SparkSession, root: str, primary=None, fallback=None, max_chars: int | None = None) -> DataFrame:
+    """One report per trial, kind and style, stored; contexts too long for one request are merged in stages."""
+    from trialscope.plans import reports, staged_reports
+
+    store, scratch = _run_dirs(spark, root, "long_report_batch")
+    clients = primary or reports.offline_client(), fallback or reports.offline_client()
+    page, comparative = (
+        staged_reports.staged_report_batch(report_requests(spark, root, kind), *clients, kind, f"{store}/reports",
+                                           f"{scratch}/{kind}", max_chars or staged_reports.MAX_CHARS)
+        .withColumn("kind", F.lit(kind)) for kind in ("page", "comparative"))
+    return page.unionByName(comparative).select(
+        "trial_id", "kind", "style", "n_chars", "n_stages", "largest_request", "status", "text")
+
+
 def trial_report_run(spark: SparkSession, root: str, primary=None, fallback=None) -> DataFrame:
     """The whole workflow for every trial: page summaries, peer comparisons, and reports written from both.
 

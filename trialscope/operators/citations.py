@@ -69,19 +69,18 @@ def _supported(cited: DataFrame, figures: DataFrame) -> DataFrame:
         F.col("number").isNotNull())
 
 
-def summary_number_audit(summaries: DataFrame, documents: list[DataFrame], thresholds: DataFrame) -> DataFrame:
-    """Per stored page summary: how many numbers it cites, and those that no figure of its trial page supports.
+def unsupported_numbers(texts: DataFrame, documents: list[DataFrame], thresholds: DataFrame) -> DataFrame:
+    """Adds to (trial_id, page, ``text``) rows the ``numbers`` they cite and those that nothing of their trial page supports.
 
     ``documents`` hold (trial_id, page, document) rows of JSON text; the bands of
-    a page support its summaries too. A figure supports a number if they differ
-    by at most half a unit of the number's last written decimal place.
+    a page support its texts too. A figure supports a number if they differ by at
+    most half a unit of the number's last written decimal place.
     """
-    ship_package(summaries.sparkSession)
-    files = summaries.where(F.col("page_num").isin(*REPORT_PAGES)).select(
-        "trial_id", "kind", "file_name", "page_num", _numbers_in("text").alias("numbers"))
+    ship_package(texts.sparkSession)
+    read = texts.withColumn("numbers", _numbers_in("text"))
     number = F.explode("numbers").alias("number")
     decimals = F.length(F.regexp_extract("number", r"\.(.*)", 1))
-    cited = files.select("trial_id", F.col("page_num").alias("page"), number).distinct().select(
+    cited = read.select("trial_id", "page", number).distinct().select(
         "*", F.col("number").cast("double").alias("at"), (0.5 * F.pow(F.lit(10.0), -decimals) + 1e-6).alias("tolerance"))
     figures = reduce(DataFrame.unionByName, [
         d.select("trial_id", "page", F.explode(_json_figures("document")).alias("figure")) for d in documents]).distinct()
@@ -90,11 +89,20 @@ def summary_number_audit(summaries: DataFrame, documents: list[DataFrame], thres
     in_band = F.exists("bands", lambda b: F.abs(b - F.col("at")) <= F.col("tolerance"))
     unsupported = _supported(cited, figures).join(bounded_broadcast(bands), "page", "left").where(
         ~F.col("supported") & ~F.coalesce(in_band, F.lit(False)))
-    per_page = unsupported.groupBy("trial_id", F.col("page").alias("page_num")).agg(F.collect_set("number").alias("wrong"))
+    per_page = unsupported.groupBy("trial_id", "page").agg(F.collect_set("number").alias("wrong"))
     wrong = F.coalesce("wrong", F.array().cast("array<string>"))
-    found = files.join(per_page, ["trial_id", "page_num"], "left").withColumn(
-        "found", F.filter("numbers", lambda n: F.array_contains(wrong, n)))
-    return found.select(
-        "trial_id", "kind", "file_name", "page_num", F.size("numbers").cast("long").alias("n_numbers"),
-        F.size("found").cast("long").alias("n_unsupported"),
-        F.array_sort(F.array_distinct("found")).alias("unsupported"))
+    return read.join(per_page, ["trial_id", "page"], "left").withColumn(
+        "unsupported", F.filter("numbers", lambda n: F.array_contains(wrong, n))).drop("wrong")
+
+
+def summary_number_audit(summaries: DataFrame, documents: list[DataFrame], thresholds: DataFrame) -> DataFrame:
+    """Per stored page summary: how many numbers it cites, and those that no figure of its trial page supports.
+
+    See :func:`unsupported_numbers` for ``documents`` and what counts as support.
+    """
+    files = summaries.where(F.col("page_num").isin(*REPORT_PAGES)).select(
+        "trial_id", "kind", "file_name", F.col("page_num").alias("page"), "text")
+    return unsupported_numbers(files, documents, thresholds).select(
+        "trial_id", "kind", "file_name", F.col("page").alias("page_num"), F.size("numbers").cast("long").alias("n_numbers"),
+        F.size("unsupported").cast("long").alias("n_unsupported"),
+        F.array_sort(F.array_distinct("unsupported")).alias("unsupported"))

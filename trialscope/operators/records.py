@@ -96,24 +96,29 @@ def to_page_records(current: DataFrame) -> DataFrame:
     )
 
 
-def select_page_fields(records: DataFrame, fields: dict[int, list[str]]) -> DataFrame:
-    """Keeps only the listed top-level keys of each page's record, in the record's order.
+def select_page_fields(records: DataFrame, keep: dict[int, list[str]],
+                       leave_out: dict[int, list[str]] | None = None) -> DataFrame:
+    """Narrows each page's record to some of its top-level keys, in the record's order.
 
-    Values keep their delivered form (padded strings stay padded, ``"N/A"`` stays
-    text). A page without a list keeps every key.
+    ``keep`` lists the keys that stay on a page, ``leave_out`` those that go; a
+    page in neither keeps every key. Values keep their delivered form (padded
+    strings stay padded, ``"N/A"`` stays text).
     """
-    m = F.from_json("data_json", "map<string,variant>")
-    if fields:
-        lists = F.create_map(*[x for p, keys in fields.items()
-                               for x in (F.lit(p), F.array(*[F.lit(k) for k in keys]))])
-        wanted = F.try_element_at(lists, F.col("page"))
-    else:
-        wanted = F.lit(None).cast("array<string>")
-    kept = F.when(wanted.isNull(), m).otherwise(F.map_filter(m, lambda k, v: F.array_contains(wanted, k)))
-    r = records.select("trial_id", "page", "data_json", kept.alias("kept"))
+    def lists(of_pages: dict[int, list[str]]) -> F.Column:
+        page = F.lit(None).cast("array<string>")
+        for number, keys in of_pages.items():
+            page = F.when(F.col("page") == number, F.array(*[F.lit(k) for k in keys])).otherwise(page)
+        return page
+
+    wanted, unwanted = lists(keep), lists(leave_out or {})
+    fields = F.from_json("data_json", "map<string,variant>")
+    stays = F.map_filter(fields, lambda k, _: F.coalesce(F.array_contains(wanted, k), F.lit(True))
+                         & ~F.coalesce(F.array_contains(unwanted, k), F.lit(False)))
+    untouched = wanted.isNull() & unwanted.isNull()
+    r = records.select("trial_id", "page", "data_json", F.when(untouched, fields).otherwise(stays).alias("kept"))
     return r.select(
         "trial_id", "page",
-        F.when(wanted.isNull(), F.col("data_json")).otherwise(F.to_json("kept")).alias("data_json"),
+        F.when(untouched, F.col("data_json")).otherwise(F.to_json("kept")).alias("data_json"),
         F.size("kept").cast("int").alias("n_keys"),
     )
 

@@ -176,25 +176,22 @@ def comparison_payload(records: DataFrame, trials: DataFrame, docs: DataFrame) -
     )
 
 
-# Tokens of a comparison template, matched left to right.
-_TEMPLATE_TOKENS = r"\{trial_data\}|\{comparative_data\}|\{\{|\}\}|[^{}]+|[{}]"
+COMPARISON_SLOTS = ("trial_data", "comparative_data")
 
 
-def template_tokens(template: Column) -> Column:
-    """A comparison template split into slots, escaped braces and literal text."""
-    return F.regexp_extract_all(template, F.lit(_TEMPLATE_TOKENS), 0)
+def template_tokens(template: Column, slots: tuple[str, ...] = COMPARISON_SLOTS) -> Column:
+    """A template split, left to right, into ``{slot}`` for each of ``slots``, escaped braces and literal text."""
+    tokens = "|".join([*(rf"\{{{slot}\}}" for slot in slots), r"\{\{", r"\}\}", r"[^{}]+", "[{}]"])
+    return F.regexp_extract_all(template, F.lit(tokens), 0)
 
 
-def fill_template(tokens: Column, trial_data: Column, comparative_data: Column) -> Column:
+def fill_template(tokens: Column, values: dict[str, Column]) -> Column:
     """Template text with its slots filled once; inserted text is never scanned again."""
     def fill(tok: Column) -> Column:
-        return (
-            F.when(tok == "{trial_data}", trial_data)
-            .when(tok == "{comparative_data}", comparative_data)
-            .when(tok == "{{", F.lit("{"))
-            .when(tok == "}}", F.lit("}"))
-            .otherwise(tok)
-        )
+        text = F.when(tok == "{{", F.lit("{")).when(tok == "}}", F.lit("}"))
+        for slot, value in values.items():
+            text = text.when(tok == f"{{{slot}}}", value)
+        return text.otherwise(tok)
 
     return F.array_join(F.transform(tokens, fill), "")
 
@@ -213,41 +210,87 @@ def comparison_prompt(payload: DataFrame, configs: DataFrame) -> DataFrame:
     )
     return p.select(
         "trial_id", "page", status.alias("status"),
-        F.when(status == READY, fill_template(F.col("tokens"), F.col("trial_data"), F.col("comparative_data")))
-        .alias("prompt"),
+        F.when(status == READY, fill_template(F.col("tokens"), {s: F.col(s) for s in COMPARISON_SLOTS})).alias("prompt"),
     )
 
 
+# Pages whose peer figures are all among the computed facts, so that they need no benchmark document.
+PAGES_WITH_PEER_FACTS = (1, 5)
+FACTS_HEADING = "\nComputed facts: "
+
+
+def comparison_prompt_with_facts(payload: DataFrame, configs: DataFrame, facts: DataFrame) -> DataFrame:
+    """:func:`comparison_prompt` with each trial page's computed facts, so that the model need not calculate.
+
+    ``facts`` are the documents of :func:`trialscope.operators.facts.page_fact_documents`.
+    They fill a template's ``{facts}`` slot, or follow the text of a template
+    without one. Pages 1 and 5 are also ready without a benchmark document if
+    there are facts.
+    """
+    slots = (*COMPARISON_SLOTS, "facts")
+    templates = bounded_broadcast(configs.where("comparison_template is not null").select(
+        "page", template_tokens(F.col("comparison_template"), slots).alias("tokens")))
+    p = payload.join(templates, "page", "left").join(facts.select("trial_id", "page", "facts_json", "n_facts"),
+                                                     ["trial_id", "page"], "left")
+    n_facts = F.coalesce("n_facts", F.lit(0)).cast("long")
+    status = (
+        F.when(F.col("tokens").isNull(), F.lit(MISSING_CONFIG))
+        .when(F.col("comparative_data").isNull() & ~(F.col("page").isin(*PAGES_WITH_PEER_FACTS) & (n_facts > 0)),
+              F.lit(MISSING_BENCHMARK))
+        .otherwise(F.lit(READY))
+    )
+    known = F.coalesce("facts_json", F.lit("{}"))
+    text = fill_template(F.col("tokens"), {
+        "trial_data": F.col("trial_data"), "comparative_data": F.coalesce("comparative_data", F.lit("{}")), "facts": known})
+    whole = F.when(F.array_contains("tokens", "{facts}"), text).otherwise(F.concat(text, F.lit(FACTS_HEADING), known))
+    return p.select("trial_id", "page", status.alias("status"), n_facts.alias("n_facts"),
+                    F.when(status == READY, whole).alias("prompt"))
+
+
 def styles_for(kind: str) -> tuple[str, ...]:
     return COMPARATIVE_STYLES if kind == "comparative" else PAGE_STYLES
 
 
+def report_messages(task: Column, instruction: Column, context: Column, verdict: Column | None = None) -> Column:
+    """The chat messages that ask for a report: a system message and the request as one JSON object."""
+    user = F.to_json(F.struct(
+        task.alias("task"), instruction.alias("instruction"), context.alias("context"),
+        *([] if verdict is None else [verdict.alias("verdict")]),
+    ), {"ignoreNullFields": "false"})
+    return F.array(
+        F.struct(F.lit("system").alias("role"), F.lit(REPORT_SYSTEM_MESSAGE).alias("content")),
+        F.struct(F.lit("user").alias("role"), user.alias("content")),
+    )
+
+
+def report_task() -> Column:
+    return F.concat(F.lit("Write the final report for trial "), F.col("trial_id"), F.lit("."))
+
+
 def report_requests(summaries: DataFrame, styles: DataFrame, kind: str = "page",
                     verdicts: DataFrame | None = None) -> DataFrame:
     """Per trial and report style: the chat request that merges the trial's summaries into a report.
 
     Marketing styles are written from the technical and sales sections of each
     summary; the others from whole summaries. With ``verdicts``, the trial's
-    computed verdict is part of the request.
+    computed verdict is part of the request. Each of the two contexts is put
+    together once, whatever the number of styles that use it.
     """
-    chosen = styles_for(kind)
-    s = with_sections(summaries.where(F.col("kind") == kind))
-    s = s.withColumn("style", F.explode(F.array(*[F.lit(x) for x in chosen])))
-    view = F.when(F.col("style").isin(*SALES_VIEW_STYLES), F.coalesce("sales_view", F.lit(""))).otherwise(F.col("text"))
-    s = s.withColumn("context_text", view)
-    ctx = concat_summaries(s, text_col="context_text", by=("trial_id", "kind", "style"))
+    by_view: dict[str, list[str]] = {}
+    for style in styles_for(kind):
+        by_view.setdefault("sales_view" if style in SALES_VIEW_STYLES else "text", []).append(style)
+    s = with_sections(summaries.where(F.col("kind") == kind)).withColumn("v", F.explode(F.array(*[
+        F.struct(F.lit(view).alias("view"), F.coalesce(view, F.lit("")).alias("view_text")) for view in by_view])))
+    ctx = concat_summaries(s.select("trial_id", "kind", "page_num", "file_name", "v.*"), "view_text",
+                           by=("trial_id", "kind", "view"))
+    chosen = F.create_map(*[x for view, names in by_view.items()
+                            for x in (F.lit(view), F.array(*[F.lit(n) for n in names]))])
+    ctx = ctx.withColumn("style", F.explode(chosen[F.col("view")]))
     ctx = ctx.join(bounded_broadcast(styles.select("style", "instruction")), "style", "left")
     if verdicts is not None:
         ctx = ctx.join(verdicts.select("trial_id", "verdict"), "trial_id", "left")
-    user = F.to_json(F.struct(
-        F.concat(F.lit("Write the final report for trial "), F.col("trial_id"), F.lit(".")).alias("task"),
-        F.col("instruction"), F.col("text").alias("context"),
-        *([F.col("verdict")] if verdicts is not None else []),
-    ), {"ignoreNullFields": "false"})
-    messages = F.array(
-        F.struct(F.lit("system").alias("role"), F.lit(REPORT_SYSTEM_MESSAGE).alias("content")),
-        F.struct(F.lit("user").alias("role"), user.alias("content")),
-    )
+    messages = report_messages(report_task(), F.col("instruction"), F.col("text"),
+                               None if verdicts is None else F.col("verdict"))
     extra = ["verdict"] if verdicts is not None else []
     return ctx.select(
         "trial_id", "style", "n_pages", "instruction", F.col("text").alias("context"), messages.alias("messages"),
