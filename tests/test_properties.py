@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from trialscope.functions.columns import canonical_label
+from trialscope.functions.columns import canonical_label, ratio_mean
 from trialscope.operators import benchmarks as bm
 from trialscope.operators import fertilizer, nitrogen, readings, registry
 from trialscope.sources.tables import Tables
@@ -127,3 +130,26 @@ def test_strip_and_word_count_agree_with_python(spark, texts):
     got = df.select(strip_text("t").alias("s"), word_count("t").alias("w")).collect()
     assert [r.s for r in got] == [t.strip() for t in texts]
     assert [r.w for r in got] == [len(t.split()) for t in texts]
+
+
+VALUES = st.lists(st.floats(-1e9, 1e9).filter(lambda x: x == 0 or abs(x) > 1e-6), min_size=1, max_size=12)
+
+
+@settings(max_examples=15, deadline=None)
+@given(VALUES)
+def test_means_of_ratios_are_exact_in_any_order(spark, values):
+    def mean(values, parts):
+        df = spark.createDataFrame([(v,) for v in values], "v double").repartition(parts)
+        return df.agg(ratio_mean("v")).first()[0]
+
+    want = float(sum(map(Fraction, values)) / len(values))
+    got = mean(values, 1)
+    assert abs(got - want) <= 4 * max(math.ulp(want), 1e-24) and got == mean(values[::-1], 5)
+
+
+def test_lone_trial_has_no_margin_over_its_own_mean(spark):
+    bests = [1 / 3, 1e-7 / 3, 2e8 / 7, -0.1, 1e-30]
+    means = spark.createDataFrame([(f"T{i}", 9, "m", "UTC @ Full N", v) for i, v in enumerate(bests)],
+                                  "trial_id string, page int, metric string, treatment string, value double")
+    groups = spark.createDataFrame([(f"T{i}", f"S{i}", "Corn") for i in range(5)], "trial_id string, state string, crop string")
+    assert [r.margin for r in readings.peer_average_of_max(means, groups).collect()] == [0.0] * 5

@@ -148,6 +148,23 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(exact_sum(c).cast("double"), F.count(col(c)).cast("double"))
 
 
+# Binary places kept of what a value loses when it is rounded to EXACT.
+REST_PLACES = 80
+
+
+def ratio_mean(c: str | Column) -> Column:
+    """Mean of non-NULL values with any number of decimals (aggregate), whatever the row order and partitioning.
+
+    Each value is summed as its EXACT part and the rest, both in whole
+    arithmetic. Equal values have exactly that value as their mean.
+    """
+    x = col(c)
+    whole = x.cast(EXACT)
+    rest = F.floor((x - whole.cast("double")) * float(1 << REST_PLACES)).cast("decimal(38,0)")
+    total = F.sum(whole).cast("double") + F.sum(rest).cast("double") / float(1 << REST_PLACES)
+    return F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.try_divide(total, F.count(x).cast("double")))
+
+
 def pct_of(num: str | Column, den: str | Column) -> Column:
     """``100 * num / den``, NULL when ``den`` is NULL or 0."""
     d = col(den)

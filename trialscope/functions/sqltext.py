@@ -7,7 +7,7 @@ returns; the tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
-from trialscope.functions.columns import WHITESPACE
+from trialscope.functions.columns import REST_PLACES, WHITESPACE
 
 # Whitespace class matching Java's Unicode ``\s`` plus the ASCII separators.
 WS = r"[\s\x{0b}\x{85}\p{Z}\x{1c}-\x{1f}]"
@@ -28,6 +28,14 @@ def exact_mean(x: str) -> str:
     return f"(CAST(SUM(CAST({x} AS DECIMAL(38,6))) AS DOUBLE) / CAST(COUNT({x}) AS DOUBLE))"
 
 
+def ratio_mean(x: str) -> str:
+    """Mean of values with any number of decimals: their parts up to the sixth decimal and the rests, summed apart."""
+    scale = f"{float(1 << REST_PLACES):.0f}::DOUBLE"
+    rest = f"CAST(floor(({x} - CAST(CAST({x} AS DECIMAL(38,6)) AS DOUBLE)) * {scale}) AS HUGEINT)"
+    return (f"(CASE WHEN MIN({x}) = MAX({x}) THEN MIN({x}) ELSE (CAST(SUM(CAST({x} AS DECIMAL(38,6))) AS DOUBLE) "
+            f"+ CAST(SUM({rest}) AS DOUBLE) / {scale}) / CAST(COUNT({x}) AS DOUBLE) END)")
+
+
 def pct(num: str, den: str) -> str:
     return f"CASE WHEN {den} <> 0 THEN 100.0 * ({num}) / {den} END"
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialscope.functions.columns import EXACT, canonical_label, exact_mean, pct_of, sign_label
+from trialscope.functions.columns import EXACT, canonical_label, pct_of, ratio_mean, sign_label
 from trialscope.functions import sqltext as sq
 from trialscope.operators.joins import salted_join
 from trialscope.operators.readings import reading_summary
@@ -167,7 +167,7 @@ def overall_verdict(
         sign = F.when(hit, F.lit(float(sgn))).otherwise(sign)
     chosen = gaps.where(F.col("gap_pct").isNotNull() & chosen_cond).withColumn("sign", sign)
     scored = chosen.groupBy("trial_id").agg(
-        exact_mean(F.col("sign") * F.col("gap_pct")).alias("score"),
+        ratio_mean(F.col("sign") * F.col("gap_pct")).alias("score"),
         F.count(F.lit(1)).cast("int").alias("n_metrics"),
     )
     tol = F.lit(float(tolerance_pct))
@@ -361,7 +361,7 @@ OVERALL_VERDICT_SQL = f"""
 chosen AS (SELECT trial_id, 1.0 * gap_pct AS g FROM gaps
            WHERE gap_pct IS NOT NULL AND ((page = 16 AND metric = 'yield_bu_ac') OR (page = 6 AND metric = 'nitrate_lb_ac')
                                           OR (page = 10 AND metric = 'n_pct'))),
-scored AS (SELECT trial_id, {sq.exact_mean("g")} AS score, CAST(COUNT(*) AS INTEGER) AS n_metrics FROM chosen GROUP BY trial_id)
+scored AS (SELECT trial_id, {sq.ratio_mean("g")} AS score, CAST(COUNT(*) AS INTEGER) AS n_metrics FROM chosen GROUP BY trial_id)
 SELECT trial_id, score, n_metrics,
        CASE WHEN score > 5.0 THEN 'Above Average' WHEN score < -5.0 THEN 'Below Average' ELSE 'In Line' END AS verdict
 FROM scored

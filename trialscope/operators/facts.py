@@ -280,7 +280,7 @@ FRESH_WEIGHT_FACTS_SQL = f"""
 {_FACT_CTES},
 bests AS (SELECT trial_id, page, metric, MAX(value) AS best_value FROM means GROUP BY trial_id, page, metric),
 bg AS (SELECT b.*, x.state, x.crop FROM bests b LEFT JOIN groups x USING (trial_id)),
-peer AS (SELECT state, crop, page, metric, {sq.exact_mean("best_value")} AS peer_mean_best FROM bg
+peer AS (SELECT state, crop, page, metric, {sq.ratio_mean("best_value")} AS peer_mean_best FROM bg
          WHERE state IS NOT NULL GROUP BY state, crop, page, metric),
 margin AS (SELECT bg.trial_id, bg.best_value - p.peer_mean_best AS peer_margin FROM bg
            LEFT JOIN peer p ON p.state = bg.state AND p.crop = bg.crop AND p.page = bg.page AND p.metric = bg.metric

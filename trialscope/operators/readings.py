@@ -15,13 +15,14 @@ from trialscope.functions.columns import (
     CONTROL_PRODUCT,
     FULL_CONTROL,
     REDUCED_CONTROL,
-    exact_mean,
     pct_of,
     product_of,
     rate_of,
+    ratio_mean,
 )
 from trialscope.functions import sqltext as sq
 from trialscope.operators.thresholds import with_threshold
+from trialscope.sources.store import pin
 
 SITE_KEY = ["trial_id", "page", "metric"]
 TREATMENT_KEY = ["trial_id", "page", "metric", "treatment"]
@@ -161,11 +162,11 @@ def top_treatment(means: DataFrame, k: int = 1, products_only: bool = False) ->
 def peer_average_of_max(means: DataFrame, groups: DataFrame) -> DataFrame:
     """Each trial's best treatment mean, the peer mean of those bests and the trial's margin over it."""
     best = means.groupBy(*SITE_KEY).agg(F.max("value").alias("best_value"))
-    with_group = best.join(groups, "trial_id", "left")
+    with_group = pin(best.join(groups, "trial_id", "left"))  # one small row per trial and metric, read twice below
     peers = (
         with_group.where(F.col("state").isNotNull())
         .groupBy("state", "crop", "page", "metric")
-        .agg(exact_mean("best_value").alias("peer_mean_best"), F.count(F.lit(1)).alias("n_peer_trials"))
+        .agg(ratio_mean("best_value").alias("peer_mean_best"), F.count(F.lit(1)).alias("n_peer_trials"))
     )
     out = with_group.join(peers, ["state", "crop", "page", "metric"], "left")
     return out.select(
@@ -182,7 +183,7 @@ def product_win_rate(effects: DataFrame) -> DataFrame:
         F.count(F.when(F.col("effect") == "better", F.lit(1))).alias("n_better"),
         F.count(F.when(F.col("effect") == "worse", F.lit(1))).alias("n_worse"),
         F.count(F.when(F.col("effect") == "equal", F.lit(1))).alias("n_equal"),
-        exact_mean("delta_pct").alias("mean_delta_pct"),
+        ratio_mean("delta_pct").alias("mean_delta_pct"),
     )
     return agg.select(
         "product", "rate_class", "page", "metric", "n_trials", "n_better", "n_worse", "n_equal",
@@ -229,7 +230,7 @@ PEER_AVERAGE_OF_MAX_SQL = f"""
 WITH {sq.CURRENT_MEASUREMENTS}, {sq.TREATMENT_MEANS.strip()}, {sq.CURRENT_TRIALS.strip()},
 best AS (SELECT trial_id, page, metric, MAX(value) AS best_value FROM means GROUP BY trial_id, page, metric),
 bg AS (SELECT b.*, g.state, g.crop FROM best b LEFT JOIN groups g USING (trial_id)),
-peers AS (SELECT state, crop, page, metric, {sq.exact_mean("best_value")} AS peer_mean_best,
+peers AS (SELECT state, crop, page, metric, {sq.ratio_mean("best_value")} AS peer_mean_best,
                  COUNT(*) AS n_peer_trials
           FROM bg WHERE state IS NOT NULL GROUP BY state, crop, page, metric)
 SELECT bg.trial_id, bg.page, bg.metric, bg.best_value, p.peer_mean_best, p.n_peer_trials,
@@ -269,6 +270,6 @@ WITH {_EFFECTS.strip()}
 SELECT {sq.product("treatment")} AS product, rate_class, page, metric, COUNT(*) AS n_trials,
        COUNT(*) FILTER (WHERE effect = 'better') AS n_better, COUNT(*) FILTER (WHERE effect = 'worse') AS n_worse,
        COUNT(*) FILTER (WHERE effect = 'equal') AS n_equal,
-       COUNT(*) FILTER (WHERE effect = 'better') / COUNT(*) AS win_rate, {sq.exact_mean("delta_pct")} AS mean_delta_pct
+       COUNT(*) FILTER (WHERE effect = 'better') / COUNT(*) AS win_rate, {sq.ratio_mean("delta_pct")} AS mean_delta_pct
 FROM effects WHERE effect IS NOT NULL GROUP BY ALL
 """
