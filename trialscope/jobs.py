@@ -789,6 +789,58 @@ def yield_difference_test(spark: SparkSession, root: str) -> DataFrame:
     return yields.yield_difference_test(Tables(spark, root).plots)
 
 
+# All trials of a region
+
+
+def yield_effect_across_trials(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each treatment keeps the full-rate control's yield over all trials of a crop, and per state."""
+    from trialscope.operators import regions
+
+    return regions.yield_effect_across_trials(yield_difference_test(spark, root), Context(spark, root).current_trials())
+
+
+def nitrogen_replacement_value(spark: SparkSession, root: str) -> DataFrame:
+    """How many pounds of nitrogen each product makes up for at the reduced rate, per crop and per state."""
+    from trialscope.operators import regions
+
+    ctx = Context(spark, root)
+    return regions.nitrogen_replacement_value(nit.treatment_rates(ctx.t.plots), ctx.current_trials())
+
+
+def yield_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each reading's gap to the peers goes along with the yield gap, per crop."""
+    from trialscope.operators import regions
+
+    ctx = Context(spark, root, pinned=True)
+    return regions.yield_drivers(ctx.gaps(), ctx.benchmarks(), ctx.current_trials())
+
+
+def screen_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Plausible limits of every metric per crop; stores readings outside them apart from the others."""
+    from trialscope.operators import regions
+    from trialscope.sources.store import replace_table, store_root
+
+    limits, readings = regions.screened_readings(current_measurements(spark, root), Context(spark, root).current_trials())
+    base = store_root(spark, root)
+    replace_table(readings.where("outside").drop("outside"), f"{base}/readings_quarantine")
+    replace_table(readings.where("not outside").drop("outside", "low_limit", "high_limit"), f"{base}/readings_clean")
+    return limits
+
+
+def regional_report_batch(spark: SparkSession, root: str, client=None) -> DataFrame:
+    """One report per state and crop from the pooled results of all its trials, stored."""
+    from trialscope.plans import regional_reports, reports
+
+    store, scratch = _run_dirs(spark, root, "regional_report_batch")
+    ctx = Context(spark, root, pinned=True)
+    verdicts = bm.overall_verdict(ctx.gaps())
+    requests = regional_reports.regional_requests(ctx.groups(), verdicts, {
+        "yield_effect_across_trials": yield_effect_across_trials(spark, root),
+        "nitrogen_replacement_value": nitrogen_replacement_value(spark, root)},
+        {"yield_drivers": yield_drivers(spark, root)})
+    return regional_reports.regional_report_batch(requests, client or reports.offline_client(), f"{store}/reports", scratch)
+
+
 # Portfolio
 
 
@@ -828,6 +880,41 @@ def benchmark_refresh_plan(spark: SparkSession, root: str, cutoff=None) -> DataF
     return refresh.refresh_plan(t.measurements, t.plots, t.trials, cutoff or refresh.DEFAULT_CUTOFF)
 
 
+def publish_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the call log's usable summaries as files and the pages without one to a failures table."""
+    from trialscope.plans import publishing
+    from trialscope.sources.store import store_root
+
+    base = store_root(spark, root)
+    return publishing.publish_summaries(Tables(spark, root).model_responses, f"{base}/published", f"{base}/unpublished")
+
+
+def refresh_stale_summaries(spark: SparkSession, root: str, client=None) -> DataFrame:
+    """Has a model write again those stored summaries whose page record or peer data changed since."""
+    from trialscope.plans import publishing, reports
+    from trialscope.sources.store import materialize
+
+    store, scratch = _run_dirs(spark, root, "refresh_stale_summaries")
+    ctx = Context(spark, root)
+    stale = materialize(publishing.stale_summaries(
+        load_summary_files(spark, root), ingest_page_records(spark, root), ctx.t.measurements, ctx.t.plots, ctx.groups()),
+        f"{scratch}/stale")
+    table, asked = f"{store}/summaries", client or reports.offline_client()
+    prompts = {"page": (structured_prompt, "prompt_json", None),
+               "comparative": (comparison_prompt, "prompt", reports.MAX_PROMPT_CHARS)}
+    answers = None
+    for kind, (build, column, limit) in prompts.items():
+        needed = build(spark, root).join(stale.where(F.col("kind") == kind), ["trial_id", "page"], "left_semi")
+        answered = reports.answer_prompts(needed, column, asked, f"{table}/{reports.LEDGER}", f"{scratch}/{kind}", limit)
+        answered = answered.withColumn("kind", F.lit(kind))
+        answers = answered if answers is None else answers.unionByName(answered)
+    answers = materialize(answers, f"{scratch}/answers")
+    reports.replace_usable(answers, table)
+    return stale.join(answers.select("trial_id", "kind", "page", "status", "text"), ["trial_id", "kind", "page"], "left").select(
+        "trial_id", "kind", "page", "written_at", "record_at", "peers_at", "reasons",
+        F.coalesce("status", F.lit("no_record")).alias("status"), "text")
+
+
 def report_when_complete_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streams summary uploads and signals each trial and kind once all report pages are present."""
     from trialscope.sources.store import store_root

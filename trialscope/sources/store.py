@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -60,6 +61,17 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
+def worker_file_system(spark: SparkSession, path: str) -> tuple[pafs.FileSystem, str]:
+    """A shared folder as Python workers can write to it: its file system and the folder's place there."""
+    uri = qualified_path(spark, path)
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    try:
+        return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    except ValueError as err:
+        raise ValueError(f"Python workers cannot write to {uri}") from err
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder, on any store Spark can read."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,7 +7,7 @@ a file uploaded again replaces its earlier version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import normalize_newlines, page_number, strip_text
@@ -19,6 +19,18 @@ class NoSummaryFiles(RuntimeError):
     """Raised when a summary folder holds no ``.txt`` file."""
 
 
+def list_summary_folder(spark: SparkSession, root: str) -> DataFrame:
+    """A listing of the text files under ``root``, laid out as ``<kind>/trial_id=<id>/<file name>``."""
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").text(root, wholetext=True)
+    path = F.url_decode("_metadata.file_path")
+    folder = r"([^/]+)/trial_id=([^/]+)/[^/]+$"
+    return files.select(
+        path.alias("file_path"), F.url_decode(F.regexp_extract("_metadata.file_path", folder, 2)).alias("trial_id"),
+        F.regexp_extract(path, folder, 1).alias("kind"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("content"), F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"))
+
+
 def load_summary_files(listing: DataFrame, require_files: bool = True) -> DataFrame:
     """Latest version of every ``.txt`` summary, with its page number and stripped text.
 

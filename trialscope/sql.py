@@ -12,7 +12,8 @@ def reference_sql() -> dict[str, str]:
     from trialscope.sources import configs
     from trialscope.streaming import summaries as summaries_stream
     from trialscope.operators import (
-        benchmarks, facts, fertilizer, nitrogen, portfolio, quality, readings, records, registry, responses, summaries, thresholds,
+        benchmarks, facts, fertilizer, nitrogen, portfolio, quality, readings, records, regions, registry, responses, summaries,
+        thresholds,
     )
 
     return {
@@ -51,6 +52,7 @@ def reference_sql() -> dict[str, str]:
         "validate_plots": quality.VALIDATE_PLOTS_SQL,
         "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
         "product_effect": readings.PRODUCT_EFFECT_SQL,
+        "nitrogen_replacement_value": regions.NITROGEN_REPLACEMENT_VALUE_SQL,
         "product_win_rate": readings.PRODUCT_WIN_RATE_SQL,
         "yield_facts": facts.YIELD_FACTS_SQL,
         "report_preview": summaries.REPORT_PREVIEW_SQL,
