@@ -22,6 +22,8 @@ from trialscope.sources.store import materialize
 VERSION = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 CHUNK_CHARACTERS = 1 << 16
+# The standard's name for revisits of a payload that has not changed.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEX_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -39,11 +41,10 @@ def hex_to_base32(digest: Column) -> Column:
 def payload_chunks(payload: Column, size: int = CHUNK_CHARACTERS) -> Column:
     """``payload`` as an array of chunks of at most ``size`` characters; an empty one has one empty chunk.
 
-    A payload may itself hold archive text. It is also cut inside every place
-    that would look like the start of another record.
+    A payload may itself hold archive text. It is also cut inside every version
+    mark, so that only records begin with one.
     """
-    mark = RECORD_END + VERSION
-    parts = F.when(payload.contains(mark), F.split(payload, r"(?<=\r\n\r\nWARC)(?=/1\.1\r\n)")).otherwise(F.array(payload))
+    parts = F.when(payload.contains(VERSION.strip()), F.split(payload, r"(?<=WARC)(?=/1\.1)")).otherwise(F.array(payload))
     cut = F.transform(parts, lambda p: F.transform(
         F.sequence(F.lit(0), F.greatest(F.ceil(F.length(p) / size).cast("int"), F.lit(1)) - 1),
         lambda i: F.substr(p, i * size + 1, F.lit(size))))
@@ -64,7 +65,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumns(
         {"bytes": F.octet_length("payload"), "digest": F.sha1("payload")})
     shared = rows.where(F.col("bytes") >= revisit_from).groupBy("digest").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+        F.min("id").alias("first_id"), F.min_by("url", "id").alias("first_url"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Stored, this table has a known size: Spark broadcasts it only below its threshold.
     shared = materialize(shared, path.rstrip("/") + "-shared")
     known = rows.join(shared, "digest", "left").withColumn(
@@ -75,17 +76,23 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         "chunks", chunks).withColumn("n", F.size("chunks")).select("*", F.posexplode("chunks").alias("number", "chunk"))
     first = F.col("number") == 0
 
+    def one_line(url: str) -> Column:
+        return F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
     def field(name: str, value: Column, when: Column | None = None) -> Column:
         line = F.concat(F.lit(name + ": "), value.cast("string"), F.lit("\r\n"))
         return F.coalesce(line if when is None else F.when(when, line), F.lit(""))
 
     kind = F.when(~first, "continuation").when(F.col("refers_to").isNotNull(), "revisit").otherwise("response")
     several = F.col("n") > 1
+    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    revisit = F.col("refers_to").isNotNull()
     record = F.concat(
         F.lit(VERSION), field("WARC-Type", kind),
         field("WARC-Record-ID", F.when(first, F.col("record")).otherwise(F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        field("WARC-Target-URI", F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
+        field("WARC-Date", now), field("WARC-Target-URI", one_line("url")),
+        field("WARC-Profile", F.lit(SAME_PAYLOAD), revisit), field("WARC-Refers-To-Target-URI", one_line("first_url"), revisit),
+        field("WARC-Refers-To-Date", now, revisit),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), hex_to_base32(F.col("digest"))), first),
         field("WARC-Segment-Number", F.col("number") + 1, several),
         field("WARC-Segment-Origin-ID", F.col("record"), ~first),
