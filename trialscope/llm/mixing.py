@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,7 +31,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
-SHARD_BLOCKS = 4096
+SHARD_WORDS = 1 << 18
 SLOTS_PER_ROW = 16384
 
 
@@ -123,11 +124,13 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     blocks = F.ceil(F.col("source_size") / block_words)
     slots = F.round(F.col("target") * blocks / F.col("source_size")).cast("long")
     total = targets.agg(F.sum("source_size")).first()[0] or 0
-    shards = max(1, math.ceil(total / block_words / SHARD_BLOCKS))
+    shards = max(1, math.ceil(total / SHARD_WORDS))
     ranges = targets.where("source_size > 0").select(
         "source_no", blocks.alias("blocks"), slots.alias("slots"), F.lit(shards).alias("shards")).where("slots > 0")
     rows = ranges.withColumn("first", F.explode(F.expr(f"sequence(0L, slots - 1, {SLOTS_PER_ROW}L)")))
-    return rows.repartition("source_no", "first").mapInPandas(
+    # Without a number, the few small rows would end up in one task, though each becomes many slots.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "source_no", "first").mapInPandas(
         _fill_slots, "source_no long, slot long, place double, shard long, block long")
 
 
@@ -178,10 +181,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     return documents.withColumnRenamed("id", id_col), pieces
 
 
-def _cut_texts(frames: Iterator[pd.DataFrame], text_col: str) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+def _cut_texts(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         rows, texts, shards, places = [], [], [], []
-        for i, (text, size, pieces) in enumerate(zip(frame[text_col], frame["_size"], frame["_pieces"])):
+        columns = (batch.column(c).to_pylist() for c in (text_col, "_size", "_pieces"))
+        for i, (text, size, pieces) in enumerate(zip(*columns)):
             spans = None
             for p in pieces:
                 rows.append(i)
@@ -192,9 +196,12 @@ def _cut_texts(frames: Iterator[pd.DataFrame], text_col: str) -> Iterator[pd.Dat
                     continue
                 spans = spans or [m.span() for m in WORD.finditer(text)]
                 texts.append(text[spans[p["first"]][0]:spans[p["first"] + p["length"] - 1][1]])
-        out = frame.drop(columns=["_pieces", "_size"]).iloc[rows].reset_index(drop=True)
-        out[text_col] = texts
-        yield out.assign(_shard=np.array(shards, np.int64), _place=np.array(places, np.float64))
+        # Arrow keeps whole numbers beside nulls as they are.
+        taken = {name: texts if name == text_col else batch.column(name).take(pa.array(rows, pa.int64()))
+                 for name in batch.schema.names if name not in ("_pieces", "_size")}
+        taken |= {"_shard": pa.array(shards, pa.int64()), "_place": pa.array(places, pa.float64())}
+        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if v is texts else v for v in taken.values()],
+                                         names=list(taken))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -219,7 +226,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = docs.withColumn("_mark", _mark(id_col, text_col, source_col)).withColumn("_copy", copy)
     whole = marked.join(named, ["_mark", "_copy"]).select(*docs.columns, "_source_no", "_start", "_size", "_pieces")
     schema = whole.drop("_size", "_pieces").schema.add("_shard", "long").add("_place", "double")
-    cut = whole.mapInPandas(lambda frames: _cut_texts(frames, text_col), schema)
+    cut = whole.mapInArrow(lambda batches: _cut_texts(batches, text_col), schema)
     if length_col in docs.columns:
         cut = cut.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
     return cut.repartition("_shard").sortWithinPartitions(
