@@ -17,6 +17,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WILDCARD = "*"
 # Merged segments in templates; no path holds a question mark.
 SIMILAR, UNLABELLED = "?similar", "?unlabelled"
+REPEATED = r"((?:[^/]+/){1,4}?)\1{2,}"
 
 
 def url_host(url: Column) -> Column:
@@ -45,24 +46,40 @@ def match_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Colu
 
 
 def path_shape(path: Column) -> Column:
-    """The path's segments with digit-bearing ones as wildcards, joined by ``/``."""
+    """The path's segments with digit-bearing ones as wildcards, joined by ``/``.
+
+    Of up to four folders that repeat in a row, as crawlers find them in endless
+    links, two rounds are kept.
+    """
     parts = F.transform(F.split(F.regexp_replace(path, "^/", ""), "/"),
                         lambda s: F.when(s.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(s))
-    return F.array_join(parts, "/")
+    return F.regexp_replace(F.array_join(parts, "/"), REPEATED, "$1$1")
+
+
+def _skip_common(tree: DataFrame) -> DataFrame:
+    """Moves the segments that all shapes below a template share from ``rest`` to the template."""
+    same = F.zip_with("low", "high", lambda a, b: a.eqNullSafe(b))
+    shared = F.when(F.forall(same, lambda s: s), F.size("low")).otherwise(F.array_position(same, False).cast("int") - 1)
+    # What the first and the last in order have in common, all between them have too.
+    common = tree.groupBy("host", "template").agg(F.min("rest").alias("low"), F.max("rest").alias("high")).select(
+        "host", "template", shared.alias("shared")).where("shared > 0")
+    start = F.coalesce("shared", F.lit(0))
+    return tree.join(common, ["host", "template"], "left").withColumns({
+        "template": F.when(start > 0, F.concat_ws("/", "template", F.array_join(F.slice("rest", F.lit(1), start), "/")))
+        .otherwise(F.col("template")),
+        "rest": F.slice("rest", start + 1, F.lit(2**31 - 1))}).drop("shared")
 
 
-def path_templates(shapes: DataFrame, max_values: int = 32, min_share: float = 0.01,
-                   similar: float = 2.0) -> DataFrame:
+def path_templates(shapes: DataFrame, similar: float = 2.0) -> DataFrame:
     """Adds the ``template`` of every distinct (``host``, ``shape``).
 
     ``shapes`` also has ``pages``, ``bad`` and ``good`` (page and label
-    counts). Level by level from the host down, segment values are merged if
+    counts). From the host down, branch by branch, segment values are merged if
     their share of bad labels lies within ``similar`` standard errors of their
-    siblings'. Values without labels are merged if their parent has more than
-    ``max_values`` values and they hold less than ``min_share`` of its pages:
-    sections only with each other, so that no section is judged by labels of
-    others, and page names with the labelled pages beside them. Only distinct
-    shapes with counts are shuffled, never single pages.
+    siblings'. Pages without labels are merged with these, and sections without
+    labels only with each other, so that no section is judged by labels of
+    others. Only distinct shapes with counts are shuffled, never single pages,
+    and a round of jobs passes all folders up to the next branch.
     """
     tree = pin(shapes.withColumn("rest", F.split("shape", "/")).withColumn("template", F.lit("")))
     b, g = F.col("b"), F.col("g")
@@ -71,18 +88,18 @@ def path_templates(shapes: DataFrame, max_values: int = 32, min_share: float = 0
     error = F.sqrt(share * (1 - share) * (1 / (b + g) + 1 / (others_b + others_g)))
     alike = F.when((b + g > 0) & (others_b + others_g > 0),
                    F.abs(b / (b + g) - others_b / (others_b + others_g)) <= similar * error).otherwise(False)
-    rare = (F.col("branches") > max_values) & (F.col("n") < min_share * F.col("all_n")) & (b + g == 0)
-    name = F.when(alike | (rare & F.col("is_page")), F.lit(SIMILAR)).when(rare, F.lit(UNLABELLED)).otherwise(F.col("segment"))
+    unlabelled = b + g == 0
+    name = F.when(alike | (unlabelled & F.col("is_page")), F.lit(SIMILAR)).when(unlabelled, F.lit(UNLABELLED)).otherwise(
+        F.col("segment"))
     # A closing slash does not make a page's name a section.
     last = F.array_join(F.slice("rest", 2, 2**31 - 1), "/") == ""
     while not tree.where(F.size("rest") > 0).isEmpty():
-        tree = tree.withColumn("segment", F.get("rest", F.lit(0)))
+        tree = pin(_skip_common(tree)).withColumn("segment", F.get("rest", F.lit(0)))
         branches = tree.where("segment is not null").groupBy("host", "template", "segment").agg(
-            F.sum("pages").alias("n"), F.sum("bad").alias("b"), F.sum("good").alias("g"), F.count("*").alias("shapes"),
+            F.sum("bad").alias("b"), F.sum("good").alias("g"), F.count("*").alias("shapes"),
             F.min(last).alias("is_page"))
         parents = branches.groupBy("host", "template").agg(
-            F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"),
-            F.sum("g").alias("all_g"), F.sum("shapes").alias("all_shapes"))
+            F.sum("b").alias("all_b"), F.sum("g").alias("all_g"), F.sum("shapes").alias("all_shapes"))
         names = branches.join(parents, ["host", "template"]).select(
             "host", "template", "segment", name.alias("name"), (F.col("all_shapes") == 1).alias("alone"))
         # The only shape left below a template has no siblings further down either and keeps its other segments.
