@@ -92,6 +92,22 @@ def test_exact_dedup_over_batches(spark, rows, scratch):
     assert index.count() == index.select("digest").distinct().count()
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+def test_exact_dedup_in_batches_equals_one_pass(spark, rows, scratch, batches):
+    given = [*rows, (None, "only without an id", "a"), (None, rows[20][1], "a"), (rows[5][0], rows[5][1], "b")]
+    groups = collections.defaultdict(list)
+    for i, t, _ in given:
+        groups[hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).hexdigest()].append(i)
+    got = exact_dedup.deduplicate_in_batches(documents(spark, given), f"{scratch}/index", batches, buckets=4).collect()
+    assert len(got) == len(given)
+    for r in got:
+        ids = groups[r.digest]
+        first = min((i for i in ids if i is not None), default=None)
+        assert (r.keep_id, r.group_size, r.kept) == (first, len(ids), r.doc_id == first)
+    empty = documents(spark, [])
+    assert exact_dedup.deduplicate_in_batches(empty, f"{scratch}/empty", batches, buckets=4).count() == 0
+
+
 def test_simhash_groups(spark, rows):
     from xxhash import xxh64_intdigest
 
@@ -219,7 +235,7 @@ def test_mixed_documents_hold_the_taken_words(spark, rows):
 
 
 def test_mix_is_written_by_shard_in_slot_order(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 50)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 400)
     docs = documents(spark, [(i, f"w{i} " * 8, "ab"[i % 4 == 0]) for i in range(400)])
     slots = {}
     for p in mixing.mix(docs, block_words=8)[1].join(
@@ -289,6 +305,22 @@ def test_archives_round_trip(spark, scratch):
             assert (got[i].record_type, got[i].refers_to) == (("revisit", str(first)) if again else ("response", None))
 
 
+def test_archives_hold_archive_text(spark, scratch):
+    mark = "WARC/1.1"
+    payloads = [f"{mark}\r\nx", f"x\r\n\r\n{mark}", mark, f"{mark}\r\n\r\n{mark}\r\n", f"a\r\n\r\n{mark}\r\n" * 9, "\r\n\r\n",
+                f"12345{mark}\r\n\r\n", f"{mark}{mark}", "\r\n\r\nWARC", "/1.1\r\n"]
+    pages = spark.createDataFrame([(i, f"http://a/{i}", p) for i, p in enumerate(payloads * 2)], "page_id long, url string, html string")
+    for size in (1 << 16, 8, 3):
+        warc.write_archive(pages, f"{scratch}/{size}", revisit_from=1 << 20, chunk_characters=size)
+        got = warc.record_table(warc.read_archive(spark, f"{scratch}/{size}")).collect()
+        assert sorted((int(r.source_key), r.payload_bytes, r.payload_digest) for r in got) == [
+            (i, len(p), base64.b32encode(hashlib.sha1(p.encode()).digest()).decode()) for i, p in enumerate(payloads * 2)]
+    warc.write_archive(pages, f"{scratch}/shared")
+    revisits = spark.read.text(f"{scratch}/shared", wholetext=True).selectExpr(
+        "count_if(value like '%WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest%')").first()[0]
+    assert revisits > 0
+
+
 def test_url_rules_and_templates(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
     urls = ["http://A.Example.NET/en/1", "x://example.net/de?x", "http://net", "http://badnet/", "http://a.org/fr/x#y", None,
@@ -315,6 +347,29 @@ def test_rare_sections_are_judged_by_their_own_labels(spark):
     assert got == {i: "block" if bad or "names" in u else "allow" for i, (u, bad) in enumerate(urls)}
 
 
+@pytest.mark.parametrize("size", [10, 60, 90, 200])
+def test_verdicts_do_not_depend_on_the_size_of_a_section(spark, size):
+    # Made-up site: half of a bad section's pages have labels; the section beside it has none.
+    names = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(size)]
+    urls = [(f"http://h.org/bad/{n}", True if i % 2 else None) for i, n in enumerate(names)]
+    urls += [(f"http://h.org/new/{n}", None) for n in names] + [(f"http://h.org/good/{n}", False) for n in names]
+    pages = spark.createDataFrame([(i, u, bad) for i, (u, bad) in enumerate(urls)], "page_id long, url string, bad boolean")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], bad=F.col("bad")).collect()}
+    assert got == {i: "block" if "/bad/" in u else "allow" for i, (u, _) in enumerate(urls)}
+
+
+def test_nested_folders_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(url_filter, "_skip_common", lambda tree, skip=url_filter._skip_common: rounds.append(1) or skip(tree))
+    folders = "/".join("abcdefghij"[i % 10] * (i % 7 + 1) for i in range(1000))
+    urls = [f"http://h.org/{folders}/{'bad' if i % 2 else 'good'}/{i}" for i in range(40)]
+    urls += ["http://trap.org/" + "next/back/" * i for i in range(1, 400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], bad=F.col("url").contains("/bad/")).collect()}
+    assert got == {i: "block" if "/bad/" in u else "allow" for i, u in enumerate(urls)}
+    assert len(rounds) <= 8
+
+
 def test_deep_sections_are_told_apart(spark):
     deep = "http://h.org/" + "a/" * 11
     urls = [f"{deep}{'bad' if i % 2 else 'good'}/{i}" for i in range(60)] + ["http://h.org/" + "b/" * 300]
@@ -462,3 +517,17 @@ def test_null_ids(spark):
     assert packing.pack_documents(docs).where("start = 0").count() == 4
     found = mixing.mixed_documents(docs.where("doc_id is null"), block_words=8)
     assert {r.text for r in found.collect()} == {"a b c", "d e"}
+
+
+def test_mix_keeps_large_ids_beside_nulls(spark):
+    ids = [1152921504606846977, 1152921504606846979, None, 7]
+    docs = documents(spark, [(i, " ".join(f"w{n}" for n in range(300)), "s") for i in ids])
+    got = mixing.mixed_documents(docs, block_words=100)
+    assert got.columns == docs.columns and {r.doc_id for r in got.collect()} == set(ids)
+
+
+def test_slots_are_drawn_in_many_tasks(spark):
+    targets = spark.createDataFrame([(0, 40_000_000, 4e7), (1, 10_000_000, 1e7)], "source_no long, source_size long, target double")
+    slots = mixing.draw_blocks(targets)
+    sizes = [r["count"] for r in slots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000_000 // 64 and len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))

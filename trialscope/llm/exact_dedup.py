@@ -62,10 +62,33 @@ def deduplicate_batch(docs: DataFrame, index_path: str, batch: str, id_col: str
     (unseen.withColumn("batch", F.lit(batch)).repartition(buckets, "digest")
         .write.mode("append").insertInto(table))
     spark.catalog.refreshTable(table)
-    # Read by path, the index has no bucketing, so adaptive execution can split a digest with many copies.
-    schema = spark.table(table).schema
-    index = spark.read.schema(schema).parquet(index_path)
-    return digests.join(index, "digest", "left").select(
+    # Only the batch's digests leave the index. Once stored they have no bucketing, so adaptive execution can split a
+    # digest with many copies.
+    known = pin(groups.select("digest").join(spark.table(table).hint("merge"), "digest"))
+    return digests.join(known, "digest", "left").select(
         F.col("id").alias(id_col), "digest", "keep_id", F.col("copies").alias("group_size"),
         ((F.col("batch") == batch) & F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
     )
+
+
+def deduplicate_in_batches(docs: DataFrame, index_path: str, batches: int = 3, id_col: str = "doc_id",
+                           text_col: str = "text", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Feeds documents to the index in batches of ascending ids, as if they had arrived over time.
+
+    The result is that of :func:`deduplicate_batch` for all documents at once:
+    the smallest id of each text stays, and ``group_size`` counts all its rows.
+    Ids must be numbers; null ones come in the last batch.
+    """
+    shares = [i / batches for i in range(1, batches)]
+    cuts = docs.select(F.percentile_approx(id_col, shares)).first()[0] or []
+    # The number of the batch: how many cuts lie below the id.
+    place = F.lit(0)
+    for cut in cuts:
+        place = place + F.coalesce(F.col(id_col) > cut, F.lit(True)).cast("int")
+    found = None
+    for number in range(len(cuts) + 1):
+        part = deduplicate_batch(docs.where(place == number), index_path, f"batch-{number}", id_col, text_col, buckets)
+        found = part if found is None else found.unionByName(part)
+    found = pin(found)
+    sizes = found.groupBy("digest").agg(F.count("*").alias("group_size"))
+    return found.drop("group_size").join(sizes, "digest").select(id_col, "digest", "keep_id", "group_size", "kept")

@@ -27,9 +27,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Which document keeps each text, against a new digest index."""
-    index = scratch_dir(spark, root, "digests")
-    found = exact_dedup.deduplicate_batch(_table(spark, root, "documents"), index, "first")
+    """Which document keeps each text; the documents enter a new digest index in several batches."""
+    found = exact_dedup.deduplicate_in_batches(_table(spark, root, "documents"), scratch_dir(spark, root, "digests"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
