@@ -26,7 +26,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Ids may repeat or be null: a row goes only for its own text. Rows without an id go before any other.
     """
-    found = exact_dedup.deduplicate_batch(docs, scratch_dir(spark, sf_dir, "digests"), "pipeline")
+    found = exact_dedup.deduplicate_in_batches(docs, scratch_dir(spark, sf_dir, "digests"))
     copies = found.where("not kept").select(F.col("doc_id").alias("_copy_id"), F.col("digest").alias("_copy_digest"))
     marked = docs.withColumn("_digest", exact_dedup.text_digest(F.col("text")))
     same = (F.col("_digest") == F.col("_copy_digest")) & F.col("doc_id").eqNullSafe(F.col("_copy_id"))
@@ -45,9 +45,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return marked.join(copies, "_row", "left_anti").select(docs.columns)
 
 
+# About as many words as a training sequence holds, so that most documents stay whole.
+BLOCK_WORDS = 1024
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts and repeats documents so that the sources meet their target weights."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, block_words=BLOCK_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
