@@ -130,7 +130,7 @@ def test_every_pair_within_three_bits_shares_a_key(spark):
     for _ in range(3000):
         a, b = r.getrandbits(64), 0
         b = a
-        for bit in r.sample(range(64), r.randint(0, 3)):
+        for bit in {r.randrange(64) for _ in range(r.randint(0, 3))}:
             b ^= 1 << bit
         pairs.append([x - 2**64 if x >= 2**63 else x for x in (a, b)])
     df = spark.createDataFrame(pairs, "a long, b long")
