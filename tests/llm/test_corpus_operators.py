@@ -173,6 +173,24 @@ def test_embedding_links(spark, monkeypatch, block_rows):
     assert len(links) > 100
 
 
+@pytest.mark.parametrize("rows", [10**4, 10**6, 10**9])
+def test_embedding_hashing_grows_with_the_rows(rows):
+    def comparisons(n):
+        tables, planes = embedding_dedup.hash_shape(n, 0.95)
+        return tables * n * n / 2**planes
+
+    assert comparisons(4 * rows) < 5.5 * comparisons(rows)
+    g = np.random.default_rng(3)
+    a = g.normal(size=(3000, 32))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b = g.normal(size=a.shape)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.95 * a + np.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    shape = embedding_dedup.hash_shape(rows, 0.95)
+    met = (embedding_dedup.signatures(a, *shape) == embedding_dedup.signatures(b, *shape)).any(axis=1)
+    assert met.mean() > 0.998
+
+
 def test_recurring_passages(spark, rows):
     rows = rows + [(9001, rows[30][1], None), (9001, rows[30][1], None)]
     split = [(i, WORD.findall(t or "")) for i, t, _ in rows]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,18 +15,35 @@ from trialscope.llm.components import connected_components, local_roots
 from trialscope.session import ship_package
 from trialscope.sources.store import pin
 
-# A pair at cosine 0.95 shares no bucket of 32 tables with 12 planes each once in 30,000 times.
-TABLES, PLANES = 32, 12
+# Chance that a pair exactly at the threshold meets in no table.
+MISSED = 1 / 30_000
+# Rows that a bucket of evenly spread vectors holds.
+BUCKET_ROWS = 64
 SEED = 7
+# Vectors hashed at once.
+HASH_ROWS = 1024
 # Most rows of one bucket compared with each other in one step; larger buckets are cut into blocks.
 BLOCK_ROWS = 512
 
 
-def signatures(vectors: np.ndarray) -> np.ndarray:
+def hash_shape(rows: int, threshold: float) -> tuple[int, int]:
+    """Number of tables, and of planes in each, for ``rows`` vectors.
+
+    Every doubling of the rows adds a plane, so that buckets keep their size,
+    and about a tenth more tables at a threshold of 0.95, so that no more pairs
+    are missed. The comparisons thus grow little faster than the rows.
+    """
+    planes = min(max(math.ceil(math.log2(max(rows, 1) / BUCKET_ROWS)), 1), 30)
+    same_side = 1 - math.acos(min(threshold, 1 - 1e-9)) / math.pi
+    return math.ceil(math.log(MISSED) / math.log1p(-same_side**planes)), planes
+
+
+def signatures(vectors: np.ndarray, tables: int, planes: int) -> np.ndarray:
     """Bucket number of each vector (row) in each table."""
-    planes = np.random.default_rng([SEED, vectors.shape[1]]).normal(size=(vectors.shape[1], TABLES * PLANES))
-    sides = (vectors @ planes > 0).reshape(len(vectors), TABLES, PLANES)
-    return (sides @ (1 << np.arange(PLANES))).astype(np.int16)
+    normals = np.random.default_rng([SEED, vectors.shape[1]]).normal(size=(vectors.shape[1], tables * planes))
+    bits = 1 << np.arange(planes)
+    return np.concatenate([((vectors[i:i + HASH_ROWS] @ normals > 0).reshape(-1, tables, planes) @ bits).astype(np.int32)
+                           for i in range(0, len(vectors), HASH_ROWS)])
 
 
 def scaled(vector: np.ndarray) -> np.ndarray:
@@ -33,12 +51,13 @@ def scaled(vector: np.ndarray) -> np.ndarray:
     return np.ldexp(vector, -np.frexp(np.abs(vector).max())[1])
 
 
-def _hash(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hash(frames: Iterator[pd.DataFrame], tables: int, planes: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         size = frame["data"].str.len()
         for _, same in frame.groupby(size):
             vectors = np.frombuffer(b"".join(same["data"]), "<f8").reshape(len(same), -1)
-            yield pd.DataFrame({"rep": same["rep"], "size": same["data"].str.len(), "signature": [s.tobytes() for s in signatures(vectors)]})
+            yield pd.DataFrame({"rep": same["rep"], "size": same["data"].str.len(),
+                                "signature": [s.tobytes() for s in signatures(vectors, tables, planes)]})
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -59,7 +78,7 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
         yield held
 
 
-def _compare(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+def _compare(frames: Iterator[pd.DataFrame], threshold: float, planes: int) -> Iterator[pd.DataFrame]:
     keys = ["slot", "size", "low", "high"]
     for frame in whole_groups(frames, keys):
         change = np.zeros(len(frame), bool)
@@ -83,8 +102,8 @@ def _compare(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.Da
             if not len(a):
                 continue
             # A pair that meets in several tables counts in the first of them.
-            s = np.frombuffer(b"".join(marks[start:end]), np.int16).reshape(end - start, -1)
-            first = (s[a] == s[b]).argmax(axis=1) == slot[start] >> PLANES
+            s = np.frombuffer(b"".join(marks[start:end]), np.int32).reshape(end - start, -1)
+            first = (s[a] == s[b]).argmax(axis=1) == slot[start] >> planes
             a, b = a[first], b[first]
             if len(a):
                 ids, n = rep[start:end], copies[start:end]
@@ -108,6 +127,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     vectors are compared once. Null, empty and zero vectors and those with a
     null or non-finite component link with nothing, nor do vectors of
     different length. Buckets of any size are compared in full, block by block.
+    A pair exactly at the threshold is missed about once in 30,000 times, a
+    closer one more rarely.
     """
     ship_package(vectors.sparkSession)
     id_type = vectors.schema[id_col].dataType.simpleString()
@@ -124,16 +145,17 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             yield frame[["rep", "copies", "data"]]
 
     packed = pin(classes.where("rep is not null").mapInPandas(pack, f"rep {id_type}, copies long, data binary"))
-    signed = pin(packed.mapInPandas(_hash, f"rep {id_type}, size int, signature binary"))
+    tables, planes = hash_shape(packed.count(), threshold)
+    signed = pin(packed.mapInPandas(lambda frames: _hash(frames, tables, planes), f"rep {id_type}, size int, signature binary"))
 
     def slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            s = np.frombuffer(b"".join(frame["signature"]), np.int16).reshape(-1, TABLES).astype(np.int32)
-            slot = s + (np.arange(TABLES, dtype=np.int32) << PLANES)
-            yield pd.DataFrame({"rep": np.repeat(frame["rep"].to_numpy(), TABLES), "slot": slot.ravel(),
-                                "size": np.repeat(frame["size"].to_numpy(), TABLES)})
+            s = np.frombuffer(b"".join(frame["signature"]), np.int32).reshape(-1, tables).astype(np.int64)
+            slot = s + (np.arange(tables) << planes)
+            yield pd.DataFrame({"rep": np.repeat(frame["rep"].to_numpy(), tables), "slot": slot.ravel(),
+                                "size": np.repeat(frame["size"].to_numpy(), tables)})
 
-    members = signed.mapInPandas(slots, f"rep {id_type}, slot int, size int")
+    members = signed.mapInPandas(slots, f"rep {id_type}, slot long, size int")
     counts = pin(members.groupBy("slot", "size").agg(F.count("*").alias("n")).where("n > 1"))
     blocks = F.ceil(F.col("n") / BLOCK_ROWS)
     placed = members.join(counts, ["slot", "size"]).select(
@@ -143,7 +165,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         "rep", "slot", "size", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     full = paired.join(packed.join(signed.select("rep", "signature"), "rep"), "rep")
     found = pin(full.repartition("slot", "size", "low", "high").sortWithinPartitions("slot", "size", "low", "high")
-                .mapInPandas(lambda frames: _compare(frames, threshold), f"rep {id_type}, links long, root {id_type}"))
+                .mapInPandas(lambda frames: _compare(frames, threshold, planes), f"rep {id_type}, links long, root {id_type}"))
     groups = connected_components(found, "rep", "root")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     named = classes.join(links, "rep", "left").join(groups, F.col("rep") == F.col("node"), "left").select(
