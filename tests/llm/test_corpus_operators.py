@@ -481,8 +481,9 @@ def test_network_gradients():
         z = network.logits(x)
         return np.mean(np.log1p(np.exp(z)) - y * z)
 
-    found = network.gradients(x, y)
-    for name, values in network.p.items():
+    found, at_inputs = network.gradients(x, y)
+    found["inputs"] = at_inputs
+    for name, values in [*network.p.items(), ("inputs", x)]:
         i = tuple(g.integers(0, s) for s in values.shape)
         old, step = values[i], 1e-3
         values[i] = old + step
@@ -493,6 +494,16 @@ def test_network_gradients():
         assert found[name][i] == pytest.approx((up - down) / (2 * step), abs=2e-4)
 
 
+def test_training_changes_the_vectors_that_were_read():
+    g = np.random.default_rng(4)
+    vectors = toxicity.Vectors.start(np.zeros(toxicity.WORD_SLOTS, np.float32), np.zeros(toxicity.GRAM_SLOTS, np.float32))
+    _, slot, grams = toxicity.word_codes([b"", b"zorken", b"plain"])
+    before, change = vectors.inputs(slot, grams), np.abs(g.normal(size=(3, toxicity.INPUTS))).astype(np.float32)
+    change[0] = 0
+    vectors.learn(slot, grams, change)
+    assert vectors.inputs(slot, grams) == pytest.approx(before + change, abs=1e-6)
+
+
 def test_models_without_one_class():
     assert compression_quality.fit([], []).score(np.array([[1, 1, 10]])).shape == (1,)
     assert toxicity.score_texts(toxicity.fit([], ["fine"]), ["a", None])[0] < 0.5

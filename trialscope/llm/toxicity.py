@@ -1,8 +1,9 @@
 """Toxicity of texts by a bidirectional gated recurrent network with attention pooling.
 
-Each word enters with two kinds of evidence learnt from labelled documents:
-how much more often the word itself, and the character sequences in it, occur
-in toxic ones. Long words, such as whole sentences of scripts without spaces,
+Each word enters with a vector of its own and one made of the vectors of the
+character sequences in it. Both start from how much more often the word or
+sequence occurs in toxic labelled documents, and are then trained together with
+the network. Long words, such as whole sentences of scripts without spaces,
 enter piece by piece. The network reads overlapping windows of words in both
 directions, pools them by attention, and the highest window decides the text's
 score. Everything is trained in numpy.
@@ -25,7 +26,9 @@ from trialscope.session import ship_package
 # Any 17 words in a row lie whole in a window.
 WINDOW, STRIDE = 32, 16
 HIDDEN = 8
-INPUTS = 5
+# Numbers of a word's learnt vector and of a character sequence's.
+WORD_SIZE, GRAM_SIZE = 4, 4
+INPUTS = WORD_SIZE + GRAM_SIZE
 # Words and character sequences are hashed into tables of fixed size.
 WORD_SLOTS, GRAM_SLOTS = 1 << 18, 1 << 18
 GRAMS = (3, 4, 5)
@@ -34,6 +37,8 @@ STEP_BYTES = 17
 # Words whose inputs are computed at once.
 WORDS_AT_ONCE = 8192
 WINDOWS_PER_STEP = 2048
+# Step sizes of the training of the network (Adam) and of the vectors (plain gradient descent).
+NETWORK_RATE, VECTOR_RATE = 0.02, 10.0
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -118,8 +123,8 @@ class Network:
             keep.update(kept, states=states, share=share, pooled=pooled)
         return pooled @ self.p["out"] + self.p["bias"][0]
 
-    def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean log loss over windows with labels ``y``."""
+    def gradients(self, x: np.ndarray, y: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Gradients of the mean log loss over windows with labels ``y``, by parameter and by input."""
         k: dict = {}
         error = ((_sigmoid(self.logits(x, k)) - y) / len(y)).astype(np.float32)
         g = {"out": k["pooled"].T @ error, "bias": np.array([error.sum()], np.float32)}
@@ -128,6 +133,7 @@ class Network:
         along = np.einsum("nh,tnh->tn", pooled, states)
         score = share * (along - (share * along).sum(0))
         g["attend"] = np.einsum("tn,tnh->h", score, states)
+        inputs = []
         into = share[:, :, None] * pooled + score[:, :, None] * self.p["attend"]
         for d, part, order in (("f", into[:, :, :HIDDEN], x), ("b", into[::-1, :, HIDDEN:], x[::-1])):
             w = self.p[d + "h"]
@@ -143,26 +149,38 @@ class Network:
                 through[:, 2 * HIDDEN:] *= reset
                 g[d + "h"] += h.T @ through
                 back = back * update + through @ w.T
-            g[d + "x"], g[d + "c"] = np.einsum("tni,tnh->ih", order, given), given.sum((0, 1))
-        return g
+            g[d + "x"], g[d + "c"] = np.tensordot(order, given, ((0, 1), (0, 1))), given.sum((0, 1))
+            inputs.append(given @ self.p[d + "x"].T)
+        return g, inputs[0] + inputs[1][::-1]
 
 
-@dataclass
-class ToxicityModel:
-    """Evidence tables, network parameters and the calibration of a text's highest window."""
+class Vectors:
+    """Learnt vectors of words and character sequences, kept in hashed tables."""
 
-    word_evidence: np.ndarray
-    gram_evidence: np.ndarray
-    network: dict[str, np.ndarray]
-    slope: float = 1.0
-    shift: float = 0.0
+    def __init__(self, word: np.ndarray, gram: np.ndarray):
+        self.word, self.gram = word, gram
 
+    @classmethod
+    def start(cls, word_evidence: np.ndarray, gram_evidence: np.ndarray, seed: int = 0) -> Vectors:
+        """Vectors before training: evidence of toxicity in their first places, small random numbers in the others."""
+        g = np.random.default_rng([seed, 1])
+        word = g.normal(0, 0.1, (len(word_evidence), WORD_SIZE)).astype(np.float32)
+        gram = g.normal(0, 0.1, (len(gram_evidence) + 1, GRAM_SIZE)).astype(np.float32)
+        word[:, 0] = word_evidence
+        gram[:-1, 0], gram[:-1, 1] = gram_evidence, -gram_evidence
+        gram[-1] = 0  # read where a step has no character sequence
+        return cls(word, gram)
 
-class Reader:
-    """Turns texts into network inputs, computing each distinct word once per batch."""
+    def inputs(self, slot: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Network inputs of steps: the word's vector and the greatest numbers among its character sequences' vectors."""
+        return np.concatenate([self.word[slot], self.gram[grams].max(1)], 1)
 
-    def __init__(self, word_evidence: np.ndarray, gram_evidence: np.ndarray):
-        self.word, self.gram = word_evidence, np.append(gram_evidence, np.float32(0))
+    def learn(self, slot: np.ndarray, grams: np.ndarray, change: np.ndarray) -> None:
+        """Adds ``change``, one row per step, to the numbers that :meth:`inputs` read."""
+        np.add.at(self.word, slot, change[:, :WORD_SIZE])
+        best = np.take_along_axis(grams, self.gram[grams].argmax(1), 1)
+        np.add.at(self.gram, (best, np.arange(GRAM_SIZE)), change[:, WORD_SIZE:])
+        self.gram[-1] = 0
 
     def read(self, vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """How many steps each word has, and the inputs of all steps."""
@@ -173,11 +191,15 @@ class Reader:
             inputs.append(self.inputs(slot, grams))
         return np.concatenate(counts), np.concatenate(inputs)
 
-    def inputs(self, slot: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        evidence = self.gram[grams]
-        some = np.maximum((grams >= 0).sum(1), 1)
-        return np.stack([self.word[slot], evidence.max(1), evidence.min(1), evidence.sum(1) / some,
-                         np.ones(len(slot), np.float32)], 1).astype(np.float32)
+
+@dataclass
+class ToxicityModel:
+    """Learnt vectors, network parameters and the calibration of a text's highest window."""
+
+    vectors: Vectors
+    network: dict[str, np.ndarray]
+    slope: float = 1.0
+    shift: float = 0.0
 
 
 def _indexed(texts: list[str | None]) -> tuple[list[bytes], list[np.ndarray]]:
@@ -235,59 +257,62 @@ def fit(toxic: list[str], clean: list[str], rounds: int = 4, steps: int = 150, b
         seed: int = 0) -> ToxicityModel:
     """Trains on whole labelled texts.
 
-    Evidence comes from one half of the texts, so that the network learns on
-    the other half how far to trust it. Labels belong to texts, not windows: in each round
+    The vectors' first values come from one half of the texts; the network and
+    the vectors then learn from the other half, so that they find out how far
+    to trust these values. Labels belong to texts, not windows: in each round
     the highest window of a toxic text stands for it, against the highest and
     random windows of clean ones.
     """
     texts = toxic + clean
     y = np.array([1] * len(toxic) + [0] * len(clean))
     if not len(toxic) or not len(clean):
-        zero = np.zeros(1, np.float32)
         net = {k: v * 0 for k, v in Network().p.items()}
-        return ToxicityModel(np.repeat(zero, WORD_SLOTS), np.repeat(zero, GRAM_SLOTS), net, 1.0, 2.0 if len(toxic) else -2.0)
+        blank = Vectors.start(np.zeros(WORD_SLOTS, np.float32), np.zeros(GRAM_SLOTS, np.float32))
+        return ToxicityModel(blank, net, 1.0, 2.0 if len(toxic) else -2.0)
     vocabulary, indexed = _indexed(texts)
     counts, slot, grams = word_codes(vocabulary)
     indexed = as_steps(indexed, counts)
-    half = np.arange(len(texts)) % 2 == 0
-    held = [np.unique(t) for t in indexed]
-
-    def tables(rows: np.ndarray) -> Reader:
-        own = [held[i] for i in rows]
-        gram_sets = [np.unique(grams[t]) for t in own]
-        return Reader(_evidence([np.unique(slot[t]) for t in own], y[rows], WORD_SLOTS),
-                      _evidence([s[s >= 0] for s in gram_sets], y[rows], GRAM_SLOTS))
-
-    learn = np.flatnonzero(~half)
-    table = tables(np.flatnonzero(half)).inputs(slot, grams)
+    first, learn = np.arange(0, len(texts), 2), np.arange(1, len(texts), 2)
+    held = [np.unique(indexed[i]) for i in first]
+    vectors = Vectors.start(
+        _evidence([np.unique(slot[t]) for t in held], y[first], WORD_SLOTS),
+        _evidence([s[s >= 0] for s in (np.unique(grams[t]) for t in held)], y[first], GRAM_SLOTS), seed)
     own, label = [indexed[i] for i in learn], y[learn]
+    # A word of a single text would only learn that text's label.
+    shared = np.bincount(np.concatenate([np.unique(slot[t]) for t in own]), minlength=WORD_SLOTS) > 1
     random = np.random.default_rng(seed)
     network = Network(seed=seed)
-    strong = table[:, 0] + table[:, 1]
+    table = vectors.inputs(slot, grams)
+    strong = table[:, 0] + table[:, WORD_SIZE]
+    windows, owner = _windows(own)
+    clean_rows = np.flatnonzero(label[owner] == 0)
     moment = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.p.items()}
     count = 0
     for turn in range(rounds):
         if turn:
-            _, row, windows = _highest(network, table, own)
+            row = _highest(network, vectors.inputs(slot, grams), own)[1]
         else:  # before any training, the window with the strongest word stands for a text
-            windows, owner = _windows(own)
             order = np.lexsort((-strong[windows].max(1), owner))
             row = order[np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])]
-        clean_rows = np.flatnonzero(label[_windows(own)[1]] == 0)
         good = np.concatenate([row[label == 0], random.choice(clean_rows, len(row))])
         for _ in range(steps):
             count += 1
             pick = np.concatenate([random.choice(row[label == 1], batch // 2), random.choice(good, batch // 2)])
-            g = network.gradients(table[windows[pick].T], np.repeat([1.0, 0.0], batch // 2))
+            used, place = np.unique(windows[pick].T, return_inverse=True)
+            x = vectors.inputs(slot[used], grams[used])[place.reshape(WINDOW, -1)]
+            g, at_inputs = network.gradients(x, np.repeat([1.0, 0.0], batch // 2))
             for k, v in g.items():  # Adam
                 m, s = moment[k]
                 m += 0.1 * (v - m)
                 s += 0.01 * (v * v - s)
-                network.p[k] -= (0.02 * (m / (1 - 0.9**count)) / (np.sqrt(s / (1 - 0.99**count)) + 1e-8)).astype(np.float32)
-    best, _, _ = _highest(network, table, own)
+                network.p[k] -= (NETWORK_RATE * (m / (1 - 0.9**count)) / (np.sqrt(s / (1 - 0.99**count)) + 1e-8)).astype(np.float32)
+            change = np.zeros((len(used), INPUTS), np.float32)
+            np.add.at(change, place.ravel(), at_inputs.reshape(-1, INPUTS))
+            change[~shared[slot[used]], :WORD_SIZE] = 0
+            vectors.learn(slot[used], grams[used], -VECTOR_RATE * change)
+    best, _, _ = _highest(network, vectors.inputs(slot, grams), own)
     slope, shift = _calibrate(best, label)
-    reader = tables(np.flatnonzero(half))
-    return ToxicityModel(reader.word, reader.gram[:-1], network.p, slope, shift)
+    return ToxicityModel(vectors, network.p, slope, shift)
 
 
 def _calibrate(logit: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -304,7 +329,7 @@ def score_texts(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
     if not texts:
         return np.empty(0)
     vocabulary, indexed = _indexed(texts)
-    counts, table = Reader(model.word_evidence, model.gram_evidence).read(vocabulary)
+    counts, table = model.vectors.read(vocabulary)
     best, _, _ = _highest(Network(model.network), table, as_steps(indexed, counts))
     return _sigmoid(np.clip(model.slope * best + model.shift, -30, 30)).astype(float)
 
