@@ -111,6 +111,27 @@ def test_response_stream_resumes_to_batch_result(spark, sf001, scratch):
     assert _rows(out.select(*responses.OUTCOME_COLUMNS)) == _rows(want)
 
 
+def test_outcomes_of_a_run_stopped_before_its_merge_are_kept(spark, sf001, scratch, monkeypatch):
+    log = Tables(spark, sf001).model_responses
+    log.repartition(3).write.parquet(f"{scratch}/log")
+
+    def run():
+        stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log")
+        return streams.merge_response_stream(stream, f"{scratch}/table", f"{scratch}/ck")
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(streams, "update_table", stop)
+        with pytest.raises(KeyboardInterrupt):
+            run()
+    assert store.read_table(spark, f"{scratch}/table") is None
+    want = _rows(responses.model_response_outcomes(log))
+    assert _rows(run()) == want
+    assert _rows(run()) == want
+
+
 def test_completion_stream_signals_once(spark, sf001, scratch):
     first, second = _split_table(spark, sf001, "summary_files", None, "modified_at")
     src = f"{scratch}/src"

@@ -188,7 +188,7 @@ def update_table(spark: SparkSession, path: str, change: Callable[[DataFrame | N
             break
     if superseded is not None:
         for old in superseded:
-            _remove(spark, old)
+            remove_own(spark, old)
         superseded[:] = [f"{path}/_data/{name}"]
     return spark.read.schema(df.schema).parquet(f"{path}/_data/{name}").select(df.columns)
 
@@ -198,7 +198,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return update_table(df.sparkSession, path, lambda _: df, partition_by)
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
+def remove_own(spark: SparkSession, folder: str) -> None:
     """Removes a folder that the running job made itself."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
