@@ -80,6 +80,20 @@ def test_salted_join_equals_plain_join(spark):
         assert sorted(map(str, plain.drop("m").collect())) == sorted(map(str, salted.drop("m").collect())), how
 
 
+def test_salted_join_never_broadcasts_the_repeated_rows(spark, monkeypatch):
+    from trialscope.operators import joins
+
+    big = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 0 ELSE id % 50 END AS trial_id", "id")
+    small = spark.range(40).selectExpr("id AS trial_id", "id * 2 AS twice")
+    check = joins.bounded_broadcast
+    monkeypatch.setattr(joins, "bounded_broadcast", lambda df: check(df, max_rows=10))
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        salted = joins.salted_join(big, small, "trial_id", how)
+        assert _rows(salted) == _rows(big.join(small, "trial_id", how)), how
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan, how
+
+
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     from trialscope import jobs
 
