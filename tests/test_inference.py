@@ -269,3 +269,17 @@ def test_retry_stores_answers_and_asks_once(spark, scratch, data_dir):
     assert len({r.request_id for r in first}) == len(first) == jobs.pending_model_requests(spark, data).count()
     assert sorted(map(str, jobs.retry_failed_requests(spark, data, client).collect())) == sorted(map(str, first))
     assert calls(f"{scratch}/calls") == len(answered)
+
+
+def test_workers_get_few_requests_at_a_time(spark, scratch, monkeypatch):
+    name, seen, write = "spark.sql.execution.arrow.maxRecordsPerBatch", [], inference.materialize
+
+    def watched(df, path):
+        seen.append(spark.conf.get(name))
+        return write(df, path)
+
+    monkeypatch.setattr(inference, "materialize", watched)
+    before = spark.conf.get(name)
+    out = inference.generate(requests(spark, [f"p{i}" for i in range(20)]), DigestClient(), f"{scratch}/run", claim_size=7)
+    assert out.count() == 20
+    assert seen == ["7"] and spark.conf.get(name) == before
