@@ -45,3 +45,15 @@ def test_analytics_stay_in_the_jvm(spark, sf001, name):
 def test_reading_deduplication_is_a_hash_aggregate(spark, sf001):
     p = plan(jobs.Context(spark, sf001).current())
     assert "HashAggregate" in p and "SortAggregate" not in p
+
+
+@pytest.mark.parametrize("name", ["current_measurements", "classify_by_threshold"])
+def test_whole_readings_are_not_sorted_by_input_split(spark, data_dir, name, monkeypatch):
+    from trialscope.operators import registry
+
+    made = []
+    build = registry.current_readings
+    monkeypatch.setattr(jobs.reg, "current_readings", lambda rows: made.append(build(rows)) or made[-1])
+    getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    before_shuffle = plan(made[0]).split("Exchange")[-1]
+    assert "REPARTITION_BY_NUM" in before_shuffle and "Sort" not in before_shuffle
