@@ -47,7 +47,7 @@ def test_reading_deduplication_is_a_hash_aggregate(spark, sf001):
     assert "HashAggregate" in p and "SortAggregate" not in p
 
 
-@pytest.mark.parametrize("name", ["current_measurements", "classify_by_threshold", "limiting_factor"])
+@pytest.mark.parametrize("name", ["current_measurements", "classify_by_threshold", "limiting_factor", "screen_readings"])
 def test_whole_readings_are_not_sorted_by_input_split(spark, data_dir, name, monkeypatch):
     from trialscope.operators import registry
 
