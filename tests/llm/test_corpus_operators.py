@@ -108,6 +108,17 @@ def test_exact_dedup_in_batches_equals_one_pass(spark, rows, scratch, batches):
     assert exact_dedup.deduplicate_in_batches(empty, f"{scratch}/empty", batches, buckets=4).count() == 0
 
 
+def test_exact_dedup_writes_a_bucket_once(spark, scratch, monkeypatch):
+    """A batch adds at most one file per bucket to the index, also when more tasks write than there are buckets."""
+    frame = type(spark.range(0))
+    deal = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, number, *by: deal(self, max(number, 23), *by))
+    docs = documents(spark, [(i, f"text {i % 300}", "a") for i in range(400)])
+    found = exact_dedup.deduplicate_batch(docs, f"{scratch}/index", "one", buckets=4)
+    assert found.where("kept").count() == 300
+    assert len([f for f in os.listdir(f"{scratch}/index") if f.startswith("part-")]) == 4
+
+
 def test_simhash_groups(spark, rows):
     from xxhash import xxh64_intdigest
 

@@ -59,7 +59,8 @@ def deduplicate_batch(docs: DataFrame, index_path: str, batch: str, id_col: str
     digests = pin(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")))
     groups = digests.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("copies"))
     unseen = groups.join(spark.table(table).select("digest").hint("merge"), "digest", "left_anti")
-    (unseen.withColumn("batch", F.lit(batch)).repartition(buckets, "digest")
+    # Bucket by bucket, not by digest: however many tasks write, each bucket gets one file, not one from every task.
+    (unseen.withColumn("batch", F.lit(batch)).repartition(buckets, F.pmod(F.hash("digest"), F.lit(buckets)))
         .write.mode("append").insertInto(table))
     spark.catalog.refreshTable(table)
     # Only the batch's digests leave the index. Once stored they have no bucketing, so adaptive execution can split a
