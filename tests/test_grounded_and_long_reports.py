@@ -94,6 +94,22 @@ def test_long_reports_are_merged_in_stages(spark, scratch):
         (n, "page", "stages", r.status) for n, r in got.items()}
 
 
+def test_contexts_are_cut_a_few_at_a_time(spark, scratch, monkeypatch):
+    """Thousands of long contexts at once would fill a Python worker's memory."""
+    seen, write = {}, staged_reports.materialize
+
+    def noted(df, path, *args):
+        seen[path.rsplit("/", 1)[1]] = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+        return write(df, path, *args)
+
+    monkeypatch.setattr(staged_reports, "materialize", noted)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    staged_reports.staged_report_batch(requests(spark, {"t": ["some text"]}), Condenses(), Condenses(), "page",
+                                       f"{scratch}/reports", f"{scratch}/run", max_chars=300)
+    assert seen["sent"] <= 100
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_instruction_without_room_for_a_context(spark, scratch):
     out = staged_reports.staged_report_batch(requests(spark, {"t": ["some text"]}, "x" * 300), Condenses(), Condenses(), "page",
                                              f"{scratch}/reports", f"{scratch}/run", max_chars=300)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from trialscope.operators.summaries import PAGE_SEPARATOR
-from trialscope.plans.inference import Client, request_id
+from trialscope.plans.inference import CLAIM_SIZE, Client, request_id, rows_at_a_time
 from trialscope.plans.prompts import TOO_LONG, report_messages, report_task
 from trialscope.plans.reports import LEDGER, answer_reports, replace_rows
 from trialscope.session import ship_package
@@ -71,7 +71,8 @@ def staged_report_batch(requests: DataFrame, primary: Client, fallback: Client,
             "Merge part %d of %d of the summaries for trial %s into one shorter summary for the final report.",
             F.col("part") + 1, F.col("n"), "trial_id"))
         sent = sent.withColumn("messages", report_messages(task, F.col("instruction"), F.col("part_context"), verdict))
-        sent = materialize(sent.withColumn("request_id", request_id(F.to_json("messages"))), f"{scratch}/{stage}/sent")
+        with rows_at_a_time(requests.sparkSession, CLAIM_SIZE):  # contexts to be cut are the longest texts of all
+            sent = materialize(sent.withColumn("request_id", request_id(F.to_json("messages"))), f"{scratch}/{stage}/sent")
         replies = answer_reports(sent.select("request_id", "messages").dropDuplicates(["request_id"]), primary, fallback,
                                  f"{table}/{LEDGER}", f"{scratch}/{stage}")
         answer = F.struct("part", "r_status", "r_text")
