@@ -57,3 +57,12 @@ def test_whole_readings_are_not_sorted_by_input_split(spark, data_dir, name, mon
     getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
     before_shuffle = plan(made[0]).split("Exchange")[-1]
     assert "REPARTITION_BY_NUM" in before_shuffle and "Sort" not in before_shuffle
+
+
+def test_more_readings_are_sorted_by_more_tasks(spark, data_dir, monkeypatch):
+    from trialscope.operators import registry
+
+    readings = jobs.Tables(spark, f"{data_dir}/sf0.001").measurements
+    monkeypatch.setattr(registry, "READINGS_PER_TASK", 50, raising=False)
+    tasks = -(-readings.count() // 50)
+    assert tasks > 8 and f"{tasks}), REPARTITION_BY_NUM" in plan(registry.current_readings(readings))
