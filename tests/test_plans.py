@@ -66,3 +66,16 @@ def test_more_readings_are_sorted_by_more_tasks(spark, data_dir, monkeypatch):
     monkeypatch.setattr(registry, "READINGS_PER_TASK", 50, raising=False)
     tasks = -(-readings.count() // 50)
     assert tasks > 8 and f"{tasks}), REPARTITION_BY_NUM" in plan(registry.current_readings(readings))
+
+
+def test_screening_counts_readings_without_sorting_them(spark, monkeypatch):
+    from trialscope.operators import regions
+
+    plans, pin = [], regions.pin
+    monkeypatch.setattr(regions, "pin", lambda df: plans.append(plan(df)) or pin(df))
+    readings = spark.createDataFrame([(f"t{i}", 3, "K", float(i)) for i in range(12)],
+                                     "trial_id string, page int, metric string, value double")
+    trials = spark.createDataFrame([(f"t{i}", "Corn" if i else None) for i in range(12)], "trial_id string, crop string")
+    limits, _ = regions.screened_readings(readings, trials)
+    assert sorted((r.crop or "", r.n_readings, r.n_trials) for r in limits.collect()) == [("", 1, 1), ("Corn", 11, 11)]
+    assert plans and not any("SortAggregate" in p for p in plans)
